@@ -1,0 +1,16 @@
+"""Strict JSON parsing."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_strict(text: Column, schema: str) -> Column:
+    """``text`` as a value of the DDL type ``schema``; null unless all of it is one valid JSON value.
+
+    ``from_json`` stops reading after the first value and would accept anything behind it. Parsing the
+    text as the first of exactly two list items makes it read to the end.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STANDARD_SYNTAX)
+    return F.when((F.array_size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))

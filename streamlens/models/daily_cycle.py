@@ -1,0 +1,85 @@
+"""A model that keeps learning from one stream while it scores another."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from streamlens.functions.numbers import floor_div
+from streamlens.models.ridge import Ridge
+from streamlens.operators.joins import lookup
+from streamlens.operators.ordered import Running, as_of, with_running
+from streamlens.sinks.folder import JobFolder
+from streamlens.sinks.streams import batch_sink
+
+DAY_MS = 86_400_000
+
+_MODEL = Ridge(features=("day_sin", "day_cos"), target="value")
+_STEP = ["event_type", "period"]
+
+
+class DailyCycleModel:
+    """Predicts an event's value from its type and the time of day.
+
+    The learner keeps the regression's sums per type and period, and after each micro-batch publishes the
+    model as it stood at the end of every period. The scorer gives an event the newest published model
+    that was complete before the event's own period, so no event is scored by a model that has seen it.
+    """
+
+    MODELS = "event_type string, model_period long, n long, intercept double, weight_day_sin double, weight_day_cos double"
+    SCORES = "event_id long, event_type string, ts_ms long, value double, trained_on long, predicted double"
+
+    def __init__(self, folder: JobFolder, period_ms: int = DAY_MS) -> None:
+        self._folder = folder
+        self._period_ms = period_ms
+        self._models = folder.versioned("models")
+        self._scores = folder.versioned("scores")
+
+    def learner(self, events: DataFrame) -> DataStreamWriter:
+        """The query that refines the model with the ``events`` that have a finite value."""
+        sums = _MODEL.summarise(self._with_features(events).where(F.abs("value") < math.inf), _STEP)
+        table = self._folder.keyed_table("sums", sums.schema, _STEP)
+
+        def refine(changed: DataFrame, batch_id: int) -> None:
+            table.upsert(changed, batch_id)
+            so_far = {name: Running(F.sum, F.col(name)) for name in _MODEL.moments()}
+            fits = _MODEL.solve(with_running(table.read(), ["event_type"], ["period"], so_far), _STEP)
+            self._models.write(fits.withColumnRenamed("period", "model_period"), batch_id)
+
+        return batch_sink(sums, refine, mode="update")
+
+    def scorer(self, events: DataFrame) -> DataStreamWriter:
+        """The query that scores ``events``. Before there is a model for its type, an event's prediction is null."""
+        return self._with_features(events).writeStream.foreachBatch(self._score_batch)
+
+    def scores(self) -> DataFrame:
+        """Every event scored so far, with the number of events that its model was ``trained_on``."""
+        return self._scores.read(self.SCORES)
+
+    def _score_batch(self, events: DataFrame, batch_id: int) -> None:
+        published = self._models.read_latest(self.MODELS)
+        needed = events.select(*_STEP).distinct()
+        models = as_of(needed, published, ["event_type"], time="period", fact_time="model_period", strict=True)
+        scored = lookup(events, models, _STEP).select(
+            "event_id",
+            "event_type",
+            "ts_ms",
+            "value",
+            F.coalesce("n", F.lit(0)).alias("trained_on"),
+            _MODEL.prediction().alias("predicted"),
+        )
+        self._scores.write(scored, batch_id)
+
+    def _with_features(self, events: DataFrame) -> DataFrame:
+        time = F.unix_millis("ts")
+        angle = F.pmod(time, F.lit(DAY_MS)) * (math.tau / DAY_MS)
+        return events.dropna(subset=["ts", "event_type"]).select(
+            "event_id",
+            "event_type",
+            "value",
+            time.alias("ts_ms"),
+            floor_div(time, self._period_ms).alias("period"),
+            F.sin(angle).alias("day_sin"),
+            F.cos(angle).alias("day_cos"),
+        )
