@@ -82,14 +82,19 @@ def target_of(key: Operand, targets: int) -> Column:
     return F.pmod(F.xxhash64(operand(key)), F.lit(targets)).cast("int")
 
 
+def random_number(seq: Operand) -> Column:
+    """A cheap, uniform, signed 32-bit number that depends only on the sequence number, so a replay gets the same."""
+    return F.hash(F.lit(DRAW_SEED), operand(seq))
+
+
 def draw(seq: Operand) -> Column:
-    """A uniform number below 2**32 that depends only on the sequence number, so a replay draws the same."""
+    """A uniform number below 2**32 from the MD5 of the sequence number, which any other system can reproduce."""
     digest = F.md5(F.concat(F.lit(f"{DRAW_SEED}:"), operand(seq).cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
 
 
 def rewrites_state(drawn: Operand, probability: float) -> Column:
-    """Whether a ``draw`` falls among the given share of messages that rewrite their state."""
+    """Whether a number ``drawn`` below 2**32 falls among the given share of messages that rewrite their state."""
     if not 0 <= probability <= 1:
         raise ValueError(f"a probability lies between 0 and 1, not at {probability}")
     return operand(drawn) < probability * 2.0**32

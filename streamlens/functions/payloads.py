@@ -36,8 +36,8 @@ def parse_input(payload: Column) -> Column:
 
 def format_output(input_ts: Operand, seq: Operand, key: Operand) -> Column:
     """The payload that a job writes to the output topic: ``{"inputTS":1,"data":2,"key":3}``."""
-    fields = {"inputTS": input_ts, "data": seq, "key": key}
-    return F.to_json(F.struct(*(operand(value).alias(name) for name, value in fields.items())))
+    pieces = (F.lit('{"inputTS":'), input_ts, F.lit(',"data":'), seq, F.lit(',"key":'), key, F.lit("}"))
+    return F.concat(*(operand(piece).cast("string") for piece in pieces))
 
 
 def creation_time(payload: Column) -> Column:
@@ -62,7 +62,8 @@ def parse_output(payload: Column) -> Column:
         for field_no, name in enumerate(("input_ts", "seq"), start=1)
     }
     parsed = parse_strict(payload, "struct<inputTS: long, data: long>").cast("struct<input_ts: long, seq: long>")
-    return F.when(payload.rlike(_COMPACT_MESSAGE), _longs(compact)).otherwise(parsed)
+    may_name_message = payload.contains('"data"') | payload.contains("\\u")
+    return F.when(payload.rlike(_COMPACT_MESSAGE), _longs(compact)).when(may_name_message, parsed)
 
 
 def _longs(texts: dict[str, Column]) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from streamlens.functions.json import parse_strict
 from streamlens.functions.text import captured
 
-METRIC_REPLY = "array<struct<value: variant>>"
+# Entries are read as variants, so that one of an unexpected type does not spoil the others.
+_METRIC_REPLY = "array<variant>"
 
 _RATE_SUBJECT = r"^([^./]+)/([0-9]{1,9})\z"
 _LATENCY_SUBJECT = (
@@ -17,7 +18,7 @@ _LATENCY_SUBJECT = (
 
 def metric_reading(reply: Column) -> Column:
     """The first ``value`` of a metric reply, truncated; null unless it is a plain decimal, quoted or not."""
-    value = F.get(parse_strict(reply, METRIC_REPLY), 0)["value"]
+    value = F.try_variant_get(F.get(parse_strict(reply, _METRIC_REPLY), 0), "$.value", "variant")
     whole = F.regexp_extract(value.try_cast("string"), r"^(-?[0-9]+)(?:\.[0-9]+)?\z", 1).try_cast("long")
     # A variant keeps plain numbers as decimals; it resorts to a double for an exponent.
     return F.when(whole.isNotNull() & (F.schema_of_variant(value) != "DOUBLE"), whole)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from streamlens.operators.configs import parse_run_configs
 from streamlens.sinks.folder import JobFolder
-from streamlens.sinks.results_store import load_runs, store_runs
+from streamlens.sinks.results_store import inventory, load_runs, store_runs
 from streamlens.sources.tables import read_table
 from streamlens.storage import cut_lineage
 
@@ -24,9 +24,6 @@ def ingest_run_configs(spark: SparkSession, data_dir: str, out_dir: str | None =
 def results_store_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each run's description, kills and polls as text in its own folder, and list all that the store holds."""
     root = JobFolder(spark, out_dir, "results_store").path("store")
-    store_runs(root, *(read_table(spark, data_dir, name) for name in ("experiment_runs", "kill_records", "offset_polls")))
-    stored = load_runs(spark, root)
-    kills = stored["kills"].groupBy("run_id").agg(F.count("*").alias("kills"), F.max("kill_ms").alias("last_kill_ms"))
-    polls = stored["offsets"].groupBy("run_id").agg(F.count("*").alias("polls"), F.sum("high_offset").alias("offset_sum"))
-    contents = stored["config"].join(kills, "run_id", "left").join(polls, "run_id", "left").fillna(0, ["kills", "polls"])
-    return contents.select("run_id", "experiment_id", "attempt", "config", "kills", "polls", "last_kill_ms", "offset_sum")
+    tables = (read_table(spark, data_dir, name) for name in ("experiment_runs", "kill_records", "offset_polls"))
+    store_runs(root, *tables)
+    return inventory(load_runs(spark, root))

@@ -2,19 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamlens.operators.delivery import first_sightings, latency_breakdown
-from streamlens.operators.latency import append_latencies, latency_per_second
+from streamlens.operators.delivery import all_sightings, earliest_times, first_sightings, latency_breakdown
+from streamlens.operators.latency import append_latencies, latency_per_second, merge_latency_seconds
 from streamlens.operators.topics import MESSAGE, PARTITION, end_offsets
 from streamlens.sinks.folder import JobFolder
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming.committed_reader import CommittedReader
-from streamlens.streaming.runner import drain, drain_to_table
+from streamlens.streaming.runner import drain
+from streamlens.streaming.seen_offsets import unseen_rows_sink
+
+_SERIES = "run_id long, part_no int, second_ms long, n long, min_latency long, mean_latency double, max_latency long"
 
 
 def live_latency_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Watch the output topic as a stream and keep a table of each partition's latency, second by second."""
-    series = latency_per_second(append_latencies(stream_table(spark, data_dir, "output_log"), "append_ms"))
-    return drain_to_table(JobFolder(spark, out_dir, "live_latency"), "series", series, [*PARTITION, "second_ms"]).read()
+    """Watch the output topic as a stream and keep the table ``series`` of each partition's latency per second."""
+    folder = JobFolder(spark, out_dir, "live_latency")
+    series = folder.keyed_table("series", _SERIES, [*PARTITION, "second_ms"])
+
+    def extend(rows: DataFrame, batch_id: int) -> None:
+        series.accumulate(latency_per_second(append_latencies(rows, "append_ms")), merge_latency_seconds(), batch_id)
+
+    drain(folder, series=unseen_rows_sink(stream_table(spark, data_dir, "output_log"), folder, extend))
+    return series.read()
 
 
 def live_visibility_latency(
@@ -34,6 +43,12 @@ def live_visibility_latency(
 
 def latency_breakdown_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match the input and output streams to split each message's latency at the moment it entered the job."""
-    sightings = first_sightings(stream_table(spark, data_dir, "input_log"), stream_table(spark, data_dir, "output_log"))
-    table = drain_to_table(JobFolder(spark, out_dir, "latency_breakdown"), "sightings", sightings, MESSAGE)
-    return latency_breakdown(table.read())
+    folder = JobFolder(spark, out_dir, "latency_breakdown")
+    sightings = all_sightings(stream_table(spark, data_dir, "input_log"), stream_table(spark, data_dir, "output_log"))
+    earliest = folder.keyed_table("sightings", sightings.schema, MESSAGE)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        earliest.accumulate(first_sightings(batch), earliest_times(), batch_id)
+
+    drain(folder, sightings=sightings.writeStream.foreachBatch(match))
+    return latency_breakdown(earliest.read())

@@ -11,24 +11,23 @@ from streamlens.operators.latency import (
     stride_rows,
     tick_samples,
 )
-from streamlens.operators.topics import POSITION, decode_output, first_offsets, run_partitions, unreadable
+from streamlens.operators.topics import POSITION, decode_output, first_offsets, readable, run_partitions, unreadable
 from streamlens.sinks.folder import JobFolder
 from streamlens.sinks.reports import partition_headings, write_text_files
 from streamlens.sources.tables import read_table
-
-_SAMPLE = (*POSITION, "input_ts", "append_ms", "latency_ms")
+from streamlens.storage import cut_lineage
 
 
 def tick_sample(spark: SparkSession, data_dir: str, *, ticks_per_second: int = 3) -> DataFrame:
     """Sample latency by time: the first record of each output partition in every tick."""
-    return tick_samples(read_table(spark, data_dir, "output_log"), ticks_per_second).select(*_SAMPLE)
+    return readable(tick_samples(decode_output(read_table(spark, data_dir, "output_log")), ticks_per_second))
 
 
 def stride_sample(spark: SparkSession, data_dir: str, *, resolution: int = 201) -> DataFrame:
     """Sample latency by volume: skip ``resolution`` offsets of each output partition, read one, and repeat."""
     output_log = read_table(spark, data_dir, "output_log")
     sampled = stride_rows(output_log, first_offsets(output_log).withColumn("resolution", F.lit(resolution)))
-    return append_latencies(sampled, "input_ts", "append_ms").select(*_SAMPLE)
+    return append_latencies(sampled, "input_ts", "append_ms").select(*POSITION, "input_ts", "append_ms", "latency_ms")
 
 
 def latency_report_job(
@@ -38,32 +37,36 @@ def latency_report_job(
 
     Writes one tab-separated ``report`` per run, and unreadable payloads to ``quarantine``.
     """
+    folder = JobFolder(spark, out_dir, "latency_report")
     output_log = read_table(spark, data_dir, "output_log")
-    return _report(JobFolder(spark, out_dir, "latency_report"), output_log, tick_samples(output_log, ticks_per_second))
+    sampled = cut_lineage(tick_samples(decode_output(output_log), ticks_per_second))
+    folder.publish("quarantine", unreadable(sampled))
+    return _report(folder, readable(sampled), run_partitions(output_log))
 
 
 def committed_latency_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the latency of transactional runs as a committed reader sees it, from stride samples.
 
-    Writes one tab-separated ``report`` per run, and unreadable payloads to ``quarantine``.
+    Writes one tab-separated ``report`` per run, and the unreadable payloads of transactions to ``quarantine``.
     """
+    folder = JobFolder(spark, out_dir, "committed_latency_report")
     output_log = read_table(spark, data_dir, "output_log")
-    samples = committed_samples(output_log, read_table(spark, data_dir, "experiment_runs"))
-    return _report(JobFolder(spark, out_dir, "committed_latency_report"), output_log, samples)
+    samples = cut_lineage(committed_samples(output_log, read_table(spark, data_dir, "experiment_runs")))
+    folder.publish("quarantine", unreadable(decode_output(output_log.where(F.isnotnull("txn_id")))))
+    return _report(folder, samples, run_partitions(output_log))
 
 
 def steady_state_latency(
     spark: SparkSession, data_dir: str, *, ticks_per_second: int = 3, warm_up: int = 8, cool_down: int = 9
 ) -> DataFrame:
     """Give each output partition's mean sampled latency without the samples of warm-up and cool-down."""
-    return steady_latency(tick_samples(read_table(spark, data_dir, "output_log"), ticks_per_second), warm_up, cool_down)
+    return steady_latency(tick_sample(spark, data_dir, ticks_per_second=ticks_per_second), warm_up, cool_down)
 
 
-def _report(folder: JobFolder, output_log: DataFrame, samples: DataFrame) -> DataFrame:
-    folder.publish("quarantine", unreadable(decode_output(output_log)))
-    partitions = run_partitions(output_log)
+def _report(folder: JobFolder, samples: DataFrame, partitions: DataFrame) -> DataFrame:
     series = folder.publish("series", side_by_side(samples, partitions))
     headings = partition_headings(F.col("partitions"), ["INPUT", "OUTPUT", "VISIBLE", "LATENCY"])
     headers = partitions.join(series.select("run_id").distinct(), "run_id").withColumn("line", headings)
-    write_text_files(folder, "report", headers, series.withColumnRenamed("report_line", "line"), ["run_id"], ["sample_no"])
+    lines = series.withColumnRenamed("report_line", "line")
+    write_text_files(folder, "report", headers, lines, ["run_id"], ["sample_no"])
     return series

@@ -6,6 +6,9 @@ WITH pooled AS (
     GROUP BY setup, system_name
 )
 SELECT *, p50 - min(p50) OVER same_setup AS p50_overhead, p99 - min(p99) OVER same_setup AS p99_overhead
-FROM (SELECT * EXCLUDE (ordered), ordered[(50 * n + 99) // 100] AS p50, ordered[(99 * n + 99) // 100] AS p99 FROM pooled)
+FROM (
+    SELECT * EXCLUDE (ordered), ordered[(50 * n + 99) // 100] AS p50, ordered[(99 * n + 99) // 100] AS p99
+    FROM pooled
+)
 WINDOW same_setup AS (PARTITION BY setup)
 QUALIFY count(*) OVER same_setup >= 2

@@ -1,6 +1,6 @@
--- uses: windowed
+-- The windows that end after the first watermark, which is the epoch, and not after the last.
 SELECT subtask, window_start_ms, count(*) OVER same_window AS n, input_ts, seq
-FROM windowed
-WHERE window_start_ms + 1000 <= (SELECT max(input_ts) - 1 FROM messages)
+FROM (SELECT *, 1000 * floor(input_ts / 1000)::BIGINT AS window_start_ms FROM messages)
+WHERE window_start_ms + 1000 BETWEEN 1 AND (SELECT max(input_ts) - 1 FROM messages)
 WINDOW same_window AS (PARTITION BY subtask, window_start_ms)
 QUALIFY row_number() OVER (same_window ORDER BY input_ts DESC, seq DESC) = 1

@@ -26,7 +26,7 @@ def keyed_sliding_latest(
 ) -> DataFrame:
     """Find each key's latest message in every sliding window of creation time, and the key it leaves with."""
     messages = read_table(spark, data_dir, "messages")
-    windows = sliding_latest(messages, ["msg_key"], "input_ts", Sliding(size_ms, slide_ms))
+    windows = sliding_latest(messages, ["msg_key"], Sliding(size_ms, slide_ms))
     return windows.withColumn("out_key", merged_key("msg_key", "n", keyspace))
 
 
@@ -35,7 +35,7 @@ def global_sliding_latest(
 ) -> DataFrame:
     """Find the latest message across all keys in every sliding window of creation time."""
     messages = read_table(spark, data_dir, "messages")
-    windows = sliding_latest(messages, [], "input_ts", Sliding(size_ms, slide_ms), "msg_key")
+    windows = sliding_latest(messages, [], Sliding(size_ms, slide_ms), "msg_key")
     return windows.withColumn("out_key", merged_key("msg_key", "n", keyspace))
 
 
@@ -56,7 +56,7 @@ def ingestion_time_windows(
     messages = stream_table(spark, data_dir, "messages")
     panes = latest_per_pane(messages, [], clock_time(clock, "arrival_ms"), sliding, "msg_key")
     table = drain_to_table(JobFolder(spark, out_dir, "ingestion_time_windows"), "open_windows", panes, PANE)
-    return latest_per_window(table.read(), [], sliding)
+    return latest_per_window(table.read(), [], sliding, clock)
 
 
 def watermark_late_data(
@@ -66,7 +66,7 @@ def watermark_late_data(
     *,
     delay_ms: int = 1,
     size_ms: int = 1000,
-    slide_ms: int = 100,
+    slide_ms: int = 1000,
 ) -> DataFrame:
     """Stream each source subtask's latest message per window with bounded state, for input that never ends.
 

@@ -11,12 +11,16 @@ from streamlens.operators.throughput import (
     polls_of,
     records_per_second,
     throughput_table,
+    topic_arrivals,
 )
-from streamlens.operators.topics import run_partitions
+from streamlens.operators.topics import PARTITION, run_partitions
 from streamlens.sinks.folder import JobFolder
 from streamlens.sinks.reports import partition_headings, write_text_files
 from streamlens.sources.tables import read_table, stream_table
-from streamlens.streaming.runner import drain_to_table
+from streamlens.streaming.runner import drain
+from streamlens.streaming.seen_offsets import unseen_rows_sink
+
+_LIVE_SERIES = "run_id long, second_ms long, records_in long, records_out long"
 
 
 def throughput_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,10 +44,17 @@ def partition_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_throughput_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Watch both topics as streams and keep a table of each run's records in and out, second by second."""
-    series = records_per_second(stream_table(spark, data_dir, "input_log"), stream_table(spark, data_dir, "output_log"))
+    """Watch both topics as streams and keep the table ``series`` of each run's records in and out per second."""
     folder = JobFolder(spark, out_dir, "live_throughput")
-    return drain_to_table(folder, "series", series, ["run_id", "second_ms"]).read()
+    series = folder.keyed_table("series", _LIVE_SERIES, ["run_id", "second_ms"])
+
+    def extend(rows: DataFrame, batch_id: int) -> None:
+        sums = [F.sum(name).alias(name) for name in ("records_in", "records_out")]
+        series.accumulate(records_per_second(rows), sums, batch_id)
+
+    arrivals = topic_arrivals(stream_table(spark, data_dir, "input_log"), stream_table(spark, data_dir, "output_log"))
+    drain(folder, series=unseen_rows_sink(arrivals, folder, extend, partition=["is_input", *PARTITION]))
+    return series.read()
 
 
 def throughput_phases(spark: SparkSession, data_dir: str, *, max_cuts: int = 4) -> DataFrame:

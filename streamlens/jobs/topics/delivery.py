@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators.delivery import (
+    all_sightings,
     audit_totals,
     backlog,
     delivery_ledger,
@@ -38,8 +39,8 @@ def replay_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backlog_over_time(spark: SparkSession, data_dir: str, *, tick_ms: int = 1000) -> DataFrame:
     """Count the messages inside the job at every tick, to see a backlog build up and drain after a failure."""
-    sightings = first_sightings(read_table(spark, data_dir, "input_log"), read_table(spark, data_dir, "output_log"))
-    return backlog(sightings, tick_ms)
+    sightings = all_sightings(read_table(spark, data_dir, "input_log"), read_table(spark, data_dir, "output_log"))
+    return backlog(first_sightings(sightings), tick_ms)
 
 
 def dedupe_output_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

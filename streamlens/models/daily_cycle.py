@@ -27,7 +27,9 @@ class DailyCycleModel:
     that was complete before the event's own period, so no event is scored by a model that has seen it.
     """
 
-    MODELS = "event_type string, model_period long, n long, intercept double, weight_day_sin double, weight_day_cos double"
+    MODELS = (
+        "event_type string, model_period long, n long, intercept double, weight_day_sin double, weight_day_cos double"
+    )
     SCORES = "event_id long, event_type string, ts_ms long, value double, trained_on long, predicted double"
 
     def __init__(self, folder: JobFolder, period_ms: int = DAY_MS) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from streamlens.operators.joins import lookup, range_join
+from streamlens.operators.kills import kill_moments
 from streamlens.operators.ordered import with_previous, with_surroundings
 from streamlens.operators.throughput import with_growth
 from streamlens.storage import cut_lineage
@@ -99,9 +100,8 @@ def growth_features(polls: DataFrame) -> DataFrame:
 
 def with_kill_label(ticks: DataFrame, kills: DataFrame, within_ms: int) -> DataFrame:
     """Add ``after_kill``: whether the run had a kill in the ``within_ms`` before ``time_ms``."""
-    moments = kills.select("run_id", "kill_ms").distinct()
     following = range_join(
-        ticks, moments, ["run_id"], time="time_ms", anchor_time="kill_ms", before_ms=0, after_ms=within_ms
+        ticks, kill_moments(kills), ["run_id"], time="time_ms", anchor_time="kill_ms", before_ms=0, after_ms=within_ms
     )
     marked = following.select("run_id", "time_ms").distinct().withColumn("after_kill", F.lit(True))
     return ticks.join(marked, ["run_id", "time_ms"], "left").fillna(False, ["after_kill"])

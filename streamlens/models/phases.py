@@ -44,7 +44,8 @@ def _in_phases(series: DataFrame, ends: DataFrame) -> DataFrame:
         F.col("place").alias("end_place"),
         F.col("total").alias("end_total"),
     )
-    return lookup(series, phases, ["run_id"]).where(F.col("place").between(F.col("start_place") + 1, F.col("end_place")))
+    inside = (F.col("place") > F.col("start_place")) & (F.col("place") <= F.col("end_place"))
+    return lookup(series, phases, ["run_id"]).where(inside)
 
 
 def _best_cuts(placed: DataFrame) -> DataFrame:

@@ -46,16 +46,16 @@ class Ridge:
         # Gauss-Jordan elimination. The penalty makes the matrix positive definite, so no pivot is zero.
         for pivot in range(size):
             system = system.withColumns({f"_row_{row}": _eliminate(row, pivot) for row in range(size) if row != pivot})
-        weights = {
-            name: F.col(f"_row_{place}")[size] / F.col(f"_row_{place}")[place] for place, name in enumerate(self.weights)
-        }
+        solved = [F.col(f"_row_{place}") for place in range(size)]
+        weights = {name: solved[place][size] / solved[place][place] for place, name in enumerate(self.weights)}
         explained = sum(F.col(weight) * F.col(f"sum_{name}") for weight, name in zip(self.weights, self.features))
         intercept = (F.col(f"sum_{self.target}") - explained) / F.col("n")
         return system.withColumns(weights).select(*keys, "n", intercept.alias("intercept"), *self.weights)
 
     def prediction(self) -> Column:
         """The fitted value of a row that carries both its features and a fit."""
-        return F.col("intercept") + sum(F.col(weight) * F.col(name) for weight, name in zip(self.weights, self.features))
+        terms = (F.col(weight) * F.col(name) for weight, name in zip(self.weights, self.features))
+        return sum(terms, start=F.col("intercept"))
 
     def _equation(self, place: int) -> Column:
         """One normal equation of the centred problem: its coefficients, then its right-hand side."""

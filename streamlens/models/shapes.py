@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import floor_div
@@ -29,7 +29,9 @@ def recovery_shapes(rates: DataFrame, kills: DataFrame, bins: int, bin_ms: int)
     return whole.select("run_id", F.transform("after", lambda mean: mean / F.col("before")).alias("shape"))
 
 
-def cluster_shapes(shapes: DataFrame, bins: int, clusters: int, tolerance: float = 0.002, max_passes: int = 500) -> DataFrame:
+def cluster_shapes(
+    shapes: DataFrame, bins: int, clusters: int, tolerance: float = 0.002, max_passes: int = 500
+) -> DataFrame:
     """Add ``cluster_no`` by k-means, using all ``clusters`` unless there are fewer distinct shapes.
 
     No shape ends up more than twice the ``tolerance`` nearer to another cluster's mean than to its own.
@@ -60,7 +62,7 @@ def mean_shapes(clustered_bins: DataFrame) -> DataFrame:
 def _assign(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     """Each point with its nearest centre and its squared ``distance`` to it."""
 
-    def squared_distance(centre):
+    def squared_distance(centre: Column) -> Column:
         squares = F.zip_with("point", centre, lambda own, other: (own - other) * (own - other))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 

@@ -14,8 +14,8 @@ def stall_examples(runs: DataFrame, stalls: DataFrame) -> DataFrame:
     """Each stalled run of the configurable job with its system, its features and its ``stall_ms``."""
     sizes = ("checkpoint_ms", "state_bytes", "parallelism", "stages")
     described = pipeline_settings(runs, *sizes, "system_name").where(all_positive(*sizes))
-    scaled = described.withColumns({"checkpoint_s": F.col("checkpoint_ms") / 1e3, "state_mb": F.col("state_bytes") / 1e6})
-    return scaled.select("run_id", "system_name", *STALL_MODEL.features).join(stalls, "run_id")
+    scaled = {"checkpoint_s": F.col("checkpoint_ms") / 1e3, "state_mb": F.col("state_bytes") / 1e6}
+    return described.withColumns(scaled).select("run_id", "system_name", *STALL_MODEL.features).join(stalls, "run_id")
 
 
 def fit_systems(examples: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from streamlens.operators.rows import with_parsed
 from streamlens.operators.topics import PARTITION, POSITION
 from streamlens.storage import cut_lineage
 
+# The name of the commit dump among a run's files, and how the names of the job's consumer groups begin.
 COMMITS_FILE = "commits"
 JOB_GROUP_PREFIX = "benchmark-group"
+
 GROUP_PARTITION = ("run_id", "group_name", "topic", "part_no")
 
 
@@ -72,7 +74,8 @@ def input_rates(commits: DataFrame) -> DataFrame:
 
 def lag_at_polls(input_polls: DataFrame, commits: DataFrame) -> DataFrame:
     """At every poll, how far the newest commit trails the partition's end, and how old that commit is."""
-    facts = commits.select(*PARTITION, "commit_ms", "line_no", "committed_offset")
+    last_at_time = F.max_by("committed_offset", "line_no").alias("committed_offset")
+    facts = commits.groupBy(*PARTITION, "commit_ms").agg(last_at_time)
     polls = input_polls.select(*PARTITION, "time_ms", "high_offset")
     return as_of(polls, facts, PARTITION, time="time_ms", fact_time="commit_ms").select(
         *PARTITION,

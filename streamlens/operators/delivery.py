@@ -4,7 +4,7 @@ The two topics are merged and aggregated by message rather than joined, so a mes
 and replayed many times on both sides never multiplies.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import ceil_div, floor_div
@@ -27,15 +27,21 @@ FAULTS = ("lost", "duplicated", "unexpected")
 ACTIVITY = (*PARTITION, "bucket")
 
 
-def first_sightings(input_log: DataFrame, output_log: DataFrame) -> DataFrame:
-    """Per message, when it first reached the input (``entered_ms``) and the output (``left_ms``), if it did.
-
-    Works on tables and streams.
-    """
+def all_sightings(input_log: DataFrame, output_log: DataFrame) -> DataFrame:
+    """Each time a message reached the input (``entered_ms``) or the output (``left_ms``). Works on streams too."""
     entering = input_messages(input_log).select(*MESSAGE, F.col("append_ms").alias("entered_ms"))
     leaving = output_messages(output_log).select(*MESSAGE, F.col("append_ms").alias("left_ms"))
-    both = entering.unionByName(leaving, allowMissingColumns=True)
-    return both.groupBy(*MESSAGE).agg(F.min("entered_ms").alias("entered_ms"), F.min("left_ms").alias("left_ms"))
+    return entering.unionByName(leaving, allowMissingColumns=True)
+
+
+def earliest_times() -> list[Column]:
+    """Aggregates that reduce a message's sightings to the first on either side."""
+    return [F.min(name).alias(name) for name in ("entered_ms", "left_ms")]
+
+
+def first_sightings(sightings: DataFrame) -> DataFrame:
+    """``all_sightings`` reduced to one row per message."""
+    return sightings.groupBy(*MESSAGE).agg(*earliest_times())
 
 
 def latency_breakdown(sightings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.keys import DRAW_SEED, draw, key_after_stages, rewrites_state, scramble_key
+from streamlens.functions.keys import draw, key_after_stages, random_number, rewrites_state, scramble_key
 from streamlens.functions.numbers import div, floor_div
 from streamlens.operators import configs
 from streamlens.operators.joins import lookup
@@ -23,7 +23,7 @@ def enrich(messages: DataFrame, derive: Callable[[Column], Column]) -> DataFrame
     A replay gives the same values: the number is a hash of ``seq``, and on a stream the time is the
     micro-batch's, which Spark saves with the offsets.
     """
-    values = {"random_no": F.hash(F.lit(DRAW_SEED), "seq"), "now_ms": F.unix_millis(F.current_timestamp())}
+    values = {"random_no": random_number("seq"), "now_ms": F.unix_millis(F.current_timestamp())}
     return messages.withColumns(values).select("*", derive(F.col("now_ms")))
 
 

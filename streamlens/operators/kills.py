@@ -11,3 +11,8 @@ def kill_times(kills: DataFrame) -> DataFrame:
     return kills.groupBy("run_id").agg(
         F.count("*").alias("kills"), F.min("kill_ms").alias("first_kill_ms"), F.max("kill_ms").alias("last_kill_ms")
     )
+
+
+def kill_moments(kills: DataFrame) -> DataFrame:
+    """Each ``kill_ms`` of each run once, however many tasks were killed at that moment."""
+    return kills.select("run_id", "kill_ms").distinct()

@@ -17,27 +17,20 @@ from streamlens.operators.topics import (
     decode_output,
     first_offsets,
     in_committed_transactions,
+    readable,
     transaction_ends,
 )
 from streamlens.storage import cut_lineage
 
 
-def readable_records(output_log: DataFrame) -> DataFrame:
-    """The data rows whose creation time can be read, with their ``latency_ms``. Copies stay."""
-    return decode_output(output_log).where(F.isnotnull("input_ts")).drop("raw_payload")
-
-
 def append_latencies(output_log: DataFrame, *extra: str) -> DataFrame:
-    """Each record once, committed or not: its position, ``latency_ms`` and any ``extra`` columns.
-
-    Works on tables and streams.
-    """
-    return readable_records(output_log).select(*POSITION, "latency_ms", *extra).distinct()
+    """Each record once, committed or not: its position, ``latency_ms`` and any ``extra`` columns."""
+    return readable(decode_output(output_log)).select(*POSITION, "latency_ms", *extra).distinct()
 
 
 def visibility_latencies(output_log: DataFrame, ends: DataFrame) -> DataFrame:
     """Each record of a committed transaction, with its latency until the commit and its wait for that commit."""
-    transactional = readable_records(output_log.where(F.isnotnull("txn_id")))
+    transactional = readable(decode_output(output_log.where(F.isnotnull("txn_id"))))
     committed = in_committed_transactions(transactional, ends).select(*POSITION, "input_ts", "append_ms", "visible_ms")
     visible = F.col("visible_ms")
     return committed.distinct().withColumns(
@@ -45,12 +38,15 @@ def visibility_latencies(output_log: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
-def tick_samples(output_log: DataFrame, ticks_per_second: int) -> DataFrame:
-    """The first record of each partition in every tick, as a reader that polls at that pace would pick."""
+def tick_samples(decoded: DataFrame, ticks_per_second: int) -> DataFrame:
+    """From ``decode_output``: each partition's first record in every tick, as a reader polling at that pace sees it.
+
+    Unreadable rows are all passed on, so that a quarantine can be filled without parsing the topic again.
+    """
     tick = floor_div(F.col("append_ms") * ticks_per_second, 1000).alias("tick")
-    first = [F.min_by(name, "log_offset").alias(name) for name in ("input_ts", "append_ms")]
-    samples = readable_records(output_log).groupBy(*PARTITION, tick).agg(F.min("log_offset").alias("log_offset"), *first)
-    return samples.withColumn("latency_ms", F.col("append_ms") - F.col("input_ts")).drop("tick")
+    apart = F.when(F.isnull("input_ts"), F.col("log_offset")).alias("unreadable_offset")
+    first = (F.min_by(name, "log_offset").alias(name) for name in ("log_offset", "input_ts", "append_ms", "latency_ms"))
+    return decoded.groupBy(*PARTITION, tick, apart, "raw_payload").agg(*first).drop("tick", "unreadable_offset")
 
 
 def on_stride(resolution: Operand) -> Column:
@@ -88,7 +84,7 @@ def side_by_side(samples: DataFrame, partitions: DataFrame) -> DataFrame:
     """
     visible = F.col("visible_ms") if "visible_ms" in samples.columns else F.lit(0)
     cell = F.struct("part_no", F.concat_ws("\t", "input_ts", "append_ms", visible, "latency_ms").alias("text"))
-    numbered = with_row_number(cut_lineage(samples), PARTITION, ["input_ts", "log_offset"], "sample_no")
+    numbered = with_row_number(samples, PARTITION, ["input_ts", "log_offset"], "sample_no")
     lines = numbered.groupBy("run_id", "sample_no").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
     whole = lookup(lines, partitions.select("run_id", F.size("partitions").alias("width")), ["run_id"])
     return whole.where(F.size("cells") == F.col("width")).select(
@@ -128,7 +124,7 @@ def rolling_stats(latencies: DataFrame, history: int) -> DataFrame:
 
 
 def latency_per_second(latencies: DataFrame) -> DataFrame:
-    """Each partition's latency by second of append time. Works on tables and streams."""
+    """Each partition's latency by second of append time."""
     return latencies.groupBy(*PARTITION, floor_to("append_ms", 1000).alias("second_ms")).agg(
         F.count("*").alias("n"),
         F.min("latency_ms").alias("min_latency"),
@@ -137,6 +133,16 @@ def latency_per_second(latencies: DataFrame) -> DataFrame:
     )
 
 
+def merge_latency_seconds() -> list[Column]:
+    """Aggregates that merge rows of ``latency_per_second`` made from different records."""
+    return [
+        F.sum("n").alias("n"),
+        F.min("min_latency").alias("min_latency"),
+        (F.sum(F.col("mean_latency") * F.col("n")) / F.sum("n")).alias("mean_latency"),
+        F.max("max_latency").alias("max_latency"),
+    ]
+
+
 def by_failure_phase(latencies: DataFrame, kills: DataFrame, recovery_ms: int) -> DataFrame:
     """Each run's exact latency distribution before its first kill, until ``recovery_ms`` past its last, and after."""
     appended = F.col("append_ms")

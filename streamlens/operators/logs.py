@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.text import captured, entry_level, entry_message, entry_time_ms
 from streamlens.operators.joins import lookup
+from streamlens.operators.kills import kill_moments
 from streamlens.operators.ordered import Running, as_of, with_running
 from streamlens.operators.rows import with_parsed
 from streamlens.storage import cut_lineage
@@ -79,11 +80,10 @@ def downtimes(log_lines: DataFrame, kills: DataFrame) -> DataFrame:
     failures = switches_to("FAILED", "line_no", "failed_ms")
     restarts = switches_to("RUNNING", "running_line", "running_ms")
     ended = as_of(failures, restarts, ["run_id", "task"], time="line_no", fact_time="running_line", forward=True)
-    caused = as_of(
-        cut_lineage(ended), kills.select("run_id", "kill_ms"), ["run_id"], time="failed_ms", fact_time="kill_ms"
-    )
+    moments = failures.select("run_id", "failed_ms").distinct()
+    causes = as_of(moments, kill_moments(kills), ["run_id"], time="failed_ms", fact_time="kill_ms")
     failed = F.col("failed_ms")
-    return caused.select(
+    return lookup(ended, causes, ["run_id", "failed_ms"]).select(
         "run_id",
         "line_no",
         "task",

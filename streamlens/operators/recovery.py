@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import floor_div, wide
 from streamlens.operators.joins import lookup, range_join
-from streamlens.operators.kills import KILL, kill_times
+from streamlens.operators.kills import KILL, kill_moments, kill_times
 from streamlens.operators.ordered import with_previous
 from streamlens.operators.throughput import with_growth
 from streamlens.operators.topics import PARTITION
@@ -26,7 +26,7 @@ def kill_impact(kills: DataFrame, rates: DataFrame, baseline_ms: int, horizon_ms
     time, rate = F.col("time_ms"), F.col("rate")
     nearby = range_join(
         rates,
-        kills.select(*moment).distinct(),
+        kill_moments(kills),
         ["run_id"],
         time="time_ms",
         anchor_time="kill_ms",

@@ -10,6 +10,7 @@ from streamlens.operators.joins import lookup
 from streamlens.operators.ordered import with_previous, with_steady_flag
 from streamlens.operators.topics import POSITION, data_rows, run_partitions
 
+# The names of the topics that a job under test reads and writes.
 INPUT_TOPIC = "benchmark-input"
 OUTPUT_TOPIC = "benchmark-output"
 
@@ -116,13 +117,16 @@ def experiment_means(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy("experiment_id").agg(truncated_mean("run_mean").alias("experiment_mean"))
 
 
-def records_per_second(input_log: DataFrame, output_log: DataFrame) -> DataFrame:
-    """The records that each run's two topics took in every second, copies counted once. Works on streams too."""
+def topic_arrivals(input_log: DataFrame, output_log: DataFrame) -> DataFrame:
+    """The position and second of every data row of both topics, told apart by ``is_input``. Works on streams too."""
 
     def arrivals(log: DataFrame, is_input: bool) -> DataFrame:
-        return log.select(*POSITION, F.lit(is_input).alias("is_input"), floor_to("append_ms", 1000).alias("second_ms"))
+        return log.select(F.lit(is_input).alias("is_input"), *POSITION, floor_to("append_ms", 1000).alias("second_ms"))
 
-    both = arrivals(input_log, True).unionByName(arrivals(data_rows(output_log), False)).distinct()
-    return both.groupBy("run_id", "second_ms").agg(
-        F.count_if("is_input").alias("records_in"), F.count_if(~F.col("is_input")).alias("records_out")
-    )
+    return arrivals(input_log, True).unionByName(arrivals(data_rows(output_log), False))
+
+
+def records_per_second(arrivals: DataFrame) -> DataFrame:
+    """From ``topic_arrivals``: each run's records in and out in every second, copies counted once."""
+    counts = F.count_if("is_input").alias("records_in"), F.count_if(~F.col("is_input")).alias("records_out")
+    return arrivals.distinct().groupBy("run_id", "second_ms").agg(*counts)

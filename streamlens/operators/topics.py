@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.keys import scramble_key
 from streamlens.functions.numbers import ceil_div, floor_div
+from streamlens.functions.offsets import offset_bit, offset_word
 from streamlens.functions.payloads import creation_time, parse_input, parse_output
 from streamlens.operators.joins import lookup
 from streamlens.operators.ordered import Running, with_running
@@ -74,6 +75,11 @@ def decode_output(output_log: DataFrame) -> DataFrame:
     return decoded.withColumns({"latency_ms": latency, "raw_payload": raw}).drop("payload")
 
 
+def readable(decoded: DataFrame) -> DataFrame:
+    """The rows that ``decode_output`` could read."""
+    return decoded.where(F.col("input_ts").isNotNull()).drop("raw_payload")
+
+
 def unreadable(decoded: DataFrame) -> DataFrame:
     """The rows that ``decode_output`` could not read, as they go to a quarantine."""
     return decoded.where(F.col("input_ts").isNull()).select(*POSITION, "raw_payload").distinct()
@@ -195,13 +201,13 @@ def integrity(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _offset_masks(log: DataFrame, partition: Sequence[str]) -> DataFrame:
     """Per 64 offsets: which are ``present``, which are ``empty``, and whether the first ``follows`` a present one."""
-    word, place = F.shiftright("log_offset", 6), F.col("log_offset").bitwiseAND(63).cast("int")
     is_empty = F.coalesce(F.col("payload") == "", F.lit(True))
     if "marker" in log.columns:
         is_empty &= F.col("marker").isNull()
-    words = F.explode(F.when(place == 63, F.array(word, word + 1)).otherwise(F.array(word)))
+    word = offset_word("log_offset")
+    words = F.explode(F.when(offset_bit("log_offset") < 0, F.array(word, word + 1)).otherwise(F.array(word)))
     own = F.col("word") == word
-    bit = F.call_function("shiftleft", own.cast("long"), place)
+    bit = F.when(own, offset_bit("log_offset")).otherwise(0)
     return (
         log.withColumn("word", words)
         .groupBy(*partition, "word")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import Operand, floor_div, floor_to, operand
@@ -19,7 +19,7 @@ Clock = Literal["processing", "ingestion", "event"]
 PANE = ("first_window", "last_window")
 """The columns that identify a pane: the numbers of the first and the last window it lies in."""
 
-_WINDOWS_PER_BLOCK = 128
+_WINDOWS_PER_BLOCK = 512
 
 
 @dataclass(frozen=True)
@@ -64,24 +64,9 @@ def with_tumbling_window(rows: DataFrame, time: str, size_ms: int) -> DataFrame:
 
 
 def roll_up(panes: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
-    """Merge panes into one row per key and non-empty window, numbered ``window_no``.
-
-    Panes travel to blocks of neighbouring windows and are copied into single windows only there, so
-    the copies are never shuffled.
-    """
-    first, last = (F.col(name) for name in PANE)
-    blocks = F.sequence(floor_div(first, _WINDOWS_PER_BLOCK), floor_div(last, _WINDOWS_PER_BLOCK))
-    block_start = F.col("_block") * _WINDOWS_PER_BLOCK
-    windows = F.sequence(F.greatest(first, block_start), F.least(last, block_start + (_WINDOWS_PER_BLOCK - 1)))
-    return (
-        panes.where(first <= last)
-        .withColumn("_block", F.explode(blocks))
-        .repartition(*keys, "_block")
-        .withColumn("window_no", F.explode(windows))
-        .groupBy("window_no", *keys, "_block")
-        .agg(*aggregates)
-        .drop("_block")
-    )
+    """Merge panes into one row per key and non-empty window, numbered ``window_no``."""
+    copies = _in_blocks(panes, keys).withColumn("window_no", F.explode(F.sequence(*PANE)))
+    return copies.groupBy("window_no", *keys, "_block").agg(*aggregates).drop("_block")
 
 
 def count_and_latest(*extra_fields: str) -> list[Column]:
@@ -106,13 +91,43 @@ def latest_per_pane(
     return messages.groupBy(*sliding.pane_of(time), *keys).agg(*count_and_latest(*extra_fields))
 
 
-def latest_per_window(panes: DataFrame, keys: Sequence[str], sliding: Sliding) -> DataFrame:
+def latest_per_window(panes: DataFrame, keys: Sequence[str], sliding: Sliding, clock: Clock) -> DataFrame:
     """From ``latest_per_pane``: per key and non-empty window, its start, ``n`` and the latest message's fields."""
-    return roll_up(panes, keys, merge_count_and_latest()).select(*keys, sliding.start_ms(), "n", "latest.*")
+    windows = _sweep_latest(panes, keys) if clock == "event" else roll_up(panes, keys, merge_count_and_latest())
+    return windows.select(*keys, sliding.start_ms(), "n", "latest.*")
 
 
-def sliding_latest(
-    messages: DataFrame, keys: Sequence[str], time: Operand, sliding: Sliding, *extra_fields: str
-) -> DataFrame:
-    """The latest stored message of each key in each sliding window. Without keys, a window spans all messages."""
-    return latest_per_window(latest_per_pane(messages, keys, time, sliding, *extra_fields), keys, sliding)
+def sliding_latest(messages: DataFrame, keys: Sequence[str], sliding: Sliding, *extra_fields: str) -> DataFrame:
+    """The latest stored message of each key in each event-time window. Without keys, a window spans all messages."""
+    panes = latest_per_pane(messages, keys, "input_ts", sliding, *extra_fields)
+    return latest_per_window(panes, keys, sliding, "event")
+
+
+def _in_blocks(panes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Send panes to blocks of neighbouring windows, cut to fit. What follows inside a block needs no shuffle."""
+    first, last = (F.col(name) for name in PANE)
+    blocks = F.sequence(floor_div(first, _WINDOWS_PER_BLOCK), floor_div(last, _WINDOWS_PER_BLOCK))
+    start = F.col("_block") * _WINDOWS_PER_BLOCK
+    inside = dict(zip(PANE, (F.greatest(first, start), F.least(last, start + (_WINDOWS_PER_BLOCK - 1)))))
+    sent = panes.where(first <= last).withColumn("_block", F.explode(blocks)).repartition(*keys, "_block")
+    return sent.withColumns(inside)
+
+
+def _sweep_latest(panes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``roll_up`` of ``count_and_latest`` for event time, at a cost that does not grow with the windows' overlap.
+
+    A result only changes where a pane enters or leaves, and under event time the pane that entered last
+    holds the latest message. Running aggregates over those changes thus give each stretch of equal windows.
+    """
+
+    def change(window_no: Column, n: Column) -> Column:
+        return F.struct(window_no.alias("window_no"), n.alias("n"))
+
+    enters, leaves = change(F.col("first_window"), F.col("n")), change(F.col("last_window") + 1, -F.col("n"))
+    changes = _in_blocks(panes, keys).select(*keys, "_block", "latest", F.inline(F.array(enters, leaves)))
+    in_order = Window.partitionBy(*keys, "_block").orderBy("window_no")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = {"n": F.sum("n").over(so_far), "latest": F.max("latest").over(so_far)}
+    stretches = changes.withColumns({**inside, "_next": F.lead("window_no").over(in_order)})
+    filled = stretches.where((F.col("n") > 0) & (F.col("_next") > F.col("window_no")))
+    return filled.withColumn("window_no", F.explode(F.sequence("window_no", F.col("_next") - 1)))

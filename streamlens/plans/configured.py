@@ -12,7 +12,7 @@ from streamlens.operators.configs import all_positive, keyspace, pipeline_settin
 from streamlens.operators.joins import lookup
 from streamlens.operators.rows import with_parsed
 from streamlens.operators.topics import POSITION, input_messages
-from streamlens.operators.windows import Sliding, sliding_latest
+from streamlens.operators.windows import Clock, Sliding, clock_time, latest_per_pane, latest_per_window
 from streamlens.sources.generators import generate_messages
 
 _SIZES = ("parallelism", "stages", "window_ms", "slide_ms", "keys_per_part")
@@ -50,14 +50,15 @@ def replay(input_log: DataFrame, plans: DataFrame) -> DataFrame:
         key = apply_stages("seq", "multiplier", "addend", "keyspace").alias("msg_key")
         return messages.select(*POSITION, key, "input_ts", "seq", *kept).distinct()
 
-    clock = F.when(F.col("clock") == "ingestion", F.col("append_ms")).otherwise(F.col("input_ts")).alias("clock_ms")
-    entering = mapped(startable.where("windowed"), clock, "window_ms", "slide_ms", "shuffle")
-    windows = sliding_latest(
-        entering.withColumn("window_key", F.when(F.col("shuffle"), F.col("msg_key"))),
-        ["run_id", "window_key", "slide_ms"],
-        "clock_ms",
-        Sliding("window_ms", "slide_ms"),
-        "msg_key",
+    def windowed(runs: DataFrame, clock: Clock) -> DataFrame:
+        entering = mapped(runs, clock_time(clock, "append_ms").alias("clock_ms"), "window_ms", "slide_ms", "shuffle")
+        keyed = entering.withColumn("window_key", F.when(F.col("shuffle"), F.col("msg_key")))
+        keys, sliding = ["run_id", "window_key", "slide_ms"], Sliding("window_ms", "slide_ms")
+        return latest_per_window(latest_per_pane(keyed, keys, "clock_ms", sliding, "msg_key"), keys, sliding, clock)
+
+    window_runs, by_ingestion = startable.where("windowed"), F.col("clock") == "ingestion"
+    windows = windowed(window_runs.where(by_ingestion), "ingestion").unionByName(
+        windowed(window_runs.where(~by_ingestion), "event")
     )
     singles = mapped(startable.where(~F.col("windowed"))).withColumn("n", F.lit(1))
     output = windows.unionByName(singles, allowMissingColumns=True)
@@ -77,5 +78,5 @@ def generated_map_output(runs: DataFrame, seconds: int) -> DataFrame:
     map_runs = graph_only_runs(runs).where((F.col("operator_name") == "map") & all_positive("stages"))
     stages = F.when(F.col("shuffle"), F.col("stages")).otherwise(0)
     planned = with_parsed(map_runs, fused=fuse_stages(stages, "keyspace")).select("*", "fused.*")
-    final_key = apply_stages("msg_key", "multiplier", "addend", "keyspace")
-    return generate_messages(planned, seconds).select("run_id", "subtask", "seq", "input_ts", final_key.alias("msg_key"))
+    final_key = apply_stages("msg_key", "multiplier", "addend", "keyspace").alias("msg_key")
+    return generate_messages(planned, seconds).select("run_id", "subtask", "seq", "input_ts", final_key)

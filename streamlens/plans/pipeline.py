@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from streamlens import storage
-from streamlens.functions.keys import draw, key_after_stages, merged_key, rewrites_state
+from streamlens.functions.keys import key_after_stages, merged_key, random_number, rewrites_state
 from streamlens.functions.payloads import format_output
 from streamlens.operators.keyed import through_stages
 from streamlens.operators.rows import no_rows
@@ -22,8 +22,8 @@ from streamlens.operators.windows import (
     merge_count_and_latest,
 )
 from streamlens.sinks.folder import JobFolder
-from streamlens.sinks.streams import batch_sink
 from streamlens.streaming.runner import close_windows, drain
+from streamlens.streaming.seen_offsets import unseen_rows_sink
 
 
 @dataclass(frozen=True)
@@ -96,12 +96,12 @@ class PipelineJob:
 
     def writer(self, input_log: DataFrame) -> DataStreamWriter:
         """The query that runs the job over a stream of the input topic."""
-        decoded = decode_input(input_log, self._pipeline.keyspace)
-        if self._pipeline.exactly_once:
-            decoded = decoded.dropDuplicates(list(POSITION))
-        if self._pipeline.window:
-            decoded = decoded.withColumn("clock_ms", clock_time(self._pipeline.clock, "append_ms"))
-        return batch_sink(decoded.drop("append_ms"), self._handle_batch)
+        if not self._pipeline.exactly_once:
+            return input_log.writeStream.foreachBatch(self._handle_batch)
+        if self._pipeline.clock == "processing":
+            # Only the stream itself can read the clock repeatably. From here on it stands in for ingestion time.
+            input_log = input_log.withColumn("append_ms", clock_time("processing", "append_ms"))
+        return unseen_rows_sink(input_log, self._folder, self._handle_batch)
 
     def output(self, *, end_of_input: bool = True) -> DataFrame:
         """What the job has written, each record with its JSON ``payload``. The end of the input closes the windows."""
@@ -121,19 +121,18 @@ class PipelineJob:
         """For every key of every re-keying stage, counted from 1: its messages so far and its rewrites."""
         return self._key_state.read()
 
-    def _handle_batch(self, decoded: DataFrame, batch_id: int) -> None:
-        self._quarantine.write(malformed(decoded), batch_id)
-        messages = decoded.where("valid")
-        if self._pipeline.rekeying_stages:
-            self._update_key_state(messages, batch_id)
-        mapped = self._pipeline.map_stages(messages)
-        if self._pipeline.window:
-            self._update_windows(mapped, batch_id)
-        else:
-            self._emit(mapped, batch_id)
+    def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+        rows = decode_input(batch, self._pipeline.keyspace)
+        with storage.cached(rows.distinct() if self._pipeline.exactly_once else rows) as decoded:
+            self._quarantine.write(malformed(decoded), batch_id)
+            messages = decoded.where("valid")
+            if self._pipeline.rekeying_stages:
+                self._update_key_state(messages, batch_id)
+            finish = self._update_windows if self._pipeline.window else self._emit
+            finish(self._pipeline.map_stages(messages), batch_id)
 
     def _update_key_state(self, messages: DataFrame, batch_id: int) -> None:
-        rewrites = rewrites_state(draw("seq"), self._pipeline.rewrite_probability)
+        rewrites = rewrites_state(random_number("seq").cast("long") + 2**31, self._pipeline.rewrite_probability)
         per_key = messages.groupBy("run_id", "msg_key").agg(
             F.count("*").alias("n_seen"), F.count_if(rewrites).alias("n_rewrites")
         )
@@ -143,7 +142,8 @@ class PipelineJob:
 
     def _update_windows(self, messages: DataFrame, batch_id: int) -> None:
         carried = [] if self._pipeline.keyed else ["msg_key"]
-        panes = latest_per_pane(messages, self._window_keys, "clock_ms", self._pipeline.window, *carried)
+        time = "input_ts" if self._pipeline.clock == "event" else "append_ms"
+        panes = latest_per_pane(messages, self._window_keys, time, self._pipeline.window, *carried)
         self._panes.accumulate(panes, merge_count_and_latest(), batch_id)
 
     def _emit(self, messages: DataFrame, batch_id: int) -> None:
@@ -154,6 +154,6 @@ class PipelineJob:
             records.write.mode("append").parquet(self._output.path)
 
     def _windows(self) -> DataFrame:
-        windows = latest_per_window(self._panes.read(), self._window_keys, self._pipeline.window)
+        windows = latest_per_window(self._panes.read(), self._window_keys, self._pipeline.window, self._pipeline.clock)
         rekeyed = windows.withColumn("out_key", merged_key("msg_key", "n", self._pipeline.keyspace))
         return rekeyed.withColumn("payload", format_output("input_ts", "seq", "out_key"))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from streamlens.session import task_count
 from streamlens.sinks.folder import JobFolder
 
+# On a local disk, Hadoop would put a hidden checksum beside each text file and refuse the file once it is edited.
+PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def tab_separated(*names: str) -> Column:
     """The named columns as one line. A null stays blank."""
@@ -33,8 +36,9 @@ def write_text_files(
     # A header has no order columns, so it sorts first.
     text = headers.select(*by, "line").unionByName(lines.select(*by, *order, "line"), allowMissingColumns=True)
     ordered = text.repartition(task_count(folder.spark), *by).sortWithinPartitions(*by, *order)
+    writer = ordered.select(*by, "line").write.format("text").options(**PLAIN_FILES).partitionBy(*by)
     output = folder.versioned(name)
-    output.commit(ordered.select(*by, "line").write.format("text").partitionBy(*by), output.next_version())
+    output.commit(writer, output.next_version())
 
 
 def publish_series(

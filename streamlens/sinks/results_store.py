@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.numbers import ceil_div
 from streamlens.operators.joins import lookup
 from streamlens.session import task_count
+from streamlens.sinks.reports import PLAIN_FILES
 
 _NULL = r"\N"
 _EMPTY = r"\E"
@@ -63,14 +64,15 @@ def store_runs(root: str, runs: DataFrame, kills: DataFrame, polls: DataFrame, l
     """Store each of ``runs`` with its kills and offset polls. Rows of other runs are left out."""
     tasks = task_count(runs.sparkSession)
     tables = {"config": runs, "offsets": polls, "kills": kills}
-    lines = (_as_lines(name, rows, runs.select("run_id"), tasks, lines_per_file) for name, rows in tables.items())
+    copies = runs.select("run_id", F.lit(time.time_ns() // 1_000_000).alias("stored_ms"))
+    lines = (_as_lines(name, rows, copies, tasks, lines_per_file) for name, rows in tables.items())
     (
         reduce(DataFrame.unionByName, lines)
         .repartitionById(tasks, "writer_no")
-        .withColumn("stored_ms", F.lit(time.time_ns() // 1_000_000))
         .sortWithinPartitions(*_FOLDERS, "time", "line")
         .select(*_FOLDERS, "line")
         .write.partitionBy(*_FOLDERS)
+        .options(**PLAIN_FILES)
         .mode("append")
         .text(root)
     )
@@ -88,15 +90,29 @@ def load_runs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def _as_lines(name: str, rows: DataFrame, known_runs: DataFrame, tasks: int, lines_per_file: int) -> DataFrame:
+def inventory(stored: dict[str, DataFrame]) -> DataFrame:
+    """From ``load_runs``: each run's description, its numbers of kills and polls, and a check value for either."""
+    kills = stored["kills"].groupBy("run_id").agg(F.count("*").alias("kills"), F.max("kill_ms").alias("last_kill_ms"))
+    offset_sum = F.sum("high_offset").alias("offset_sum")
+    polls = stored["offsets"].groupBy("run_id").agg(F.count("*").alias("polls"), offset_sum)
+    return (
+        stored["config"]
+        .join(kills, "run_id", "left")
+        .join(polls, "run_id", "left")
+        .fillna(0, ["kills", "polls"])
+        .select("run_id", "experiment_id", "attempt", "config", "kills", "polls", "last_kill_ms", "offset_sum")
+    )
+
+
+def _as_lines(name: str, rows: DataFrame, copies: DataFrame, tasks: int, lines_per_file: int) -> DataFrame:
     """The lines of a table, each with its writer. A large run gets several writers, and each gets the header."""
     layout = _LAYOUTS[name]
     files = F.least(ceil_div(F.count("*"), lines_per_file), F.lit(tasks)).cast("int").alias("files")
-    sizes = lookup(rows.groupBy("run_id").agg(files), known_runs, ["run_id"], "left_semi")
+    sizes = lookup(rows.groupBy("run_id").agg(files), copies, ["run_id"])
 
     def destination(file_no: Column) -> list[Column]:
         writer_no = (F.pmod(F.hash("run_id"), F.lit(tasks)) + file_no) % tasks
-        return [F.col("run_id"), F.lit(name).alias("table"), writer_no.alias("writer_no")]
+        return [F.col("run_id"), F.col("stored_ms"), F.lit(name).alias("table"), writer_no.alias("writer_no")]
 
     encoded = lookup(rows, sizes, ["run_id"]).withColumn("line", layout.encode())
     lines = encoded.select(*destination(F.pmod(F.hash("line"), "files")), F.col(layout.time).alias("time"), "line")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from streamlens.operators.rows import no_rows
 from streamlens.sinks.tables import KeyedTable
+from streamlens.storage import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -38,12 +39,9 @@ def batch_sink(stream: DataFrame, handle: BatchHandler, mode: str = "append") ->
     in_own_session = no_rows(stream.sparkSession, stream.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             batch.count()
             handle(in_own_session.union(batch), batch_id)
-        finally:
-            batch.unpersist()
 
     return stream.writeStream.outputMode(mode).foreachBatch(write)
 

@@ -4,12 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from streamlens.functions.payloads import creation_time
 from streamlens.operators.joins import lookup
-from streamlens.operators.rows import with_parsed
-from streamlens.operators.topics import POSITION, TRANSACTION, data_rows, from_offsets, transaction_ends, visible_rows
+from streamlens.operators.topics import (
+    POSITION,
+    TRANSACTION,
+    decode_output,
+    from_offsets,
+    readable,
+    transaction_ends,
+    visible_rows,
+)
 from streamlens.sinks.folder import JobFolder
-from streamlens.sinks.streams import batch_sink
+from streamlens.streaming.seen_offsets import unseen_rows_sink
 
 
 class CommittedReader:
@@ -25,6 +31,7 @@ class CommittedReader:
 
     def __init__(self, folder: JobFolder, start_offsets: DataFrame) -> None:
         """``start_offsets`` are stored when the reader first attaches; a resumed reader keeps those."""
+        self._folder = folder
         self._starts = folder.publish("start_offsets", start_offsets, version=0)
         self._ends = folder.keyed_table("transaction_ends", self._ENDS, TRANSACTION)
         self._waiting = folder.versioned("waiting")
@@ -32,9 +39,7 @@ class CommittedReader:
 
     def writer(self, output_log: DataFrame) -> DataStreamWriter:
         """The query that reads ``output_log``."""
-        parsed = with_parsed(output_log, input_ts=creation_time(F.col("payload"))).drop("payload")
-        useful = parsed.where(F.isnotnull("input_ts") | F.isnotnull("marker"))
-        return batch_sink(useful.dropDuplicates(list(POSITION)), self._read_batch)
+        return unseen_rows_sink(output_log, self._folder, self._read_batch)
 
     def latencies(self) -> DataFrame:
         """Every record seen so far: ``latency_ms`` until it was seen, ``visible_latency_ms`` until it could be."""
@@ -44,12 +49,12 @@ class CommittedReader:
         )
 
     def _read_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = from_offsets(batch, self._starts)
-        first_marker = [F.min_by(name, "marker_offset").alias(name) for name in ("marker_offset", "outcome", "closed_ms")]
-        self._ends.accumulate(transaction_ends(batch), first_marker, batch_id)
+        first = [F.min_by(name, "marker_offset").alias(name) for name in ("marker_offset", "outcome", "closed_ms")]
+        self._ends.accumulate(transaction_ends(batch), first, batch_id)
         ends = self._ends.read()
 
-        records = data_rows(rows).unionByName(self._waiting.read_latest(self._WAITING))
+        arrived = readable(decode_output(from_offsets(batch, self._starts))).drop("latency_ms").distinct()
+        records = arrived.unionByName(self._waiting.read_latest(self._WAITING))
         seen_ms = F.unix_millis(F.current_timestamp()).alias("seen_ms")
         self._seen.write(visible_rows(records, ends).select(*POSITION, "input_ts", "visible_ms", seen_ms), batch_id)
         self._waiting.write(lookup(records.where(F.isnotnull("txn_id")), ends, TRANSACTION, "left_anti"), batch_id)

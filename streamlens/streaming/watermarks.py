@@ -14,8 +14,8 @@ def watermarked_latest(
 ) -> DataFrame:
     """The latest message of each key in each sliding window, emitted once when the watermark closes the window.
 
-    The watermark trails the greatest ``time`` seen by ``delay_ms``. Closed windows leave the state, which
-    therefore stays bounded, and messages that come later than that are dropped from them.
+    The watermark starts at the epoch and trails the greatest ``time`` seen by ``delay_ms``. Closed windows leave
+    the state, which therefore stays bounded, and messages that come later than that are dropped from them.
     """
     timed = messages.withColumn("_time", F.timestamp_millis(operand(time)))
     window = F.window("_time", f"{size_ms} milliseconds", f"{slide_ms} milliseconds")

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from streamlens.session import build_session
 from tests.support import Dataset
 
+# The tests run thousands of tiny stages, so the JVM should start code quickly rather than optimise it.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -17,6 +20,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": _QUICK_START,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

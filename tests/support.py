@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.jobs.catalog import Job, equivalent_sql
+from streamlens.operators.configs import PIPELINE_LAYOUT
+from streamlens.operators.throughput import OUTPUT_TOPIC
 from streamlens.sinks.tables import VersionedFolder
 from streamlens.sources.tables import SCHEMAS
 
@@ -35,22 +38,40 @@ class Dataset:
 
     def add(self, name: str, rows: Iterable[Sequence]) -> None:
         """Add rows in column order. Missing trailing values are null, and timestamps are epoch microseconds."""
-        schema = arrow_schema(name)
-        self.add_table(name, pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
-
-    def add_table(self, name: str, table: pa.Table) -> None:
-        """Add a file that is newer than all before it."""
         self._files += 1
         file = self._root / f"{name}.parquet" / f"part-{self._files:04}.parquet"
-        pq.write_table(table, file)
+        pq.write_table(_arrow_table(SCHEMAS[name], rows), file)
         written = self._root.stat().st_mtime + self._files
         os.utime(file, (written, written))
 
 
-def arrow_schema(name: str) -> pa.Schema:
-    """The declared schema of an input table."""
-    columns = (column.split() for column in SCHEMAS[name].split(", "))
-    return pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
+def scramble(key: int, keyspace: int = 1000, times: int = 1) -> int:
+    """The re-keying rule in plain Python."""
+    for _ in range(times):
+        key = (103183 * key + 116803) % keyspace
+    return key
+
+
+def record(input_ts: int, seq: int = 0) -> str:
+    """An output payload."""
+    return f'{{"inputTS":{input_ts},"data":{seq},"key":0}}'
+
+
+def polls(run_id: int, growths: Iterable[int], *, part_no: int = 0, step_ms: int = 1000) -> list[tuple]:
+    """Polls of an output partition: a baseline at time 0, then one for each growth."""
+    offsets = accumulate(growths, initial=0)
+    return [(run_id, OUTPUT_TOPIC, part_no, place * step_ms, offset) for place, offset in enumerate(offsets)]
+
+
+def config(**fields: object) -> str:
+    """A description of the configurable job, with the given fields changed from the usual ones."""
+    usual = "5000;1000000;1;1;2;0;1000;100;0.0001;map;false;processing;0;200;1;single;1;standby;true;false;8;5;1000"
+    return ";".join(map(str, (dict(zip(PIPELINE_LAYOUT, usual.split(";"), strict=True)) | fields).values()))
+
+
+def frame(spark: SparkSession, schema: str, values: Iterable[Sequence]) -> DataFrame:
+    """A small DataFrame of flat columns."""
+    return spark.createDataFrame(_arrow_table(schema, values))
 
 
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
@@ -59,8 +80,8 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             files = [str(file) for file in path.glob("*.parquet")] if path.is_dir() else [str(path)]
-            table = connection.read_parquet(files) if files else connection.from_arrow(arrow_schema(name).empty_table())
-            table.create_view(name)
+            view = connection.read_parquet(files) if files else connection.from_arrow(_arrow_table(SCHEMAS[name]))
+            view.create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -86,7 +107,8 @@ def report_lines(out_dir: str, *folders: str) -> list[list[str]]:
 def assert_matches_sql(result: DataFrame, job: Job, data_dir: str | Path) -> int:
     """Hold a result to the job's SQL in column names, types and rows. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, equivalent_sql(job))
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(rows(actual), rows(expected))
     return actual.num_rows
 
@@ -98,6 +120,11 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
         assert got == wanted or all(_close(*pair) for pair in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
 
+def _arrow_table(schema: str, values: Iterable[Sequence] = ()) -> pa.Table:
+    columns = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))])
+    return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in values], columns)
+
+
 def _close(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, int | float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-7) or (math.isnan(one) and math.isnan(other))
