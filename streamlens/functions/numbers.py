@@ -1,4 +1,4 @@
-"""Exact integer arithmetic, and numbers read strictly from text."""
+"""Exact integer arithmetic."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,25 +50,3 @@ def truncated_rate(growth: Operand, elapsed_ms: Operand) -> Column:
 def counter_rate(growth: Column, elapsed_ms: Column) -> Column:
     """Growth per second of a counter; null if the counter fell (it was reset) or no time passed."""
     return F.when((growth >= 0) & (elapsed_ms > 0), growth * 1000.0 / elapsed_ms)
-
-
-def parse_digits(text: Column, max_digits: int = 18) -> Column:
-    """The number that ``text`` spells with nothing but ASCII digits, else null."""
-    return F.when(text.rlike(rf"^[0-9]{{1,{max_digits}}}\z"), text.try_cast("long" if max_digits > 9 else "int"))
-
-
-def parse_integer(text: Column) -> Column:
-    """The 64-bit integer that ``text`` spells with an optional minus and ASCII digits, else null."""
-    return F.regexp_extract(text, r"^-?[0-9]+\z", 0).try_cast("long")
-
-
-def parse_decimal(text: Column) -> Column:
-    """The value of a plain decimal such as ``-12.5``, else null. Exponents and ``NaN`` do not count."""
-    return F.regexp_extract(text, r"^-?[0-9]+(?:\.[0-9]+)?\z", 0).try_cast("double")
-
-
-def parse_seconds_as_ms(text: Column) -> Column:
-    """Plain decimal seconds as whole milliseconds. The point is moved in the text, so no precision is lost."""
-    pattern = r"^(-?[0-9]+)(?:\.([0-9]+))?\z"
-    whole, fraction = (F.regexp_extract(text, pattern, group) for group in (1, 2))
-    return F.when(whole != "", F.concat(whole, F.rpad(fraction, 3, "0")).try_cast("long"))

@@ -3,18 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from streamlens.functions.json import parse_strict
 from streamlens.functions.numbers import Operand, operand
+from streamlens.functions.parsing import captured, parse_json
 
-_MESSAGE = r"^[+-]?[0-9]++ [+-]?[0-9]++(?: |\z)"
+_MESSAGE = r"^[+-]?\d++ [+-]?\d++(?: |\z)"
 _CREATION_TIME = r"^(?:[A-Za-z]{2})?([0-9]{1,18})\z"
 
 # Jobs write flat objects of integers with no spaces. Matching that form is several times cheaper than
 # starting a JSON parser, which is then only needed for payloads that look any different.
-_NATURAL = r"(?:0|[1-9][0-9]{0,17}+)"
-_OTHER_FIELDS = rf'(?:,"[a-z]++":-?{_NATURAL})*+\}}\z'
-_COMPACT_RECORD = rf'^\{{"inputTS":(?:(?=[0-9]++[,}}])|"[a-z]{{2}}(?=[0-9]++"))({_NATURAL})"?{_OTHER_FIELDS}'
+_NATURAL = r"(?!0\d)\d{1,18}+"
 _COMPACT_MESSAGE = rf'^\{{"inputTS":{_NATURAL},"data":-?{_NATURAL},"key":-?{_NATURAL}\}}\z'
+_COMPACT_AUCTION_RESULT = rf'^\{{"inputTS":"ms\d{{1,18}}+"(?:,"[a-z]++":-?{_NATURAL})*+\}}\z'
 
 
 def format_input(input_ts: Operand, seq: Operand) -> Column:
@@ -45,10 +44,13 @@ def creation_time(payload: Column) -> Column:
 
     Auction workloads put a unit of two letters before the digits.
     """
-    field = parse_strict(payload, "struct<inputTS: string>")["inputTS"]
-    return F.coalesce(
-        F.regexp_extract(payload, _COMPACT_RECORD, 1).try_cast("long"),
-        F.regexp_extract(field, _CREATION_TIME, 1).try_cast("long"),
+    after_unit = F.substring_index(F.substring_index(payload, ':"ms', -1), '"', 1)
+    parsed = captured(parse_json(payload, "struct<inputTS: string>")["inputTS"], _CREATION_TIME)
+    return (
+        F.when(payload.rlike(_COMPACT_MESSAGE), _compact_field(payload, 1))
+        .when(payload.rlike(_COMPACT_AUCTION_RESULT), after_unit)
+        .otherwise(parsed)
+        .cast("long")
     )
 
 
@@ -57,14 +59,15 @@ def parse_output(payload: Column) -> Column:
 
     Each is null unless the payload is a JSON object that holds it as a 64-bit integer number.
     """
-    compact = {
-        name: F.substring_index(F.substring_index(payload, ",", field_no), ":", -1)
-        for field_no, name in enumerate(("input_ts", "seq"), start=1)
-    }
-    parsed = parse_strict(payload, "struct<inputTS: long, data: long>").cast("struct<input_ts: long, seq: long>")
+    compact = {"input_ts": _compact_field(payload, 1), "seq": _compact_field(payload, 2)}
+    parsed = parse_json(payload, "struct<inputTS: long, data: long>").cast("struct<input_ts: long, seq: long>")
     may_name_message = payload.contains('"data"') | payload.contains("\\u")
     return F.when(payload.rlike(_COMPACT_MESSAGE), _longs(compact)).when(may_name_message, parsed)
 
 
+def _compact_field(payload: Column, field_no: int) -> Column:
+    return F.substring_index(F.substring_index(payload, ",", field_no), ":", -1)
+
+
 def _longs(texts: dict[str, Column]) -> Column:
     return F.struct(*(text.try_cast("long").alias(name) for name, text in texts.items()))

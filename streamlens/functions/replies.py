@@ -3,40 +3,49 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from streamlens.functions.json import parse_strict
-from streamlens.functions.text import captured
+from streamlens.functions.parsing import captured, parse_json
 
 # Entries are read as variants, so that one of an unexpected type does not spoil the others.
 _METRIC_REPLY = "array<variant>"
 
-_RATE_SUBJECT = r"^([^./]+)/([0-9]{1,9})\z"
+_RATE_SUBJECT = r"^[^./]+/[0-9]{1,9}\z"
 _LATENCY_SUBJECT = (
-    r"^latency\.(?:source_id\.([^./]+)\.)?(?:source_subtask_index\.[0-9]+\.)?"
-    r"operator_id\.([^./]+)\.operator_subtask_index\.([0-9]{1,9})\.latency_([^./]+)\z"
+    r"^latency\.(?:source_id\.[^./]+\.)?(?:source_subtask_index\.[0-9]+\.)?"
+    r"operator_id\.[^./]+\.operator_subtask_index\.[0-9]{1,9}\.latency_[^./]+\z"
 )
 
 
 def metric_reading(reply: Column) -> Column:
     """The first ``value`` of a metric reply, truncated; null unless it is a plain decimal, quoted or not."""
-    value = F.try_variant_get(F.get(parse_strict(reply, _METRIC_REPLY), 0), "$.value", "variant")
-    whole = F.regexp_extract(value.try_cast("string"), r"^(-?[0-9]+)(?:\.[0-9]+)?\z", 1).try_cast("long")
+    value = F.try_variant_get(F.get(parse_json(reply, _METRIC_REPLY), 0), "$.value", "variant")
+    whole = captured(value.try_cast("string"), r"^(-?[0-9]+)(?:\.[0-9]+)?\z").try_cast("long")
     # A variant keeps plain numbers as decimals; it resorts to a double for an exponent.
     return F.when(whole.isNotNull() & (F.schema_of_variant(value) != "DOUBLE"), whole)
 
 
+def latency_labels(subject: Column) -> dict[str, Column]:
+    """The ``operator_id``, ``subtask`` and ``statistic`` that end the name of a latency metric."""
+    words = F.split(subject, r"\.")
+    return {
+        "operator_id": F.try_element_at(words, F.lit(-4)),
+        "subtask": F.try_element_at(words, F.lit(-2)).try_cast("int"),
+        "statistic": F.substr(F.element_at(words, -1), F.lit(len("latency_") + 1)),
+    }
+
+
 def metric_labels(kind: Column, subject: Column) -> Column:
     """A struct of ``source_id``, ``operator_id``, ``subtask`` and ``statistic``; null for an unknown form."""
 
-    def labels(source_id: Column, operator_id: Column, subtask: Column, statistic: Column) -> Column:
-        return F.struct(
-            source_id.alias("source_id"),
-            operator_id.alias("operator_id"),
-            subtask.try_cast("int").alias("subtask"),
-            statistic.alias("statistic"),
-        )
+    def labels(**fields: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    rate = labels(F.lit(None), captured(subject, _RATE_SUBJECT, 1), captured(subject, _RATE_SUBJECT, 2), F.lit("rate"))
-    latency = labels(*(captured(subject, _LATENCY_SUBJECT, group) for group in (1, 2, 3, 4)))
+    rate = labels(
+        source_id=F.lit(None),
+        operator_id=F.substring_index(subject, "/", 1),
+        subtask=F.substring_index(subject, "/", -1).try_cast("int"),
+        statistic=F.lit("rate"),
+    )
+    latency = labels(source_id=captured(subject, r"^latency\.source_id\.([^.]+)"), **latency_labels(subject))
     is_rate = (kind == "rate") & subject.rlike(_RATE_SUBJECT)
     is_latency = (kind == "latency") & subject.rlike(_LATENCY_SUBJECT)
     return F.when(is_rate, rate).when(is_latency, latency)
@@ -64,9 +73,9 @@ def job_state(reply: Column) -> Column:
 
 def line_count(reply: Column) -> Column:
     """The number that starts the reply to a question for a file's length."""
-    return F.regexp_extract(reply, r"^[0-9]+", 0).try_cast("decimal(38,0)")
+    return captured(reply, r"^([0-9]+)").try_cast("decimal(38,0)")
 
 
 def _field_of_each(reply: Column, list_name: str, field: str) -> Column:
-    entries = parse_strict(reply, f"struct<{list_name}: array<variant>>")[list_name]
+    entries = parse_json(reply, f"struct<{list_name}: array<variant>>")[list_name]
     return F.transform(entries, lambda entry: F.try_variant_get(entry, f"$.{field}", "string"))

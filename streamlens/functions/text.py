@@ -3,16 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from streamlens.functions.numbers import parse_digits
+from streamlens.functions.parsing import captured
 
 _ENTRY_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}"
 _ENTRY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSSX"
 _MESSAGE_SEPARATOR = " - "
 
-
-def captured(text: Column, pattern: str, group: int = 1) -> Column:
-    """What a group of ``pattern`` captures in ``text``; null if it captures nothing."""
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+# The second and the tenth word of an interface's line are its received and its sent bytes.
+_BYTE_COUNTERS = r"^\S++\s++(\d{1,18})(?:\s++\S++){7}\s++(\d{1,18})(?!\S)"
 
 
 def entry_time_ms(line: Column) -> Column:
@@ -38,7 +36,6 @@ def commit_fields(line: Column) -> Column:
 
 
 def interface_counters(snapshot: Column, interface: str) -> dict[str, Column]:
-    """``rx`` and ``tx``: the bytes received and sent so far, from the interface's first line in a snapshot."""
+    """``rx`` and ``tx``, from the interface's first line in a snapshot; both null unless both are readable."""
     line = F.regexp_extract(snapshot, rf"(?dm)^[^\S\n]*(\Q{interface}\E:(?:[^\S\n].*)?)$", 1)
-    fields = F.split(line, r"\s+")
-    return {"rx": parse_digits(F.get(fields, 1)), "tx": parse_digits(F.get(fields, 9))}
+    return {name: captured(line, _BYTE_COUNTERS, group).cast("long") for name, group in (("rx", 1), ("tx", 2))}

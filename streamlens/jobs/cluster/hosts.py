@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.operators.placement import failovers, placements, unmatched_hosts
 from streamlens.sources.tables import read_table
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 
 
 def task_placement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +14,7 @@ def task_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failover_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the host that runs each killed task afterwards."""
-    placed = cut_lineage(placements(read_table(spark, data_dir, "probes")))
+    placed = materialise(placements(read_table(spark, data_dir, "probes")))
     return failovers(read_table(spark, data_dir, "kill_records"), placed)
 
 

@@ -7,7 +7,7 @@ from streamlens.operators.configs import parse_run_configs
 from streamlens.sinks.folder import JobFolder
 from streamlens.sinks.results_store import inventory, load_runs, store_runs
 from streamlens.sources.tables import read_table
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 
 
 def ingest_run_configs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -16,7 +16,7 @@ def ingest_run_configs(spark: SparkSession, data_dir: str, out_dir: str | None =
     Descriptions that are not ``valid`` are also listed in ``invalid`` with their raw text.
     """
     folder = JobFolder(spark, out_dir, "ingest_run_configs")
-    parsed = cut_lineage(parse_run_configs(read_table(spark, data_dir, "experiment_runs")))
+    parsed = materialise(parse_run_configs(read_table(spark, data_dir, "experiment_runs")))
     folder.publish("invalid", parsed.where(~F.col("valid")).select("run_id", "n_fields", "config"))
     return folder.merge("runs", parsed.drop("config"), ["run_id"])
 

@@ -10,7 +10,7 @@ from streamlens.operators.probes import LOOK
 from streamlens.sinks.folder import JobFolder
 from streamlens.sinks.streams import exactly_once_sink, upsert_sink
 from streamlens.sources.tables import read_table, stream_table
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 from streamlens.streaming.runner import drain
 
 
@@ -44,7 +44,7 @@ def ingest_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     A reply without a reading leaves it null and is kept in ``quarantine``.
     """
     folder = JobFolder(spark, out_dir, "ingest_metrics")
-    metrics = cut_lineage(typed_metrics(read_table(spark, data_dir, "probes")))
+    metrics = materialise(typed_metrics(read_table(spark, data_dir, "probes")))
     folder.publish("quarantine", metrics.where(F.isnull("reading")).select(*LOOK, "kind", "subject", "raw_reply"))
     return folder.publish("metrics", metrics.drop("raw_reply"))
 

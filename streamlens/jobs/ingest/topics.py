@@ -7,7 +7,7 @@ from streamlens.functions.payloads import format_output
 from streamlens.operators.topics import POSITION, decode_input, decode_output, malformed, unreadable
 from streamlens.sinks.folder import JobFolder
 from streamlens.sources.tables import read_table
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 
 
 def decode_messages(
@@ -20,7 +20,7 @@ def decode_messages(
     """
     folder = JobFolder(spark, out_dir, "decode_messages")
     rows = decode_input(read_table(spark, data_dir, "input_log"), keyspace, strict=strict)
-    decoded = cut_lineage(rows.drop("append_ms").distinct())
+    decoded = materialise(rows.drop("append_ms").distinct())
     folder.publish("messages", decoded.where("valid").drop("valid", "raw_payload"))
     folder.publish("quarantine", malformed(decoded))
     return decoded
@@ -40,7 +40,7 @@ def ingest_output_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     folder = JobFolder(spark, out_dir, "ingest_output_log")
     rows = decode_output(read_table(spark, data_dir, "output_log"))
-    decoded = cut_lineage(rows.drop("txn_id").distinct())
+    decoded = materialise(rows.drop("txn_id").distinct())
     folder.merge("quarantine", unreadable(decoded), POSITION)
     records = decoded.select(*POSITION, "input_ts", F.col("append_ms").alias("output_ts"), "latency_ms")
     return folder.merge("records", records, POSITION)

@@ -15,7 +15,7 @@ from streamlens.operators.topics import POSITION, decode_output, first_offsets,
 from streamlens.sinks.folder import JobFolder
 from streamlens.sinks.reports import partition_headings, write_text_files
 from streamlens.sources.tables import read_table
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 
 
 def tick_sample(spark: SparkSession, data_dir: str, *, ticks_per_second: int = 3) -> DataFrame:
@@ -39,7 +39,7 @@ def latency_report_job(
     """
     folder = JobFolder(spark, out_dir, "latency_report")
     output_log = read_table(spark, data_dir, "output_log")
-    sampled = cut_lineage(tick_samples(decode_output(output_log), ticks_per_second))
+    sampled = materialise(tick_samples(decode_output(output_log), ticks_per_second))
     folder.publish("quarantine", unreadable(sampled))
     return _report(folder, readable(sampled), run_partitions(output_log))
 
@@ -51,7 +51,7 @@ def committed_latency_report_job(spark: SparkSession, data_dir: str, out_dir: st
     """
     folder = JobFolder(spark, out_dir, "committed_latency_report")
     output_log = read_table(spark, data_dir, "output_log")
-    samples = cut_lineage(committed_samples(output_log, read_table(spark, data_dir, "experiment_runs")))
+    samples = materialise(committed_samples(output_log, read_table(spark, data_dir, "experiment_runs")))
     folder.publish("quarantine", unreadable(decode_output(output_log.where(F.isnotnull("txn_id")))))
     return _report(folder, samples, run_partitions(output_log))
 

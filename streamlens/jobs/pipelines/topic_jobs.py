@@ -9,7 +9,7 @@ from streamlens.plans.configured import plan_replays, replay
 from streamlens.plans.pipeline import Pipeline, PipelineJob
 from streamlens.sinks.folder import JobFolder
 from streamlens.sources.tables import read_table, stream_table
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 
 
 def keyed_map_job(
@@ -99,7 +99,8 @@ def configured_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     folder = JobFolder(spark, out_dir, "configured")
     input_log = read_table(spark, data_dir, "input_log")
-    plans = cut_lineage(plan_replays(read_table(spark, data_dir, "experiment_runs")))
+    plans = materialise(plan_replays(read_table(spark, data_dir, "experiment_runs")))
     folder.publish("not_started", plans.where(F.isnotnull("problem")).select("run_id", "config", "problem"))
     folder.publish("quarantine", malformed(decode_input(input_log, keyspace=1)).distinct())
-    return folder.publish_by_run("output", replay(input_log, plans))
+    # Rebalancing gives a small run one file and shares a large one among many writers.
+    return folder.publish("output", replay(input_log, plans).hint("rebalance", "run_id"), by=["run_id"])

@@ -10,7 +10,7 @@ from streamlens.operators.recovery import longest_stalls
 from streamlens.operators.throughput import OUTPUT_TOPIC, output_rates, polls_of
 from streamlens.sinks.folder import JobFolder
 from streamlens.sources.tables import read_table
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 
 
 def recovery_shape_clusters(
@@ -39,7 +39,7 @@ def stall_time_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     polls = polls_of(read_table(spark, data_dir, "offset_polls"), OUTPUT_TOPIC)
     stalls = longest_stalls(polls, read_table(spark, data_dir, "kill_records"))
-    examples = cut_lineage(stall_examples(read_table(spark, data_dir, "experiment_runs"), stalls))
+    examples = materialise(stall_examples(read_table(spark, data_dir, "experiment_runs"), stalls))
     fits = JobFolder(spark, out_dir, "stall_time_model").publish("weights", fit_systems(examples))
     return predict_stalls(examples, fits).select("run_id", "system_name", "stall_ms", "predicted_ms")
 
@@ -53,9 +53,9 @@ def outage_detector(
     which ``OutageModel.from_table`` loads again, and its ``quality`` on the held-out runs.
     """
     folder = JobFolder(spark, out_dir, "outage_detector")
-    features = cut_lineage(growth_features(polls_of(read_table(spark, data_dir, "offset_polls"), OUTPUT_TOPIC)))
+    features = materialise(growth_features(polls_of(read_table(spark, data_dir, "offset_polls"), OUTPUT_TOPIC)))
     labelled = with_kill_label(features, read_table(spark, data_dir, "kill_records"), within_ms)
-    examples = cut_lineage(labelled.withColumn("held_out", F.col("run_id") % hold_out_every == 0))
+    examples = materialise(labelled.withColumn("held_out", F.col("run_id") % hold_out_every == 0))
 
     model = OutageModel.fit(examples.where(~F.col("held_out")), "after_kill")
     folder.publish("model", model.to_table(spark))

@@ -8,16 +8,18 @@ from streamlens.operators.delivery import (
     audit_totals,
     backlog,
     delivery_ledger,
-    first_deliveries,
     first_sightings,
     repeat_bursts,
     runs_with_both_topics,
+    unguarded_outputs,
 )
+from streamlens.operators.topics import MESSAGE
 from streamlens.sinks.folder import JobFolder
 from streamlens.sources.tables import read_table, stream_table
-from streamlens.storage import cut_lineage
-from streamlens.streaming.runner import drain, drain_to_files
+from streamlens.storage import materialise
+from streamlens.streaming.runner import drain
 from streamlens.streaming.stalls import StallWatcher
+from streamlens.streaming.unique import unique_sink
 
 
 def delivery_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -26,8 +28,8 @@ def delivery_audit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     The messages concerned are written to ``faults`` for inspection.
     """
     input_log, output_log = read_table(spark, data_dir, "input_log"), read_table(spark, data_dir, "output_log")
-    runs = runs_with_both_topics(input_log, output_log)
-    ledger = cut_lineage(delivery_ledger(input_log, output_log, runs))
+    runs = materialise(runs_with_both_topics(input_log, output_log))
+    ledger = materialise(delivery_ledger(input_log, output_log, runs))
     JobFolder(spark, out_dir, "delivery_audit").publish("faults", ledger.where(F.isnotnull("seq")))
     return audit_totals(ledger, runs)
 
@@ -45,8 +47,10 @@ def backlog_over_time(spark: SparkSession, data_dir: str, *, tick_ms: int = 1000
 
 def dedupe_output_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn at-least-once output into a stream that holds every message once, however far apart its copies come."""
-    unique = first_deliveries(stream_table(spark, data_dir, "output_log"))
-    return drain_to_files(JobFolder(spark, out_dir, "dedupe_output"), "messages", unique)
+    folder = JobFolder(spark, out_dir, "dedupe_output")
+    outputs, unique = unguarded_outputs(stream_table(spark, data_dir, "output_log")), folder.versioned("messages")
+    drain(folder, messages=unique_sink(outputs, MESSAGE, unique))
+    return unique.read(outputs.schema)
 
 
 def output_stalls_stream(

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.functions.numbers import div
 from streamlens.operators.topics import high_offsets_by_tick, integrity, read_output, transactions
+from streamlens.session import block_width, task_count
 from streamlens.sinks.folder import JobFolder
 from streamlens.sources.tables import read_table
 
@@ -19,7 +21,9 @@ def committed_read(spark: SparkSession, data_dir: str, *, committed: bool = True
 def transaction_commits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract every transaction of the output topic with its size, outcome and duration, and write them by run."""
     found = transactions(read_table(spark, data_dir, "output_log"))
-    return JobFolder(spark, out_dir, "transactions").publish_by_run("transactions", found)
+    # A small run gets one file; one with very many partitions or transactions is shared among writers.
+    dealt = found.repartition(task_count(spark), "run_id", div("part_no", 16), div("txn_id", block_width(spark)))
+    return JobFolder(spark, out_dir, "transactions").publish("transactions", dealt, by=["run_id"])
 
 
 def log_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

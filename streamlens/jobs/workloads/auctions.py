@@ -69,7 +69,8 @@ def auction_category_price(spark: SparkSession, data_dir: str, out_dir: str | No
 
     bids = stream_table(spark, data_dir, "bids").select("auction_id", "price", "bid_at")
     auctions = stream_table(spark, data_dir, "auctions").select("auction_id", "category", "opened_at", "expires_at")
-    drain(folder, prices=join_sink(bids, auctions, ["auction_id"], folder.versioned("arrivals"), raise_prices))
+    arrivals = folder.versioned("arrivals")
+    drain(folder, prices=join_sink(bids, auctions, ["auction_id"], arrivals, raise_prices, distinct_right=True))
     return prices.read_latest(_CATEGORY_PRICES)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.numbers import ceil_div, floor_to, wide
 from streamlens.operators.joins import lookup
 from streamlens.session import block_width
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 
 # The task code travels with the plan, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,7 +35,7 @@ def clipped_baselines(latencies: DataFrame, sigmas: int = 3) -> DataFrame:
     """Per run: what is left of its latencies once none lies over ``sigmas`` standard deviations from the mean."""
     if sigmas < 1:
         raise ValueError("clipping at less than one standard deviation could remove every record")
-    histogram = cut_lineage(latencies.groupBy("run_id", "latency_ms").count())
+    histogram = materialise(latencies.groupBy("run_id", "latency_ms").count())
     pending = histogram.groupBy("run_id").agg(
         F.sum("count").alias("n"),
         F.lit(0).alias("rounds"),
@@ -45,7 +45,7 @@ def clipped_baselines(latencies: DataFrame, sigmas: int = 3) -> DataFrame:
     settled = None
     while True:
         cells = _cells(histogram, pending.select("run_id", "n", "rounds", "low", "high"))
-        progress = cut_lineage(cells.groupBy("run_id").applyInArrow(lambda run: _clip(run, sigmas), _PROGRESS))
+        progress = materialise(cells.groupBy("run_id").applyInArrow(lambda run: _clip(run, sigmas), _PROGRESS))
         done, pending = progress.where("settled"), progress.where(~F.col("settled"))
         settled = done if settled is None else settled.unionByName(done)
         if pending.isEmpty():

@@ -11,7 +11,7 @@ from streamlens.operators.joins import lookup, range_join
 from streamlens.operators.kills import kill_moments
 from streamlens.operators.ordered import with_previous, with_surroundings
 from streamlens.operators.throughput import with_growth
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 
 # Stretches around a poll, in milliseconds. A fresh failure is a stall that was not there a little earlier.
 _FRAMES = {
@@ -44,7 +44,7 @@ class OutageModel:
         training = examples.select(
             F.col(label).cast("double").alias("label"), array_to_vector(F.array(*FEATURES)).alias("features")
         )
-        fitted = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
+        fitted = LogisticRegression(regParam=0.01, maxIter=10).fit(training)
         return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 
     @classmethod
@@ -80,7 +80,7 @@ def growth_features(polls: DataFrame) -> DataFrame:
     )
     rate = (F.col("growth") / (F.col("time_ms") - F.col("previous_ms"))).alias("rate")
     timed = with_previous(totals, ["run_id"], ["time_ms"], {"previous_ms": "time_ms"})
-    ticks = cut_lineage(timed.select("run_id", "time_ms", "idle_share", rate))
+    ticks = materialise(timed.select("run_id", "time_ms", "idle_share", rate))
 
     usual = ticks.groupBy("run_id").agg(
         F.avg("idle_share").alias("usual_idle"), F.exp(F.avg(F.log("rate"))).alias("usual_rate")

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from streamlens.functions.numbers import wide
 from streamlens.operators.joins import lookup
 from streamlens.operators.ordered import Running, with_running
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 
 
 def level_phases(rates: DataFrame, max_cuts: int) -> DataFrame:
     """Each run's phases after up to ``max_cuts`` cuts, each the one that lowers the squared error most."""
     running = {"place": Running(F.sum, F.lit(1)), "total": Running(F.sum, F.col("rate"))}
-    stored = cut_lineage(rates.select("run_id", "time_ms", "rate"))
-    series = cut_lineage(with_running(stored, ["run_id"], ["time_ms"], running))
+    stored = materialise(rates.select("run_id", "time_ms", "rate"))
+    series = materialise(with_running(stored, ["run_id"], ["time_ms"], running))
     ends = stored.groupBy("run_id").agg(F.count("*").alias("place"), F.sum("rate").alias("total"))
     for _ in range(max_cuts):
-        ends = cut_lineage(ends.unionByName(_best_cuts(_in_phases(series, ends))))
+        ends = materialise(ends.unionByName(_best_cuts(_in_phases(series, ends))))
     return (
         _in_phases(series, ends)
         .groupBy("run_id", "phase_no")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import floor_div
 from streamlens.operators.recovery import since_first_kill
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 
 # Shapes that agree to this many decimals differ only by floating-point noise, and count as one.
 _DECIMALS = 10
@@ -37,7 +37,7 @@ def cluster_shapes(
     No shape ends up more than twice the ``tolerance`` nearer to another cluster's mean than to its own.
     Nothing is random: a missing cluster starts at the shape that lies farthest from its centre.
     """
-    points = cut_lineage(shapes.withColumn("point", F.transform("shape", lambda value: F.round(value, _DECIMALS))))
+    points = materialise(shapes.withColumn("point", F.transform("shape", lambda value: F.round(value, _DECIMALS))))
     centres = [[0.0] * bins]
     for _ in range(max_passes):
         assigned = _assign(points, centres)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.numbers import counter_rate, parse_digits
+from streamlens.functions.numbers import counter_rate
+from streamlens.functions.parsing import parse_digits
 from streamlens.functions.text import commit_fields
 from streamlens.operators.joins import lookup
 from streamlens.operators.kills import kill_times
 from streamlens.operators.ordered import as_of, with_previous
 from streamlens.operators.rows import with_parsed
 from streamlens.operators.topics import PARTITION, POSITION
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 
 # The name of the commit dump among a run's files, and how the names of the job's consumer groups begin.
 COMMITS_FILE = "commits"
@@ -59,7 +60,7 @@ def job_commits(log_lines: DataFrame, prefix: str = JOB_GROUP_PREFIX) -> DataFra
     run's group is the one with the given prefix that committed last.
     """
     commits = only_commits(parse_commit_lines(log_lines)).drop("topic")
-    candidates = cut_lineage(commits.where(F.col("group_name").startswith(prefix)))
+    candidates = materialise(commits.where(F.col("group_name").startswith(prefix)))
     last_lines = candidates.groupBy("run_id", "group_name").agg(F.max("line_no").alias("line_no"))
     groups = last_lines.groupBy("run_id").agg(F.max_by("group_name", "line_no").alias("group_name"))
     return lookup(candidates, groups, ["run_id", "group_name"], "left_semi")
@@ -99,7 +100,7 @@ def resume_points(input_log: DataFrame, commits: DataFrame, kills: DataFrame) ->
     rows = lookup(input_log, killed, ["run_id"]).select(*POSITION, early).distinct()
     to_read = F.isnull("saved_offset") | (F.col("log_offset") >= F.col("saved_offset"))
     return (
-        lookup(rows, saved, PARTITION, "left")
+        lookup(rows, materialise(saved), PARTITION, "left")
         .groupBy(*PARTITION, "saved_offset")
         .agg(
             F.coalesce("saved_offset", F.min("log_offset")).alias("resume_offset"),

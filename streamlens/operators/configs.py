@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.numbers import parse_decimal, parse_integer, parse_seconds_as_ms
+from streamlens.functions.parsing import parse_decimal, parse_integer, parse_seconds_as_ms
 from streamlens.operators.rows import with_parsed
 
 Layout = dict[str, Callable[[Column], Column]]

@@ -21,7 +21,7 @@ from streamlens.operators.topics import (
     visible_rows,
 )
 from streamlens.operators.windows import roll_up
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 
 FAULTS = ("lost", "duplicated", "unexpected")
 ACTIVITY = (*PARTITION, "bucket")
@@ -83,8 +83,9 @@ def delivery_ledger(input_log: DataFrame, output_log: DataFrame, runs: DataFrame
     def occurrences(messages: DataFrame, is_input: bool) -> DataFrame:
         return messages.select(*POSITION, "input_ts", "seq", F.lit(is_input).alias("is_input"))
 
+    ends = materialise(transaction_ends(output_log))
     sent = occurrences(input_messages(input_log), True)
-    delivered = occurrences(visible_rows(output_messages(output_log), transaction_ends(output_log)), False)
+    delivered = occurrences(visible_rows(output_messages(output_log), ends), False)
     both = lookup(sent.unionByName(delivered), runs, ["run_id"], "left_semi")
     counts = (
         both.distinct()
@@ -110,13 +111,13 @@ def audit_totals(ledger: DataFrame, runs: DataFrame) -> DataFrame:
 
 def repeat_bursts(output_log: DataFrame) -> DataFrame:
     """The unbroken stretches of each partition whose messages had all been written before."""
-    outputs = cut_lineage(output_messages(output_log).select(*POSITION, "append_ms", "input_ts", "seq").distinct())
+    outputs = materialise(output_messages(output_log).select(*POSITION, "append_ms", "input_ts", "seq").distinct())
     appearance = F.struct("append_ms", "part_no", "log_offset")
-    repeated = outputs.groupBy(*MESSAGE).count().where(F.col("count") > 1)
+    repeated = materialise(outputs.groupBy(*MESSAGE).count().where(F.col("count") > 1))
     firsts = lookup(outputs, repeated, MESSAGE, "left_semi").groupBy(*MESSAGE).agg(F.min(appearance).alias("first"))
 
     is_repeat = (appearance > F.col("first")).eqNullSafe(True).alias("is_repeat")
-    flagged = lookup(outputs, firsts, MESSAGE, "left").select(*POSITION, "input_ts", is_repeat)
+    flagged = lookup(outputs, materialise(firsts), MESSAGE, "left").select(*POSITION, "input_ts", is_repeat)
     last_new = {"after_offset": Running(F.max, F.when(~F.col("is_repeat"), F.col("log_offset")))}
     repeats = with_running(flagged, PARTITION, ["log_offset"], last_new).where("is_repeat")
     bursts = repeats.groupBy(*PARTITION, "after_offset").agg(
@@ -128,10 +129,9 @@ def repeat_bursts(output_log: DataFrame) -> DataFrame:
     return bursts.drop("after_offset")
 
 
-def first_deliveries(output_log: DataFrame) -> DataFrame:
-    """One output for every message written outside transactions. Works on tables and streams."""
-    outputs = output_messages(output_log.where(F.isnull("txn_id")))
-    return outputs.select(*MESSAGE, "part_no", "log_offset", "append_ms").dropDuplicates(list(MESSAGE))
+def unguarded_outputs(output_log: DataFrame) -> DataFrame:
+    """The outputs written outside transactions, which a failure may repeat. Works on tables and streams."""
+    return output_messages(output_log.where(F.isnull("txn_id"))).select(*MESSAGE, "part_no", "log_offset", "append_ms")
 
 
 def activity(output_log: DataFrame, stall_ms: int) -> DataFrame:

@@ -9,13 +9,15 @@ from streamlens.functions.numbers import floor_div, operand
 from streamlens.operators.joins import lookup
 from streamlens.operators.ordered import Running, with_running
 from streamlens.operators.windows import Sliding, latest_per_pane, roll_up
+from streamlens.storage import materialise
 
 
 def with_frontier(rows: DataFrame, arrival: str, created: str) -> DataFrame:
     """Add ``frontier_ts``: the greatest creation time among all rows that arrived strictly earlier, if any did."""
     newest = rows.groupBy(arrival).agg(F.max(created).alias("newest"))
     before = {"frontier_ts": Running(F.max, F.col("newest"), inclusive=False)}
-    return lookup(rows, with_running(newest, [], [arrival], before).drop("newest"), [arrival])
+    frontiers = with_running(newest, [], [arrival], before).drop("newest")
+    return lookup(rows, materialise(frontiers), [arrival])
 
 
 def disorder_profile(messages: DataFrame, delays_ms: Sequence[int]) -> DataFrame:

@@ -20,6 +20,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return facts.join(dimension.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def rows_matching(history: DataFrame, recent: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a long ``history`` whose key occurs in ``recent``, which should be cached.
+
+    The range of each key column in ``recent`` goes down to the scan, where it skips most of the files
+    that were written for other runs or earlier times.
+    """
+    bounds = recent.agg(*(F.struct(F.min(key), F.max(key)) for key in on)).first()
+    for key, (low, high) in zip(on, bounds):
+        history = history.where(F.isnull(key) | F.col(key).between(low, high))
+    return lookup(history, recent.select(*on), on, "left_semi")
+
+
 def range_join(
     points: DataFrame,
     anchors: DataFrame,

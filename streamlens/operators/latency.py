@@ -20,7 +20,7 @@ from streamlens.operators.topics import (
     readable,
     transaction_ends,
 )
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 
 
 def append_latencies(output_log: DataFrame, *extra: str) -> DataFrame:
@@ -31,11 +31,10 @@ def append_latencies(output_log: DataFrame, *extra: str) -> DataFrame:
 def visibility_latencies(output_log: DataFrame, ends: DataFrame) -> DataFrame:
     """Each record of a committed transaction, with its latency until the commit and its wait for that commit."""
     transactional = readable(decode_output(output_log.where(F.isnotnull("txn_id"))))
-    committed = in_committed_transactions(transactional, ends).select(*POSITION, "input_ts", "append_ms", "visible_ms")
+    committed = in_committed_transactions(transactional, materialise(ends))
     visible = F.col("visible_ms")
-    return committed.distinct().withColumns(
-        {"latency_ms": visible - F.col("input_ts"), "commit_wait_ms": visible - F.col("append_ms")}
-    )
+    waits = {"latency_ms": visible - F.col("input_ts"), "commit_wait_ms": visible - F.col("append_ms")}
+    return committed.select(*POSITION, "input_ts", "append_ms", "visible_ms").distinct().withColumns(waits)
 
 
 def tick_samples(decoded: DataFrame, ticks_per_second: int) -> DataFrame:
@@ -60,7 +59,7 @@ def stride_rows(log: DataFrame, strides: DataFrame) -> DataFrame:
 
     Apply this before decoding, so that only the sampled payloads are parsed.
     """
-    return lookup(log, strides, PARTITION).where(on_stride("resolution")).select(*log.columns)
+    return lookup(log, materialise(strides), PARTITION).where(on_stride("resolution")).select(*log.columns)
 
 
 def committed_samples(output_log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -163,7 +162,7 @@ def compare_systems(latencies: DataFrame, runs: DataFrame) -> DataFrame:
     systems = pipeline_settings(runs, "system_name").select(
         "run_id", without_field(F.col("config"), "system_name").alias("setup"), "system_name"
     )
-    histogram = cut_lineage(latencies.groupBy("run_id", "latency_ms").count())
+    histogram = materialise(latencies.groupBy("run_id", "latency_ms").count())
     measured = systems.join(histogram.select("run_id").distinct(), "run_id")
     run_counts = measured.groupBy(*group).agg(F.count("*").alias("runs"))
     pooled = exact_distribution(lookup(histogram, systems, ["run_id"]), group, "latency_ms", (50, 99))
@@ -187,7 +186,7 @@ def sampling_error(output_log: DataFrame, resolutions: Sequence[int]) -> DataFra
         )
 
     per_run = (
-        lookup(append_latencies(output_log), first_offsets(output_log), PARTITION)
+        lookup(append_latencies(output_log), materialise(first_offsets(output_log)), PARTITION)
         .groupBy("run_id")
         .agg(
             F.array(*map(sample, resolutions)).alias("strides"),

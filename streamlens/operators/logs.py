@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.text import captured, entry_level, entry_message, entry_time_ms
+from streamlens.functions.parsing import captured
+from streamlens.functions.text import entry_level, entry_message, entry_time_ms
 from streamlens.operators.joins import lookup
 from streamlens.operators.kills import kill_moments
 from streamlens.operators.ordered import Running, as_of, with_running
 from streamlens.operators.rows import with_parsed
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 
 COORDINATOR_LOG = "master"
 FILE = ("run_id", "file_name")
@@ -27,18 +28,10 @@ def task_failures(log_lines: DataFrame) -> DataFrame:
 
 def error_events(log_lines: DataFrame) -> DataFrame:
     """The warnings and errors of all logs, and any entry that goes on over more lines, each with its ``trace``."""
-    name, text, line_no = F.col("file_name"), F.col("line_text"), F.col("line_no")
-    logs = log_lines.where((name == COORDINATOR_LOG) | name.endswith(".log"))
-    is_entry = F.isnotnull("time_ms")
-    owner = {"entry_no": Running(F.max, F.when(is_entry, line_no))}
-    owned = with_running(with_parsed(logs, time_ms=entry_time_ms(text)), FILE, ["line_no"], owner)
-
-    continuing = owned.where(~is_entry & F.isnotnull("entry_no"))
-    traces = continuing.groupBy(*FILE, "entry_no").agg(
-        F.count("*").alias("trace_lines"),
-        F.array_join(F.sort_array(F.collect_list(F.struct(line_no, text)))["line_text"], "\n").alias("trace"),
-    )
-    entries = owned.where(is_entry).join(traces, [*FILE, "entry_no"], "left").withColumn("log_level", entry_level(text))
+    name, text = F.col("file_name"), F.col("line_text")
+    lines = with_parsed(log_lines.where((name == COORDINATOR_LOG) | name.endswith(".log")), time_ms=entry_time_ms(text))
+    traced = lines.where(F.isnotnull("time_ms")).join(materialise(_traces(lines)), [*FILE, "line_no"], "left")
+    entries = traced.withColumn("log_level", entry_level(text))
     return entries.where(F.col("log_level").isin("WARN", "ERROR") | F.isnotnull("trace")).select(
         *FILE,
         "line_no",
@@ -71,7 +64,7 @@ def downtimes(log_lines: DataFrame, kills: DataFrame) -> DataFrame:
         task=captured(message, _SWITCH, 1),
         state=captured(message, _SWITCH, 2),
     )
-    switches = cut_lineage(parsed.where(F.isnotnull("state")).drop("message"))
+    switches = materialise(parsed.where(F.isnotnull("state")).drop("message"))
 
     def switches_to(state: str, line_name: str, time_name: str) -> DataFrame:
         names = {"line_no": line_name, "time_ms": time_name}
@@ -102,7 +95,7 @@ def checkpoints(log_lines: DataFrame) -> DataFrame:
         verb=F.coalesce(verb, F.lit("completed")),
         size_bytes=size.cast("long"),
     )
-    steps = cut_lineage(parsed.where(F.isnotnull("checkpoint_no")).drop("message"))
+    steps = materialise(parsed.where(F.isnotnull("checkpoint_no")).drop("message"))
     checkpoint, is_start = ["run_id", "checkpoint_no"], F.col("verb") == "started"
 
     starts = steps.where(is_start).groupBy(*checkpoint).agg(
@@ -119,6 +112,18 @@ def checkpoints(log_lines: DataFrame) -> DataFrame:
     )
 
 
+def _traces(lines: DataFrame) -> DataFrame:
+    """The untimed lines, joined up under the ``line_no`` of the entry that they continue."""
+    is_entry = F.isnotnull("time_ms")
+    slim = lines.select(*FILE, "line_no", F.when(~is_entry, F.col("line_text")).alias("text"))
+    owner = {"entry_no": Running(F.max, F.when(F.isnull("text"), F.col("line_no")))}
+    continuing = with_running(materialise(slim), FILE, ["line_no"], owner).dropna(subset=["text", "entry_no"])
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    return continuing.groupBy(*FILE, F.col("entry_no").alias("line_no")).agg(
+        F.count("*").alias("trace_lines"), F.array_join(in_order, "\n").alias("trace")
+    )
+
+
 def _coordinator_lines(log_lines: DataFrame) -> DataFrame:
     return log_lines.where(F.col("file_name") == COORDINATOR_LOG)
 

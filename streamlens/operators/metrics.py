@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.replies import metric_labels, metric_reading
-from streamlens.functions.text import captured
+from streamlens.functions.replies import latency_labels, metric_labels, metric_reading
 from streamlens.operators.joins import range_join
 from streamlens.operators.probes import LOOK, answers
 from streamlens.operators.rows import with_parsed
 
 _STATISTICS = ("mean", "median", "p99")
-_SINK_LATENCY = rf"\.operator_id\.([^.]+)\.operator_subtask_index\.([0-9]{{1,9}})\.latency_({'|'.join(_STATISTICS)})\z"
+_SINK_LATENCY = rf"\.operator_id\.[^.]+\.operator_subtask_index\.[0-9]{{1,9}}\.latency_({'|'.join(_STATISTICS)})\z"
 
 
 def typed_metrics(probes: DataFrame) -> DataFrame:
@@ -37,18 +36,12 @@ def reported_throughput(probes: DataFrame) -> DataFrame:
 
 def reported_latency(probes: DataFrame) -> DataFrame:
     """At each look, every sink subtask's mean, median and 99th percentile: the worst over its sources."""
-    operator_id, subtask, statistic = (captured(F.col("subject"), _SINK_LATENCY, group) for group in (1, 2, 3))
-    readings = with_parsed(
-        probes.where(F.col("kind") == "latency"),
-        operator_id=operator_id,
-        subtask=subtask.cast("int"),
-        statistic=statistic,
-        reading=metric_reading(F.col("reply")),
-    )
+    asked = probes.where((F.col("kind") == "latency") & F.col("subject").rlike(_SINK_LATENCY))
+    readings = with_parsed(asked, **latency_labels(F.col("subject")), reading=metric_reading(F.col("reply")))
     worst = (
         F.max(F.when(F.col("statistic") == name, F.col("reading"))).alias(f"latency_{name}") for name in _STATISTICS
     )
-    return readings.where(F.isnotnull("statistic")).groupBy(*LOOK, "operator_id", "subtask").agg(*worst)
+    return readings.groupBy(*LOOK, "operator_id", "subtask").agg(*worst)
 
 
 def reporting_error(reported: DataFrame, measured: DataFrame, trailing_ms: int) -> DataFrame:

@@ -18,8 +18,7 @@ _COUNTERS = ("rx", "tx")
 def read_counters(snapshots: DataFrame, interface: str) -> DataFrame:
     """Each snapshot with the bytes received (``rx``) and sent (``tx``) so far; both null unless both are readable."""
     parsed = with_parsed(snapshots, **interface_counters(F.col("counters"), interface))
-    readable = F.isnotnull("rx") & F.isnotnull("tx")
-    return parsed.select(*HOST, "time_ms", *(F.when(readable, F.col(name)).alias(name) for name in _COUNTERS))
+    return parsed.select(*HOST, "time_ms", *_COUNTERS)
 
 
 def byte_rates(counters: DataFrame) -> DataFrame:

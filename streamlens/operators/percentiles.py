@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.numbers import wide
 from streamlens.operators.joins import lookup
 from streamlens.operators.ordered import Running, with_running
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 
 
 def exact_distribution(counted: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
@@ -17,7 +17,7 @@ def exact_distribution(counted: DataFrame, keys: Sequence[str], value: str, perc
     Each row of ``counted`` stands for ``count`` occurrences of its value. Only the histogram is ordered,
     and that in blocks, whereas Spark's own exact percentile holds a whole group in one task's memory.
     """
-    histogram = cut_lineage(counted.groupBy(*keys, value).agg(F.sum("count").alias("count")))
+    histogram = materialise(counted.groupBy(*keys, value).agg(F.sum("count").alias("count")))
     totals = histogram.groupBy(*keys).agg(F.sum("count").alias("n"))
     ranked = with_running(histogram, keys, [value], {"rank": Running(F.sum, F.col("count"))})
     reached = {percent: F.col("rank") * 100 >= F.col("n") * percent for percent in percents}

@@ -16,6 +16,7 @@ from streamlens.functions.payloads import creation_time, parse_input, parse_outp
 from streamlens.operators.joins import lookup
 from streamlens.operators.ordered import Running, with_running
 from streamlens.operators.rows import spread, with_parsed
+from streamlens.storage import materialise
 
 PARTITION = ("run_id", "part_no")
 POSITION = (*PARTITION, "log_offset")
@@ -112,7 +113,7 @@ def read_output(output_log: DataFrame, *, committed: bool = True) -> DataFrame:
     """Each data row once. A ``committed`` reader does not see those of aborted and open transactions."""
     rows = data_rows(output_log)
     if committed:
-        rows = visible_rows(rows, transaction_ends(output_log))
+        rows = visible_rows(rows, materialise(transaction_ends(output_log)))
     return rows.select(*POSITION, "append_ms", "payload").distinct()
 
 
@@ -144,7 +145,7 @@ def end_offsets(log: DataFrame, after_ms: int | None = None) -> DataFrame:
     """
     if after_ms is not None:
         attach = log.groupBy("run_id").agg((F.min("append_ms") + after_ms).alias("attach_ms"))
-        log = lookup(log, attach, ["run_id"]).where(F.col("append_ms") < F.col("attach_ms"))
+        log = lookup(log, materialise(attach), ["run_id"]).where(F.col("append_ms") < F.col("attach_ms"))
     return log.groupBy(*PARTITION).agg((F.max("log_offset") + 1).alias("start_offset"))
 
 

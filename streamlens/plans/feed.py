@@ -7,7 +7,7 @@ from streamlens.operators.configs import pipeline_settings
 from streamlens.sinks.tables import VersionedFolder
 from streamlens.sources.generators import producer_records
 from streamlens.sources.tables import SCHEMAS
-from streamlens.storage import cut_lineage
+from streamlens.storage import materialise
 
 FEED = f"{SCHEMAS['input_log']}, second_no int"
 
@@ -21,7 +21,7 @@ def feed_topics(runs: DataFrame, log: VersionedFolder, *, producers: int, second
     fed = pipeline_settings(runs, "graph_only", "rate").where(~F.col("graph_only") & (F.col("rate") >= producers))
     written = log.read(FEED).groupBy("run_id").agg((F.max("second_no") + 1).alias("next_second"))
     progress = fed.select("run_id", "start_ms", "rate").join(written, "run_id", "left").fillna(0, ["next_second"])
-    unfinished = cut_lineage(progress.where(F.col("next_second") < seconds))
+    unfinished = materialise(progress.where(F.col("next_second") < seconds))
     resume_at = unfinished.agg(F.coalesce(F.min("next_second"), F.lit(seconds))).first()[0]
     for start in range(resume_at, seconds, step_seconds):
         end = min(start + step_seconds, seconds)

@@ -110,7 +110,7 @@ class PipelineJob:
         if self._pipeline.exactly_once:
             return self._output.read(self.RECORDS)
         spark, path = self._folder.spark, self._output.path
-        is_written = storage.list_names(spark, path)
+        is_written = storage.exists(spark, path)
         return spark.read.schema(self.RECORDS).parquet(path) if is_written else no_rows(spark, self.RECORDS)
 
     def rejects(self) -> DataFrame:

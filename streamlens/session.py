@@ -5,8 +5,9 @@ from pyspark.sql import SparkSession
 BLOCK_WIDTH = "spark.streamlens.blockWidth"
 BYTES_PER_BATCH = "spark.streamlens.bytesPerBatch"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULT_BLOCK_WIDTH = 1 << 18
-_DEFAULT_BYTES_PER_CORE = 128 << 20
+_DEFAULT_BYTES_PER_TASK = 128 << 20
 
 
 def build_session(app_name: str = "streamlens", settings: dict[str, str] | None = None) -> SparkSession:
@@ -15,6 +16,7 @@ def build_session(app_name: str = "streamlens", settings: dict[str, str] | None
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -29,11 +31,18 @@ def block_width(spark: SparkSession) -> int:
 
 def bytes_per_batch(spark: SparkSession) -> int:
     """How much stored input a stream takes before it saves its progress."""
-    configured = spark.conf.get(BYTES_PER_BATCH, None)
-    return int(configured) if configured else _DEFAULT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BYTES_PER_BATCH, None) or _DEFAULT_BYTES_PER_TASK * task_count(spark))
 
 
 def task_count(spark: SparkSession) -> int:
-    """The number of tasks for a step whose work cannot be told from the size of its input."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    """The number of tasks for a step that adaptive execution cannot size: generated rows, files, stream state."""
+    if configured := spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may not have all its executors yet, so there the cores only ever raise Spark's default.
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -42,10 +42,6 @@ class JobFolder:
         output.commit(rows.write.format("parquet").partitionBy(*by), version)
         return output.read(rows.schema, [version]).select(*rows.columns)
 
-    def publish_by_run(self, name: str, rows: DataFrame) -> DataFrame:
-        """``publish`` with a folder per run: one file for a small run, many writers for a large one."""
-        return self.publish(name, rows.hint("rebalance", "run_id"), by=["run_id"])
-
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert or replace ``rows`` in a keyed output and return all that it then holds."""
         table = self.keyed_table(name, rows.schema, keys)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamlens import storage
-from streamlens.operators.joins import lookup
+from streamlens.operators.joins import lookup, rows_matching
 from streamlens.operators.rows import as_struct, no_rows
 
 _PREFIX = "version="
@@ -46,7 +46,7 @@ class VersionedFolder:
 
     def commit(self, writer: DataFrameWriter, version: int) -> None:
         """Write a version, unless it exists already."""
-        if version not in self.versions():
+        if not storage.exists(self.spark, self.path_of(version)):
             staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
             writer.save(staging)
             storage.rename(self.spark, staging, self.path_of(version))
@@ -116,15 +116,18 @@ class KeyedTable:
         marks = [deleted.alias("_deleted"), F.lit(version).cast("long").alias("_version")]
         self._changes.write(rows.select(*self.schema.names, *marks), version)
         if len(self._pending_changes()) > self._max_changes:
-            self._snapshots.write(self.read(), version)
+            self._snapshots.write(self.read().sortWithinPartitions(*self.keys), version)
         return True
 
     def accumulate(self, partials: DataFrame, merge: Sequence[Column], version: int) -> None:
         """Fold partial aggregates, one row per key, into the stored ones with the ``merge`` aggregates."""
-        if self.next_version() > 0:
-            stored = lookup(self.read(), partials.select(*self.keys), self.keys, "left_semi")
-            partials = stored.unionByName(partials).groupBy(*self.keys).agg(*merge)
-        self.upsert(partials, version)
+        upcoming = self.next_version()
+        if upcoming == 0:
+            self.upsert(partials, version)
+        elif version >= upcoming:
+            with storage.cached(partials):
+                stored = rows_matching(self.read(), partials, self.keys)
+                self.upsert(stored.unionByName(partials).groupBy(*self.keys).agg(*merge), version)
 
     def _pending_changes(self) -> list[int]:
         first = self._snapshots.next_version()

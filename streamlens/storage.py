@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamlens.session import is_local
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -16,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="streamlens-"))
     return context.getCheckpointDir()
@@ -27,12 +29,15 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/streamlens/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as a table in the shared folder, where they outlive any executor.
+
+    The table also tells Spark their true size. A small result of a large input can then be broadcast from
+    the start, before the other side of a join has been shuffled for nothing.
+    """
+    path = fresh_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -44,6 +49,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, as opposed to a folder or nothing."""
     file_system, location = _locate(spark, path)

@@ -12,13 +12,22 @@ from streamlens.sinks.tables import VersionedFolder
 
 
 def join_sink(
-    left: DataFrame, right: DataFrame, on: Sequence[str], arrivals: VersionedFolder, handle: BatchHandler
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    arrivals: VersionedFolder,
+    handle: BatchHandler,
+    *,
+    distinct_right: bool = False,
 ) -> DataStreamWriter:
     """Inner-join two streams, and hand each pair to ``handle`` in the micro-batch that completes it.
 
     With no limit on lateness, every row must be kept. They are kept in ``arrivals`` as Parquet, not in
     the state store, where all rows of a hot key would be pinned to one task for good. Each batch is then
     an ordinary join, which Spark can broadcast or split as the sizes demand.
+
+    With ``distinct_right``, copies of a right row are merged before each join. That suits a handler to which
+    repeated pairs make no difference.
     """
 
     def tagged(stream: DataFrame, side: str) -> DataFrame:
@@ -27,7 +36,8 @@ def join_sink(
     both = tagged(left, "left").unionByName(tagged(right, "right"), allowMissingColumns=True)
 
     def side_of(side: str, batches: Sequence[int]) -> DataFrame:
-        return arrivals.read(both.schema, batches).select(f"{side}.*").where(F.isnotnull(on[0]))
+        rows = arrivals.read(both.schema, batches).select(f"{side}.*").where(F.isnotnull(on[0]))
+        return rows.distinct() if distinct_right and side == "right" else rows
 
     def join_batch(batch: DataFrame, batch_id: int) -> None:
         arrivals.write(batch, batch_id)

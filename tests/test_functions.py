@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from streamlens.functions import keys, numbers, payloads, replies, text
+from streamlens.functions import keys, numbers, parsing, payloads, replies, text
 from tests.support import frame, scramble
 
 INT64 = st.integers(-(2**63), 2**63 - 1)
@@ -42,9 +42,9 @@ def test_truncated_mean_neither_overflows_nor_rounds(spark):
 
 
 def test_numbers_are_read_strictly(spark):
-    assert_reads(spark, numbers.parse_integer, {"-07": -7, "+7": None, "7 ": None, "7\n": None, str(2**63): None})
-    assert_reads(spark, numbers.parse_decimal, {"-0.5": -0.5, "3": 3.0, ".5": None, "1e3": None, "NaN": None})
-    assert_reads(spark, numbers.parse_seconds_as_ms, {"1.0019": 1001, "0.1": 100, "-2": -2000, "1.": None, "": None})
+    assert_reads(spark, parsing.parse_integer, {"-07": -7, "+7": None, "7 ": None, "7\n": None, str(2**63): None})
+    assert_reads(spark, parsing.parse_decimal, {"-0.5": -0.5, "3": 3.0, ".5": None, "1e3": None, "NaN": None})
+    assert_reads(spark, parsing.parse_seconds_as_ms, {"1.0019": 1001, "0.1": 100, "-2": -2000, "1.": None, "": None})
 
 
 def test_scramble_permutes_the_key_space(spark):
