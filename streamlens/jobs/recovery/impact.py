@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from streamlens.operators.health import HEALTHY, first_output_growth, soak_verdicts
 from streamlens.operators.latency import append_latencies
-from streamlens.operators.recovery import kill_impact, recovery_curves, run_summaries, stalled_partitions
+from streamlens.operators.logs import checkpoints
+from streamlens.operators.recovery import kill_impact, recovery_curves, run_summaries, stalled_partitions, work_at_risk
 from streamlens.operators.throughput import OUTPUT_TOPIC, output_rates, polls_of
 from streamlens.sinks.folder import JobFolder
 from streamlens.sources.tables import read_table
+from streamlens.storage import materialise
 
 
 def recovery_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,6 +52,12 @@ def recovery_impact(
     return kill_impact(read_table(spark, data_dir, "kill_records"), rates, baseline_ms, horizon_ms, back_percent)
 
 
+def rollback_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each kill, find the checkpoint that a recovery starts from, its size and how much work lies after it."""
+    logged = materialise(checkpoints(read_table(spark, data_dir, "log_lines")))
+    return work_at_risk(read_table(spark, data_dir, "kill_records"), logged)
+
+
 def failure_spread(spark: SparkSession, data_dir: str, *, horizon_ms: int = 30_000, stall_ms: int = 2000) -> DataFrame:
     """Show whether a failure stopped all output partitions or only some, which tells global from local recovery."""
     polls = polls_of(read_table(spark, data_dir, "offset_polls"), OUTPUT_TOPIC)

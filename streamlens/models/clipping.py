@@ -54,7 +54,10 @@ def clipped_baselines(latencies: DataFrame, sigmas: int = 3) -> DataFrame:
 
 
 def _cells(histogram: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The kept latencies of each run in cells, with their sums taken from the cell's ``base`` to stay small."""
+    """The kept latencies of each run in cells.
+
+    A cell's sums are taken from its ``base`` to fit a decimal, and travel as text to become Python integers.
+    """
     max_cells = max(block_width(histogram.sparkSession), _MIN_CELLS)
     width = ceil_div(F.col("high") - F.col("low") + 1, max_cells)
     kept = lookup(histogram, ranges, ["run_id"]).where(F.col("latency_ms").between(F.col("low"), F.col("high")))
@@ -64,8 +67,8 @@ def _cells(histogram: DataFrame, ranges: DataFrame) -> DataFrame:
         .groupBy("run_id", "n", "rounds", "base")
         .agg(
             F.sum("count").alias("count"),
-            F.sum(offset * F.col("count")).alias("offsets"),
-            F.sum(offset * offset * F.col("count")).alias("squares"),
+            F.sum(offset * F.col("count")).cast("string").alias("offsets"),
+            F.sum(offset * offset * F.col("count")).cast("string").alias("squares"),
             F.min("latency_ms").alias("lowest"),
             F.max("latency_ms").alias("highest"),
         )
@@ -74,7 +77,8 @@ def _cells(histogram: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def _clip(run: pa.Table, sigmas: int) -> pa.Table:
     """Clip one run's cells until nothing is removed, or until a limit cuts through a cell."""
-    cells = run.sort_by("base").to_pydict()
+    ordered = run.sort_by("base")
+    cells = {name: ordered[name].to_numpy().tolist() for name in ordered.column_names}
     lowest, highest, rounds = cells["lowest"], cells["highest"], cells["rounds"][0]
     prefixes = _moment_prefixes(cells)
     first, end = 0, len(lowest)

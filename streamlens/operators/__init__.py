@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They read no paths and write no results."""
+"""Transformations from DataFrames to DataFrames. They know no input or output paths."""

@@ -48,7 +48,7 @@ def latency_breakdown(sightings: DataFrame) -> DataFrame:
     """For messages seen on both sides, the time until the input topic and the time inside the job."""
     return sightings.dropna(subset=["entered_ms", "left_ms"]).select(
         *MESSAGE,
-        (F.col("entered_ms") - F.col("input_ts")).alias("produce_ms"),
+        F.try_subtract("entered_ms", "input_ts").alias("produce_ms"),
         (F.col("left_ms") - F.col("entered_ms")).alias("job_ms"),
     )
 
@@ -124,7 +124,7 @@ def repeat_bursts(output_log: DataFrame) -> DataFrame:
         F.min("log_offset").alias("first_offset"),
         F.max("log_offset").alias("last_offset"),
         F.count("*").alias("n"),
-        (F.max("input_ts") - F.min("input_ts")).alias("span_ms"),
+        F.try_subtract(F.max("input_ts"), F.min("input_ts")).alias("span_ms"),
     )
     return bursts.drop("after_offset")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.numbers import floor_div, wide
 from streamlens.operators.joins import lookup, range_join
 from streamlens.operators.kills import KILL, kill_moments, kill_times
-from streamlens.operators.ordered import with_previous
+from streamlens.operators.ordered import as_of, with_previous
 from streamlens.operators.throughput import with_growth
 from streamlens.operators.topics import PARTITION
 
@@ -78,6 +78,20 @@ def longest_stalls(polls: DataFrame, kills: DataFrame) -> DataFrame:
     return ended_after.groupBy("run_id").agg(F.max(F.col("time_ms") - F.col("rose_ms")).alias("stall_ms"))
 
 
+def work_at_risk(kills: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """At each moment of a kill, the last completed checkpoint and the ``rollback_ms`` of work done since it began."""
+    completed = checkpoints.where(F.col("outcome") == "completed").select(
+        "run_id",
+        (F.col("started_ms") + F.col("duration_ms")).alias("completed_ms"),
+        "checkpoint_no",
+        "size_bytes",
+        "started_ms",
+    )
+    restored = as_of(kill_moments(kills), completed, ["run_id"], time="kill_ms", fact_time="completed_ms")
+    rollback = (F.col("kill_ms") - F.col("started_ms")).alias("rollback_ms")
+    return restored.select("run_id", "kill_ms", "checkpoint_no", "size_bytes", rollback)
+
+
 def recovery_curves(rates: DataFrame, kills: DataFrame, runs: DataFrame) -> DataFrame:
     """Per experiment and second since the first kill, the range and mean of its attempts' throughput."""
     second = floor_div("since_ms", 1000).alias("second_no")

@@ -35,12 +35,13 @@ class Sliding:
 
     def pane_of(self, time: Operand) -> list[Column]:
         """The ``PANE`` columns of a row. Window number ``w`` starts at ``w * slide_ms``."""
-        first = floor_div(operand(time) - operand(self.size_ms), self.slide_ms) + 1
-        return [first.alias("first_window"), floor_div(time, self.slide_ms).alias("last_window")]
+        last = floor_div(time, self.slide_ms)
+        room = operand(self.size_ms) - 1 - F.pmod(operand(time), operand(self.slide_ms))
+        return [(last - floor_div(room, self.slide_ms)).alias("first_window"), last.alias("last_window")]
 
     def start_ms(self) -> Column:
-        """The ``window_start_ms`` of a row that ``roll_up`` gave."""
-        return (F.col("window_no") * operand(self.slide_ms)).alias("window_start_ms")
+        """The ``window_start_ms`` for a ``window_no``. One below 64 bits is null rather than the end of the job."""
+        return F.try_multiply("window_no", operand(self.slide_ms)).alias("window_start_ms")
 
 
 def clock_time(clock: Clock, ingestion_time: str) -> Column:

@@ -1,5 +1,8 @@
 """The Spark session, and the few settings that the library reads from it."""
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import SparkSession
 
 BLOCK_WIDTH = "spark.streamlens.blockWidth"
@@ -24,6 +27,24 @@ def build_session(app_name: str = "streamlens", settings: dict[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Fill in, for a while, those of ``settings`` that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, str(settings[key]))
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def listing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Open tables with a folder per run inside this, or Spark starts a task for every folder it lists."""
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)})
+
+
 def block_width(spark: SparkSession) -> int:
     """How many offsets, line numbers or milliseconds of one series a single task may order."""
     return int(spark.conf.get(BLOCK_WIDTH, str(_DEFAULT_BLOCK_WIDTH)))

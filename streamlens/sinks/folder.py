@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from streamlens import storage
+from streamlens.session import listing_many_folders
 from streamlens.sinks.tables import KeyedTable, VersionedFolder
 
 
@@ -40,7 +41,8 @@ class JobFolder:
         output = self.versioned(name)
         version = output.next_version() if version is None else version
         output.commit(rows.write.format("parquet").partitionBy(*by), version)
-        return output.read(rows.schema, [version]).select(*rows.columns)
+        with listing_many_folders(self.spark):
+            return output.read(rows.schema, [version]).select(*rows.columns)
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert or replace ``rows`` in a keyed output and return all that it then holds."""

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import ceil_div
 from streamlens.operators.joins import lookup
-from streamlens.session import task_count
+from streamlens.operators.rows import no_rows
+from streamlens.session import listing_many_folders, task_count
 from streamlens.sinks.reports import PLAIN_FILES
+from streamlens.storage import list_names
 
 _NULL = r"\N"
 _EMPTY = r"\E"
 _FOLDERS = ("run_id", "stored_ms", "table")
+_LINES = "line string, run_id long, stored_ms long, table string"
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,9 @@ def store_runs(root: str, runs: DataFrame, kills: DataFrame, polls: DataFrame, l
 
 def load_runs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The typed tables ``config``, ``offsets`` and ``kills`` of all run folders under ``root``."""
-    stored = spark.read.schema("line string, run_id long, stored_ms long, table string").text(root)
+    has_runs = any(name.startswith("run_id=") for name in list_names(spark, root))
+    with listing_many_folders(spark):
+        stored = spark.read.schema(_LINES).text(root) if has_runs else no_rows(spark, _LINES)
     newest = stored.where(F.col("table") == "config").groupBy("run_id").agg(F.max("stored_ms").alias("stored_ms"))
     current = lookup(stored, newest, ["run_id", "stored_ms"], "left_semi")
     line = F.col("line")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamlens import storage
-from streamlens.operators.joins import lookup, rows_matching
+from streamlens.operators.joins import rows_matching
 from streamlens.operators.rows import as_struct, no_rows
 
 _PREFIX = "version="
@@ -86,18 +86,19 @@ class KeyedTable:
         """The number after the last write."""
         return max(self._snapshots.next_version(), self._changes.next_version())
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot = self._snapshots.read_latest(self.schema)
-        pending = self._pending_changes()
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose key occurs in the cached DataFrame ``matching``."""
+        rows, pending = self._snapshots.read_latest(self.schema), self._pending_changes()
+        if pending:
+            marked = StructType([*self.schema.fields]).add("_deleted", "boolean").add("_version", "long")
+            oldest = rows.withColumns({"_deleted": F.lit(False), "_version": F.lit(-1)})
+            rows = oldest.unionByName(self._changes.read(marked, pending))
+        if matching is not None and self.next_version() > 0:
+            rows = rows_matching(rows, matching, self.keys)
         if not pending:
-            return snapshot
-        schema = StructType([*self.schema.fields]).add("_deleted", "boolean").add("_version", "long")
-        values = [name for name in schema.names if name not in self.keys]
-        newest = F.max_by(F.struct(*values), "_version").alias("_newest")
-        changes = self._changes.read(schema, pending).groupBy(*self.keys).agg(newest)
-        changed = changes.select(*self.keys, "_newest.*").where(~F.col("_deleted")).select(*self.schema.names)
-        return lookup(snapshot, changes.select(*self.keys), self.keys, "left_anti").unionByName(changed)
+            return rows
+        newest = (F.max_by(name, "_version").alias(name) for name in rows.columns if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*newest).where(~F.col("_deleted")).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, version: int | None = None, *, delete_if: Column | None = None) -> bool:
         """Insert or replace ``rows``, one per key, and delete the keys of those that meet ``delete_if``.
@@ -126,8 +127,7 @@ class KeyedTable:
             self.upsert(partials, version)
         elif version >= upcoming:
             with storage.cached(partials):
-                stored = rows_matching(self.read(), partials, self.keys)
-                self.upsert(stored.unionByName(partials).groupBy(*self.keys).agg(*merge), version)
+                self.upsert(self.read(partials).unionByName(partials).groupBy(*self.keys).agg(*merge), version)
 
     def _pending_changes(self) -> list[int]:
         first = self._snapshots.next_version()

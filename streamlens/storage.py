@@ -61,12 +61,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    if file_system.exists(location):
+        yield from (status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -1,12 +1,12 @@
 """Start streaming queries so that they can be stopped at any moment and resumed from the same job folder."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from streamlens.session import task_count
+from streamlens.session import default_settings, task_count
 from streamlens.sinks.folder import JobFolder
 from streamlens.sinks.streams import exactly_once_sink, upsert_sink
 from streamlens.sinks.tables import KeyedTable
@@ -28,7 +28,8 @@ def start(folder: JobFolder, name: str, writer: DataStreamWriter, interval_ms: i
     once it has handled the input that exists now.
     """
     trigger = {"availableNow": True} if interval_ms is None else {"processingTime": f"{interval_ms} milliseconds"}
-    with _stream_defaults(folder.spark):
+    # A query copies the session's settings as it starts.
+    with default_settings(folder.spark, _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": task_count(folder.spark)}):
         return writer.option("checkpointLocation", folder.path(f"checkpoints/{name}")).trigger(**trigger).start()
 
 
@@ -63,17 +64,3 @@ def close_windows(folder: JobFolder, windows: DataFrame, state: KeyedTable, end_
     are returned unwritten. Closing the same state again writes nothing.
     """
     return folder.publish("windows", windows, version=state.next_version()) if end_of_input else windows
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query copies them as it starts."""
-    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

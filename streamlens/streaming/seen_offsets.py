@@ -11,6 +11,7 @@ from streamlens.operators.joins import lookup
 from streamlens.operators.topics import PARTITION
 from streamlens.sinks.folder import JobFolder
 from streamlens.sinks.streams import BatchHandler
+from streamlens.storage import cached
 
 
 def unseen_rows_sink(
@@ -33,10 +34,10 @@ def unseen_rows_sink(
     seen = folder.keyed_table("seen_offsets", masks_of(addressed).schema, word)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrived = masks_of(batch)
-        in_common = lookup(seen.read(), arrived.select(*word), word, "left_semi")
         is_new = F.isnull("seen") | (F.col("seen").bitwiseAND(offset_bit("log_offset")) == 0)
-        handle(lookup(batch, in_common, word, "left").where(is_new).select(*topic.columns), batch_id)
-        seen.accumulate(arrived, [F.bit_or("seen").alias("seen")], batch_id)
+        with cached(masks_of(batch)) as arrived:
+            in_common = seen.read(matching=arrived)
+            handle(lookup(batch, in_common, word, "left").where(is_new).select(*topic.columns), batch_id)
+            seen.upsert(in_common.unionByName(arrived).groupBy(*word).agg(F.bit_or("seen").alias("seen")), batch_id)
 
     return addressed.writeStream.foreachBatch(write)

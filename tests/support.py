@@ -65,7 +65,7 @@ def polls(run_id: int, growths: Iterable[int], *, part_no: int = 0, step_ms: int
 
 def config(**fields: object) -> str:
     """A description of the configurable job, with the given fields changed from the usual ones."""
-    usual = "5000;1000000;1;1;2;0;1000;100;0.0001;map;false;processing;0;200;1;single;1;standby;true;false;8;5;1000"
+    usual = "5000;100000;1;1;2;0;1000;100;0.0001;map;false;processing;0;200;1;single_kill;1;standby;true;false;8;5;1000"
     return ";".join(map(str, (dict(zip(PIPELINE_LAYOUT, usual.split(";"), strict=True)) | fields).values()))
 
 

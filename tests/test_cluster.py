@@ -5,9 +5,10 @@ import json
 from streamlens.jobs.cluster.hosts import failover_hosts, standby_hosts
 from streamlens.jobs.cluster.logs import checkpoint_durations, log_error_events, output_preview, task_downtime
 from streamlens.jobs.cluster.network import network_rates, network_report_job
+from streamlens.jobs.cluster.setup import kill_audit, provisioning_check
 from streamlens.jobs.ingest.runs import ingest_run_configs
 from streamlens.jobs.ingest.telemetry import ingest_metrics
-from streamlens.jobs.recovery.impact import soak_check_job
+from streamlens.jobs.recovery.impact import rollback_distance, soak_check_job
 from tests.support import Dataset, config, published, report_lines, rows
 
 
@@ -104,6 +105,32 @@ def test_a_checkpoint_ends_with_the_first_end_after_its_first_start(spark, data)
     ]
 
 
+def test_a_recovery_starts_from_a_checkpoint_completed_before_the_kill(spark, data):
+    steps = {1: "1 started", 2: "1 completed (9 bytes)", 6: "2 started", 8: "2 completed (7 bytes)"}
+    data.add("log_lines", master(*(entry(second, f"Checkpoint {step}.") for second, step in steps.items())))
+    data.add("kill_records", [(1, "a", 0, 0, 1500), (1, "a", 0, 0, 7000), (1, "b", 1, 0, 7000)])
+    assert rows(rollback_distance(spark, data.path)) == [(1, 1500, None, None, None), (1, 7000, 1, 9, 6000)]
+
+
+def test_kills_are_checked_against_the_description_and_the_placement(spark, data):
+    single, each_stage = config(kill_type="single_kill", kill_stage=1), config(kill_type="multi_kill", stages=2)
+    data.add("experiment_runs", [(1, 1, 1, 0, single), (2, 2, 1, 0, each_stage), (3, 2, 2, 0, each_stage)])
+    data.add("probes", look(0, "a"))
+    data.add("kill_records", [(1, "b", 0, 0, 5), (2, "a", 1, 0, 5), (2, "b", 2, 0, 5), (3, "a", 0, 0, 5)])
+    assert rows(kill_audit(spark, data.path).drop("kill_type")) == [
+        (1, 1, 1, 0, 1, False),
+        (2, 2, 2, 0, 0, True),
+        (3, 2, 1, 1, 0, False),
+    ]
+
+
+def test_every_task_needs_a_worker_and_a_standby(spark, data):
+    data.add("experiment_runs", [(1, 1, 1, 0, config(parallelism=1, stages=1))])
+    listings = ["\n".join(hosts) for hosts in ("", "abcdef", "abb")]
+    data.add("probes", [(1, time, "workers", "j", listing) for time, listing in enumerate(listings)])
+    assert rows(provisioning_check(spark, data.path)) == [(1, 6, 6, 2, True)]
+
+
 def test_soak_verdicts(spark, data, out):
     states = {1: ["RUNNING", "FAILING"], 2: ["RUNNING", "none"], 3: ["none"], 4: ["RUNNING"] * 10 + ["FAILED"]}
     for run_id, polled in states.items():

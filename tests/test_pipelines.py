@@ -71,6 +71,12 @@ def test_processing_time_windows_survive_a_restart_unchanged(spark, data, out):
     assert all(started_ms - 1001 < start_ms <= time.time() * 1000 for (start_ms,) in rows(after, "window_start_ms"))
 
 
+def test_an_absurd_creation_time_does_not_stop_a_window_job(spark, data, out):
+    data.add("input_log", topic(f"{-(2**63)} 0", f"{2**63 - 1} 0"))
+    starts = rows(keyed_window_job(spark, data.path, out, slide_ms=1000), "window_start_ms")
+    assert starts == [(2**63 // 1000 * 1000,), (None,)]
+
+
 def test_impossible_pipelines_are_refused():
     with pytest.raises(ValueError, match="at least one stage"):
         Pipeline(depth=0)

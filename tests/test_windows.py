@@ -60,6 +60,12 @@ def test_the_clock_picks_the_window_and_creation_time_the_winner(spark, data, ou
     assert rows(windows, "window_start_ms", "n", "seq") == expected
 
 
+def test_processing_time_puts_a_micro_batch_into_the_same_windows(spark, data, out):
+    data.add("messages", [(1, 1500, 0, 0, 5100), (2, 200, 0, 0, 99_000)])
+    windows = ingestion_time_windows(spark, data.path, out, clock="processing")
+    assert rows(windows, "n", "seq") == [(2, 1)] * 10
+
+
 def test_a_watermark_drops_late_messages_across_restarts(spark, data, out):
     for batch in ([100, 900, 2500], [500, 2100], [9000]):
         data.add("messages", [(0, created, 0, 0, 0) for created in batch])
