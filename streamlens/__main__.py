@@ -1,6 +1,7 @@
 """The command line: ``python -m streamlens list``, ``describe JOB`` and ``run JOB DATA_DIR``."""
 
 import argparse
+import difflib
 import inspect
 import json
 from collections.abc import Sequence
@@ -13,12 +14,15 @@ from streamlens.sinks.folder import JobFolder
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     jobs = all_jobs()
-    parser = _parser(jobs)
+    parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
         for name, job in sorted(jobs.items()):
             print(f"{name:30}{summary(job)}")
         return
+    if arguments.job not in jobs:
+        nearest = difflib.get_close_matches(arguments.job, jobs, cutoff=0)
+        parser.error(f"there is no job {arguments.job}; the nearest are {', '.join(nearest)}")
     job = jobs[arguments.job]
     if arguments.command == "describe":
         print(inspect.getdoc(job))
@@ -40,14 +44,14 @@ def _run(job: Job, data_dir: str, out_dir: str | None, options: dict[str, object
     print(f"Outputs are in {folder.root}")
 
 
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="streamlens", description="Stream pipelines and their recovery telemetry.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     describe = commands.add_parser("describe", help="show what a job does and which parameters it takes")
-    describe.add_argument("job", choices=jobs, metavar="JOB")
+    describe.add_argument("job")
     run = commands.add_parser("run", help="run a job and store its result")
-    run.add_argument("job", choices=jobs, metavar="JOB")
+    run.add_argument("job")
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--out", help="the job folder; name an earlier one to resume it")
     run.add_argument("--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a job parameter")

@@ -25,7 +25,7 @@ def committed_offsets_upsert(spark: SparkSession, data_dir: str, out_dir: str |
     The line with the greatest number wins, whenever it arrives. A deletion removes the stored row and is
     remembered, so an older commit cannot bring it back. Other lines go to ``quarantine``.
     """
-    folder = JobFolder(spark, out_dir, "committed_offsets")
+    folder = JobFolder.resumable(spark, out_dir, "committed_offsets")
     lines = parse_commit_lines(stream_table(spark, data_dir, "log_lines"))
     actions = last_actions(lines)
     offsets = folder.keyed_table("offsets", actions.drop("action").schema, GROUP_PARTITION)

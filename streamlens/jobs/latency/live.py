@@ -16,7 +16,7 @@ _SERIES = "run_id long, part_no int, second_ms long, n long, min_latency long, m
 
 def live_latency_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch the output topic as a stream and keep the table ``series`` of each partition's latency per second."""
-    folder = JobFolder(spark, out_dir, "live_latency")
+    folder = JobFolder.resumable(spark, out_dir, "live_latency")
     series = folder.keyed_table("series", _SERIES, [*PARTITION, "second_ms"])
 
     def extend(rows: DataFrame, batch_id: int) -> None:
@@ -35,7 +35,7 @@ def live_visibility_latency(
     that the topic holds now. ``latency_ms`` runs to the wall clock, so on an old dump it is the record's age,
     and ``visible_latency_ms`` is what a reader that kept up would have measured.
     """
-    folder = JobFolder(spark, out_dir, "live_visibility_latency")
+    folder = JobFolder.resumable(spark, out_dir, "live_visibility_latency")
     reader = CommittedReader(folder, end_offsets(read_table(spark, data_dir, "output_log"), attach_after_ms))
     drain(folder, reader=reader.writer(stream_table(spark, data_dir, "output_log")))
     return reader.latencies()
@@ -43,7 +43,7 @@ def live_visibility_latency(
 
 def latency_breakdown_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match the input and output streams to split each message's latency at the moment it entered the job."""
-    folder = JobFolder(spark, out_dir, "latency_breakdown")
+    folder = JobFolder.resumable(spark, out_dir, "latency_breakdown")
     sightings = all_sightings(stream_table(spark, data_dir, "input_log"), stream_table(spark, data_dir, "output_log"))
     earliest = folder.keyed_table("sightings", sightings.schema, MESSAGE)
 

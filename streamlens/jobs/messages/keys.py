@@ -42,7 +42,7 @@ def hot_keys_approx(
     count_error: float = 0.001,
 ) -> DataFrame:
     """Find the keys that carry at least ``hot_share`` of a stream, from a running summary of fixed size."""
-    folder = JobFolder(spark, out_dir, "hot_keys")
+    folder = JobFolder.resumable(spark, out_dir, "hot_keys", hot_share=hot_share, count_error=count_error)
     summary = frequent_key_summary(stream_table(spark, data_dir, "messages"), hot_share, count_error)
     editions = folder.versioned("summary")
     drain(folder, summary=batch_sink(summary, editions.write, mode="complete"))

@@ -31,13 +31,13 @@ def replay_stable_enrich(
     Each message is written once, and no restart changes its values. ``derive`` returns a named column.
     """
     messages = stream_table(spark, data_dir, "messages").select("seq", "input_ts", "msg_key")
-    return drain_to_files(JobFolder(spark, out_dir, "enrich"), "enriched", enrich(messages, derive))
+    return drain_to_files(JobFolder.resumable(spark, out_dir, "enrich"), "enriched", enrich(messages, derive))
 
 
 def latest_per_key_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of every key's latest message up to date from a stream with late and replayed rows."""
     latest = latest_per_key(stream_table(spark, data_dir, "messages"), ["msg_key"])
-    return drain_to_table(JobFolder(spark, out_dir, "latest_per_key"), "latest", latest, ["msg_key"]).read()
+    return drain_to_table(JobFolder.resumable(spark, out_dir, "latest_per_key"), "latest", latest, ["msg_key"]).read()
 
 
 def keyed_stateful_map(
@@ -52,7 +52,7 @@ def keyed_stateful_map(
 
     Every message is written once, with its key's counters at that moment and its next key.
     """
-    folder = JobFolder(spark, out_dir, "keyed_stateful_map")
+    folder = JobFolder.resumable(spark, out_dir, "keyed_stateful_map", keyspace=keyspace, rewrites=rewrite_probability)
     stage = StatefulMap(folder, keyspace, rewrite_probability)
     drain(folder, stage=stage.writer(stream_table(spark, data_dir, "messages", whole_backlog=True)))
     return stage.output()
@@ -67,7 +67,7 @@ def slot_stateful_map(
     slots: int = 1000,
 ) -> DataFrame:
     """Keep numbered state slots in each subtask while messages pass unchanged to ``output``; returns the slots."""
-    folder = JobFolder(spark, out_dir, "slot_stateful_map")
+    folder = JobFolder.resumable(spark, out_dir, "slot_stateful_map", slots=slots, rewrites=rewrite_probability)
     messages = stream_table(spark, data_dir, "messages")
     states = slot_states(messages, slots, rewrite_probability)
     table = folder.keyed_table("slots", states.schema, ["subtask", "slot"])

@@ -53,9 +53,10 @@ def ingestion_time_windows(
     The clock decides a message's windows; its creation time decides whether it wins them.
     """
     sliding = Sliding(size_ms, slide_ms)
+    folder = JobFolder.resumable(spark, out_dir, "ingestion_time_windows", clock=clock, windows=sliding)
     messages = stream_table(spark, data_dir, "messages")
     panes = latest_per_pane(messages, [], clock_time(clock, "arrival_ms"), sliding, "msg_key")
-    table = drain_to_table(JobFolder(spark, out_dir, "ingestion_time_windows"), "open_windows", panes, PANE)
+    table = drain_to_table(folder, "open_windows", panes, PANE)
     return latest_per_window(table.read(), [], sliding, clock)
 
 
@@ -73,9 +74,11 @@ def watermark_late_data(
     A window is written once the watermark has passed it, so the last ones stay open, and a message that
     comes in a later execution is dropped from the windows already written.
     """
+    sliding = Sliding(size_ms, slide_ms)
+    folder = JobFolder.resumable(spark, out_dir, "watermark_late_data", windows=sliding)
     messages = stream_table(spark, data_dir, "messages", whole_backlog=True)
-    windows = watermarked_latest(messages, ["subtask"], "input_ts", size_ms, slide_ms, delay_ms)
-    return drain_to_files(JobFolder(spark, out_dir, "watermark_late_data"), "windows", windows)
+    windows = watermarked_latest(messages, ["subtask"], "input_ts", sliding, delay_ms)
+    return drain_to_files(folder, "windows", windows)
 
 
 def watermark_late_windows(
@@ -94,8 +97,9 @@ def watermark_late_windows(
     stream is cut into micro-batches.
     """
     sliding = Sliding(size_ms, slide_ms)
+    folder = JobFolder.resumable(spark, out_dir, "watermark_late_windows", period_ms=period_ms, windows=sliding)
     panes = panes_per_period(stream_table(spark, data_dir, "messages"), sliding, period_ms)
-    table = drain_to_table(JobFolder(spark, out_dir, "watermark_late_windows"), "panes", panes, [*PANE, "period"])
+    table = drain_to_table(folder, "panes", panes, [*PANE, "period"])
     return watermark_losses(table.read(), sliding, delay_ms)
 
 

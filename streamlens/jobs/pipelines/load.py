@@ -5,7 +5,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.plans.configured import generated_map_output, graph_only_runs
+from streamlens.plans.configured import generated_map_output, generated_window_output, graph_only_runs
 from streamlens.plans.feed import FEED, feed_by_second, feed_topics
 from streamlens.sinks.folder import JobFolder
 from streamlens.sources.generators import generate_messages
@@ -39,6 +39,21 @@ def generated_load_job(
     return totals
 
 
+def generated_window_job(spark: SparkSession, data_dir: str, *, seconds: int = 150) -> DataFrame:
+    """Generate each topic-less window run's messages and total up what its window stage does with them.
+
+    ``results`` is the number of windows emitted, ``merges`` the work of reducing them, and ``fullest`` the
+    most messages in one. ``key_sum`` adds the winners' keys, as a check value.
+    """
+    windows = generated_window_output(read_table(spark, data_dir, "experiment_runs"), seconds)
+    return windows.groupBy("run_id").agg(
+        F.count("*").alias("results"),
+        F.sum(F.col("n") - 1).alias("merges"),
+        F.max("n").alias("fullest"),
+        F.sum("msg_key").alias("key_sum"),
+    )
+
+
 def producer_feed_job(
     spark: SparkSession,
     data_dir: str,
@@ -53,7 +68,7 @@ def producer_feed_job(
     The log ``feed`` has the columns of an input topic and can be read as a stream. Running again with the
     same ``out_dir`` continues wherever each run's feed had stopped.
     """
-    log = JobFolder(spark, out_dir, "producer_feed").versioned("feed")
+    log = JobFolder.resumable(spark, out_dir, "producer_feed", producers=producers).versioned("feed")
     runs = read_table(spark, data_dir, "experiment_runs")
     feed_topics(runs, log, producers=producers, seconds=seconds, step_seconds=step_seconds)
     return feed_by_second(log.read(FEED))

@@ -19,8 +19,7 @@ def keyed_map_job(
 
     Returns the written records: each message's position in the input, its final key and its payload.
     """
-    job = PipelineJob(Pipeline(depth, keyspace), JobFolder(spark, out_dir, "keyed_map"))
-    return job.run(stream_table(spark, data_dir, "input_log"))
+    return _run(spark, data_dir, out_dir, Pipeline(depth, keyspace))
 
 
 def forward_map_job(
@@ -31,8 +30,7 @@ def forward_map_job(
     Returns the messages found in that output, with any repeats counted once.
     """
     pipeline = Pipeline(keyspace=keyspace, keyed=False, exactly_once=False)
-    job = PipelineJob(pipeline, JobFolder(spark, out_dir, "forward_map"))
-    return job.run(stream_table(spark, data_dir, "input_log")).drop("msg_key").distinct()
+    return _run(spark, data_dir, out_dir, pipeline).drop("msg_key").distinct()
 
 
 def keyed_window_job(
@@ -52,8 +50,7 @@ def keyed_window_job(
     at the ``end_of_input``; pass false to save the open windows and come back with more.
     """
     pipeline = Pipeline(depth, keyspace, window=Sliding(size_ms, slide_ms))
-    job = PipelineJob(pipeline, JobFolder(spark, out_dir, "keyed_window"))
-    return job.run(stream_table(spark, data_dir, "input_log"), end_of_input=end_of_input).drop("payload")
+    return _run(spark, data_dir, out_dir, pipeline, end_of_input).drop("payload")
 
 
 def forward_window_job(
@@ -68,8 +65,7 @@ def forward_window_job(
 ) -> DataFrame:
     """Stream the input topic and keep the latest message of a whole run in each sliding event-time window."""
     pipeline = Pipeline(keyspace=keyspace, keyed=False, window=Sliding(size_ms, slide_ms))
-    job = PipelineJob(pipeline, JobFolder(spark, out_dir, "forward_window"))
-    return job.run(stream_table(spark, data_dir, "input_log"), end_of_input=end_of_input).drop("msg_key", "payload")
+    return _run(spark, data_dir, out_dir, pipeline, end_of_input).drop("msg_key", "payload")
 
 
 def processing_time_window_job(
@@ -88,8 +84,7 @@ def processing_time_window_job(
     That time is the micro-batch's, so a restart neither moves a message to other windows nor counts it twice.
     """
     pipeline = Pipeline(depth, keyspace, window=Sliding(size_ms, slide_ms), clock="processing")
-    job = PipelineJob(pipeline, JobFolder(spark, out_dir, "processing_time_window"))
-    return job.run(stream_table(spark, data_dir, "input_log"), end_of_input=end_of_input).drop("payload")
+    return _run(spark, data_dir, out_dir, pipeline, end_of_input).drop("payload")
 
 
 def configured_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,3 +99,10 @@ def configured_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     folder.publish("quarantine", malformed(decode_input(input_log, keyspace=1)).distinct())
     # Rebalancing gives a small run one file and shares a large one among many writers.
     return folder.publish("output", replay(input_log, plans).hint("rebalance", "run_id"), by=["run_id"])
+
+
+def _run(
+    spark: SparkSession, data_dir: str, out_dir: str | None, pipeline: Pipeline, end_of_input: bool = True
+) -> DataFrame:
+    job = PipelineJob(pipeline, JobFolder.resumable(spark, out_dir, "topic_job", shape=pipeline))
+    return job.run(stream_table(spark, data_dir, "input_log"), end_of_input=end_of_input)

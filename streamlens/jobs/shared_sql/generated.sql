@@ -1,6 +1,6 @@
 -- 150 seconds of messages for each run without topics.
 -- uses: pipelines
-SELECT run_id, operator_name, stages, shuffle, keyspace, seq,
+SELECT run_id, operator_name, stages, shuffle, keyspace, size_ms, slide_ms, seq,
     (seq % parallelism)::INT AS subtask,
     start_ms + 1000 * seq // rate AS input_ts,
     CASE shuffle

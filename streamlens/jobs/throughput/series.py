@@ -45,7 +45,7 @@ def partition_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_throughput_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch both topics as streams and keep the table ``series`` of each run's records in and out per second."""
-    folder = JobFolder(spark, out_dir, "live_throughput")
+    folder = JobFolder.resumable(spark, out_dir, "live_throughput")
     series = folder.keyed_table("series", _LIVE_SERIES, ["run_id", "second_ms"])
 
     def extend(rows: DataFrame, batch_id: int) -> None:

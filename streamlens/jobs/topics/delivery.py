@@ -47,7 +47,7 @@ def backlog_over_time(spark: SparkSession, data_dir: str, *, tick_ms: int = 1000
 
 def dedupe_output_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn at-least-once output into a stream that holds every message once, however far apart its copies come."""
-    folder = JobFolder(spark, out_dir, "dedupe_output")
+    folder = JobFolder.resumable(spark, out_dir, "dedupe_output")
     outputs, unique = unguarded_outputs(stream_table(spark, data_dir, "output_log")), folder.versioned("messages")
     drain(folder, messages=unique_sink(outputs, MESSAGE, unique))
     return unique.read(outputs.schema)
@@ -57,7 +57,7 @@ def output_stalls_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stall_ms: int = 3000
 ) -> DataFrame:
     """Watch the output topic as a stream and keep a table of every silence of a partition that lasts ``stall_ms``."""
-    folder = JobFolder(spark, out_dir, "output_stalls")
+    folder = JobFolder.resumable(spark, out_dir, "output_stalls", stall_ms=stall_ms)
     watcher = StallWatcher(folder, stall_ms)
     drain(folder, stalls=watcher.writer(stream_table(spark, data_dir, "output_log")))
     return watcher.stalls()

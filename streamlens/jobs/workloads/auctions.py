@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators.auctions import (
-    PERSON_WINDOW,
+    APPEARANCE,
     best_bids,
     bids_per_pane,
     category_prices,
@@ -36,7 +36,8 @@ def auction_hot_items(
     end_of_input: bool = True,
 ) -> DataFrame:
     """Stream the auctions that drew the most bids in each sliding window; the winners are written at the end."""
-    folder, sliding = JobFolder(spark, out_dir, "hot_items"), Sliding(size_ms, slide_ms)
+    sliding = Sliding(size_ms, slide_ms)
+    folder = JobFolder.resumable(spark, out_dir, "hot_items", windows=sliding)
     counts = bids_per_pane(stream_table(spark, data_dir, "bids"), sliding)
     panes = drain_to_table(folder, "open_windows", counts, [*PANE, "auction_id"])
     return close_windows(folder, hottest(panes.read(), sliding), panes, end_of_input)
@@ -52,14 +53,14 @@ def auction_local_items(
     salts: int = 8,
 ) -> DataFrame:
     """Stream the auctions of one category whose seller lives in one of the given states, each written once."""
+    folder = JobFolder.resumable(spark, out_dir, "local_items", category=category, states=sorted(states), salts=salts)
     persons, auctions = stream_table(spark, data_dir, "persons"), stream_table(spark, data_dir, "auctions")
-    matches = local_items(persons, auctions, category, states, salts)
-    return drain_to_files(JobFolder(spark, out_dir, "local_items"), "matches", matches)
+    return drain_to_files(folder, "matches", local_items(persons, auctions, category, states, salts))
 
 
 def auction_category_price(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the mean winning bid of each category, publishing the current ``prices`` after every micro-batch."""
-    folder = JobFolder(spark, out_dir, "category_price")
+    folder = JobFolder.resumable(spark, out_dir, "category_price")
     winning = folder.keyed_table("winning_bids", _WINNING_BIDS, ["auction_id", "category"])
     prices = folder.versioned("prices")
 
@@ -78,15 +79,15 @@ def auction_new_sellers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, size_ms: int = 10_000, end_of_input: bool = True
 ) -> DataFrame:
     """Stream the people who opened an auction in the tumbling window in which they joined, each written once."""
-    folder = JobFolder(spark, out_dir, "new_sellers")
+    folder = JobFolder.resumable(spark, out_dir, "new_sellers", size_ms=size_ms)
     persons, auctions = stream_table(spark, data_dir, "persons"), stream_table(spark, data_dir, "auctions")
-    activity = drain_to_table(folder, "open_windows", joins_and_openings(persons, auctions, size_ms), PERSON_WINDOW)
+    activity = drain_to_table(folder, "open_windows", joins_and_openings(persons, auctions, size_ms), APPEARANCE)
     return close_windows(folder, new_sellers(activity.read()), activity, end_of_input)
 
 
 def window_join(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, size_ms: int = 10_000) -> DataFrame:
     """Pair each auction with the bids on it from the tumbling window in which it opened, each pair written once."""
-    folder = JobFolder(spark, out_dir, "window_join")
+    folder = JobFolder.resumable(spark, out_dir, "window_join", size_ms=size_ms)
     on = ["auction_id", "window_start_ms"]
     bids = with_tumbling_window(stream_table(spark, data_dir, "bids"), "bid_at", size_ms)
     auctions = with_tumbling_window(stream_table(spark, data_dir, "auctions"), "opened_at", size_ms)

@@ -16,7 +16,7 @@ def top_value_window(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, size_ms: int = DAY_MS, end_of_input: bool = True
 ) -> DataFrame:
     """Stream each user's highest reading in every tumbling window, a UTC day by default."""
-    folder = JobFolder(spark, out_dir, "top_value_window")
+    folder = JobFolder.resumable(spark, out_dir, "top_value_window", size_ms=size_ms)
     tops = top_values(stream_table(spark, data_dir, "events"), size_ms)
     table = drain_to_table(folder, "open_windows", tops, ["user_id", "window_start_ms"])
     return close_windows(folder, table.read(), table, end_of_input)
@@ -30,7 +30,7 @@ def invalid_transitions(
     allowed: Mapping[str, Sequence[str]] = ALLOWED_STEPS,
 ) -> DataFrame:
     """Follow a state machine per user over a stream, and write one alert for every step that is not ``allowed``."""
-    folder = JobFolder(spark, out_dir, "invalid_transitions")
+    folder = JobFolder.resumable(spark, out_dir, "invalid_transitions")
     machine = StateMachine(folder, allowed)
     drain(folder, alerts=machine.writer(stream_table(spark, data_dir, "events", whole_backlog=True)))
     return machine.alerts()
@@ -44,7 +44,7 @@ def incremental_learning_job(
     Both streams follow the events, each with its own progress. The learner catches up first, and an event
     is scored by the model from the periods before its own, so its error is a fair test of that model.
     """
-    folder = JobFolder(spark, out_dir, "incremental_learning")
+    folder = JobFolder.resumable(spark, out_dir, "incremental_learning", period_ms=period_ms)
     model = DailyCycleModel(folder, period_ms)
     drain(folder, learner=model.learner(stream_table(spark, data_dir, "events")))
     drain(folder, scorer=model.scorer(stream_table(spark, data_dir, "events")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from streamlens.operators.joins import lookup, salted_join
 from streamlens.operators.windows import Sliding, roll_up, with_tumbling_window
 
-PERSON_WINDOW = ("person_id", "window_start_ms")
+APPEARANCE = ("person_id", "window_start_ms", "auction_id")
 
 
 def bids_per_pane(bids: DataFrame, sliding: Sliding) -> DataFrame:
@@ -54,24 +54,25 @@ def category_prices(winning: DataFrame) -> DataFrame:
 
 
 def joins_and_openings(persons: DataFrame, auctions: DataFrame, size_ms: int) -> DataFrame:
-    """Per person and tumbling window: whether they ``joined`` in it, and how many auctions they opened.
+    """Each ``APPEARANCE`` of a person in a tumbling window once: as a seller, or joining, with no ``auction_id``.
 
-    One aggregation over both inputs stands in for a join, so a busy seller shrinks on the map side and a
-    stream keeps a count instead of their auctions. Works on tables and streams.
+    An aggregation over both inputs stands in for a join, so a busy seller is spread over all tasks.
+    Works on tables and streams.
     """
-    joining = with_tumbling_window(persons, "joined_at", size_ms).select(*PERSON_WINDOW, "full_name")
+    joining = with_tumbling_window(persons, "joined_at", size_ms).select("person_id", "window_start_ms", "full_name")
     selling = with_tumbling_window(auctions.where(F.isnotnull("seller_id")), "opened_at", size_ms).select(
         F.col("seller_id").alias("person_id"), "window_start_ms", "auction_id"
     )
-    both = joining.unionByName(selling, allowMissingColumns=True).distinct()
-    return both.groupBy(*PERSON_WINDOW).agg(
+    both = joining.unionByName(selling, allowMissingColumns=True)
+    return both.groupBy(*APPEARANCE).agg(F.max("full_name").alias("full_name"))
+
+
+def new_sellers(appearances: DataFrame) -> DataFrame:
+    """From ``joins_and_openings``: the people who sold in the window in which they joined."""
+    per_window = appearances.groupBy("person_id", "window_start_ms").agg(
         F.bool_or(F.isnull("auction_id")).alias("joined"),
         F.max("full_name").alias("full_name"),
         F.count("auction_id").alias("n_auctions"),
     )
-
-
-def new_sellers(activity: DataFrame) -> DataFrame:
-    """From ``joins_and_openings``: the people who sold in the window in which they joined."""
-    selling = activity.where(F.col("joined") & (F.col("n_auctions") > 0))
+    selling = per_window.where(F.col("joined") & (F.col("n_auctions") > 0))
     return selling.select("person_id", "full_name", "window_start_ms", "n_auctions")

@@ -13,6 +13,7 @@ from streamlens.operators.joins import lookup
 from streamlens.operators.ordered import Running, with_running
 from streamlens.operators.rows import no_rows
 from streamlens.session import block_width
+from streamlens.storage import materialise
 
 KEY_STATE = "msg_key long, n_seen long, n_writes long"
 
@@ -122,25 +123,21 @@ def state_sizes(messages: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def active_keys(messages: DataFrame, interval_ms: int, sketch_bits: int = 15) -> DataFrame:
+def active_keys(messages: DataFrame, interval_ms: int, sketch_bits: int = 14) -> DataFrame:
     """Per interval of arrival: its rows, and estimates of the keys touched in it and up to its end.
 
-    The estimates come from mergeable sketches with a standard error near ``2 ** (-sketch_bits / 2)``.
+    A sketch keeps the ``2 ** sketch_bits`` smallest key hashes. It is thus exact up to that many keys, has a
+    standard error of ``2 ** (-sketch_bits / 2)`` beyond, and does not depend on the order of the rows.
     """
     intervals = messages.groupBy(floor_div("arrival_ms", interval_ms).alias("interval_no")).agg(
-        F.count("*").alias("n"), F.hll_sketch_agg("msg_key", sketch_bits).alias("touched")
+        F.count("*").alias("n"), F.theta_sketch_agg("msg_key", sketch_bits).alias("touched")
     )
-
-    def union(sketches: str) -> Column:
-        # The union of nothing is an empty sketch of the default size, which the larger ones refuse to join.
-        return F.hll_union_agg(F.when(F.hll_sketch_estimate(sketches) > 0, F.col(sketches)))
-
-    so_far = with_running(intervals, [], ["interval_no"], {"held": Running(union, F.col("touched"))})
-    return so_far.select(
+    held = Running(lambda sketches: F.theta_union_agg(sketches, sketch_bits), F.col("touched"))
+    return with_running(materialise(intervals), [], ["interval_no"], {"held": held}).select(
         (F.col("interval_no") * interval_ms).alias("interval_ms"),
         "n",
-        F.hll_sketch_estimate("touched").alias("active_keys"),
-        F.hll_sketch_estimate("held").alias("total_keys"),
+        F.theta_sketch_estimate("touched").alias("active_keys"),
+        F.theta_sketch_estimate("held").alias("total_keys"),
     )
 
 

@@ -1,7 +1,7 @@
 """The jobs of many runs as one plan.
 
-Each run's shape comes from its description and stays in columns, so a thousand different jobs cost one
-pass over the data rather than a thousand Spark jobs.
+Each run's shape comes from its description and stays in columns, so a thousand different jobs are one
+query rather than a thousand.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from streamlens.operators.windows import Clock, Sliding, clock_time, latest_per_
 from streamlens.sources.generators import generate_messages
 
 _SIZES = ("parallelism", "stages", "window_ms", "slide_ms", "keys_per_part")
+_OUTPUT = ("run_id", "window_start_ms", "msg_key", "input_ts", "seq", "n")
 
 
 def plan_replays(runs: DataFrame) -> DataFrame:
@@ -45,38 +46,56 @@ def replay(input_log: DataFrame, plans: DataFrame) -> DataFrame:
     """The output of every startable run in ``plan_replays``: a row per message, or per window with its count ``n``."""
     startable = plans.where(F.isnull("problem")).drop("config", "problem")
 
-    def mapped(runs: DataFrame, *kept: Column | str) -> DataFrame:
+    def mapped(runs: DataFrame, *kept: str) -> DataFrame:
         messages = input_messages(lookup(input_log, runs, ["run_id"]))
         key = apply_stages("seq", "multiplier", "addend", "keyspace").alias("msg_key")
         return messages.select(*POSITION, key, "input_ts", "seq", *kept).distinct()
 
     def windowed(runs: DataFrame, clock: Clock) -> DataFrame:
-        entering = mapped(runs, clock_time(clock, "append_ms").alias("clock_ms"), "window_ms", "slide_ms", "shuffle")
-        keyed = entering.withColumn("window_key", F.when(F.col("shuffle"), F.col("msg_key")))
-        keys, sliding = ["run_id", "window_key", "slide_ms"], Sliding("window_ms", "slide_ms")
-        return latest_per_window(latest_per_pane(keyed, keys, "clock_ms", sliding, "msg_key"), keys, sliding, clock)
+        return _windows(mapped(runs, "append_ms", "window_ms", "slide_ms", "shuffle"), clock)
 
     window_runs, by_ingestion = startable.where("windowed"), F.col("clock") == "ingestion"
-    windows = windowed(window_runs.where(by_ingestion), "ingestion").unionByName(
-        windowed(window_runs.where(~by_ingestion), "event")
+    singles = mapped(startable.where(~F.col("windowed"))).withColumns({"window_start_ms": F.lit(None), "n": F.lit(1)})
+    return (
+        windowed(window_runs.where(by_ingestion), "ingestion")
+        .unionByName(windowed(window_runs.where(~by_ingestion), "event"))
+        .unionByName(singles.select(*_OUTPUT))
     )
-    singles = mapped(startable.where(~F.col("windowed"))).withColumn("n", F.lit(1))
-    output = windows.unionByName(singles, allowMissingColumns=True)
-    return output.select("run_id", "window_start_ms", "msg_key", "input_ts", "seq", "n")
 
 
-def graph_only_runs(runs: DataFrame) -> DataFrame:
-    """The runs that generate their own load at a fixed rate, with the settings that ``generate_messages`` needs."""
+def graph_only_runs(runs: DataFrame, *also: str) -> DataFrame:
+    """The runs that generate their own load at a fixed rate, with the settings for that and those in ``also``."""
     sizes = ("parallelism", "rate", "keys_per_part")
-    settings = pipeline_settings(runs, *sizes, "graph_only", "shuffle", "operator_name", "stages")
-    sized = settings.withColumn("keyspace", keyspace())
+    sized = pipeline_settings(runs, *sizes, "graph_only", "shuffle", *also).withColumn("keyspace", keyspace())
     return sized.where(F.col("graph_only") & F.isnotnull("shuffle") & all_positive(*sizes, "keyspace"))
 
 
 def generated_map_output(runs: DataFrame, seconds: int) -> DataFrame:
     """The messages that graph-only map runs generate, as they leave the last stage."""
-    map_runs = graph_only_runs(runs).where((F.col("operator_name") == "map") & all_positive("stages"))
-    stages = F.when(F.col("shuffle"), F.col("stages")).otherwise(0)
-    planned = with_parsed(map_runs, fused=fuse_stages(stages, "keyspace")).select("*", "fused.*")
-    final_key = apply_stages("msg_key", "multiplier", "addend", "keyspace").alias("msg_key")
-    return generate_messages(planned, seconds).select("run_id", "subtask", "seq", "input_ts", final_key)
+    settings = graph_only_runs(runs, "operator_name", "stages")
+    map_runs = settings.where((F.col("operator_name") == "map") & all_positive("stages"))
+    messages = _generate_and_map(map_runs, F.col("stages"), seconds)
+    return messages.select("run_id", "subtask", "seq", "input_ts", "msg_key")
+
+
+def generated_window_output(runs: DataFrame, seconds: int) -> DataFrame:
+    """The windows of graph-only window runs. A generated message is created as it is processed, so all clocks agree."""
+    lengths = ("stages", "window_ms", "slide_ms")
+    settings = graph_only_runs(runs, "operator_name", *lengths)
+    window_runs = settings.where((F.col("operator_name") == "window") & all_positive(*lengths))
+    return _windows(_generate_and_map(window_runs, F.col("stages") - 1, seconds), "event")
+
+
+def _generate_and_map(runs: DataFrame, map_stages: Column, seconds: int) -> DataFrame:
+    rekeying_stages = F.when(F.col("shuffle"), map_stages).otherwise(0)
+    planned = with_parsed(runs, fused=fuse_stages(rekeying_stages, "keyspace")).select("*", "fused.*")
+    final_key = apply_stages("msg_key", "multiplier", "addend", "keyspace")
+    return generate_messages(planned, seconds).withColumn("msg_key", final_key)
+
+
+def _windows(messages: DataFrame, clock: Clock) -> DataFrame:
+    """The latest message in each window of its run's size and slide: per key with ``shuffle``, else over all."""
+    keys, sliding = ["run_id", "window_key", "slide_ms"], Sliding("window_ms", "slide_ms")
+    keyed = messages.withColumn("window_key", F.when(F.col("shuffle"), F.col("msg_key")))
+    panes = latest_per_pane(keyed, keys, clock_time(clock, "append_ms"), sliding, "msg_key")
+    return latest_per_window(panes, keys, sliding, clock).select(*_OUTPUT)

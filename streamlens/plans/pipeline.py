@@ -24,6 +24,7 @@ from streamlens.operators.windows import (
 from streamlens.sinks.folder import JobFolder
 from streamlens.streaming.runner import close_windows, drain
 from streamlens.streaming.seen_offsets import unseen_rows_sink
+from streamlens.streaming.watermarks import watermarked_latest
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,20 @@ class Pipeline:
             return messages
         return messages.withColumn("msg_key", key_after_stages("msg_key", self.keyspace, self.rekeying_stages))
 
+    def endless(self, messages: DataFrame, delay_ms: int = 1) -> DataFrame:
+        """The job as a plain transformation of a message stream that never ends, such as ``rate_source``.
+
+        Its windows close by a watermark that trails by ``delay_ms``. Each result has its JSON ``payload``, ready
+        for any of the stream sinks.
+        """
+        results = self.map_stages(messages)
+        if self.window:
+            keys, carried = (["msg_key"], []) if self.keyed else ([], ["msg_key"])
+            time = clock_time(self.clock, "arrival_ms")
+            windows = watermarked_latest(results, keys, time, self.window, delay_ms, *carried)
+            results = windows.withColumn("msg_key", merged_key("msg_key", "n", self.keyspace))
+        return results.withColumn("payload", format_output("input_ts", "seq", "msg_key"))
+
 
 class PipelineJob:
     """A ``Pipeline`` at work in a job folder, which holds its ``quarantine``, its state and its output."""

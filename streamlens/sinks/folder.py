@@ -21,6 +21,16 @@ class JobFolder:
         self.spark = spark
         self.root = (out_dir or storage.fresh_folder(spark, label)).rstrip("/")
 
+    @classmethod
+    def resumable(cls, spark: SparkSession, out_dir: str | None, label: str, **parameters: object) -> "JobFolder":
+        """The folder of a job that continues from saved progress, which only holds for the same ``parameters``."""
+        folder = cls(spark, out_dir, label)
+        this_job = " ".join([label, *(f"{name}={value}" for name, value in sorted(parameters.items()))])
+        owner = storage.first_text(spark, folder.path("_job"), this_job)
+        if owner != this_job:
+            raise ValueError(f"{folder.root} holds the progress of '{owner}' and cannot be resumed as '{this_job}'")
+        return folder
+
     def path(self, name: str) -> str:
         """Where an output lies."""
         return f"{self.root}/{name}"

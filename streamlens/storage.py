@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,8 +68,20 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
         yield from (status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def first_text(spark: SparkSession, path: str, text: str) -> str:
+    """Write a short ``text`` to ``path`` unless a file is there already, and return what the file holds."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        staging = f"{path}-{uuid.uuid4().hex}"
+        with closing(file_system.create(_locate(spark, staging)[1])) as stream:
+            stream.write(text.encode())
+        rename(spark, staging, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a finished folder its final name, which must be free."""
+    """Give a finished file or folder its final name, which must be free."""
     file_system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     if file_system.exists(destination) or not file_system.rename(origin, destination):

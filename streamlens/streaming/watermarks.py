@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import Operand, operand
-from streamlens.operators.windows import count_and_latest
+from streamlens.operators.windows import Sliding, count_and_latest
 
 
 def watermarked_latest(
-    messages: DataFrame, keys: Sequence[str], time: Operand, size_ms: int, slide_ms: int, delay_ms: int
+    messages: DataFrame, keys: Sequence[str], time: Operand, sliding: Sliding, delay_ms: int, *extra_fields: str
 ) -> DataFrame:
     """The latest message of each key in each sliding window, emitted once when the watermark closes the window.
 
@@ -18,6 +18,7 @@ def watermarked_latest(
     the state, which therefore stays bounded, and messages that come later than that are dropped from them.
     """
     timed = messages.withColumn("_time", F.timestamp_millis(operand(time)))
-    window = F.window("_time", f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
-    windows = timed.withWatermark("_time", f"{delay_ms} milliseconds").groupBy(window, *keys).agg(*count_and_latest())
+    watched = timed.withWatermark("_time", f"{delay_ms} milliseconds")
+    window = F.window("_time", f"{sliding.size_ms} milliseconds", f"{sliding.slide_ms} milliseconds")
+    windows = watched.groupBy(window, *keys).agg(*count_and_latest(*extra_fields))
     return windows.select(*keys, F.unix_millis("window.start").alias("window_start_ms"), "n", "latest.*")

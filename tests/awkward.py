@@ -35,6 +35,7 @@ _CONFIGS = [
     " ",
     "",
     None,
+    config(graph_only="true", rate=5, operator_name="window", window_ms=2500, slide_ms=1000, stages=3, keys_per_part=4),
 ]
 _BAD_INPUTS = [
     *(None, "", "12", " 1 2", "1  2", "1\t2", "1 2\n"),

@@ -31,7 +31,14 @@ def test_run_passes_parameters_and_stores_the_result(spark, monkeypatch, data, o
     assert rows(published(spark, out, "messages"), "msg_key") == [(3,)]
 
 
-def test_an_unknown_parameter_is_refused(capsys):
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["run", "decode_messages", "tables", "--set", "depth=1"], "no parameter depth"),
+        (["describe", "keyed_mapjob"], "the nearest are keyed_map_job"),
+    ],
+)
+def test_mistakes_are_named(capsys, arguments, message):
     with pytest.raises(SystemExit):
-        command_line.main(["run", "decode_messages", "tables", "--set", "depth=1"])
-    assert "no parameter depth" in capsys.readouterr().err
+        command_line.main(arguments)
+    assert message in capsys.readouterr().err

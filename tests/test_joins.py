@@ -3,6 +3,10 @@
 from pyspark.sql import functions as F
 
 from streamlens.operators.joins import lookup, range_join, salted_join
+from streamlens.sinks.folder import JobFolder
+from streamlens.sinks.streams import batch_sink
+from streamlens.sources.tables import stream_table
+from streamlens.streaming.runner import drain
 from tests.support import frame, rows
 
 
@@ -22,6 +26,19 @@ def test_lookup_splits_a_hot_key_even_between_aggregations_by_that_key(spark, co
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_micro_batches_are_handled_with_adaptive_execution(spark, data, out):
+    data.add("messages", [(0, 0, 0, 0, 0)])
+    messages, adaptive = stream_table(spark, data.path, "messages"), []
+
+    def note_setting(batch, _):
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    stateless = messages.writeStream.foreachBatch(note_setting)
+    stateful = batch_sink(messages.groupBy("msg_key").count(), note_setting, mode="update")
+    drain(JobFolder(spark, out, "test"), stateless=stateless, stateful=stateful)
+    assert adaptive == ["true", "true"]
+
+
 def test_range_join_is_open_at_the_start_and_closed_at_the_end(spark):
     points = [(key, time) for key in (1, 2) for time in range(-30, 30)]
     anchors = [(1, -11), (1, 0), (1, 1), (2, 29), (3, 0)]

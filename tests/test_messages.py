@@ -79,15 +79,19 @@ def test_load_balance_counts_keys_that_a_stage_merges_once(spark, data):
     assert rows(balance) == [(0, 0, 3, 2, 2, 1.0), (1, 0, 3, 1, 116803 - 103183, 1.0)]
 
 
-def test_active_keys_are_estimated_within_five_percent(spark, configure, data):
+def test_active_keys_are_estimated_within_five_percent_whatever_is_repeated(spark, configure, data):
     configure({BLOCK_WIDTH: 2})
     touched = {-5000: range(3), 0: range(60_000), 5000: range(50_000, 90_000), 25_000: range(1)}
-    data.add("messages", [(0, 0, key, 0, start + 4999) for start, keys in touched.items() for key in [*keys, keys[0]]])
-    so_far = set()
-    for (start, keys), row in zip(touched.items(), rows(active_keys_approx(spark, data.path)), strict=True):
+    messages = [(0, 0, key, 0, start + 4999) for start, keys in touched.items() for key in [*keys, keys[0]]]
+    data.add("messages", messages)
+    estimates, so_far = rows(active_keys_approx(spark, data.path)), set()
+    for (start, keys), row in zip(touched.items(), estimates, strict=True):
         so_far.update(keys)
         assert row == (start, len(keys) + 1, pytest.approx(len(keys), rel=0.05), pytest.approx(len(so_far), rel=0.05))
 
+    data.add("messages", messages[::-3])
+    assert [row[2:] for row in rows(active_keys_approx(spark, data.path))] == [row[2:] for row in estimates]
+
 
 def test_hot_keys_are_found_among_many_more_than_the_summary_holds(spark, data, out):
     counts = {803: 40_000, -1: 1200, -2: 599} | dict.fromkeys(range(1000, 79_201), 1)

@@ -15,6 +15,7 @@ from streamlens.jobs.pipelines.topic_jobs import (
     processing_time_window_job,
 )
 from streamlens.operators.latency import append_latencies
+from streamlens.operators.windows import Sliding
 from streamlens.plans.feed import FEED, stream_feed
 from streamlens.plans.pipeline import Pipeline, PipelineJob
 from streamlens.sinks.folder import JobFolder
@@ -77,6 +78,12 @@ def test_an_absurd_creation_time_does_not_stop_a_window_job(spark, data, out):
     assert starts == [(2**63 // 1000 * 1000,), (None,)]
 
 
+def test_progress_cannot_be_resumed_with_another_shape(spark, data, out):
+    keyed_map_job(spark, data.path, out, depth=2)
+    with pytest.raises(ValueError, match="depth=2.*cannot be resumed.*depth=3"):
+        keyed_map_job(spark, data.path, out, depth=3)
+
+
 def test_impossible_pipelines_are_refused():
     with pytest.raises(ValueError, match="at least one stage"):
         Pipeline(depth=0)
@@ -128,14 +135,20 @@ def test_a_feed_continues_after_a_stop_and_can_drive_a_pipeline(spark, data, out
 
 
 def test_an_unlimited_source_continues_its_numbering(spark, out):
-    messages = Pipeline(depth=2, keyspace=20).map_stages(
-        rate_source(spark, None, parallelism=2, keys_per_part=10, rows_per_batch=50)
-    )
+    source = rate_source(spark, None, parallelism=2, keys_per_part=10, rows_per_batch=50)
+    messages = Pipeline(depth=2, keyspace=20).endless(source)
     for _ in range(2):
         written = drain_to_files(JobFolder(spark, out, "test"), "messages", messages)
     assert rows(written, "seq", "subtask", "msg_key") == [(seq, seq % 2, scramble(seq, 20, 3)) for seq in range(100)]
 
 
+@pytest.mark.parametrize(("keyed", "expected"), [(True, [(1, 3, 5), (2, 2, 752)]), (False, [(3, 3, scramble(5))])])
+def test_an_endless_window_job_emits_windows_as_the_watermark_passes(spark, data, out, keyed, expected):
+    data.add("messages", [(1, 100, 803, 0, 0), (2, 200, 803, 0, 0), (3, 300, 5, 0, 0), (4, 1001, 5, 0, 0)])
+    windows = Pipeline(keyed=keyed, window=Sliding(1000, 1000)).endless(stream_table(spark, data.path, "messages"))
+    assert rows(drain_to_files(JobFolder(spark, out, "test"), "windows", windows), "n", "seq", "msg_key") == expected
+
+
 def test_a_paced_source_runs_into_the_discarding_sink_until_stopped(spark, out):
     query = start(JobFolder(spark, out, "test"), "load", discard_sink(rate_source(spark, 200)), interval_ms=100)
     try:
