@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import Operand, operand
-from streamlens.functions.parsing import captured, parse_json
+from streamlens.functions.parsing import parse_json
 
 _MESSAGE = r"^[+-]?\d++ [+-]?\d++(?: |\z)"
 _CREATION_TIME = r"^(?:[A-Za-z]{2})?([0-9]{1,18})\z"
@@ -45,7 +45,8 @@ def creation_time(payload: Column) -> Column:
     Auction workloads put a unit of two letters before the digits.
     """
     after_unit = F.substring_index(F.substring_index(payload, ':"ms', -1), '"', 1)
-    parsed = captured(parse_json(payload, "struct<inputTS: string>")["inputTS"], _CREATION_TIME)
+    field = parse_json(payload, "struct<inputTS: string>")["inputTS"]
+    parsed = F.get(F.regexp_extract_all(field, F.lit(_CREATION_TIME)), 0)
     return (
         F.when(payload.rlike(_COMPACT_MESSAGE), _compact_field(payload, 1))
         .when(payload.rlike(_COMPACT_AUCTION_RESULT), after_unit)
@@ -61,6 +62,7 @@ def parse_output(payload: Column) -> Column:
     """
     compact = {"input_ts": _compact_field(payload, 1), "seq": _compact_field(payload, 2)}
     parsed = parse_json(payload, "struct<inputTS: long, data: long>").cast("struct<input_ts: long, seq: long>")
+    # Results of other workloads have no such field, not even spelled with escapes, and are spared the parser.
     may_name_message = payload.contains('"data"') | payload.contains("\\u")
     return F.when(payload.rlike(_COMPACT_MESSAGE), _longs(compact)).when(may_name_message, parsed)
 

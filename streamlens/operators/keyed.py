@@ -11,7 +11,7 @@ from streamlens.functions.numbers import div, floor_div
 from streamlens.operators import configs
 from streamlens.operators.joins import lookup
 from streamlens.operators.ordered import Running, with_running
-from streamlens.operators.rows import no_rows
+from streamlens.operators.rows import no_rows, spread
 from streamlens.session import block_width
 from streamlens.storage import materialise
 
@@ -34,20 +34,10 @@ def stateful_map(
     """Pass messages, in order of arrival, through the state of their keys, and give each its ``out_key``.
 
     A key's state is written on first sight and rewritten by a rare ``draw``. Each message shows the key's
-    ``n_seen`` and ``n_writes`` so far, counting on from those in ``state``. A hot key's messages are numbered
-    in parallel, in slices of time that are as short as the stream is dense.
+    ``n_seen`` and ``n_writes`` so far, counting on from those in ``state``.
     """
-    rows, span_ms = messages.agg(F.count("*"), F.max("arrival_ms") - F.min("arrival_ms")).first()
-    slice_ms = max(1, span_ms * block_width(messages.sparkSession) // rows) if rows else 1
-    counters = {
-        "seen": Running(F.sum, F.lit(1)),
-        "rewrites": Running(F.sum, rewrites_state("draw", rewrite_probability).cast("long")),
-    }
-    order = ["arrival_ms", "input_ts", "seq"]
-    drawn = messages.select("msg_key", *order, draw("seq").alias("draw"))
-    counted = with_running(drawn, ["msg_key"], order, counters, width=slice_ms)
     known = no_rows(messages.sparkSession, KEY_STATE) if state is None else state
-    return lookup(counted, known, ["msg_key"], "left").select(
+    return lookup(_count_along_keys(messages, rewrite_probability), known, ["msg_key"], "left").select(
         "msg_key",
         (F.coalesce("n_seen", F.lit(0)) + F.col("seen")).alias("n_seen"),
         "seq",
@@ -158,3 +148,25 @@ def hot_keys(summary: DataFrame, hot_share: float, count_error: float) -> DataFr
     """Every key with at least ``hot_share`` of the rows, and none below ``hot_share - 2 * count_error``."""
     keys = summary.select(F.inline("candidates"), "n_total").toDF("msg_key", "n_estimate", "n_total")
     return keys.where(F.col("n_estimate") >= F.col("n_total") * (hot_share - count_error))
+
+
+def _count_along_keys(messages: DataFrame, rewrite_probability: float) -> DataFrame:
+    """Each message with its ``draw``, and with its key's messages ``seen`` and ``rewrites`` up to it.
+
+    A hot key is counted in parallel, in slices of time short enough for the busiest millisecond. If even that
+    is too much for one task, equal messages are merged first and unfolded afterwards.
+    """
+    order, limit = ["arrival_ms", "input_ts", "seq"], block_width(messages.sparkSession)
+    busiest = messages.groupBy("arrival_ms").count().agg(F.max("count")).first()[0] or 1
+    rewrite = rewrites_state("draw", rewrite_probability).cast("long")
+
+    def counted(rows: DataFrame, copies: Column, slice_ms: int) -> DataFrame:
+        counters = {"seen": Running(F.sum, copies), "rewrites": Running(F.sum, copies * rewrite)}
+        return with_running(rows.withColumn("draw", draw("seq")), ["msg_key"], order, counters, width=slice_ms)
+
+    if busiest <= limit:
+        return counted(messages.select("msg_key", *order), F.lit(1), limit // busiest)
+    merged = counted(messages.groupBy("msg_key", *order).count(), F.col("count"), 1)
+    later = F.col("later_copies")
+    unfolded = spread(merged, "later_copies", 0, F.col("count") - 1)
+    return unfolded.withColumns({"seen": F.col("seen") - later, "rewrites": F.col("rewrites") - later * rewrite})

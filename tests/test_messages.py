@@ -12,6 +12,7 @@ from streamlens.jobs.messages.state import replay_stable_enrich, slot_stateful_m
 from streamlens.operators.keyed import stateful_map
 from streamlens.session import BLOCK_WIDTH
 from streamlens.sources.tables import SCHEMAS
+from tests.awkward import REWRITING_SEQ
 from tests.support import config, frame, rows
 
 
@@ -25,6 +26,15 @@ def test_the_first_message_of_a_key_can_both_write_and_rewrite(spark, probabilit
     assert rows(mapped, "n_seen", "n_writes") == list(enumerate(writes, start=1))
 
 
+def test_a_flood_of_equal_messages_is_counted_like_any_others(spark, configure):
+    flood = [(REWRITING_SEQ, 5, 7, 0, 5)] * 40
+    messages = frame(spark, SCHEMAS["messages"], with_keys([7, 8] * 6) + flood + [(0, 5, 7, 0, 5)] * 2)
+    unmerged = rows(stateful_map(messages, 1000, 0.0001))
+    configure({BLOCK_WIDTH: 8})
+    assert rows(stateful_map(messages, 1000, 0.0001)) == unmerged
+    assert max(n_writes for *_, n_writes, _ in unmerged) == 41
+
+
 def test_slots_are_private_to_a_subtask_and_messages_pass_unchanged(spark, data, out):
     messages = [(0, 0, -1, 0, 10), (1, 0, 999, 1, 20), (2, 0, 1999, 0, 5)]
     for batch in (messages[:2], messages[2:]):
