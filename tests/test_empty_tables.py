@@ -5,6 +5,8 @@ import pytest
 from streamlens.jobs.catalog import all_jobs
 from streamlens.sources.tables import SCHEMAS
 
+pytestmark = pytest.mark.sweep
+
 STEERED_BY_DATA = [
     "configured_job",
     "generated_load_job",

@@ -9,6 +9,8 @@ from streamlens.session import BLOCK_WIDTH, BYTES_PER_BATCH
 from tests.awkward import awkward_tables
 from tests.support import Dataset, assert_matches_sql
 
+pytestmark = pytest.mark.sweep
+
 JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if equivalent_sql(job)]
 
 

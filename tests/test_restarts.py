@@ -10,6 +10,8 @@ from streamlens.jobs.catalog import all_jobs
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql
 
+pytestmark = pytest.mark.sweep
+
 STREAM_INPUTS = {
     "keyed_map_job": ["input_log"],
     "keyed_window_job": ["input_log"],
