@@ -68,13 +68,19 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
         yield from (status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def first_text(spark: SparkSession, path: str, text: str) -> str:
     """Write a short ``text`` to ``path`` unless a file is there already, and return what the file holds."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         staging = f"{path}-{uuid.uuid4().hex}"
-        with closing(file_system.create(_locate(spark, staging)[1])) as stream:
-            stream.write(text.encode())
+        write_bytes(spark, staging, text.encode())
         rename(spark, staging, path)
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
