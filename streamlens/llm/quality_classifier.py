@@ -77,6 +77,15 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
     return map_batches(texts_of(docs), partial(_score, model=model), "doc_id long, score double, attention array<float>")
 
 
+def keep_good(docs: DataFrame, model: AttentionModel, threshold: float) -> DataFrame:
+    """The rows, with all their columns, to whose ``text`` ``score_quality`` gives at least ``threshold``."""
+
+    def accepted(batch: pa.RecordBatch) -> Columns:
+        return batch.filter(model.apply(*describe_passages(batch["text"].fill_null(""))).score >= threshold).columns
+
+    return map_batches(docs, accepted, docs.schema.toNullable().toDDL())
+
+
 def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One row of features per passage, and the number of passages of each text.
 

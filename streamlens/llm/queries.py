@@ -1,15 +1,27 @@
 """Each operator applied, with production settings, to its whole table in a data folder."""
 
+import hashlib
+import os
+
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.llm.attention import AttentionModel
+from streamlens.llm.batches import Columns, map_batches, numbers
+from streamlens.llm.bpe import decode_batch, encode_texts, load_tokenizer
+from streamlens.llm.embedding_dedup import find_similar_vectors
+from streamlens.llm.jaccard_join import jaccard_components
 from streamlens.llm.mixing import Recipe, mix_sources
 from streamlens.llm.quality_classifier import fit_quality_model, score_quality
 from streamlens.llm.quality_rules import BASE_RULES, apply_rules
+from streamlens.llm.repeats import remove_repeats
+from streamlens.llm.secret_scan import PATTERNS, find_secrets, fit_secret_tagger
 from streamlens.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 
 QUALITY_THRESHOLD = 0.3
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 _SOURCES_BY_DOMAIN = {"web": range(10), "news": range(10, 15), "books": range(15, 18), "science": range(18, 20)}
 RECIPE = Recipe(
@@ -39,6 +51,11 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_corpus_table(spark, data_dir), RECIPE)
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.93 within its label, its group, and whether it is the one to keep."""
+    return find_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> AttentionModel:
     """The classifier that the table ``labels`` teaches, but for a fifth that is held out to measure it."""
     return fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~_is_held_out()))
@@ -58,6 +75,40 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: the matches of each pattern counted and digested, and all spans listed."""
+    docs = read_corpus_table(spark, data_dir)
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return find_secrets(docs, fit_secret_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by five-word shingles and a similarity of 0.8."""
+    return jaccard_components(read_corpus_table(spark, data_dir))
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main quality signals, whether it is too short or repetitive, and whether all rules keep it."""
     base_failed = F.arrays_overlap("broken_rules", F.lit([rule.name for rule in BASE_RULES]))
@@ -66,5 +117,23 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *signals, base_failed.alias("base_failed"), "kept")
 
 
+def corpus_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> Broadcast:
+    """The production tokenizer, from ``tokenizer_dir`` or else the folder that ``TOKENIZER_DIR`` names."""
+    return load_tokenizer(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document encoded and decoded again: its number of tokens, and digests of the ids and of the text."""
+    tokenizer = corpus_tokenizer(spark, tokenizer_dir)
+
+    def digest(batch: pa.RecordBatch) -> Columns:
+        ids = [hashlib.sha256(numbers(row.values).astype("<u4")).hexdigest() for row in batch["ids"]]
+        texts = [hashlib.sha256(text.as_buffer()).hexdigest() for text in decode_batch(batch["ids"], tokenizer.value)]
+        return batch["doc_id"], batch["ids"].value_lengths(), ids, texts
+
+    encoded = encode_texts(read_corpus_table(spark, data_dir), tokenizer)
+    return map_batches(encoded, digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
