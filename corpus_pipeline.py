@@ -28,7 +28,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     groups = jaccard_components(docs).dropna().groupBy("doc_id", "component_id").count()
     affected = save(groups.where("doc_id != component_id OR count > 1"))
     untouched = docs.join(broadcast_if_few(affected.select("doc_id")), "doc_id", "left_anti")
-    repeated = docs.join(broadcast_if_few(affected.where("doc_id = component_id").select("doc_id")), "doc_id", "left_semi")
+    kept_but_repeated = affected.where("doc_id = component_id").select("doc_id")
+    repeated = docs.join(broadcast_if_few(kept_but_repeated), "doc_id", "left_semi")
     once = repeated.groupBy("doc_id").agg(F.max_by(F.struct(*docs.columns), F.xxhash64("text")).alias("row"))
     return untouched.unionByName(once.select("row.*")).select(docs.columns)
 

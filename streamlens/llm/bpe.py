@@ -94,8 +94,8 @@ def encode_texts(docs: DataFrame, tokenizer: Broadcast, *, chunk_bytes: int = 51
     texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
     cut = partial(_list_chunks, chunk_bytes=chunk_bytes)
     chunks = save(map_batches(texts.dropna(), cut, "doc_id long, start int, end int, digest binary"))
-    counted = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "end")).alias("at"))
-    firsts = counted.where("n > 1").select("digest", "at.*")
+    first_use = F.min(F.struct("doc_id", "start", "end")).alias("at")
+    firsts = chunks.groupBy("digest").agg(F.count("*").alias("n"), first_use).where("n > 1").select("digest", "at.*")
     wanted = save(firsts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "digest")).alias("chunks")))
 
     holders = texts.join(broadcast_if_few(wanted.select("doc_id")), "doc_id", "left_semi").join(wanted, "doc_id")
@@ -173,7 +173,8 @@ def _assemble(batch: pa.RecordBatch, tokenizer: Broadcast) -> Columns:
     encoder = _encoder(tokenizer.value)
     packed = [_assemble_one(encoder, *row) for row in zip(batch["text"].to_pylist(), batch["chunks"].to_pylist())]
     offsets = offsets_of(np.array([len(ids) // _ID.itemsize for ids in packed]))
-    return batch["doc_id"], pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), _ID).astype(np.int32))
+    ids = np.frombuffer(b"".join(packed), _ID).astype(np.int32)
+    return batch["doc_id"], pa.LargeListArray.from_arrays(offsets, ids)
 
 
 def _assemble_one(encoder: Encoder, text: bytes, chunks: list[dict] | None) -> bytearray:

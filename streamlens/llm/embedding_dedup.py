@@ -59,7 +59,8 @@ def find_similar_vectors(
         F.coalesce("component_id", "node").alias("component_id"),
     )
     component_id = F.coalesce("component_id", "vec_id")
-    return (rows.select("vec_id").join(vectors.join(per_class, "value").drop("value"), "vec_id", "left")).select(
+    per_vector = vectors.join(per_class, "value").drop("value")
+    return rows.join(per_vector, "vec_id", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -89,13 +90,12 @@ def _window_links(nodes: DataFrame, threshold: float, window: int, passes: int,
     # A block also gets the first window of the next one, so that its last rows meet all their successors.
     block_rows, rank = F.lit(window * _WINDOWS_PER_BLOCK), F.col("rank")
     blocks = F.array(*(F.call_function("div", at, block_rows) for at in (rank, rank - window)))
+    block = F.explode(F.array_distinct(blocks)).alias("block")
     compare = partial(_compare_windows, threshold=threshold, window=window)
     links = nodes.select("node", F.col("node").alias("other")).limit(0)
     for first in range(0, passes, _PASSES_AT_ONCE):
         placed = ranked.where(F.col("pass_no").between(first, first + _PASSES_AT_ONCE - 1)).join(nodes, "node")
-        rows = placed.select(
-            F.explode(F.array_distinct(blocks)).alias("block"), "rank", "node", F.to_json("space").alias("space"), "embedding"
-        )
+        rows = placed.select(block, "rank", "node", F.to_json("space").alias("space"), "embedding")
         links = links.union(save(map_groups(rows, "block", compare, "node long, other long").where("node != other")))
     return links
 
@@ -136,7 +136,7 @@ def _compare_windows(batch: pa.RecordBatch, threshold: float, window: int) -> Co
 
 
 def _count_links(nodes: DataFrame, components: DataFrame, threshold: float, shard_rows: int) -> DataFrame:
-    """The ``degree`` of each linked ``node``. A large component is cut into shards, and every two of them are a tile."""
+    """The ``degree`` of each linked ``node``. A large component is cut into shards; every two are a tile."""
     sizes = save(components.groupBy("component_id").agg(F.ceil((F.count("*") + 1) / shard_rows).alias("shards")))
     members = components.union(sizes.select(F.col("component_id").alias("node"), "component_id"))
     sharded = nodes.join(members.join(sizes, "component_id"), "node").withColumns(

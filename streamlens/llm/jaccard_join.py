@@ -62,12 +62,13 @@ def jaccard_components(docs: DataFrame, *, n_words: int = 5, percent: int = 80,
     components = connected_components(found.select("node", "other"))
     degrees = found.groupBy("node").agg(F.sum("degree").alias("degree"))
 
-    per_class = (classes.join(components, "node", "left").join(degrees, "node", "left")).select(
+    linked = classes.join(components, "node", "left").join(degrees, "node", "left")
+    per_class = linked.select(
         "digest",
         F.coalesce("component_id", "node").alias("component_id"),
         (F.col("copies") - 1 + F.coalesce("degree", F.lit(0))).alias("n_links"),
     )
-    return (texts_of(docs).select("doc_id").join(documents.join(per_class, "digest"), "doc_id", "left")).select(
+    return texts_of(docs).join(documents.join(per_class, "digest"), "doc_id", "left").select(
         "doc_id",
         F.coalesce("size", F.lit(0)).alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -144,7 +145,7 @@ def _token_sets(texts: DataFrame, suspects: DataFrame, n_words: int, percent: in
         lambda state: state[1].cast("int"),
     )
     # Sets of one group agree best on a token that is common, but still in the prefix.
-    ranked = F.transform("prefix", lambda entry: F.struct(F.floor(F.log2(entry["n_sets"])), entry["token"].alias("token")))
+    ranked = F.transform("prefix", lambda t: F.struct(F.floor(F.log2(t["n_sets"])), t["token"].alias("token")))
     return save(
         shared.where(spare >= 0)
         .withColumn("prefix", F.slice("shared", 1, prefix_length))

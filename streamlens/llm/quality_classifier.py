@@ -74,7 +74,8 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
     The score depends on the text alone, and on all of it, however long. A null or empty text is one empty passage.
     Repeated rows and rows without an id are scored like any other.
     """
-    return map_batches(texts_of(docs), partial(_score, model=model), "doc_id long, score double, attention array<float>")
+    schema = "doc_id long, score double, attention array<float>"
+    return map_batches(texts_of(docs), partial(_score, model=model), schema)
 
 
 def keep_good(docs: DataFrame, model: AttentionModel, threshold: float) -> DataFrame:

@@ -43,7 +43,12 @@ _SWITCH_GRADES = np.searchsorted([2, 4, 8], np.arange(9), "right")
 _WORD_SHAPES = 16 * 8 * 4
 _NO_TOKEN = 2 * (_WORD_SHAPES + 128)
 _SHAPE_OFFSETS, _CUE_OFFSETS = (0, -1, -2, 1, 2), (0, -1, -2, -3)
-_TEMPLATE_SIZES = [_NO_TOKEN + 1] * len(_SHAPE_OFFSETS) + [len(_CUE_KEYS) + 1] * len(_CUE_OFFSETS) + [4 * _WORD_SHAPES, 256]
+_TEMPLATE_SIZES = [
+    *[_NO_TOKEN + 1] * len(_SHAPE_OFFSETS),  # the shapes of the token and its neighbours
+    *[len(_CUE_KEYS) + 1] * len(_CUE_OFFSETS),  # the cue words at and before it
+    4 * _WORD_SHAPES,  # the shape of its string, and its place there
+    16 * 16,  # the kind of file, with the classes of its characters
+]
 
 N_FEATURES, N_TEMPLATES = sum(_TEMPLATE_SIZES), len(_TEMPLATE_SIZES)
 
@@ -74,8 +79,8 @@ def describe_tokens(texts: pa.Array) -> Tokens:
     switches = np.cumsum(run_heads(classes), dtype=np.int32)
     contents = np.bitwise_or.reduceat(classes, starts).astype(np.int64) & _WORDLIKE
     touches = ~run_heads(text) & (starts == np.roll(ends, 1))
-    shapes = np.where(kind == _WORDLIKE, _shapes(contents, starts, ends, switches), data[starts] + np.int64(_WORD_SHAPES))
-    shapes = 2 * shapes + touches
+    marks = data[starts] + np.int64(_WORD_SHAPES)
+    shapes = 2 * np.where(kind == _WORDLIKE, _shapes(contents, starts, ends, switches), marks) + touches
 
     opens = ~touches | (kind == _PUNCTUATION) | np.roll(kind == _PUNCTUATION, 1)
     closes = np.roll(opens, -1)

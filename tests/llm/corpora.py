@@ -42,7 +42,7 @@ def tangled_texts(seed: int = 1) -> dict[int, str | None]:
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, edited(random, long, 30), *[popular] * 30, popular.upper()]
     texts += [edited(random, popular, random.randint(1, 5)) for _ in range(80)]
     texts += [chain := edited(random, chain, 1) for _ in range(20)]
-    texts += [f"{prose(random, random.randrange(40))} {passage} {prose(random, random.randrange(9))}" for _ in range(50)]
+    texts += [f"{prose(random, random.randrange(40))} {passage} {prose(random, n % 9)}" for n in range(50)]
     texts += [prose(random, random.randrange(200)) for _ in range(40)]
     return dict(zip(random.sample([*range(-50, 900), 2**62], len(texts)), texts))
 

@@ -25,10 +25,10 @@ def test_every_stage_takes_effect(spark, sample_data):
     labels = rows(read_corpus_table(spark, data_dir, "labels"), "doc_id", "quality")
     assert good.items() < raw.items() and sum((doc_id in good) != quality for doc_id, quality in labels) <= 2
     assert unique == {n: good[n] for n, (_, root, _) in brute_force.jaccard_groups(good).items() if root == n} != good
-    assert {n for n in unique if redacted[n] != unique[n]} == {n for n in unique if brute_force.pattern_secrets(unique[n])}
+    assert all((redacted[n] != text) == bool(brute_force.pattern_secrets(text)) for n, text in unique.items())
     assert not any(map(brute_force.pattern_secrets, redacted.values()))
     assert tables[3].where("n_chars != length(text)").isEmpty()
-    words_before, words_after = (sum(len(brute_force.words(text)) for text in each.values()) for each in (redacted, mixed))
+    words_before, words_after = (len(brute_force.words(" ".join(each.values()))) for each in (redacted, mixed))
     assert mixed.items() < redacted.items() and words_after >= 0.8 * words_before
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
@@ -38,7 +38,8 @@ def test_every_stage_takes_effect(spark, sample_data):
 def test_every_stage_copes_with_odd_rows(spark, sample_data):
     values = [*enumerate(ODD_TEXTS), (3, "one"), (50, "ONE", "en", "src1", 3), (None, "no id")]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, values))
-    kept = {name: rows(stage(spark, docs, str(sample_data / "sf0.001")), "doc_id") for name, stage in corpus_pipeline.STAGES}
+    data_dir = str(sample_data / "sf0.001")
+    kept = {name: rows(stage(spark, docs, data_dir), "doc_id") for name, stage in corpus_pipeline.STAGES}
     assert kept["secret_scan"] == kept["bpe"] == rows(docs, "doc_id")
     assert kept["jaccard_join"] == [(doc_id,) for doc_id in [*range(len(ODD_TEXTS)), None]]
     assert kept["mix_sources"] and not {(0,), (1,), (2,)} & set(kept["mix_sources"])

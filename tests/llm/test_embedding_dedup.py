@@ -26,8 +26,8 @@ def test_pairs_at_the_threshold_and_clusters_wider_than_a_window(spark):
     random = np.random.default_rng(4)
     plain = random.standard_normal((400, 32))
     cluster = at_cosine(random, np.tile(plain[-1], (150, 1)), 0.965)
-    planted = [at_cosine(random, plain[:150], 0.931), at_cosine(random, plain[150:200], 0.929), cluster, plain[[-2] * 40]]
-    vectors = np.vstack([plain, *planted]).astype(np.float32).astype(float)
+    planted = [at_cosine(random, plain[:150], 0.931), at_cosine(random, plain[150:200], 0.929)]
+    vectors = np.vstack([plain, *planted, cluster, plain[[-2] * 40]]).astype(np.float32).astype(float)
     ids, labels = random.permutation(len(vectors)), (random.random(len(vectors)) < 0.1).astype(int)
     expected = brute_force.cosine_groups(ids, vectors, labels)
 

@@ -23,7 +23,9 @@ LEAVES = [("a", "en", "s1", 10), ("a", "en", "s2", 100), ("a", "fr", "s1", 300),
         pytest.param(Recipe(total_tokens=800), [10, 100, 290, 400], id="then the other language"),
         pytest.param(Recipe(total_tokens=10**14), [10, 100, 300, 10**14 - 410], id="then the other domain"),
         pytest.param(Recipe(share=9, max_epochs=2), [20, 200, 600, 2 * 10**15], id="everything runs out"),
-        pytest.param(Recipe(total_tokens=101, domain_weights={"a": 3}, source_weights={"s1": 0}), [75, 26], id="weights"),
+        pytest.param(
+            Recipe(total_tokens=101, domain_weights={"a": 3}, source_weights={"s1": 0}), [75, 26], id="weights"
+        ),
     ],
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, recipe, expected):
@@ -50,8 +52,10 @@ def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark):
 
 
 def test_odd_rows(spark):
-    values = [(1, None, None, "a b"), (1, None, None, "a b"), (None, "en", "s", "a " * 10**5), (2, "en", "s", None), (3, "x", "y", " ")]
-    assert rows(mix_sources(frame(spark, DOCS, values), Recipe({"s": "web"})), "doc_id", "domain", "lang", "tokens_taken") == [
+    values = [(1, None, None, "a b"), (1, None, None, "a b"), (None, "en", "s", "a " * 10**5)]
+    values += [(2, "en", "s", None), (3, "x", "y", " ")]
+    drawn = mix_sources(frame(spark, DOCS, values), Recipe({"s": "web"}))
+    assert rows(drawn, "doc_id", "domain", "lang", "tokens_taken") == [
         *[(1, "other", "", 2)] * 2,
         (None, "web", "en", 10**5),
     ]

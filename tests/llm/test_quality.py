@@ -1,5 +1,6 @@
 """The quality rules against brute force, and the classifier on held-out labels."""
 
+import re
 from random import Random
 
 import numpy as np
@@ -40,10 +41,10 @@ def test_the_rules_are_one_pass_and_agree_with_the_labels(spark, sample_data, ca
     data_dir = str(sample_data / "sf0.001")
     verdicts = rule_verdicts(spark, data_dir)
     verdicts.explain()
-    assert not {"Exchange", "Python", "Arrow", "Generate"} & set(capsys.readouterr().out.replace("Eval", " ").split())
+    assert not re.search("Exchange|Python|Arrow|Generate", capsys.readouterr().out)
 
     signals = {doc_id: brute_force.quality_signals(text) for doc_id, text in sample_texts(sample_data).items()}
-    expected = {doc_id: n_words < 20 or 100 * repeated > 30 * n_words for doc_id, (n_words, *_, repeated) in signals.items()}
+    expected = {doc_id: n < 20 or 100 * repeated > 30 * n for doc_id, (n, *_, repeated) in signals.items()}
     assert dict(rows(verdicts, "doc_id", "base_failed")) == expected
     judged = verdicts.where("NOT base_failed").join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
     assert np.mean([kept == quality for kept, quality in rows(judged, "kept", "quality")]) > 0.97
@@ -52,14 +53,16 @@ def test_the_rules_are_one_pass_and_agree_with_the_labels(spark, sample_data, ca
 def test_the_gradient_is_that_of_the_loss():
     random = np.random.default_rng(2)
     instances, sizes, labels = random.normal(size=(9, 4)), np.array([1, 5, 3]), np.array([1, 0, 1])
-    weights = {name: random.normal(size=value.shape) / 2 for name, value in attention.initial_weights(4, random).items()}
+    weights = attention.initial_weights(4, random)
+    weights["output"] = random.normal(size=weights["output"].shape)
 
     def loss(current):
         return -np.log(np.abs(1 - labels - attention.forward(current, instances, sizes).score)).mean()
 
     for name, slope in attention.gradient(weights, instances, sizes, labels).items():
         nudge = 1e-6 * random.normal(size=slope.shape)
-        assert loss(weights | {name: weights[name] + nudge}) - loss(weights) == pytest.approx((slope * nudge).sum(), rel=1e-3)
+        change = loss(weights | {name: weights[name] + nudge}) - loss(weights)
+        assert change == pytest.approx((slope * nudge).sum(), rel=1e-3)
 
 
 def test_attention_finds_the_one_bad_passage(spark):
@@ -85,7 +88,8 @@ def test_attention_finds_the_one_bad_passage(spark):
 
 def test_held_out_labels_are_predicted(spark, sample_data):
     data_dir = str(sample_data / "sf0.01")
-    held_out = quality_scores(spark, data_dir).where("held_out").join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    held_out = quality_scores(spark, data_dir).where("held_out").join(labels, "doc_id")
     assert np.mean([predicted == quality for predicted, quality in rows(held_out, "predicted", "quality")]) > 0.96
 
 

@@ -46,7 +46,8 @@ def test_the_longest_rule_wins(spark):
         **dict.fromkeys(["example.com/en/", "", None], ("", "", None, ALLOW)),
     }
     values = [*enumerate(expected), (0, next(iter(expected))), (None, None)]
-    found = rows(filter_urls(pages(spark, values), URL_RULES, threshold=1), "page_id", "host", "path", "rule", "verdict")
+    result = filter_urls(pages(spark, values), URL_RULES, threshold=1)
+    found = rows(result, "page_id", "host", "path", "rule", "verdict")
     assert Counter(found) == Counter((page_id, *expected[url]) for page_id, url in values)
 
 
@@ -54,7 +55,7 @@ def test_unruled_urls_are_judged_by_their_likeness(spark, without_broadcasts):
     random = Random(8)
     topics = {ALLOW: ["library", "science", "history"], BLOCK: ["casino", "jackpot", "bonus"]}
     sites = [(ALLOW, "good"), (BLOCK, "bad"), (ALLOW, "org"), (BLOCK, "org")] * 50
-    urls = [f"http://{'-'.join(random.choices(topics[kind], k=2))}.{end}/{random.randrange(999)}" for kind, end in sites]
+    urls = [f"http://{'-'.join(random.choices(topics[kind], k=2))}.{end}/{n}" for n, (kind, end) in enumerate(sites)]
     result = filter_urls(pages(spark, enumerate(urls)), [UrlRule(ALLOW, "good"), UrlRule(BLOCK, "bad")])
     found = rows(result, "page_id", "verdict", "log_ratio")
     assert [verdict for _, verdict, _ in found] == [kind for kind, _ in sites]
