@@ -38,8 +38,9 @@ def parse_seconds_as_ms(text: Column) -> Column:
 def parse_json(text: Column, schema: str) -> Column:
     """A value of the DDL type ``schema``, if all of ``text`` is one valid JSON value.
 
-    ``from_json`` stops reading after the first value and would accept anything behind it. Parsing the
-    text as the first of exactly two list items makes it read to the end.
+    ``from_json`` stops reading after the first value and would accept anything behind it. So the text is parsed as an
+    item of a list and as a member of an object: nothing but white space can follow a value in both.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STANDARD_JSON)
-    return F.when((F.array_size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", _STANDARD_JSON)
+    is_member = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    return F.when(is_member, F.get(items, 0))

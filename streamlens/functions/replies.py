@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.parsing import captured, parse_json
 
-# Entries are read as variants, so that one of an unexpected type does not spoil the others.
-_METRIC_REPLY = "array<variant>"
+_NUMERIC_VALUE = r'("value"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
 
 _RATE_SUBJECT = r"^[^./]+/[0-9]{1,9}\z"
 _LATENCY_SUBJECT = (
@@ -17,10 +16,10 @@ _LATENCY_SUBJECT = (
 
 def metric_reading(reply: Column) -> Column:
     """The first ``value`` of a metric reply, truncated; null unless it is a plain decimal, quoted or not."""
-    value = F.try_variant_get(F.get(parse_json(reply, _METRIC_REPLY), 0), "$.value", "variant")
-    whole = captured(value.try_cast("string"), r"^(-?[0-9]+)(?:\.[0-9]+)?\z").try_cast("long")
-    # A variant keeps plain numbers as decimals; it resorts to a double for an exponent.
-    return F.when(whole.isNotNull() & (F.schema_of_variant(value) != "DOUBLE"), whole)
+    # In quotes, a number reaches us as it was written and not by way of floating point.
+    value = F.get_json_object(F.regexp_replace(reply, _NUMERIC_VALUE, '$1"$2"'), "$[0].value")
+    whole = captured(value, r"^(-?[0-9]+)(?:\.[0-9]+)?\z").try_cast("long")
+    return F.when(parse_json(reply, "array<string>").isNotNull(), whole)
 
 
 def latency_labels(subject: Column) -> dict[str, Column]:
@@ -77,5 +76,10 @@ def line_count(reply: Column) -> Column:
 
 
 def _field_of_each(reply: Column, list_name: str, field: str) -> Column:
-    entries = parse_json(reply, f"struct<{list_name}: array<variant>>")[list_name]
-    return F.transform(entries, lambda entry: F.try_variant_get(entry, f"$.{field}", "string"))
+    """Entries are read as variants, so that one of an unexpected type does not spoil the others."""
+
+    def text_of(entry: Column) -> Column:
+        value = F.try_variant_get(entry, f"$.{field}", "variant")
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+    return F.transform(parse_json(reply, f"struct<{list_name}: array<variant>>")[list_name], text_of)

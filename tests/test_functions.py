@@ -138,6 +138,22 @@ def test_metric_readings(spark):
     assert_reads(spark, replies.metric_reading, whole | broken | {'[{"value":5},"anything"]': 5})
 
 
+def test_a_reading_may_be_long_and_other_elements_may_repeat_a_key(spark):
+    expected = {f'[{{"value":7.{"9" * 45}}}]': 7, '[{"value":3},{"a":1,"a":2}]': 3, '[{"value":07}]': None}
+    assert_reads(spark, replies.metric_reading, expected | {'[{"inner":{"value":1}}]': None})
+
+
+def test_nothing_may_follow_a_json_payload(spark):
+    tails = [",null] junk", ",null", ',"x":1', "]", "}", '],"x":[1']
+    spoilt = {'{"inputTS":5}' + tail: None for tail in tails}
+    assert_reads(spark, payloads.creation_time, spoilt | {' {"inputTS":5}\n': 5})
+
+
+def test_a_host_is_a_string(spark):
+    listing = '{"taskmanagers":[{"host":{"a":1}},{"host":7},{"host":"b"}]}'
+    assert_reads(spark, replies.task_hosts, {listing: [None, None, "b"]})
+
+
 def test_unreadable_entries_keep_their_place(spark):
     listing = '{"taskmanagers":[{"host":"a:1"},7,{},null,{"host":"b"}]}'
     assert_reads(spark, replies.task_hosts, {listing: ["a", None, None, None, "b"], listing[:-1]: None})
