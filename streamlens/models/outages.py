@@ -25,6 +25,8 @@ _FRAMES = {
 _SIGNALS = ("idle", "pace")
 _MAX_PACE = 3.0
 _SCORE_DECIMALS = 6
+# The penalty makes the loss strictly convex, so fitting always ends by reaching this.
+_TOLERANCE = 1e-6
 
 FEATURES = (*(f"{signal}_{frame}" for signal in _SIGNALS for frame in _FRAMES), "newly_idle")
 
@@ -44,7 +46,7 @@ class OutageModel:
         training = examples.select(
             F.col(label).cast("double").alias("label"), array_to_vector(F.array(*FEATURES)).alias("features")
         )
-        fitted = LogisticRegression(regParam=0.01, maxIter=10).fit(training)
+        fitted = LogisticRegression(regParam=0.01, tol=_TOLERANCE, maxIter=2**31 - 1).fit(training)
         return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 
     @classmethod

@@ -4,6 +4,7 @@ With running sums, the gain of a cut follows from its own row and the two ends o
 therefore scores all cuts of all runs side by side, and no series is ever gathered in one place.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ from streamlens.operators.joins import lookup
 from streamlens.operators.ordered import Running, with_running
 from streamlens.storage import materialise
 
+_ROUNDING = 1e-12
+
 
 def level_phases(rates: DataFrame, max_cuts: int) -> DataFrame:
     """Each run's phases after up to ``max_cuts`` cuts, each the one that lowers the squared error most."""
@@ -62,18 +65,25 @@ def _best_cuts(placed: DataFrame) -> DataFrame:
         (wide(left_sum, 19) * right - wide(right_sum, 19) * left).alias("imbalance"),
         (wide(left, 19) * right * (left + right)).alias("weight"),
     )
-    merit = F.struct(*_exact_gain(F.col("imbalance"), F.col("weight")), -F.col("place"))
-    best = F.max_by(F.struct("place", "total"), merit).alias("cut")
-    return cuts.where(F.col("imbalance") != 0).groupBy("run_id").agg(best).select("run_id", "cut.*")
+    # Floating point only names the finalists. Exact arithmetic chooses among them.
+    estimate = F.col("imbalance").cast("double") ** 2 / F.col("weight").cast("double")
+    gaining = cuts.where(F.col("imbalance") != 0)
+    leaders = gaining.groupBy("run_id").agg(F.max(estimate).alias("lead"))
+    finalists = lookup(gaining, leaders, ["run_id"]).where(estimate >= F.col("lead") * (1 - _ROUNDING))
+    merit = F.struct(_exact_gain(F.col("imbalance"), F.col("weight")), -F.col("place"))
+    best = F.max_by(F.struct("place", "total"), "merit").alias("cut")
+    return finalists.withColumn("merit", merit).groupBy("run_id").agg(best).select("run_id", "cut.*")
 
 
-def _exact_gain(imbalance: Column, weight: Column) -> list[Column]:
-    """Sort keys for ``imbalance² / weight`` under which equal gains tie: its whole part, then its fraction.
+def _exact_gain(imbalance: Column, weight: Column) -> Column:
+    """Bytes that sort, and tie, as ``imbalance² / weight`` does. The square has more digits than Spark's decimals.
 
-    Should the square outgrow 38 digits, the first key falls back on floating point.
+    Both are below 2**127, so two different gains differ by more than 2**-254.
     """
-    square = F.try_multiply(imbalance, imbalance)
-    remainder = square % weight
-    whole = F.try_divide(square - remainder, weight)
-    magnitude = F.coalesce(whole.cast("double"), imbalance.cast("double") ** 2 / weight.cast("double"))
-    return [magnitude, whole, remainder.cast("double") / weight.cast("double")]
+
+    @F.arrow_udf("binary")
+    def fixed_point(imbalances: pa.Array, weights: pa.Array) -> pa.Array:
+        pairs = zip(imbalances.to_pylist(), weights.to_pylist())
+        return pa.array([((int(top) ** 2 << 254) // int(bottom)).to_bytes(64) for top, bottom in pairs], pa.binary())
+
+    return fixed_point(imbalance, weight)

@@ -59,6 +59,17 @@ def segment(rates):
     return list(pairwise(sorted(bounds)))
 
 
+def test_huge_gains_are_compared_exactly(spark, data):
+    bump = [0] * 40 + [10**17] * 40
+    data.add("offset_polls", polls(1, bump + [0] * 40) + polls(2, bump + [0] * 39 + [-1]))
+    assert rows(throughput_phases(spark, data.path, max_cuts=1), "run_id", "phase_no", "n") == [
+        (1, 1, 40),
+        (1, 2, 80),
+        (2, 1, 80),
+        (2, 2, 40),
+    ]
+
+
 def test_phases_equal_brute_force(spark, configure, data):
     configure({BLOCK_WIDTH: 5000})
     chance = random.Random(4)
