@@ -7,7 +7,7 @@ import json
 from collections.abc import Sequence
 
 from streamlens.jobs.catalog import Job, all_jobs, summary
-from streamlens.session import build_session
+from streamlens.session import DEFAULT_INTERVAL_MS, build_session, continuously
 from streamlens.sinks.folder import JobFolder
 
 
@@ -32,15 +32,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = dict(arguments.set)
     if unknown := options.keys() - _parameters(job).keys():
         parser.error(f"{arguments.job} has no parameter {', '.join(sorted(unknown))}")
-    _run(job, arguments.data_dir, arguments.out, options)
+    _run(job, arguments.data_dir, arguments.out, arguments.follow, options)
 
 
-def _run(job: Job, data_dir: str, out_dir: str | None, options: dict[str, object]) -> None:
+def _run(job: Job, data_dir: str, out_dir: str | None, interval_ms: int | None, options: dict[str, object]) -> None:
     spark = build_session(job.__name__)
     folder = JobFolder(spark, out_dir, job.__name__)
     if "out_dir" in inspect.signature(job).parameters:
         options = options | {"out_dir": folder.root}
-    folder.publish("result", job(spark, data_dir, **options)).show()
+    with continuously(spark, interval_ms):
+        folder.publish("result", job(spark, data_dir, **options)).show()
     print(f"Outputs are in {folder.root}")
 
 
@@ -54,6 +55,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--out", help="the job folder; name an earlier one to resume it")
+    follow = "keep a stream job running, and save its progress at this interval"
+    run.add_argument("--follow", nargs="?", type=int, const=DEFAULT_INTERVAL_MS, metavar="MS", help=follow)
     run.add_argument("--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a job parameter")
     return parser
 

@@ -22,6 +22,19 @@ def scramble_key(key: Operand, keyspace: Operand) -> Column:
     return apply_stages(key, MULTIPLIER, ADDEND, keyspace)
 
 
+def scramble_exactly(key: Operand, parallelism: Operand, keys_per_part: Operand) -> Column:
+    """``scramble_key`` as a decimal, for a key space of ``parallelism * keys_per_part`` that may exceed 64 bits."""
+    return F.pmod(wide(key, 19) * MULTIPLIER + ADDEND, wide(parallelism, 19) * wide(keys_per_part, 19))
+
+
+def scramble_in_run(key: Operand, parallelism: Operand, keys_per_part: Operand) -> Column:
+    """``scramble_key`` for a key space of any size. It is null if the new key itself exceeds 64 bits."""
+    keyspace = F.try_multiply(operand(parallelism).cast("long"), operand(keys_per_part))
+    in_longs = (F.pmod(operand(key), keyspace) * MULTIPLIER + ADDEND) % keyspace
+    in_decimals = scramble_exactly(key, parallelism, keys_per_part).try_cast("long")
+    return F.when(keyspace <= _NARROW_KEYSPACE, in_longs).otherwise(in_decimals)
+
+
 def key_after_stages(key: Operand, keyspace: int, stages: int) -> Column:
     """The key, reduced to the key space, after it has passed ``stages`` re-keying stages."""
     multiplier, addend = 1, 0
@@ -67,9 +80,9 @@ def apply_stages(key: Operand, multiplier: Operand, addend: Operand, keyspace: O
 
 
 def local_key(seq: Operand, subtask: Operand, keys_per_part: Operand) -> Column:
-    """A key from the subtask's own range, so that no two subtasks share one."""
+    """A key from the subtask's own range, so that no two subtasks share one; null if it exceeds 64 bits."""
     keys = operand(keys_per_part)
-    return F.pmod(operand(seq), keys) + keys * operand(subtask)
+    return F.try_add(F.pmod(operand(seq), keys), F.try_multiply(keys, operand(subtask)))
 
 
 def merged_key(key: Operand, n: Operand, keyspace: Operand) -> Column:

@@ -67,6 +67,11 @@ def parse_output(payload: Column) -> Column:
     return F.when(payload.rlike(_COMPACT_MESSAGE), _longs(compact)).when(may_name_message, parsed)
 
 
+def output_key(payload: Column) -> Column:
+    """The ``key`` of a payload from ``format_output``."""
+    return F.regexp_extract(payload, r'"key":(-?[0-9]+)\}\z', 1).try_cast("long")
+
+
 def _compact_field(payload: Column, field_no: int) -> Column:
     return F.substring_index(F.substring_index(payload, ",", field_no), ":", -1)
 

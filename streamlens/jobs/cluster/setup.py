@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.operators.placement import placements
-from streamlens.operators.setup import audit_kills, audit_workers
+from streamlens.operators.setup import audit_auction_kills, audit_kills, audit_workers
 from streamlens.sources.tables import read_table
 from streamlens.storage import materialise
 
@@ -15,6 +15,12 @@ def kill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_kills(runs, kills, placed)
 
 
+def auction_kill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each auction run got its one kill, on the host that ran the task, and name the task's final host."""
+    runs, kills = read_table(spark, data_dir, "experiment_runs"), read_table(spark, data_dir, "kill_records")
+    return audit_auction_kills(runs, kills, placements(read_table(spark, data_dir, "probes")))
+
+
 def provisioning_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each run began with a worker and a standby for every task, and show how far their number fell."""
     return audit_workers(read_table(spark, data_dir, "experiment_runs"), read_table(spark, data_dir, "probes"))

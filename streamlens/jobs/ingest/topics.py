@@ -4,26 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.payloads import format_output
-from streamlens.operators.topics import POSITION, decode_input, decode_output, malformed, unreadable
+from streamlens.operators.topics import POSITION, decode_input, decode_output, unreadable
 from streamlens.sinks.folder import JobFolder
 from streamlens.sources.tables import read_table
-from streamlens.storage import materialise
 
 
 def decode_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, keyspace: int = 1000, strict: bool = False
 ) -> DataFrame:
-    """Decode the input topic into typed, keyed ``messages``, and put malformed rows in ``quarantine``.
+    """Decode the input topic into typed, keyed messages, and set malformed rows aside.
 
-    Returns both kinds, told apart by ``valid``. With ``strict``, a malformed row fails the job before
-    anything is written.
+    Both are written in one pass, to ``decoded`` under ``table=messages`` and ``table=quarantine``, and both are
+    returned, told apart by ``valid``. With ``strict``, a malformed row fails the job and nothing is committed.
     """
-    folder = JobFolder(spark, out_dir, "decode_messages")
-    rows = decode_input(read_table(spark, data_dir, "input_log"), keyspace, strict=strict)
-    decoded = materialise(rows.drop("append_ms").distinct())
-    folder.publish("messages", decoded.where("valid").drop("valid", "raw_payload"))
-    folder.publish("quarantine", malformed(decoded))
-    return decoded
+    rows = decode_input(read_table(spark, data_dir, "input_log"), keyspace, strict=strict).drop("append_ms").distinct()
+    filed = rows.withColumn("table", F.when(F.col("valid"), "messages").otherwise("quarantine"))
+    return JobFolder(spark, out_dir, "decode_messages").publish("decoded", filed, by=["table"]).drop("table")
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +35,7 @@ def ingest_output_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     unreadable payload leaves the latency null and is kept in ``quarantine``.
     """
     folder = JobFolder(spark, out_dir, "ingest_output_log")
-    rows = decode_output(read_table(spark, data_dir, "output_log"))
-    decoded = materialise(rows.drop("txn_id").distinct())
+    decoded = decode_output(read_table(spark, data_dir, "output_log"))
     folder.merge("quarantine", unreadable(decoded), POSITION)
     records = decoded.select(*POSITION, "input_ts", F.col("append_ms").alias("output_ts"), "latency_ms")
-    return folder.merge("records", records, POSITION)
+    return folder.merge("records", records.distinct(), POSITION)

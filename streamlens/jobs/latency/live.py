@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamlens.operators.delivery import all_sightings, earliest_times, first_sightings, latency_breakdown
-from streamlens.operators.latency import append_latencies, latency_per_second, merge_latency_seconds
-from streamlens.operators.topics import MESSAGE, PARTITION, end_offsets
+from streamlens.operators.delivery import all_sightings, first_sightings, latency_breakdown
+from streamlens.operators.latency import latency_per_second, merge_latency_seconds
+from streamlens.operators.topics import MESSAGE, PARTITION, POSITION, decode_output, end_offsets, readable
 from streamlens.sinks.folder import JobFolder
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming.committed_reader import CommittedReader
-from streamlens.streaming.runner import drain
+from streamlens.streaming.runner import drain, drain_to_table
 from streamlens.streaming.seen_offsets import unseen_rows_sink
 
 _SERIES = "run_id long, part_no int, second_ms long, n long, min_latency long, mean_latency double, max_latency long"
@@ -19,24 +19,26 @@ def live_latency_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     folder = JobFolder.resumable(spark, out_dir, "live_latency")
     series = folder.keyed_table("series", _SERIES, [*PARTITION, "second_ms"])
 
-    def extend(rows: DataFrame, batch_id: int) -> None:
-        series.accumulate(latency_per_second(append_latencies(rows, "append_ms")), merge_latency_seconds(), batch_id)
+    def extend(records: DataFrame, batch_id: int) -> None:
+        series.accumulate(latency_per_second(records), merge_latency_seconds(), batch_id)
 
-    drain(folder, series=unseen_rows_sink(stream_table(spark, data_dir, "output_log"), folder, extend))
+    decoded = readable(decode_output(stream_table(spark, data_dir, "output_log")))
+    drain(folder, series=unseen_rows_sink(decoded.select(*POSITION, "append_ms", "latency_ms"), folder, extend))
     return series.read()
 
 
 def live_visibility_latency(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, attach_after_ms: int | None = 30_000
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, attach_after_ms: int | None = 0
 ) -> DataFrame:
     """Follow the output topic from its latest offsets as a committed reader, timing each record as it is seen.
 
-    The reader attaches ``attach_after_ms`` into each run, when the warm-up is over; with ``None`` it skips all
-    that the topic holds now. ``latency_ms`` runs to the wall clock, so on an old dump it is the record's age,
-    and ``visible_latency_ms`` is what a reader that kept up would have measured.
+    On a stored dump, the reader attaches where each run begins, or ``attach_after_ms`` later, and sees a record
+    the moment it is committed. With ``None`` it skips all that the topic holds now and times what follows by the
+    wall clock; ``visible_latency_ms`` then tells what a reader without any delay would have measured.
     """
-    folder = JobFolder.resumable(spark, out_dir, "live_visibility_latency")
-    reader = CommittedReader(folder, end_offsets(read_table(spark, data_dir, "output_log"), attach_after_ms))
+    folder = JobFolder.resumable(spark, out_dir, "live_visibility_latency", attach_after_ms=attach_after_ms)
+    starts = end_offsets(read_table(spark, data_dir, "output_log"), attach_after_ms)
+    reader = CommittedReader(folder, starts, wall_clock=attach_after_ms is None)
     drain(folder, reader=reader.writer(stream_table(spark, data_dir, "output_log")))
     return reader.latencies()
 
@@ -45,10 +47,4 @@ def latency_breakdown_stream(spark: SparkSession, data_dir: str, out_dir: str |
     """Match the input and output streams to split each message's latency at the moment it entered the job."""
     folder = JobFolder.resumable(spark, out_dir, "latency_breakdown")
     sightings = all_sightings(stream_table(spark, data_dir, "input_log"), stream_table(spark, data_dir, "output_log"))
-    earliest = folder.keyed_table("sightings", sightings.schema, MESSAGE)
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        earliest.accumulate(first_sightings(batch), earliest_times(), batch_id)
-
-    drain(folder, sightings=sightings.writeStream.foreachBatch(match))
-    return latency_breakdown(earliest.read())
+    return drain_to_table(folder, "latencies", latency_breakdown(first_sightings(sightings)), MESSAGE).read()

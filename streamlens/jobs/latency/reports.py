@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from streamlens.operators.latency import (
     append_latencies,
     committed_samples,
+    committed_strides,
     side_by_side,
     steady_latency,
     stride_rows,
@@ -13,7 +14,7 @@ from streamlens.operators.latency import (
 )
 from streamlens.operators.topics import POSITION, decode_output, first_offsets, readable, run_partitions, unreadable
 from streamlens.sinks.folder import JobFolder
-from streamlens.sinks.reports import partition_headings, write_text_files
+from streamlens.sinks.reports import publish_latency_report
 from streamlens.sources.tables import read_table
 from streamlens.storage import materialise
 
@@ -41,19 +42,22 @@ def latency_report_job(
     output_log = read_table(spark, data_dir, "output_log")
     sampled = materialise(tick_samples(decode_output(output_log), ticks_per_second))
     folder.publish("quarantine", unreadable(sampled))
-    return _report(folder, readable(sampled), run_partitions(output_log))
+    partitions = run_partitions(output_log)
+    return publish_latency_report(folder, side_by_side(readable(sampled), partitions), partitions)
 
 
 def committed_latency_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the latency of transactional runs as a committed reader sees it, from stride samples.
 
-    Writes one tab-separated ``report`` per run, and the unreadable payloads of transactions to ``quarantine``.
+    Writes one tab-separated ``report`` per run, and unreadable payloads to ``quarantine``.
     """
     folder = JobFolder(spark, out_dir, "committed_latency_report")
     output_log = read_table(spark, data_dir, "output_log")
-    samples = materialise(committed_samples(output_log, read_table(spark, data_dir, "experiment_runs")))
-    folder.publish("quarantine", unreadable(decode_output(output_log.where(F.isnotnull("txn_id")))))
-    return _report(folder, samples, run_partitions(output_log))
+    strides = committed_strides(read_table(spark, data_dir, "experiment_runs"))
+    samples = materialise(committed_samples(output_log, strides))
+    folder.publish("quarantine", unreadable(decode_output(output_log)))
+    partitions = run_partitions(output_log).join(strides, "run_id", "left_semi")
+    return publish_latency_report(folder, side_by_side(samples, partitions), partitions)
 
 
 def steady_state_latency(
@@ -61,12 +65,3 @@ def steady_state_latency(
 ) -> DataFrame:
     """Give each output partition's mean sampled latency without the samples of warm-up and cool-down."""
     return steady_latency(tick_sample(spark, data_dir, ticks_per_second=ticks_per_second), warm_up, cool_down)
-
-
-def _report(folder: JobFolder, samples: DataFrame, partitions: DataFrame) -> DataFrame:
-    series = folder.publish("series", side_by_side(samples, partitions))
-    headings = partition_headings(F.col("partitions"), ["INPUT", "OUTPUT", "VISIBLE", "LATENCY"])
-    headers = partitions.join(series.select("run_id").distinct(), "run_id").withColumn("line", headings)
-    lines = series.withColumnRenamed("report_line", "line")
-    write_text_files(folder, "report", headers, lines, ["run_id"], ["sample_no"])
-    return series

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from streamlens.functions.numbers import div
 from streamlens.operators.keyed import enrich, slot_states, state_sizes
-from streamlens.operators.topics import input_messages
 from streamlens.operators.windows import latest_per_key
 from streamlens.sinks.folder import JobFolder
 from streamlens.sinks.streams import exactly_once_sink, upsert_sink
@@ -31,7 +30,8 @@ def replay_stable_enrich(
     Each message is written once, and no restart changes its values. ``derive`` returns a named column.
     """
     messages = stream_table(spark, data_dir, "messages").select("seq", "input_ts", "msg_key")
-    return drain_to_files(JobFolder.resumable(spark, out_dir, "enrich"), "enriched", enrich(messages, derive))
+    folder = JobFolder.resumable(spark, out_dir, "enrich", derive=derive)
+    return drain_to_files(folder, "enriched", enrich(messages, derive))
 
 
 def latest_per_key_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,5 +77,4 @@ def slot_stateful_map(
 
 def state_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the bytes of keyed state in each subtask of a run's first stage, under both ways of budgeting."""
-    messages = input_messages(read_table(spark, data_dir, "input_log"))
-    return state_sizes(messages, read_table(spark, data_dir, "experiment_runs"))
+    return state_sizes(read_table(spark, data_dir, "input_log"), read_table(spark, data_dir, "experiment_runs"))

@@ -16,9 +16,11 @@ from streamlens.operators.windows import (
     sliding_latest,
 )
 from streamlens.sinks.folder import JobFolder
+from streamlens.sinks.streams import upsert_sink
 from streamlens.sources.tables import read_table, stream_table
-from streamlens.streaming.runner import drain_to_files, drain_to_table
-from streamlens.streaming.watermarks import watermarked_latest
+from streamlens.streaming.ranges import time_ordered_sink
+from streamlens.streaming.runner import drain, drain_to_table, start
+from streamlens.streaming.watermarks import watermarked_latest, with_losses
 
 
 def keyed_sliding_latest(
@@ -68,17 +70,28 @@ def watermark_late_data(
     delay_ms: int = 1,
     size_ms: int = 1000,
     slide_ms: int = 1000,
+    batch_ms: int = 30_000,
 ) -> DataFrame:
-    """Stream each source subtask's latest message per window with bounded state, for input that never ends.
+    """Stream each source subtask's latest message per window under Spark's watermark, and account for every message.
 
-    A window is written once the watermark has passed it, so the last ones stay open, and a message that
-    comes in a later execution is dropped from the windows already written.
+    Stored messages are replayed in micro-batches of ``batch_ms`` of their arrival. A window that the watermark has
+    passed is ``closed`` and leaves the state. ``n`` counts the messages that it took, and ``dropped`` those that
+    came too late for it.
     """
-    sliding = Sliding(size_ms, slide_ms)
-    folder = JobFolder.resumable(spark, out_dir, "watermark_late_data", windows=sliding)
-    messages = stream_table(spark, data_dir, "messages", whole_backlog=True)
-    windows = watermarked_latest(messages, ["subtask"], "input_ts", sliding, delay_ms)
-    return drain_to_files(folder, "windows", windows)
+    sliding, keys = Sliding(size_ms, slide_ms), ["subtask", "window_start_ms"]
+    parameters = {"windows": sliding, "delay_ms": delay_ms, "batch_ms": batch_ms}
+    folder = JobFolder.resumable(spark, out_dir, "watermark_late_data", **parameters)
+    messages, arrivals = stream_table(spark, data_dir, "messages", whole_backlog=True), folder.versioned("arrivals")
+    kept = folder.keyed_table("windows", "subtask int, window_start_ms long, n long, input_ts long, seq long", keys)
+
+    def replay(batch: DataFrame, step: int) -> None:
+        arrivals.write(batch, step)
+        arrived = spark.readStream.schema(messages.schema).parquet(arrivals.pattern())
+        windows = watermarked_latest(arrived, ["subtask"], "input_ts", sliding, delay_ms)
+        start(folder, "windows", upsert_sink(windows, kept)).awaitTermination()
+
+    drain(folder, arrivals=time_ordered_sink(messages, folder, "arrival_ms", replay, span_ms=batch_ms))
+    return with_losses(kept.read(), arrivals.read(messages.schema), ["subtask"], sliding, delay_ms)
 
 
 def watermark_late_windows(

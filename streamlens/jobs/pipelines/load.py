@@ -5,6 +5,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.functions.numbers import wide
+from streamlens.functions.offsets import offset_bit, offset_word
 from streamlens.plans.configured import generated_map_output, generated_window_output, graph_only_runs
 from streamlens.plans.feed import FEED, feed_by_second, feed_topics
 from streamlens.sinks.folder import JobFolder
@@ -24,12 +26,19 @@ def generated_load_job(
     """Generate each topic-less map run's messages, pass them through its stages and keep only totals per subtask.
 
     With no input or output to wait for, this shows the cost of the job itself. The records per second
-    that it reached are written to ``speed``.
+    that it reached are written to ``speed``. A total that does not fit 64 bits, or whose keys do not, is null.
     """
     folder = JobFolder(spark, out_dir, "generated_load")
     messages = generated_map_output(read_table(spark, data_dir, "experiment_runs"), seconds)
-    per_subtask = messages.groupBy("run_id", "subtask").agg(
-        F.count("*").alias("n"), F.count_distinct("msg_key").alias("distinct_keys"), F.sum("msg_key").alias("key_sum")
+    # Keys are gathered as bitmaps, so up to 64 distinct ones are shuffled as one row.
+    per_bitmap = messages.groupBy("run_id", "subtask", offset_word("msg_key")).agg(
+        F.count("*").alias("n"), F.bit_or(offset_bit("msg_key")).alias("keys"), F.sum(wide("msg_key", 19)).alias("sum")
+    )
+    all_fit = F.every(F.isnotnull("keys"))
+    per_subtask = per_bitmap.groupBy("run_id", "subtask").agg(
+        F.sum("n").alias("n"),
+        F.when(all_fit, F.sum(F.bit_count("keys"))).alias("distinct_keys"),
+        F.when(all_fit, F.sum("sum").try_cast("long")).alias("key_sum"),
     )
     started = time.monotonic()
     totals = folder.publish("totals", per_subtask)

@@ -82,6 +82,7 @@ def processing_time_window_job(
     """Keep each key's latest message in sliding windows of the time at which messages are processed.
 
     That time is the micro-batch's, so a restart neither moves a message to other windows nor counts it twice.
+    Nothing can be late on this clock, so a job that runs ``continuously`` writes each window as it ends.
     """
     pipeline = Pipeline(depth, keyspace, window=Sliding(size_ms, slide_ms), clock="processing")
     return _run(spark, data_dir, out_dir, pipeline, end_of_input).drop("payload")
@@ -104,5 +105,5 @@ def configured_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def _run(
     spark: SparkSession, data_dir: str, out_dir: str | None, pipeline: Pipeline, end_of_input: bool = True
 ) -> DataFrame:
-    job = PipelineJob(pipeline, JobFolder.resumable(spark, out_dir, "topic_job", shape=pipeline))
+    job = PipelineJob(pipeline, JobFolder.resumable(spark, out_dir, "topic_job", **vars(pipeline)))
     return job.run(stream_table(spark, data_dir, "input_log"), end_of_input=end_of_input)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators.health import HEALTHY, first_output_growth, soak_verdicts
-from streamlens.operators.latency import append_latencies
+from streamlens.operators.latency import append_latencies, catching_up
 from streamlens.operators.logs import checkpoints
 from streamlens.operators.recovery import kill_impact, recovery_curves, run_summaries, stalled_partitions, work_at_risk
 from streamlens.operators.throughput import OUTPUT_TOPIC, output_rates, polls_of
@@ -71,3 +71,9 @@ def kill_aligned_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "kill_records"),
         read_table(spark, data_dir, "experiment_runs"),
     )
+
+
+def catch_up_time(spark: SparkSession, data_dir: str, *, percent: int = 95) -> DataFrame:
+    """Time how long after its first kill each run delivers delayed output, until its latency is normal again."""
+    latencies = append_latencies(read_table(spark, data_dir, "output_log"), "append_ms")
+    return catching_up(latencies, read_table(spark, data_dir, "kill_records"), percent)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.operators.joins import lookup
+from streamlens.operators.latency import steady_latency, tick_samples
 from streamlens.operators.throughput import (
     OUTPUT_TOPIC,
     active_means,
@@ -14,6 +15,7 @@ from streamlens.operators.throughput import (
     peak_loads,
     polls_of,
 )
+from streamlens.operators.topics import decode_output, readable
 from streamlens.sinks.folder import JobFolder
 from streamlens.sources.tables import read_table
 
@@ -38,6 +40,21 @@ def sustainable_throughput_job(
     return lookup(attempts, experiments, ["experiment_id"])
 
 
+def steady_state_report_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, warm_up: int = 8, cool_down: int = 9
+) -> DataFrame:
+    """Report each run's steady throughput beside its steady latency, and write both to ``means``.
+
+    ``warm_up`` and ``cool_down`` rates of the run, and latency samples of each partition, are left out.
+    """
+    rates = output_rates(read_table(spark, data_dir, "offset_polls"))
+    throughputs = attempt_means(rates, read_table(spark, data_dir, "experiment_runs"), warm_up, cool_down)
+    samples = readable(tick_samples(decode_output(read_table(spark, data_dir, "output_log")), ticks_per_second=3))
+    latencies = steady_latency(samples, warm_up, cool_down, by=["run_id"]).toDF("run_id", "n_samples", "latency")
+    means = throughputs.drop("experiment_id").toDF("run_id", "n_rates", "throughput").join(latencies, "run_id", "left")
+    return JobFolder(spark, out_dir, "steady_state_report").publish("means", means.fillna(0, ["n_samples"]))
+
+
 def peak_throughput_job(
     spark: SparkSession,
     data_dir: str,

@@ -15,7 +15,7 @@ from streamlens.operators.throughput import (
 )
 from streamlens.operators.topics import PARTITION, run_partitions
 from streamlens.sinks.folder import JobFolder
-from streamlens.sinks.reports import partition_headings, write_text_files
+from streamlens.sinks.reports import publish_throughput_report
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming.runner import drain
 from streamlens.streaming.seen_offsets import unseen_rows_sink
@@ -30,12 +30,7 @@ def throughput_report_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     folder = JobFolder(spark, out_dir, "throughput_report")
     polls = polls_of(read_table(spark, data_dir, "offset_polls"), OUTPUT_TOPIC)
-    series = folder.publish("series", throughput_table(polls))
-    header = F.concat(F.lit("TIME\tTHROUGHPUT\t"), partition_headings(F.col("partitions"), ["PART"]))
-    line = F.concat_ws("\t", "time_ms", "throughput", F.col("part_rates").cast("array<string>"))
-    headers = run_partitions(polls).withColumn("line", header)
-    write_text_files(folder, "report", headers, series.withColumn("line", line), ["run_id"], ["time_ms"])
-    return series
+    return publish_throughput_report(folder, throughput_table(polls), run_partitions(polls))
 
 
 def partition_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,23 +7,25 @@ from pyspark.sql import functions as F
 
 from streamlens.operators.auctions import (
     APPEARANCE,
-    best_bids,
     bids_per_pane,
     category_prices,
+    counting_bids,
     hottest,
     joins_and_openings,
     local_items,
     new_sellers,
+    outbid,
 )
+from streamlens.operators.joins import salted_join
 from streamlens.operators.windows import PANE, Sliding, with_tumbling_window
 from streamlens.sinks.folder import JobFolder
-from streamlens.sources.tables import stream_table
-from streamlens.streaming.joins import join_sink
+from streamlens.sinks.streams import batch_sink
+from streamlens.sources.tables import read_table, stream_table
+from streamlens.storage import cached
+from streamlens.streaming.joins import salts_by_key
 from streamlens.streaming.runner import close_windows, drain, drain_to_files, drain_to_table
 
-_WINNING_BIDS = "auction_id long, category int, price long"
-_CATEGORY_PRICES = "category int, n_auctions long, mean_price double"
-_WINDOW_PAIRS = "auction_id long, window_start_ms long, seller_id long, initial_bid long, bidder_id long, price long"
+_CATEGORY_PRICES = "category int, n_auctions long, price_sum decimal(38, 0), mean_price double"
 
 
 def auction_hot_items(
@@ -40,7 +42,7 @@ def auction_hot_items(
     folder = JobFolder.resumable(spark, out_dir, "hot_items", windows=sliding)
     counts = bids_per_pane(stream_table(spark, data_dir, "bids"), sliding)
     panes = drain_to_table(folder, "open_windows", counts, [*PANE, "auction_id"])
-    return close_windows(folder, hottest(panes.read(), sliding), panes, end_of_input)
+    return close_windows(folder, hottest(panes.read(), sliding), ["window_start_ms", "auction_id"], end_of_input)
 
 
 def auction_local_items(
@@ -50,10 +52,10 @@ def auction_local_items(
     *,
     category: int = 10,
     states: Sequence[str] = ("OR", "ID", "CA"),
-    salts: int = 8,
 ) -> DataFrame:
     """Stream the auctions of one category whose seller lives in one of the given states, each written once."""
-    folder = JobFolder.resumable(spark, out_dir, "local_items", category=category, states=sorted(states), salts=salts)
+    folder = JobFolder.resumable(spark, out_dir, "local_items", category=category, states=sorted(states))
+    salts = salts_by_key(folder, read_table(spark, data_dir, "auctions"), "seller_id")
     persons, auctions = stream_table(spark, data_dir, "persons"), stream_table(spark, data_dir, "auctions")
     return drain_to_files(folder, "matches", local_items(persons, auctions, category, states, salts))
 
@@ -61,18 +63,18 @@ def auction_local_items(
 def auction_category_price(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the mean winning bid of each category, publishing the current ``prices`` after every micro-batch."""
     folder = JobFolder.resumable(spark, out_dir, "category_price")
-    winning = folder.keyed_table("winning_bids", _WINNING_BIDS, ["auction_id", "category"])
+    winners = folder.keyed_table("winning_bids", "auction_id long, price long", ["auction_id"])
     prices = folder.versioned("prices")
 
-    def raise_prices(pairs: DataFrame, batch_id: int) -> None:
-        winning.accumulate(best_bids(pairs), [F.max("price").alias("price")], batch_id)
-        prices.write(category_prices(winning.read()), batch_id)
+    def raise_prices(counting: DataFrame, batch_id: int) -> None:
+        with cached(outbid(counting, winners.read(matching=counting.select("auction_id").distinct()))) as raised:
+            prices.write(category_prices(prices.read_latest(_CATEGORY_PRICES), raised), batch_id)
+            winners.upsert(raised, batch_id)
 
-    bids = stream_table(spark, data_dir, "bids").select("auction_id", "price", "bid_at")
-    auctions = stream_table(spark, data_dir, "auctions").select("auction_id", "category", "opened_at", "expires_at")
-    arrivals = folder.versioned("arrivals")
-    drain(folder, prices=join_sink(bids, auctions, ["auction_id"], arrivals, raise_prices, distinct_right=True))
-    return prices.read_latest(_CATEGORY_PRICES)
+    salts = salts_by_key(folder, read_table(spark, data_dir, "bids"), "auction_id")
+    bids, auctions = stream_table(spark, data_dir, "bids"), stream_table(spark, data_dir, "auctions")
+    drain(folder, prices=batch_sink(counting_bids(bids, auctions, salts), raise_prices))
+    return prices.read_latest(_CATEGORY_PRICES).drop("price_sum")
 
 
 def auction_new_sellers(
@@ -82,7 +84,7 @@ def auction_new_sellers(
     folder = JobFolder.resumable(spark, out_dir, "new_sellers", size_ms=size_ms)
     persons, auctions = stream_table(spark, data_dir, "persons"), stream_table(spark, data_dir, "auctions")
     activity = drain_to_table(folder, "open_windows", joins_and_openings(persons, auctions, size_ms), APPEARANCE)
-    return close_windows(folder, new_sellers(activity.read()), activity, end_of_input)
+    return close_windows(folder, new_sellers(activity.read()), ["person_id"], end_of_input)
 
 
 def window_join(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, size_ms: int = 10_000) -> DataFrame:
@@ -91,7 +93,6 @@ def window_join(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     on = ["auction_id", "window_start_ms"]
     bids = with_tumbling_window(stream_table(spark, data_dir, "bids"), "bid_at", size_ms)
     auctions = with_tumbling_window(stream_table(spark, data_dir, "auctions"), "opened_at", size_ms)
-    sides = bids.select(*on, "bidder_id", "price"), auctions.select(*on, "seller_id", "initial_bid")
-    pairs = folder.versioned("pairs")
-    drain(folder, pairs=join_sink(*sides, on, folder.versioned("arrivals"), pairs.write))
-    return pairs.read(_WINDOW_PAIRS)
+    salts = salts_by_key(folder, read_table(spark, data_dir, "bids"), "auction_id")
+    pairs = salted_join(bids, auctions, on, F.struct("bidder_id", "price", "bid_at"), salts)
+    return drain_to_files(folder, "pairs", pairs.select(*on, "seller_id", "initial_bid", "bidder_id", "price"))

@@ -4,8 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamlens.models.daily_cycle import DAY_MS, DailyCycleModel
-from streamlens.operators.events import ALLOWED_STEPS, top_values
+from streamlens.operators.events import ALLOWED_STEPS, DAY_MS, top_values
 from streamlens.sinks.folder import JobFolder
 from streamlens.sources.tables import stream_table
 from streamlens.streaming.keyed_state import StateMachine
@@ -19,7 +18,7 @@ def top_value_window(
     folder = JobFolder.resumable(spark, out_dir, "top_value_window", size_ms=size_ms)
     tops = top_values(stream_table(spark, data_dir, "events"), size_ms)
     table = drain_to_table(folder, "open_windows", tops, ["user_id", "window_start_ms"])
-    return close_windows(folder, table.read(), table, end_of_input)
+    return close_windows(folder, table.read(), table.keys, end_of_input)
 
 
 def invalid_transitions(
@@ -28,24 +27,14 @@ def invalid_transitions(
     out_dir: str | None = None,
     *,
     allowed: Mapping[str, Sequence[str]] = ALLOWED_STEPS,
+    end_of_input: bool = True,
 ) -> DataFrame:
-    """Follow a state machine per user over a stream, and write one alert for every step that is not ``allowed``."""
-    folder = JobFolder.resumable(spark, out_dir, "invalid_transitions")
-    machine = StateMachine(folder, allowed)
-    drain(folder, alerts=machine.writer(stream_table(spark, data_dir, "events", whole_backlog=True)))
-    return machine.alerts()
+    """Follow a state machine per user over a stream, and write one alert for every step that is not ``allowed``.
 
-
-def incremental_learning_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, period_ms: int = DAY_MS
-) -> DataFrame:
-    """Keep refining a model of event values from one stream, and score a second stream with the newest model.
-
-    Both streams follow the events, each with its own progress. The learner catches up first, and an event
-    is scored by the model from the periods before its own, so its error is a fair test of that model.
+    The events of the newest time are judged when a later one arrives, or at the ``end_of_input``.
     """
-    folder = JobFolder.resumable(spark, out_dir, "incremental_learning", period_ms=period_ms)
-    model = DailyCycleModel(folder, period_ms)
-    drain(folder, learner=model.learner(stream_table(spark, data_dir, "events")))
-    drain(folder, scorer=model.scorer(stream_table(spark, data_dir, "events")))
-    return model.scores()
+    steps = sorted((from_type, to_type) for from_type, to_types in allowed.items() for to_type in to_types)
+    folder = JobFolder.resumable(spark, out_dir, "invalid_transitions", allowed=steps)
+    machine = StateMachine(folder, allowed)
+    drain(folder, alerts=machine.writer(stream_table(spark, data_dir, "events", whole_backlog=True)))
+    return machine.alerts(end_of_input=end_of_input)

@@ -5,9 +5,10 @@ They follow Tucker, Tufte, Papadimos and Maier, "NEXMark: A Benchmark for Querie
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.functions.numbers import wide
 from streamlens.operators.joins import lookup, salted_join
 from streamlens.operators.windows import Sliding, roll_up, with_tumbling_window
 
@@ -27,7 +28,7 @@ def hottest(panes: DataFrame, sliding: Sliding) -> DataFrame:
 
 
 def local_items(
-    persons: DataFrame, auctions: DataFrame, category: int, states: Sequence[str], salts: int
+    persons: DataFrame, auctions: DataFrame, category: int, states: Sequence[str], salts: Column | int
 ) -> DataFrame:
     """The auctions of a category whose seller lives in one of ``states``. Works on tables and streams.
 
@@ -41,16 +42,29 @@ def local_items(
     return matches.select("auction_id", "full_name", "city", "state_code")
 
 
-def best_bids(pairs: DataFrame) -> DataFrame:
-    """From bids paired with their auctions: each auction's highest ``price`` offered while it was open."""
+def counting_bids(bids: DataFrame, auctions: DataFrame, salts: Column | int) -> DataFrame:
+    """The ``price`` and ``category`` of the bids that were made while their auction was open. Works on streams too."""
+    offers = bids.where(F.isnotnull("price")).select("auction_id", "price", "bid_at")
+    lots = auctions.where(F.isnotnull("expires_at")).select("auction_id", "category", "opened_at", "expires_at")
+    pairs = salted_join(offers, lots, ["auction_id"], F.struct("price", "bid_at"), salts)
     while_open = (F.col("opened_at") <= F.col("bid_at")) & (F.col("bid_at") < F.col("expires_at"))
-    counting = pairs.where(while_open & F.isnotnull("price"))
-    return counting.groupBy("auction_id", "category").agg(F.max("price").alias("price"))
+    return pairs.where(while_open).select("auction_id", "category", "price")
 
 
-def category_prices(winning: DataFrame) -> DataFrame:
-    """From ``best_bids``: the number of won auctions and their mean price, by category."""
-    return winning.groupBy("category").agg(F.count("*").alias("n_auctions"), F.avg("price").alias("mean_price"))
+def outbid(counting: DataFrame, winners: DataFrame) -> DataFrame:
+    """The auctions whose best ``counting`` bid beats that in ``winners``: its ``price``, and the ``old_price``."""
+    best = counting.groupBy("auction_id", "category").agg(F.max("price").alias("price"))
+    compared = lookup(best, winners.select("auction_id", F.col("price").alias("old_price")), ["auction_id"], "left")
+    return compared.where(F.isnull("old_price") | (F.col("price") > F.col("old_price")))
+
+
+def category_prices(before: DataFrame, raised: DataFrame) -> DataFrame:
+    """Each category's ``n_auctions``, ``price_sum`` and ``mean_price``: those from ``before``, after ``outbid``."""
+    rise = wide("price") - F.coalesce("old_price", F.lit(0))
+    changes = raised.select("category", F.isnull("old_price").cast("long").alias("n_auctions"), rise.alias("price_sum"))
+    sums = (F.sum(name).alias(name) for name in ("n_auctions", "price_sum"))
+    totals = before.drop("mean_price").unionByName(changes).groupBy("category").agg(*sums)
+    return totals.withColumn("mean_price", F.col("price_sum").cast("double") / F.col("n_auctions"))
 
 
 def joins_and_openings(persons: DataFrame, auctions: DataFrame, size_ms: int) -> DataFrame:

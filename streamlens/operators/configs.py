@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.parsing import parse_decimal, parse_integer, parse_seconds_as_ms
+from streamlens.functions.parsing import parse_decimal, parse_digits, parse_integer, parse_seconds_as_ms
 from streamlens.operators.rows import with_parsed
 
 Layout = dict[str, Callable[[Column], Column]]
@@ -89,6 +89,14 @@ def pipeline_settings(runs: DataFrame, *names: str) -> DataFrame:
     return _read_fields(_with_fields(runs), PIPELINE_LAYOUT, list(names)).select(*runs.columns, *names)
 
 
+def auction_targets(runs: DataFrame) -> DataFrame:
+    """The auction runs that name their ``query_no`` and the ``stage_no`` whose first ``subtask`` is to be killed."""
+    plain_numbers = dict.fromkeys(AUCTION_LAYOUT, lambda field: parse_digits(field, 9))
+    described = _read_fields(_with_fields(runs), plain_numbers, ["query_no", "kill_stage"])
+    target = F.col("kill_stage").alias("stage_no"), F.lit(0).alias("subtask")
+    return described.select("run_id", "query_no", *target).dropna()
+
+
 def all_positive(*names: str) -> Column:
     """Whether every named setting is present and above zero."""
     return reduce(and_, (F.col(name) > 0 for name in names)).eqNullSafe(True)

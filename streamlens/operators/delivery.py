@@ -7,7 +7,8 @@ and replayed many times on both sides never multiplies.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.numbers import ceil_div, floor_div
+from streamlens.functions.numbers import ceil_div, floor_div, wide
+from streamlens.functions.payloads import output_key
 from streamlens.operators.joins import lookup
 from streamlens.operators.ordered import Running, with_previous, with_running
 from streamlens.operators.topics import (
@@ -34,14 +35,9 @@ def all_sightings(input_log: DataFrame, output_log: DataFrame) -> DataFrame:
     return entering.unionByName(leaving, allowMissingColumns=True)
 
 
-def earliest_times() -> list[Column]:
-    """Aggregates that reduce a message's sightings to the first on either side."""
-    return [F.min(name).alias(name) for name in ("entered_ms", "left_ms")]
-
-
 def first_sightings(sightings: DataFrame) -> DataFrame:
-    """``all_sightings`` reduced to one row per message."""
-    return sightings.groupBy(*MESSAGE).agg(*earliest_times())
+    """``all_sightings`` reduced to the first on either side for each message. Works on tables and streams."""
+    return sightings.groupBy(*MESSAGE).agg(*(F.min(name).alias(name) for name in ("entered_ms", "left_ms")))
 
 
 def latency_breakdown(sightings: DataFrame) -> DataFrame:
@@ -109,6 +105,44 @@ def audit_totals(ledger: DataFrame, runs: DataFrame) -> DataFrame:
     return runs.join(totals, "run_id", "left").fillna(0).withColumn("exactly_once", F.greatest(*FAULTS) == 0)
 
 
+def partition_ledger(input_log: DataFrame, topic: DataFrame) -> DataFrame:
+    """Like ``delivery_ledger``, for a ``topic`` that should hold each message in the partition that it came from.
+
+    Every row of the topic counts. The ledger also carries what ``partition_totals`` needs for its means.
+    """
+    message = [*PARTITION, "input_ts", "seq"]
+    sent = input_messages(input_log).distinct().select(*message, F.col("append_ms").alias("entered_ms"))
+    delivered = output_messages(topic.withColumn("msg_key", output_key(F.col("payload"))))
+    counts = sent.unionByName(delivered, allowMissingColumns=True).groupBy(*message).agg(
+        F.count("entered_ms").alias("sent"),
+        F.count("log_offset").alias("delivered"),
+        (F.max("log_offset") + 1).alias("high_offset"),
+        F.sum("msg_key").alias("key_sum"),
+        F.sum(wide("entered_ms", 19) - F.col("input_ts")).alias("entry_latencies"),
+        F.sum(wide("append_ms", 19) - F.col("input_ts")).alias("exit_latencies"),
+    )
+    surplus = F.col("delivered") - F.col("sent")
+    faulty = [F.when(surplus != 0, F.col(name)).alias(name) for name in ("input_ts", "seq")]
+    judged = counts.withColumns({"lost": F.greatest(-surplus, F.lit(0)), "duplicated": F.greatest(surplus, F.lit(0))})
+    return judged.groupBy(*PARTITION, *faulty).agg(*_ledger_sums())
+
+
+def partition_totals(ledger: DataFrame) -> DataFrame:
+    """The ``partition_ledger`` summed, with the ``mean_delay`` inside the job and the ``mean_latency``."""
+    entering, leaving = F.col("entry_latencies"), F.col("exit_latencies")
+    is_faultless = F.col("lost") + F.col("duplicated") == 0
+    means = {
+        "mean_delay": F.when(is_faultless, (leaving - entering).cast("double") / F.col("sent")),
+        "mean_latency": F.try_divide(leaving.cast("double"), "delivered"),
+    }
+    return ledger.groupBy(*PARTITION).agg(*_ledger_sums()).withColumns(means).drop(entering, leaving)
+
+
+def _ledger_sums() -> list[Column]:
+    names = ("sent", "delivered", "high_offset", "lost", "duplicated", "key_sum", "entry_latencies", "exit_latencies")
+    return [(F.max if name == "high_offset" else F.sum)(name).alias(name) for name in names]
+
+
 def repeat_bursts(output_log: DataFrame) -> DataFrame:
     """The unbroken stretches of each partition whose messages had all been written before."""
     outputs = materialise(output_messages(output_log).select(*POSITION, "append_ms", "input_ts", "seq").distinct())

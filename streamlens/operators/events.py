@@ -9,6 +9,7 @@ from streamlens.operators.ordered import with_previous
 from streamlens.operators.windows import with_tumbling_window
 from streamlens.session import block_width
 
+DAY_MS = 86_400_000
 STEP_ORDER = ("ts_us", "event_id", "event_type")
 
 ALLOWED_STEPS = {
@@ -38,11 +39,11 @@ def steps(events: DataFrame) -> DataFrame:
 def forbidden_steps(user_steps: DataFrame, allowed: Mapping[str, Sequence[str]]) -> DataFrame:
     """The ``steps``, copies counted once, that ``allowed`` does not let follow the user's previous step."""
     earlier = {"previous_id": "event_id", "from_type": "event_type"}
-    width_us = 1000 * block_width(user_steps.sparkSession)
+    width_us = block_width(user_steps.sparkSession)
     paired = with_previous(user_steps.distinct(), ["user_id"], STEP_ORDER, earlier, width=width_us)
     is_allowed = F.lit(False)
     for from_type, to_types in allowed.items():
         is_allowed |= (F.col("from_type") == from_type) & F.col("event_type").isin(*to_types)
     return paired.where(F.isnotnull("from_type") & ~is_allowed).select(
-        "user_id", "previous_id", "event_id", "from_type", F.col("event_type").alias("to_type")
+        "user_id", "previous_id", "event_id", "from_type", F.col("event_type").alias("to_type"), "ts_us"
     )

@@ -55,11 +55,13 @@ def range_join(
     return nearby.where((F.col(time) > start) & (F.col(time) <= end)).drop("_bucket")
 
 
-def salted_join(skewed: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Column, salts: int) -> DataFrame:
+def salted_join(
+    skewed: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Column, salts: Column | int
+) -> DataFrame:
     """An inner join that divides each key of ``skewed`` among ``salts`` tasks and sends ``other`` to all of them.
 
-    This is for joins of two streams, whose state cannot be re-planned while they run.
+    ``salts`` may depend on the key. This is for joins of two streams, whose state cannot be re-planned while they run.
     """
     divided = skewed.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts) - 1)))
     return divided.join(copied, [*on, "_salt"]).drop("_salt")

@@ -6,17 +6,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.keys import draw, key_after_stages, random_number, rewrites_state, scramble_key
+from streamlens.functions.keys import (
+    draw,
+    key_after_stages,
+    random_number,
+    rewrites_state,
+    scramble_exactly,
+    scramble_key,
+)
 from streamlens.functions.numbers import div, floor_div
 from streamlens.operators import configs
 from streamlens.operators.joins import lookup
 from streamlens.operators.ordered import Running, with_running
 from streamlens.operators.rows import no_rows, spread
-from streamlens.session import block_width
+from streamlens.operators.topics import input_messages
 from streamlens.storage import materialise
 
 KEY_STATE = "msg_key long, n_seen long, n_writes long"
 
+_SLICE_MS = 16
+
 
 def enrich(messages: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
     """Add a ``random_no``, the processing time ``now_ms``, and the named column that ``derive`` makes of that time.
@@ -86,19 +95,19 @@ def load_balance(messages: DataFrame, subtasks: int, keys_per_subtask: int, dept
     return owners.withColumn("load_share", F.col("n") / F.sum("n").over(Window.partitionBy("stage_no")))
 
 
-def state_sizes(messages: DataFrame, runs: DataFrame) -> DataFrame:
+def state_sizes(input_log: DataFrame, runs: DataFrame) -> DataFrame:
     """The bytes of state in each subtask of a keyed run's first stage.
 
     The run's budget is either each subtask's own or shared among all of them, and is divided evenly
-    among a subtask's keys. A budget that leaves a key no byte gives null.
+    among a subtask's keys. A budget that leaves a key no byte gives null, as does an owner beyond 32 bits.
     """
     sizing = ("state_bytes", "parallelism", "keys_per_part")
-    settings = configs.pipeline_settings(runs, "shuffle", *sizing).withColumn("keyspace", configs.keyspace())
-    keyed_runs = settings.where(F.col("shuffle") & configs.all_positive(*sizing, "keyspace"))
-    keys = lookup(messages, keyed_runs, ["run_id"]).select(
-        "run_id", *sizing, scramble_key("seq", "keyspace").alias("msg_key")
+    settings = configs.pipeline_settings(runs, "shuffle", *sizing)
+    keyed_runs = materialise(settings.where(F.col("shuffle") & configs.all_positive(*sizing)).select("run_id", *sizing))
+    keys = input_messages(lookup(input_log, keyed_runs, ["run_id"])).select(
+        "run_id", *sizing, scramble_exactly("seq", "parallelism", "keys_per_part").alias("msg_key")
     )
-    owner = div("msg_key", "keys_per_part").cast("int").alias("owner_no")
+    owner = div("msg_key", "keys_per_part").alias("owner_no")
     held = keys.distinct().groupBy("run_id", *sizing, owner).agg(F.count("*").alias("keys_held"))
 
     def bytes_held(budget: Column) -> Column:
@@ -106,7 +115,7 @@ def state_sizes(messages: DataFrame, runs: DataFrame) -> DataFrame:
 
     return held.select(
         "run_id",
-        "owner_no",
+        F.col("owner_no").try_cast("int").alias("owner_no"),
         "keys_held",
         bytes_held(F.col("state_bytes")).alias("bytes_own_budget"),
         bytes_held(div("state_bytes", "parallelism")).alias("bytes_shared_budget"),
@@ -153,20 +162,13 @@ def hot_keys(summary: DataFrame, hot_share: float, count_error: float) -> DataFr
 def _count_along_keys(messages: DataFrame, rewrite_probability: float) -> DataFrame:
     """Each message with its ``draw``, and with its key's messages ``seen`` and ``rewrites`` up to it.
 
-    A hot key is counted in parallel, in slices of time short enough for the busiest millisecond. If even that
-    is too much for one task, equal messages are merged first and unfolded afterwards.
+    A hot key is counted in parallel, in short slices of time. Equal messages are merged first and unfolded
+    afterwards, so a flood of copies does not land in one task either.
     """
-    order, limit = ["arrival_ms", "input_ts", "seq"], block_width(messages.sparkSession)
-    busiest = messages.groupBy("arrival_ms").count().agg(F.max("count")).first()[0] or 1
+    order, copies, later = ["arrival_ms", "input_ts", "seq"], F.col("count"), F.col("later_copies")
     rewrite = rewrites_state("draw", rewrite_probability).cast("long")
-
-    def counted(rows: DataFrame, copies: Column, slice_ms: int) -> DataFrame:
-        counters = {"seen": Running(F.sum, copies), "rewrites": Running(F.sum, copies * rewrite)}
-        return with_running(rows.withColumn("draw", draw("seq")), ["msg_key"], order, counters, width=slice_ms)
-
-    if busiest <= limit:
-        return counted(messages.select("msg_key", *order), F.lit(1), limit // busiest)
-    merged = counted(messages.groupBy("msg_key", *order).count(), F.col("count"), 1)
-    later = F.col("later_copies")
-    unfolded = spread(merged, "later_copies", 0, F.col("count") - 1)
+    merged = messages.groupBy("msg_key", *order).count().withColumn("draw", draw("seq"))
+    counters = {"seen": Running(F.sum, copies), "rewrites": Running(F.sum, copies * rewrite)}
+    counted = with_running(merged, ["msg_key"], order, counters, width=_SLICE_MS)
+    unfolded = spread(counted, "later_copies", 0, copies - 1)
     return unfolded.withColumns({"seen": F.col("seen") - later, "rewrites": F.col("rewrites") - later * rewrite})

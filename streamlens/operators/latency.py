@@ -1,5 +1,6 @@
 """End-to-end latency: the time from a message's creation until it appears in the output topic."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,6 +23,8 @@ from streamlens.operators.topics import (
 )
 from streamlens.storage import materialise
 
+_LARGEST_SKETCH = 65_535
+
 
 def append_latencies(output_log: DataFrame, *extra: str) -> DataFrame:
     """Each record once, committed or not: its position, ``latency_ms`` and any ``extra`` columns."""
@@ -62,8 +65,8 @@ def stride_rows(log: DataFrame, strides: DataFrame) -> DataFrame:
     return lookup(log, materialise(strides), PARTITION).where(on_stride("resolution")).select(*log.columns)
 
 
-def committed_samples(output_log: DataFrame, runs: DataFrame) -> DataFrame:
-    """Stride samples of each transactional run, as ``visibility_latencies``.
+def committed_strides(runs: DataFrame) -> DataFrame:
+    """The ``resolution`` at which each transactional run is sampled.
 
     The stride follows the run's expected output: a fifth of a second of it for a map, and 200 results
     per overlapping window for a window.
@@ -72,8 +75,13 @@ def committed_samples(output_log: DataFrame, runs: DataFrame) -> DataFrame:
     per_window = F.try_multiply(div("window_ms", "slide_ms"), F.lit(200))
     skipped = F.when(F.col("operator_name") == "window", per_window).otherwise(div("rate", 5)) + 1
     measured = settings.where(F.col("transactional") & all_positive("window_ms", "slide_ms", "rate"))
-    strides = lookup(first_offsets(output_log), measured.select("run_id", skipped.alias("resolution")), ["run_id"])
-    return visibility_latencies(stride_rows(output_log, strides), transaction_ends(output_log))
+    return measured.select("run_id", skipped.alias("resolution"))
+
+
+def committed_samples(output_log: DataFrame, strides: DataFrame) -> DataFrame:
+    """Samples at ``committed_strides``, as ``visibility_latencies``."""
+    sampled = stride_rows(output_log, lookup(first_offsets(output_log), strides, ["run_id"]))
+    return visibility_latencies(sampled, transaction_ends(output_log))
 
 
 def side_by_side(samples: DataFrame, partitions: DataFrame) -> DataFrame:
@@ -91,13 +99,11 @@ def side_by_side(samples: DataFrame, partitions: DataFrame) -> DataFrame:
     )
 
 
-def steady_latency(samples: DataFrame, head: int, tail: int) -> DataFrame:
-    """Each partition's truncated mean latency without its first ``head`` and last ``tail`` samples."""
+def steady_latency(samples: DataFrame, head: int, tail: int, by: Sequence[str] = PARTITION) -> DataFrame:
+    """The truncated mean latency ``by`` partition or run, less each partition's first and last samples."""
     flagged = with_steady_flag(samples, PARTITION, ["input_ts", "log_offset"], head, tail)
     steady = F.when(F.col("steady"), F.col("latency_ms"))
-    return flagged.groupBy(*PARTITION).agg(
-        F.count(steady).alias("samples"), truncated_mean(steady).alias("mean_latency")
-    )
+    return flagged.groupBy(*by).agg(F.count(steady).alias("samples"), truncated_mean(steady).alias("mean_latency"))
 
 
 def rolling_stats(latencies: DataFrame, history: int) -> DataFrame:
@@ -156,6 +162,35 @@ def by_failure_phase(latencies: DataFrame, kills: DataFrame, recovery_ms: int) -
     )
 
 
+def catching_up(latencies: DataFrame, kills: DataFrame, percent: int) -> DataFrame:
+    """Per run with a kill: its ``normal_latency``, and the seconds after the kill in which it was lost and regained.
+
+    Normal is the given percentile up to the first kill. A second is slow if most records of some partition exceed it.
+    """
+    first_kills = kill_times(kills).select("run_id", F.col("first_kill_ms").alias("kill_ms"))
+    since_kill = F.col("append_ms") - F.col("kill_ms")
+    cell = {"second_no": div(since_kill - 1, 1000), "part_no": F.col("part_no")}
+    after_kill = (F.when(since_kill > 0, value).alias(name) for name, value in cell.items())
+    timed = lookup(latencies, first_kills, ["run_id"])
+    histogram = materialise(timed.groupBy("run_id", "kill_ms", *after_kill, "latency_ms").count())
+
+    before = exact_distribution(histogram.where(F.isnull("second_no")), ["run_id"], "latency_ms", [percent])
+    normal = materialise(before.select("run_id", F.col(f"p{percent}").alias("normal_latency")))
+    above = F.sum(F.when(F.col("latency_ms") > F.col("normal_latency"), F.col("count")).otherwise(0))
+    seconds = (
+        lookup(histogram.where(F.isnotnull("second_no")), normal, ["run_id"])
+        .groupBy("run_id", *cell)
+        .agg((2 * above > F.sum("count")).alias("is_slow"))
+        .groupBy("run_id", "second_no")
+        .agg(F.bool_or("is_slow").alias("is_slow"))
+    )
+    second, is_slow = F.col("second_no"), F.col("is_slow")
+    first_slow = F.min(F.when(is_slow, second)).over(Window.partitionBy("run_id"))
+    caught_up = F.min(F.when(~is_slow & (second > F.col("first_slow_second")), second)).alias("caught_up_second")
+    spans = seconds.withColumn("first_slow_second", first_slow).groupBy("run_id", "first_slow_second").agg(caught_up)
+    return histogram.select("run_id", "kill_ms").distinct().join(normal, "run_id", "left").join(spans, "run_id", "left")
+
+
 def compare_systems(latencies: DataFrame, runs: DataFrame) -> DataFrame:
     """Exact latency percentiles of each system, next to the best system, on setups that several have run."""
     group = ["setup", "system_name"]
@@ -200,12 +235,13 @@ def sampling_error(output_log: DataFrame, resolutions: Sequence[int]) -> DataFra
 def approx_percentiles(latencies: DataFrame, per_mille: Sequence[int], rank_error: float) -> DataFrame:
     """Latency percentiles of each run and, under a null ``run_id``, of all runs, from mergeable sketches.
 
-    Each is a latency whose rank is off by at most ``rank_error`` times the size of its group.
+    The sketches hold 64-bit integers, so each result is a latency that occurs. They are randomised, and large
+    enough for a rank to be off by ``rank_error`` times the size of its group only with vanishing probability.
     """
     ascending = sorted(per_mille)
-    # Merging sketches can double their error, and there is room to spare on top.
-    accuracy = int(5 / rank_error)
-    estimates = F.percentile_approx("latency_ms", [level / 1000 for level in ascending], accuracy)
+    size = min(_LARGEST_SKETCH, math.ceil(16 / rank_error))
+    sketch = F.kll_sketch_agg_bigint("latency_ms", size)
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit([level / 1000 for level in ascending]))
     groups = latencies.rollup("run_id").agg(F.count("*").alias("n"), estimates.alias("latency_ms"))
     levels = F.arrays_zip(F.lit(ascending).alias("per_mille"), "latency_ms")
     return groups.select("run_id", "n", F.inline(levels)).select("run_id", "per_mille", "n", "latency_ms")

@@ -1,11 +1,12 @@
 """Whether a run was set up and disturbed the way its description says, and so can be compared with others."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.replies import listed_hosts
-from streamlens.operators.configs import all_positive, pipeline_settings
+from streamlens.operators.configs import all_positive, auction_targets, pipeline_settings
 from streamlens.operators.joins import lookup
+from streamlens.operators.kills import kill_times
 from streamlens.operators.ordered import as_of
 from streamlens.operators.placement import TASK
 from streamlens.operators.probes import LOOK
@@ -43,6 +44,32 @@ def audit_kills(runs: DataFrame, kills: DataFrame, placed: DataFrame) -> DataFra
     return planned.join(tallies, "run_id", "left").fillna(0).withColumn("as_planned", as_planned)
 
 
+def audit_auction_kills(runs: DataFrame, kills: DataFrame, placed: DataFrame) -> DataFrame:
+    """Per auction run: the earliest kill of its target, the target's host before and at last, and a ``verdict``."""
+    targets = auction_targets(runs)
+    earliest = F.min("kill_ms").alias("kill_ms"), F.min_by("host", "kill_ms").alias("killed_host")
+    hits = kills.join(targets, list(TASK), "left_semi").groupBy(*TASK).agg(*earliest)
+
+    def latest_host(condition: Column) -> Column:
+        return F.max_by("host", F.when(condition, F.col("seen_ms")))
+
+    before = F.col("seen_ms") <= F.col("kill_ms")
+    sightings = lookup(placed, hits, TASK).groupBy("run_id")
+    hosts = sightings.agg(latest_host(before).alias("placed_host"), latest_host(~before).alias("final_host"))
+    verdict = (
+        F.when(F.col("kills") == 0, "no_kill")
+        .when(F.isnull("kill_ms"), "wrong_task")
+        .when(F.col("kills") > 1, "extra_kills")
+        .when(F.isnull("killed_host") | F.isnull("placed_host"), "unverified")
+        .when(F.col("killed_host") != F.col("placed_host"), "wrong_host")
+        .otherwise("ok")
+    )
+    counted = targets.join(kill_times(kills), "run_id", "left").fillna(0, ["kills"])
+    audited = counted.join(hits, list(TASK), "left").join(hosts, "run_id", "left").withColumn("verdict", verdict)
+    found = ("kills", "kill_ms", "killed_host", "placed_host", "final_host", "verdict")
+    return audited.select("run_id", "query_no", "stage_no", *found)
+
+
 def audit_workers(runs: DataFrame, probes: DataFrame) -> DataFrame:
     """Per run of the configurable job with a worker listing: the workers ``needed``, alive at first and at worst."""
     listings = probes.where(F.col("kind") == "workers")

@@ -1,13 +1,17 @@
-"""Throughput, from polls of the offset at which each partition of a topic ends."""
+"""Throughput, from polls of the offset at which each partition of a topic ends.
+
+A partition is polled at most once in a millisecond, so its series is bounded by the length of its run, however
+many records flow. Plain windows therefore serve here, and the polls are sorted once.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import div, floor_to, truncated_mean, truncated_rate, wide
 from streamlens.operators.joins import lookup
-from streamlens.operators.ordered import with_previous, with_steady_flag
+from streamlens.operators.ordered import with_steady_flag
 from streamlens.operators.topics import POSITION, data_rows, run_partitions
 
 # The names of the topics that a job under test reads and writes.
@@ -22,10 +26,9 @@ def polls_of(polls: DataFrame, topic: str) -> DataFrame:
 
 def with_growth(polls: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
     """Each poll with its ``growth`` since the partition's previous poll at ``previous_ms``; 0 for the first."""
-    earlier = {"previous_offset": "high_offset", "previous_ms": "time_ms"}
-    growth = F.coalesce(F.col("high_offset") - F.col("previous_offset"), F.lit(0))
-    paired = with_previous(polls, [*by, "part_no"], ["time_ms"], earlier)
-    return paired.withColumn("growth", growth).drop("previous_offset")
+    in_turn = Window.partitionBy(*by, "part_no").orderBy("time_ms")
+    growth = F.coalesce(F.col("high_offset") - F.lag("high_offset").over(in_turn), F.lit(0))
+    return polls.withColumns({"previous_ms": F.lag("time_ms").over(in_turn), "growth": growth})
 
 
 def partition_rates(polls: DataFrame) -> DataFrame:
@@ -42,8 +45,8 @@ def total_rates(polls: DataFrame, by: Sequence[str] = ("run_id",), extra: Sequen
     The rate is truncated after summing. ``extra`` are further aggregates over the polls of one time.
     """
     totals = with_growth(polls, by).groupBy(*by, "time_ms").agg(F.sum("growth").alias("growth"), *extra)
-    ticks = with_previous(totals, by, ["time_ms"], {"previous_ms": "time_ms"}).where(F.isnotnull("previous_ms"))
-    timed = ticks.withColumn("elapsed_ms", F.col("time_ms") - F.col("previous_ms")).drop("previous_ms")
+    elapsed = F.col("time_ms") - F.lag("time_ms").over(Window.partitionBy(*by).orderBy("time_ms"))
+    timed = totals.withColumn("elapsed_ms", elapsed).where(F.isnotnull("elapsed_ms"))
     return timed.withColumn("rate", truncated_rate("growth", "elapsed_ms"))
 
 
@@ -127,6 +130,6 @@ def topic_arrivals(input_log: DataFrame, output_log: DataFrame) -> DataFrame:
 
 
 def records_per_second(arrivals: DataFrame) -> DataFrame:
-    """From ``topic_arrivals``: each run's records in and out in every second, copies counted once."""
+    """From ``topic_arrivals``: each run's records in and out in every second. Drop copies first."""
     counts = F.count_if("is_input").alias("records_in"), F.count_if(~F.col("is_input")).alias("records_out")
-    return arrivals.distinct().groupBy("run_id", "second_ms").agg(*counts)
+    return arrivals.groupBy("run_id", "second_ms").agg(*counts)

@@ -143,7 +143,9 @@ def end_offsets(log: DataFrame, after_ms: int | None = None) -> DataFrame:
 
     That is the end of the stored log, or else the end as it stood ``after_ms`` into each run.
     """
-    if after_ms is not None:
+    if after_ms == 0:
+        log = log.limit(0)
+    elif after_ms is not None:
         attach = log.groupBy("run_id").agg((F.min("append_ms") + after_ms).alias("attach_ms"))
         log = lookup(log, materialise(attach), ["run_id"]).where(F.col("append_ms") < F.col("attach_ms"))
     return log.groupBy(*PARTITION).agg((F.max("log_offset") + 1).alias("start_offset"))
@@ -162,15 +164,17 @@ def run_partitions(rows: DataFrame) -> DataFrame:
 
 def high_offsets_by_tick(log: DataFrame, tick_ms: int) -> DataFrame:
     """Each partition's next offset to be written, at every tick of its run; idle ticks repeat the last."""
-    ticks = log.groupBy("run_id").agg(
-        floor_div(F.min("append_ms"), tick_ms).alias("first_tick"),
-        ceil_div(F.max("append_ms"), tick_ms).alias("last_tick"),
-    )
-    grid = spread(lookup(first_offsets(log), ticks, ["run_id"]), "tick", "first_tick", "last_tick")
+    extremes = [
+        F.min("log_offset").alias("log_offset"),
+        F.min("append_ms").alias("append_ms"),
+        (F.max("log_offset") + 1).alias("reached"),
+    ]
+    busy = materialise(log.groupBy(*PARTITION, ceil_div("append_ms", tick_ms).alias("tick")).agg(*extremes))
+    first_tick = floor_div(F.min("append_ms"), tick_ms).alias("first_tick")
+    ticks = busy.groupBy("run_id").agg(first_tick, F.max("tick").alias("last_tick"))
+    grid = spread(lookup(first_offsets(busy), ticks, ["run_id"]), "tick", "first_tick", "last_tick")
     empty = grid.select(*PARTITION, "tick", F.col("first_offset").alias("reached"))
-    appended = log.select(
-        *PARTITION, ceil_div("append_ms", tick_ms).alias("tick"), (F.col("log_offset") + 1).alias("reached")
-    )
+    appended = busy.select(*PARTITION, "tick", "reached")
     per_tick = empty.unionByName(appended).groupBy(*PARTITION, "tick").agg(F.max("reached").alias("reached"))
     carried = with_running(per_tick, PARTITION, ["tick"], {"high_offset": Running(F.max, F.col("reached"))})
     return carried.select(*PARTITION, (F.col("tick") * tick_ms).alias("tick_ms"), "high_offset")

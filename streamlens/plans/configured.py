@@ -7,10 +7,9 @@ query rather than a thousand.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.keys import apply_stages, fuse_stages
+from streamlens.functions.keys import apply_stages, fuse_stages, scramble_in_run
 from streamlens.operators.configs import all_positive, keyspace, pipeline_settings
 from streamlens.operators.joins import lookup
-from streamlens.operators.rows import with_parsed
 from streamlens.operators.topics import POSITION, input_messages
 from streamlens.operators.windows import Clock, Sliding, clock_time, latest_per_pane, latest_per_window
 from streamlens.sources.generators import generate_messages
@@ -66,8 +65,8 @@ def replay(input_log: DataFrame, plans: DataFrame) -> DataFrame:
 def graph_only_runs(runs: DataFrame, *also: str) -> DataFrame:
     """The runs that generate their own load at a fixed rate, with the settings for that and those in ``also``."""
     sizes = ("parallelism", "rate", "keys_per_part")
-    sized = pipeline_settings(runs, *sizes, "graph_only", "shuffle", *also).withColumn("keyspace", keyspace())
-    return sized.where(F.col("graph_only") & F.isnotnull("shuffle") & all_positive(*sizes, "keyspace"))
+    sized = pipeline_settings(runs, *sizes, "graph_only", "shuffle", *also)
+    return sized.where(F.col("graph_only") & F.isnotnull("shuffle") & all_positive(*sizes))
 
 
 def generated_map_output(runs: DataFrame, seconds: int) -> DataFrame:
@@ -87,10 +86,13 @@ def generated_window_output(runs: DataFrame, seconds: int) -> DataFrame:
 
 
 def _generate_and_map(runs: DataFrame, map_stages: Column, seconds: int) -> DataFrame:
-    rekeying_stages = F.when(F.col("shuffle"), map_stages).otherwise(0)
-    planned = with_parsed(runs, fused=fuse_stages(rekeying_stages, "keyspace")).select("*", "fused.*")
-    final_key = apply_stages("msg_key", "multiplier", "addend", "keyspace")
-    return generate_messages(planned, seconds).withColumn("msg_key", final_key)
+    """Every message passes every stage in turn, so that the time taken reflects the depth of the job."""
+
+    def stage(key: Column, _: Column) -> Column:
+        return F.when(F.col("shuffle"), scramble_in_run(key, "parallelism", "keys_per_part")).otherwise(key)
+
+    final_key = F.aggregate(F.array_repeat(F.lit(True), map_stages.cast("int")), F.col("msg_key"), stage)
+    return generate_messages(runs, seconds).withColumn("msg_key", final_key)
 
 
 def _windows(messages: DataFrame, clock: Clock) -> DataFrame:

@@ -1,17 +1,22 @@
 """One shape of the job, and its execution over a stream of the input topic."""
 
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from streamlens import storage
 from streamlens.functions.keys import key_after_stages, merged_key, random_number, rewrites_state
 from streamlens.functions.payloads import format_output
+from streamlens.operators.joins import lookup
 from streamlens.operators.keyed import through_stages
 from streamlens.operators.rows import no_rows
-from streamlens.operators.topics import POSITION, decode_input, malformed
+from streamlens.operators.topics import PARTITION, POSITION, decode_input, malformed
 from streamlens.operators.windows import (
     PANE,
     Clock,
@@ -21,11 +26,15 @@ from streamlens.operators.windows import (
     latest_per_window,
     merge_count_and_latest,
 )
+from streamlens.session import trigger_interval
 from streamlens.sinks.folder import JobFolder
-from streamlens.streaming.runner import close_windows, drain
-from streamlens.streaming.seen_offsets import unseen_rows_sink
+from streamlens.sinks.topic import StoredTopic
+from streamlens.streaming.runner import close_windows, concurrently, drain, start
+from streamlens.streaming.seen_offsets import once_per_offset
 from streamlens.streaming.watermarks import watermarked_latest
 
+_INTERRUPTION = "the job was interrupted on purpose"
+
 
 @dataclass(frozen=True)
 class Pipeline:
@@ -39,6 +48,12 @@ class Pipeline:
         clock: The time that places a message in windows.
         exactly_once: Whether a map job's output holds each message once, or may repeat it after a failure.
         rewrite_probability: The share of messages that rewrite their key's state.
+        slots: Gives each forward map stage this many slots of state per partition.
+        random: Makes every map stage draw a random number for each message.
+        timed: Makes every map stage note the processing time.
+        function: Makes every map stage apply this to the processing time. None of these three values changes in a
+            replay. They are written to ``stage_values``.
+        topic: Makes a map job's output a topic with offsets and append times of its own, like ``output_log``.
     """
 
     depth: int = 1
@@ -48,17 +63,31 @@ class Pipeline:
     clock: Clock = "event"
     exactly_once: bool = True
     rewrite_probability: float = 0.0001
+    slots: int | None = None
+    random: bool = False
+    timed: bool = False
+    function: Callable[[Column], Column] | None = None
+    topic: bool = False
 
     def __post_init__(self) -> None:
         if self.depth < 1 or self.keyspace < 1:
             raise ValueError("a pipeline needs at least one stage and one key")
         if self.window and not self.exactly_once:
             raise ValueError("windows count their messages, so they need exactly-once processing")
+        if self.topic and (self.window or not self.exactly_once):
+            raise ValueError("only an exactly-once map job writes a topic")
+        if self.slots and self.keyed:
+            raise ValueError("only forward stages have slots")
+
+    @property
+    def map_depth(self) -> int:
+        """The number of map stages."""
+        return self.depth - (self.window is not None)
 
     @property
     def rekeying_stages(self) -> int:
         """The number of map stages that give a message a new key."""
-        return self.depth - (self.window is not None) if self.keyed else 0
+        return self.map_depth if self.keyed else 0
 
     def map_stages(self, messages: DataFrame) -> DataFrame:
         """Messages as they leave the last map stage. Works on tables and streams.
@@ -69,6 +98,12 @@ class Pipeline:
             return messages
         return messages.withColumn("msg_key", key_after_stages("msg_key", self.keyspace, self.rekeying_stages))
 
+    def stage_values(self, now_ms: Column) -> dict[str, Column]:
+        """What a stage works out for a message, in a row that has its ``seq`` and the ``stage_no``."""
+        values = {"random_no": F.hash(random_number("seq"), "stage_no")} if self.random else {}
+        values |= {"now_ms": now_ms} if self.timed else {}
+        return values | ({"derived": self.function(now_ms)} if self.function else {})
+
     def endless(self, messages: DataFrame, delay_ms: int = 1) -> DataFrame:
         """The job as a plain transformation of a message stream that never ends, such as ``rate_source``.
 
@@ -78,8 +113,8 @@ class Pipeline:
         results = self.map_stages(messages)
         if self.window:
             keys, carried = (["msg_key"], []) if self.keyed else ([], ["msg_key"])
-            time = clock_time(self.clock, "arrival_ms")
-            windows = watermarked_latest(results, keys, time, self.window, delay_ms, *carried)
+            moment = clock_time(self.clock, "arrival_ms")
+            windows = watermarked_latest(results, keys, moment, self.window, delay_ms, *carried)
             results = windows.withColumn("msg_key", merged_key("msg_key", "n", self.keyspace))
         return results.withColumn("payload", format_output("input_ts", "seq", "msg_key"))
 
@@ -90,14 +125,18 @@ class PipelineJob:
     RECORDS = "run_id long, part_no int, log_offset long, msg_key long, payload string"
     REJECTS = "run_id long, part_no int, log_offset long, raw_payload string"
     _KEY_STATE = "run_id long, stage_no int, msg_key long, n_seen long, n_rewrites long"
+    _SLOT_STATE = "run_id long, part_no int, stage_no int, slot int, n_seen long, n_rewrites long"
     _KEYED_PANES = "msg_key long, latest struct<input_ts: long, seq: long>"
     _FORWARD_PANES = "latest struct<input_ts: long, seq: long, msg_key: long>"
 
     def __init__(self, pipeline: Pipeline, folder: JobFolder) -> None:
         self._pipeline = pipeline
         self._folder = folder
+        self._last_fired = -1
         self._quarantine = folder.versioned("quarantine")
         self._output = folder.versioned("output")
+        self._topic = StoredTopic(folder, "output_log.parquet")
+        self._slot_state = folder.keyed_table("slot_state", self._SLOT_STATE, [*PARTITION, "stage_no", "slot"])
         self._key_state = folder.keyed_table("key_state", self._KEY_STATE, ["run_id", "stage_no", "msg_key"])
         self._window_keys = ["run_id", "msg_key"] if pipeline.keyed else ["run_id"]
         contents = self._KEYED_PANES if pipeline.keyed else self._FORWARD_PANES
@@ -105,23 +144,60 @@ class PipelineJob:
         self._panes = folder.keyed_table("open_windows", pane_schema, [*self._window_keys, *PANE])
 
     def run(self, input_log: DataFrame, *, end_of_input: bool = True) -> DataFrame:
-        """Handle everything that the stream holds now, and return the ``output``."""
-        drain(self._folder, pipeline=self.writer(input_log))
+        """Handle everything that the stream holds now, or follow it ``continuously``, and return the ``output``."""
+        continuous = trigger_interval(self._folder.spark) is not None
+        drain(self._folder, pipeline=self.writer(input_log, continuous=continuous))
         return self.output(end_of_input=end_of_input)
 
-    def writer(self, input_log: DataFrame) -> DataStreamWriter:
-        """The query that runs the job over a stream of the input topic."""
+    def interrupt(self, input_log: DataFrame) -> None:
+        """Start an exactly-once job and let it fail once it has committed about half of its first micro-batch.
+
+        ``run`` then resumes it as after any crash. A job that is past that point is left alone.
+        """
+        handle = once_per_offset(self._folder, self._handle_batch)
+
+        def fail_halfway(batch: DataFrame, _: int) -> None:
+            middle = F.min("log_offset") / 2 + F.max("log_offset") / 2
+            middles = batch.groupBy(*PARTITION).agg(middle.alias("middle"))
+            handle(lookup(batch, middles, PARTITION).where("log_offset <= middle").drop("middle"), 0)
+            raise InterruptedError(_INTERRUPTION)
+
+        if storage.exists(self._folder.spark, self._folder.path("_interrupted")):
+            return
+        writer = self._decode(input_log).writeStream.foreachBatch(fail_halfway)
+        try:
+            start(self._folder, "pipeline", writer).awaitTermination()
+        except StreamingQueryException as failure:
+            if f"InterruptedError: {_INTERRUPTION}" not in str(failure):
+                raise
+        storage.write_bytes(self._folder.spark, self._folder.path("_interrupted"), b"")
+
+    def writer(self, input_log: DataFrame, *, continuous: bool = True) -> DataStreamWriter:
+        """The query that runs the job over a stream of the input topic.
+
+        In a ``continuous`` one, windows of processing time are written as they end, whether or not input arrives.
+        """
+        decoded = self._decode(input_log)
         if not self._pipeline.exactly_once:
-            return input_log.writeStream.foreachBatch(self._handle_batch)
-        if self._pipeline.clock == "processing":
-            # Only the stream itself can read the clock repeatably. From here on it stands in for ingestion time.
-            input_log = input_log.withColumn("append_ms", clock_time("processing", "append_ms"))
-        return unseen_rows_sink(input_log, self._folder, self._handle_batch)
+            return decoded.writeStream.foreachBatch(self._handle_with_copies)
+        handle = once_per_offset(self._folder, self._handle_batch)
+        fires = self._pipeline.window is not None and self._pipeline.clock == "processing"
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            if not (fires and batch.isEmpty()):
+                handle(batch, batch_id + 1)  # version 0 is for what precedes an interruption
+            if fires and continuous:
+                self._fire_ended_windows()
+
+        return (_with_heartbeat(decoded) if fires else decoded).writeStream.foreachBatch(write)
 
     def output(self, *, end_of_input: bool = True) -> DataFrame:
         """What the job has written, each record with its JSON ``payload``. The end of the input closes the windows."""
         if self._pipeline.window:
-            return close_windows(self._folder, self._windows(), self._panes, end_of_input)
+            keys = [*self._window_keys, "window_start_ms"]
+            return close_windows(self._folder, self._windows(self._panes.read()), keys, end_of_input)
+        if self._pipeline.topic:
+            return self._topic.read()
         if self._pipeline.exactly_once:
             return self._output.read(self.RECORDS)
         spark, path = self._folder.spark, self._output.path
@@ -136,39 +212,96 @@ class PipelineJob:
         """For every key of every re-keying stage, counted from 1: its messages so far and its rewrites."""
         return self._key_state.read()
 
-    def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = decode_input(batch, self._pipeline.keyspace)
-        with storage.cached(rows.distinct() if self._pipeline.exactly_once else rows) as decoded:
-            self._quarantine.write(malformed(decoded), batch_id)
-            messages = decoded.where("valid")
-            if self._pipeline.rekeying_stages:
-                self._update_key_state(messages, batch_id)
-            finish = self._update_windows if self._pipeline.window else self._emit
-            finish(self._pipeline.map_stages(messages), batch_id)
-
-    def _update_key_state(self, messages: DataFrame, batch_id: int) -> None:
+    def slot_state(self) -> DataFrame:
+        """The same for every slot of every forward stage in each partition."""
+        return self._slot_state.read()
+
+    def _decode(self, input_log: DataFrame) -> DataFrame:
+        # Only the stream itself can read the clock repeatably: it saves the time with each micro-batch's offsets.
+        read_ms = clock_time("processing", "append_ms")
+        return decode_input(input_log, self._pipeline.keyspace).withColumn("read_ms", read_ms)
+
+    def _handle_with_copies(self, batch: DataFrame, version: int) -> None:
+        with storage.cached(batch):
+            self._handle_batch(batch, version)
+
+    def _handle_batch(self, decoded: DataFrame, version: int) -> None:
+        pipeline = self._pipeline
+        wanted = {
+            self._update_key_state: pipeline.rekeying_stages,
+            self._update_slot_state: pipeline.map_depth and pipeline.slots,
+            self._write_stage_values: pipeline.map_depth and (pipeline.random or pipeline.timed or pipeline.function),
+            self._update_windows if pipeline.window else self._emit: True,
+        }
+        steps = [partial(step, decoded.where("valid"), version) for step, is_wanted in wanted.items() if is_wanted]
+        concurrently(self._folder.spark, [*steps, partial(self._quarantine.write, malformed(decoded), version)])
+
+    def _uses(self, messages: DataFrame, *keys: Column | str) -> DataFrame:
         rewrites = rewrites_state(random_number("seq").cast("long") + 2**31, self._pipeline.rewrite_probability)
-        per_key = messages.groupBy("run_id", "msg_key").agg(
-            F.count("*").alias("n_seen"), F.count_if(rewrites).alias("n_rewrites")
-        )
+        return messages.groupBy(*keys).agg(F.count("*").alias("n_seen"), F.count_if(rewrites).alias("n_rewrites"))
+
+    def _in_every_stage(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("stage_no", F.explode(F.sequence(F.lit(1), F.lit(self._pipeline.map_depth))))
+
+    def _update_key_state(self, messages: DataFrame, version: int) -> None:
+        per_key = self._uses(messages, "run_id", "msg_key")
         staged = through_stages(per_key, ["run_id"], self._pipeline.keyspace, self._pipeline.rekeying_stages)
-        sums = [F.sum(name).alias(name) for name in ("n_seen", "n_rewrites")]
-        self._key_state.accumulate(staged.withColumn("stage_no", F.col("stage_no") + 1), sums, batch_id)
+        self._key_state.accumulate(staged.withColumn("stage_no", F.col("stage_no") + 1), _summed_uses(), version)
+
+    def _update_slot_state(self, messages: DataFrame, version: int) -> None:
+        slot = F.pmod("msg_key", F.lit(self._pipeline.slots)).cast("int").alias("slot")
+        staged = self._in_every_stage(self._uses(messages, *PARTITION, slot))
+        self._slot_state.accumulate(staged, _summed_uses(), version)
+
+    def _write_stage_values(self, messages: DataFrame, version: int) -> None:
+        values = self._pipeline.stage_values(F.col("read_ms"))
+        rows = self._in_every_stage(messages).withColumns(values).select(*POSITION, "stage_no", *values)
+        self._folder.versioned("stage_values").write(rows, version)
 
-    def _update_windows(self, messages: DataFrame, batch_id: int) -> None:
+    def _update_windows(self, messages: DataFrame, version: int) -> None:
         carried = [] if self._pipeline.keyed else ["msg_key"]
-        time = "input_ts" if self._pipeline.clock == "event" else "append_ms"
-        panes = latest_per_pane(messages, self._window_keys, time, self._pipeline.window, *carried)
-        self._panes.accumulate(panes, merge_count_and_latest(), batch_id)
+        moment = "read_ms" if self._pipeline.clock == "processing" else clock_time(self._pipeline.clock, "append_ms")
+        mapped = self._pipeline.map_stages(messages)
+        panes = latest_per_pane(mapped, self._window_keys, moment, self._pipeline.window, *carried)
+        self._panes.accumulate(panes, merge_count_and_latest(), version)
 
-    def _emit(self, messages: DataFrame, batch_id: int) -> None:
-        records = messages.select(*POSITION, "msg_key", format_output("input_ts", "seq", "msg_key").alias("payload"))
-        if self._pipeline.exactly_once:
-            self._output.write(records, batch_id)
+    def _fire_ended_windows(self) -> None:
+        """No later micro-batch can fall into a window that has ended by now, so it is final."""
+        sliding = self._pipeline.window
+        last_ended = (time.time_ns() // 1_000_000 - sliding.size_ms) // sliding.slide_ms
+        due = {
+            "first_window": F.greatest("first_window", F.lit(self._last_fired + 1)),
+            "last_window": F.least("last_window", F.lit(last_ended)),
+        }
+        is_due = (F.col("last_window") > self._last_fired) & (F.col("first_window") <= last_ended)
+        if not (panes := self._panes.read().where(is_due)).isEmpty():
+            ended = self._windows(panes.withColumns(due))
+            table = self._folder.keyed_table("windows", ended.schema, [*self._window_keys, "window_start_ms"])
+            table.replace(ended, among=ended.limit(0))
+        self._last_fired = last_ended
+
+    def _emit(self, messages: DataFrame, version: int) -> None:
+        records = self._pipeline.map_stages(messages).withColumn("payload", format_output("input_ts", "seq", "msg_key"))
+        if self._pipeline.topic:
+            delay = F.greatest(F.unix_millis(F.current_timestamp()) - F.col("read_ms"), F.lit(0))
+            appended = (F.col("append_ms") + delay).alias("append_ms")
+            self._topic.append(records.select(*POSITION, appended, "payload"), version)
+        elif self._pipeline.exactly_once:
+            self._output.write(records.select(*POSITION, "msg_key", "payload"), version)
         else:
-            records.write.mode("append").parquet(self._output.path)
+            records.select(*POSITION, "msg_key", "payload").write.mode("append").parquet(self._output.path)
 
-    def _windows(self) -> DataFrame:
-        windows = latest_per_window(self._panes.read(), self._window_keys, self._pipeline.window, self._pipeline.clock)
+    def _windows(self, panes: DataFrame) -> DataFrame:
+        windows = latest_per_window(panes, self._window_keys, self._pipeline.window, self._pipeline.clock)
         rekeyed = windows.withColumn("out_key", merged_key("msg_key", "n", self._pipeline.keyspace))
         return rekeyed.withColumn("payload", format_output("input_ts", "seq", "out_key"))
+
+
+def _summed_uses() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_seen", "n_rewrites")]
+
+
+def _with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, from a stream that has a micro-batch at every trigger, even if it is empty."""
+    beats = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return stream.unionByName(beats.where("value < 0").select("value"), allowMissingColumns=True).drop("value")

@@ -7,10 +7,15 @@ from pyspark.sql import SparkSession
 
 BLOCK_WIDTH = "spark.streamlens.blockWidth"
 BYTES_PER_BATCH = "spark.streamlens.bytesPerBatch"
+ROWS_PER_COMMIT = "spark.streamlens.rowsPerCommit"
+INTERVAL_MS = "spark.streamlens.intervalMs"
+
+DEFAULT_INTERVAL_MS = 5000
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULT_BLOCK_WIDTH = 1 << 18
 _DEFAULT_BYTES_PER_TASK = 128 << 20
+_DEFAULT_ROWS_PER_TASK = 4_000_000
 
 
 def build_session(app_name: str = "streamlens", settings: dict[str, str] | None = None) -> SparkSession:
@@ -40,6 +45,20 @@ def default_settings(spark: SparkSession, settings: dict[str, object]) -> Iterat
             spark.conf.unset(key)
 
 
+def continuously(spark: SparkSession, interval_ms: int | None = DEFAULT_INTERVAL_MS) -> AbstractContextManager[None]:
+    """Inside this, a stream job follows its input and saves its progress every ``interval_ms``.
+
+    The job returns once its queries, which are among ``spark.streams.active``, have been stopped.
+    """
+    return default_settings(spark, {} if interval_ms is None else {INTERVAL_MS: interval_ms})
+
+
+def trigger_interval(spark: SparkSession) -> int | None:
+    """How often running streams save their progress, or ``None`` if they are to end with the present input."""
+    interval_ms = spark.conf.get(INTERVAL_MS, None)
+    return None if interval_ms is None else int(interval_ms)
+
+
 def listing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Open tables with a folder per run inside this, or Spark starts a task for every folder it lists."""
     return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)})
@@ -55,6 +74,11 @@ def bytes_per_batch(spark: SparkSession) -> int:
     return int(spark.conf.get(BYTES_PER_BATCH, None) or _DEFAULT_BYTES_PER_TASK * task_count(spark))
 
 
+def rows_per_commit(spark: SparkSession) -> int:
+    """How many rows of a backlog a job that depends on their order handles before it saves its progress."""
+    return int(spark.conf.get(ROWS_PER_COMMIT, None) or _DEFAULT_ROWS_PER_TASK * task_count(spark))
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks for a step that adaptive execution cannot size: generated rows, files, stream state."""
     if configured := spark.conf.get(_SHUFFLE_PARTITIONS, None):

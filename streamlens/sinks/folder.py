@@ -1,8 +1,9 @@
 """The folder in which one job keeps its outputs and its progress."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamlens import storage
@@ -23,10 +24,13 @@ class JobFolder:
 
     @classmethod
     def resumable(cls, spark: SparkSession, out_dir: str | None, label: str, **parameters: object) -> "JobFolder":
-        """The folder of a job that continues from saved progress, which only holds for the same ``parameters``."""
+        """The folder of a job that continues from saved progress, which only holds for the same ``parameters``.
+
+        A function of a column counts as the expression that it builds.
+        """
         folder = cls(spark, out_dir, label)
-        this_job = " ".join([label, *(f"{name}={value}" for name, value in sorted(parameters.items()))])
-        owner = storage.first_text(spark, folder.path("_job"), this_job)
+        this_job = " ".join([label, *(f"{name}={_describe(value)}" for name, value in sorted(parameters.items()))])
+        owner = folder.remembered("job", lambda: this_job)
         if owner != this_job:
             raise ValueError(f"{folder.root} holds the progress of '{owner}' and cannot be resumed as '{this_job}'")
         return folder
@@ -35,6 +39,14 @@ class JobFolder:
         """Where an output lies."""
         return f"{self.root}/{name}"
 
+    def subfolder(self, name: str) -> "JobFolder":
+        """A folder for a group of outputs."""
+        return JobFolder(self.spark, self.path(name), name)
+
+    def remembered(self, name: str, decide: Callable[[], str]) -> str:
+        """What ``decide`` returned the first time that this folder was asked for ``name``."""
+        return storage.first_text(self.spark, self.path(f"_{name}"), decide)
+
     def versioned(self, name: str) -> VersionedFolder:
         """An output made of whole versions."""
         return VersionedFolder(self.spark, self.path(name))
@@ -59,3 +71,7 @@ class JobFolder:
         table = self.keyed_table(name, rows.schema, keys)
         table.upsert(rows)
         return table.read()
+
+
+def _describe(value: object) -> object:
+    return value(F.col("input")) if callable(value) else value

@@ -49,3 +49,22 @@ def publish_series(
     headers = series.select(*by).distinct().withColumn("line", F.lit("\t".join(columns)))
     write_text_files(folder, "report", headers, series.withColumn("line", tab_separated(*columns.values())), by, order)
     return series
+
+
+def publish_latency_report(folder: JobFolder, lines: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Publish ``side_by_side`` lines as ``series``, and a ``report`` for every run of ``partitions``, empty or not."""
+    series = folder.publish("series", lines)
+    headings = partition_headings(F.col("partitions"), ["INPUT", "OUTPUT", "VISIBLE", "LATENCY"])
+    text = series.withColumnRenamed("report_line", "line")
+    write_text_files(folder, "report", partitions.withColumn("line", headings), text, ["run_id"], ["sample_no"])
+    return series
+
+
+def publish_throughput_report(folder: JobFolder, table: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Publish a ``throughput_table`` as ``series``, and a ``report`` for every run of ``partitions``."""
+    series = folder.publish("series", table)
+    headings = F.concat(F.lit("TIME\tTHROUGHPUT\t"), partition_headings(F.col("partitions"), ["PART"]))
+    line = F.concat_ws("\t", "time_ms", "throughput", F.col("part_rates").cast("array<string>"))
+    text = series.withColumn("line", line)
+    write_text_files(folder, "report", partitions.withColumn("line", headings), text, ["run_id"], ["time_ms"])
+    return series

@@ -1,30 +1,31 @@
 """A store of plain-text results, with one self-contained folder per run::
 
-    run_id=7/stored_ms=1709510400123/table=config/    tab-separated, with a header
-    run_id=7/stored_ms=1709510400123/table=offsets/   tab-separated, with a header
-    run_id=7/stored_ms=1709510400123/table=kills/     space-separated, without one
+    run_id=7/table=config/    tab-separated, with a header
+    run_id=7/table=offsets/   tab-separated, with a header
+    run_id=7/table=kills/     space-separated, without one
 
-Storing a run again touches only its folder, and replaces the run for readers, who take its newest copy.
+Storing a run again replaces its folder and touches no other. The library deletes nothing, so the old folder is kept
+beside the store, in ``<store>.replaced``.
 """
 
-import time
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens import storage
 from streamlens.functions.numbers import ceil_div
 from streamlens.operators.joins import lookup
 from streamlens.operators.rows import no_rows
 from streamlens.session import listing_many_folders, task_count
 from streamlens.sinks.reports import PLAIN_FILES
-from streamlens.storage import list_names
 
 _NULL = r"\N"
 _EMPTY = r"\E"
-_FOLDERS = ("run_id", "stored_ms", "table")
-_LINES = "line string, run_id long, stored_ms long, table string"
+_FOLDERS = ("run_id", "table")
+_LINES = "line string, run_id long, table string"
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,8 @@ def store_runs(root: str, runs: DataFrame, kills: DataFrame, polls: DataFrame, l
     """Store each of ``runs`` with its kills and offset polls. Rows of other runs are left out."""
     tasks = task_count(runs.sparkSession)
     tables = {"config": runs, "offsets": polls, "kills": kills}
-    copies = runs.select("run_id", F.lit(time.time_ns() // 1_000_000).alias("stored_ms"))
-    lines = (_as_lines(name, rows, copies, tasks, lines_per_file) for name, rows in tables.items())
+    staging = f"{root}.staging-{uuid.uuid4().hex}"
+    lines = (_as_lines(name, rows, runs, tasks, lines_per_file) for name, rows in tables.items())
     (
         reduce(DataFrame.unionByName, lines)
         .repartitionById(tasks, "writer_no")
@@ -76,21 +77,19 @@ def store_runs(root: str, runs: DataFrame, kills: DataFrame, polls: DataFrame, l
         .select(*_FOLDERS, "line")
         .write.partitionBy(*_FOLDERS)
         .options(**PLAIN_FILES)
-        .mode("append")
-        .text(root)
+        .text(staging)
     )
+    _move_in(runs.sparkSession, staging, root)
 
 
 def load_runs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The typed tables ``config``, ``offsets`` and ``kills`` of all run folders under ``root``."""
-    has_runs = any(name.startswith("run_id=") for name in list_names(spark, root))
+    has_runs = any(name.startswith("run_id=") for name in storage.list_names(spark, root))
     with listing_many_folders(spark):
         stored = spark.read.schema(_LINES).text(root) if has_runs else no_rows(spark, _LINES)
-    newest = stored.where(F.col("table") == "config").groupBy("run_id").agg(F.max("stored_ms").alias("stored_ms"))
-    current = lookup(stored, newest, ["run_id", "stored_ms"], "left_semi")
     line = F.col("line")
     return {
-        name: current.where((F.col("table") == name) & (line != layout.header())).select("run_id", *layout.decode(line))
+        name: stored.where((F.col("table") == name) & (line != layout.header())).select("run_id", *layout.decode(line))
         for name, layout in _LAYOUTS.items()
     }
 
@@ -109,15 +108,28 @@ def inventory(stored: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _as_lines(name: str, rows: DataFrame, copies: DataFrame, tasks: int, lines_per_file: int) -> DataFrame:
+def _move_in(spark: SparkSession, staging: str, root: str) -> None:
+    """Rename each finished run folder into the store. If that is interrupted, storing the runs again completes it."""
+    if not storage.exists(spark, root):
+        storage.rename(spark, staging, root)
+        return
+    stored, replaced = set(storage.list_names(spark, root)), f"{root}.replaced/{uuid.uuid4().hex}"
+    storage.make_folder(spark, replaced)
+    for name in [name for name in storage.list_names(spark, staging) if name.startswith("run_id=")]:
+        if name in stored:
+            storage.rename(spark, f"{root}/{name}", f"{replaced}/{name}")
+        storage.rename(spark, f"{staging}/{name}", f"{root}/{name}")
+
+
+def _as_lines(name: str, rows: DataFrame, runs: DataFrame, tasks: int, lines_per_file: int) -> DataFrame:
     """The lines of a table, each with its writer. A large run gets several writers, and each gets the header."""
     layout = _LAYOUTS[name]
     files = F.least(ceil_div(F.count("*"), lines_per_file), F.lit(tasks)).cast("int").alias("files")
-    sizes = lookup(rows.groupBy("run_id").agg(files), copies, ["run_id"])
+    sizes = lookup(rows.groupBy("run_id").agg(files), runs.select("run_id"), ["run_id"])
 
     def destination(file_no: Column) -> list[Column]:
         writer_no = (F.pmod(F.hash("run_id"), F.lit(tasks)) + file_no) % tasks
-        return [F.col("run_id"), F.col("stored_ms"), F.lit(name).alias("table"), writer_no.alias("writer_no")]
+        return [F.col("run_id"), F.lit(name).alias("table"), writer_no.alias("writer_no")]
 
     encoded = lookup(rows, sizes, ["run_id"]).withColumn("line", layout.encode())
     lines = encoded.select(*destination(F.pmod(F.hash("line"), "files")), F.col(layout.time).alias("time"), "line")

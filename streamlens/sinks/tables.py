@@ -8,13 +8,15 @@ this relies on a file system that renames atomically.
 
 import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamlens import storage
-from streamlens.operators.joins import rows_matching
+from streamlens.operators.joins import lookup, rows_matching
 from streamlens.operators.rows import as_struct, no_rows
 
 _PREFIX = "version="
@@ -60,17 +62,17 @@ class VersionedFolder:
         paths = [self.path_of(version) for version in (self.versions() if versions is None else versions)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def read_latest(self, schema: StructType | str) -> DataFrame:
-        """The Parquet rows of the last version; none before the first."""
-        return self.read(schema, self.versions()[-1:])
+    def read_latest(self, schema: StructType | str, before: int | None = None) -> DataFrame:
+        """The Parquet rows of the last version, or of the last one ``before`` a given one; none if there is none."""
+        return self.read(schema, [version for version in self.versions() if before is None or version < before][-1:])
 
 
 class KeyedTable:
     """A table with one row per key, which takes inserts, updates and deletes.
 
-    A write stores only the changed rows, and a read lays them over the last snapshot. Once more
-    than ``max_changes`` sets of changes have piled up, they are merged into a new snapshot; older
-    versions are not read again and may be expired.
+    The first write is a plain snapshot. Later ones store only the changed rows, and a read lays them over it. Once
+    more than ``max_changes`` sets have piled up in a tier, they are merged into one set of the next, so a row is
+    rewritten a logarithmic number of times and the table never as a whole. Merged sets may be expired.
     """
 
     def __init__(
@@ -78,27 +80,25 @@ class KeyedTable:
     ) -> None:
         self.schema = as_struct(schema)
         self.keys = list(keys)
+        self._spark = spark
+        self._path = path
         self._max_changes = max_changes
         self._snapshots = VersionedFolder(spark, f"{path}/snapshots")
-        self._changes = VersionedFolder(spark, f"{path}/changes")
 
     def next_version(self) -> int:
         """The number after the last write."""
-        return max(self._snapshots.next_version(), self._changes.next_version())
+        return self._tier(0).next_version() or self._snapshots.next_version()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in the cached DataFrame ``matching``."""
-        rows, pending = self._snapshots.read_latest(self.schema), self._pending_changes()
-        if pending:
-            marked = StructType([*self.schema.fields]).add("_deleted", "boolean").add("_version", "long")
+        """The current rows, or only those that agree with a row of ``matching`` in the key columns that it has."""
+        rows = self._snapshots.read_latest(self.schema)
+        changes = [self._tier(level).path_of(version) for level, live in enumerate(self._live()) for version in live]
+        if changes:
             oldest = rows.withColumns({"_deleted": F.lit(False), "_version": F.lit(-1)})
-            rows = oldest.unionByName(self._changes.read(marked, pending))
+            rows = oldest.unionByName(self._spark.read.schema(self._marked()).parquet(*changes))
         if matching is not None and self.next_version() > 0:
-            rows = rows_matching(rows, matching, self.keys)
-        if not pending:
-            return rows
-        newest = (F.max_by(name, "_version").alias(name) for name in rows.columns if name not in self.keys)
-        return rows.groupBy(*self.keys).agg(*newest).where(~F.col("_deleted")).select(*self.schema.names)
+            rows = rows_matching(rows, matching, [key for key in self.keys if key in matching.columns])
+        return self._newest(rows).where(~F.col("_deleted")).select(*self.schema.names) if changes else rows
 
     def upsert(self, rows: DataFrame, version: int | None = None, *, delete_if: Column | None = None) -> bool:
         """Insert or replace ``rows``, one per key, and delete the keys of those that meet ``delete_if``.
@@ -115,9 +115,12 @@ class KeyedTable:
             self._snapshots.write(rows.where(~deleted).select(*self.schema.names), version)
             return True
         marks = [deleted.alias("_deleted"), F.lit(version).cast("long").alias("_version")]
-        self._changes.write(rows.select(*self.schema.names, *marks), version)
-        if len(self._pending_changes()) > self._max_changes:
-            self._snapshots.write(self.read().sortWithinPartitions(*self.keys), version)
+        self._tier(0).write(rows.select(*self.schema.names, *marks), version)
+        for level in count():
+            if len(piled_up := self._live()[level]) <= self._max_changes:
+                break
+            merged = self._newest(self._tier(level).read(self._marked(), piled_up))
+            self._tier(level + 1).write(merged.sortWithinPartitions(*self.keys), version)
         return True
 
     def accumulate(self, partials: DataFrame, merge: Sequence[Column], version: int) -> None:
@@ -129,6 +132,40 @@ class KeyedTable:
             with storage.cached(partials):
                 self.upsert(self.read(partials).unionByName(partials).groupBy(*self.keys).agg(*merge), version)
 
-    def _pending_changes(self) -> list[int]:
-        first = self._snapshots.next_version()
-        return [version for version in self._changes.versions() if version >= first]
+    def replace(self, rows: DataFrame, among: DataFrame | None = None) -> None:
+        """Make the table hold ``rows`` and no others, or no others that match a row of ``among``.
+
+        Only differences are written, so a row that stays as it is is never written twice, and a repeat does nothing.
+        """
+        if self.next_version() == 0:
+            self.upsert(rows)
+            return
+        with ExitStack() as held:
+            wanted = held.enter_context(storage.cached(rows.select(*self.schema.names)))
+            if among is not None:
+                on = [key for key in self.keys if key in among.columns]
+                among = among.select(*on).union(wanted.select(*on))
+            stored = held.enter_context(storage.cached(self.read(matching=among)))
+            changed = lookup(wanted, stored, self.schema.names, "left_anti").withColumn("_gone", F.lit(False))
+            gone = lookup(stored, wanted.select(*self.keys), self.keys, "left_anti").withColumn("_gone", F.lit(True))
+            differences = held.enter_context(storage.cached(changed.unionByName(gone)))
+            if differences.count():
+                self.upsert(differences, delete_if=F.col("_gone"))
+
+    def _tier(self, level: int) -> VersionedFolder:
+        return VersionedFolder(self._spark, f"{self._path}/changes" + (f"-{level}" if level else ""))
+
+    def _live(self) -> list[list[int]]:
+        """For each tier, the sets that no higher one has absorbed."""
+        tiers = []
+        while versions := self._tier(len(tiers)).versions():
+            tiers.append(versions)
+        absorbed = [higher[-1] for higher in tiers[1:]] + [-1]
+        return [[version for version in versions if version > last] for versions, last in zip(tiers, absorbed)]
+
+    def _marked(self) -> StructType:
+        return StructType([*self.schema.fields]).add("_deleted", "boolean").add("_version", "long")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = (F.max_by(name, "_version").alias(name) for name in rows.columns if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*newest)

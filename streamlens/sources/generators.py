@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.keys import local_key, scramble_key
+from streamlens.functions.keys import local_key, scramble_in_run
 from streamlens.functions.numbers import Operand, div, operand
 from streamlens.functions.payloads import format_input
 from streamlens.operators.rows import spread
@@ -12,14 +12,15 @@ from streamlens.operators.rows import spread
 def generate_messages(runs: DataFrame, seconds: int) -> DataFrame:
     """``seconds`` of load for each run, from one interleaved counter per source subtask.
 
-    ``runs`` gives ``start_ms``, ``rate``, ``parallelism``, ``keys_per_part``, ``keyspace`` and ``shuffle``.
-    Its columns are kept, and ``seq``, ``subtask``, ``input_ts`` and ``msg_key`` are added.
+    ``runs`` gives ``start_ms``, ``rate``, ``parallelism``, ``keys_per_part`` and ``shuffle``.
+    Its columns are kept, and ``seq``, ``subtask``, ``input_ts`` and ``msg_key`` are added. A message
+    whose key does not fit 64 bits has a null one.
     """
     numbered = spread(runs, "seq", 0, F.col("rate") * seconds - 1)
     return numbered.withColumns(
         {
             "input_ts": F.col("start_ms") + div(F.col("seq") * 1000, "rate"),
-            **_subtask_and_key("parallelism", "keys_per_part", "keyspace", F.col("shuffle")),
+            **_subtask_and_key("parallelism", "keys_per_part", F.col("shuffle")),
         }
     )
 
@@ -42,7 +43,7 @@ def rate_source(
         created = F.col("timestamp")
     ticks = reader.option("numPartitions", parallelism).load()
     numbered = ticks.select(F.col("value").alias("seq"), F.unix_millis(created).alias("input_ts"))
-    keys = _subtask_and_key(parallelism, keys_per_part, parallelism * keys_per_part, F.lit(shuffle))
+    keys = _subtask_and_key(parallelism, keys_per_part, F.lit(shuffle))
     return numbered.withColumns({**keys, "arrival_ms": F.col("input_ts")})
 
 
@@ -67,9 +68,8 @@ def producer_records(runs: DataFrame, producers: int, first_second: Operand, end
     )
 
 
-def _subtask_and_key(
-    parallelism: Operand, keys_per_part: Operand, keyspace: Operand, shuffle: Column
-) -> dict[str, Column]:
+def _subtask_and_key(parallelism: Operand, keys_per_part: Operand, shuffle: Column) -> dict[str, Column]:
     subtask = F.col("seq") % operand(parallelism)
-    key = F.when(shuffle, scramble_key("seq", keyspace)).otherwise(local_key("seq", subtask, keys_per_part))
+    scrambled = scramble_in_run("seq", parallelism, keys_per_part)
+    key = F.when(shuffle, scrambled).otherwise(local_key("seq", subtask, keys_per_part))
     return {"subtask": subtask.cast("int"), "msg_key": key}

@@ -6,6 +6,7 @@ from streamlens import storage
 from streamlens.session import bytes_per_batch
 
 _TOPIC = "run_id long, part_no int, log_offset long, append_ms long, payload string"
+_WORK = "batch_size int, queue_length int, cpu_load double"
 
 SCHEMAS = {
     "experiment_runs": "run_id long, experiment_id long, attempt int, start_ms long, config string",
@@ -24,6 +25,8 @@ SCHEMAS = {
     ),
     "bids": "auction_id long, bidder_id long, price long, bid_at timestamp, remark string",
     "events": "event_id long, ts timestamp, user_id long, event_type string, value double, props string",
+    "work_requests": f"request_id long, request_ms long, {_WORK}",
+    "work_results": f"request_id long, result_ms long, {_WORK}, work_time double",
 }
 
 
@@ -37,7 +40,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *, whole_backlog
 
     The backlog is cut into micro-batches by size, so that progress is saved along the way. Stored files
     are in no particular order, though: a job that depends on the order of its rows asks for the
-    ``whole_backlog`` in one micro-batch and orders that itself.
+    ``whole_backlog`` at once and commits it in ranges of time, through ``time_ordered_sink``.
     """
     path = f"{data_dir}/{name}.parquet"
     if storage.is_file(spark, path):

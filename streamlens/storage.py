@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,17 +75,23 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def first_text(spark: SparkSession, path: str, text: str) -> str:
-    """Write a short ``text`` to ``path`` unless a file is there already, and return what the file holds."""
+def first_text(spark: SparkSession, path: str, compose: Callable[[], str]) -> str:
+    """Write the short text from ``compose`` to ``path`` unless a file is there already, and return what it holds."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         staging = f"{path}-{uuid.uuid4().hex}"
-        write_bytes(spark, staging, text.encode())
+        write_bytes(spark, staging, compose().encode())
         rename(spark, staging, path)
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     file_system, origin = _locate(spark, source)

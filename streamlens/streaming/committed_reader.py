@@ -29,8 +29,12 @@ class CommittedReader:
     _WAITING = f"{_POSITION}, append_ms long, txn_id long, input_ts long"
     _ENDS = "run_id long, part_no int, txn_id long, marker_offset long, outcome string, closed_ms long"
 
-    def __init__(self, folder: JobFolder, start_offsets: DataFrame) -> None:
-        """``start_offsets`` are stored when the reader first attaches; a resumed reader keeps those."""
+    def __init__(self, folder: JobFolder, start_offsets: DataFrame, *, wall_clock: bool) -> None:
+        """``start_offsets`` are stored when the reader first attaches; a resumed reader keeps those.
+
+        Without ``wall_clock``, as in the replay of a dump, a record is seen the moment that it becomes visible.
+        """
+        self._seen_ms = F.unix_millis(F.current_timestamp()) if wall_clock else F.col("visible_ms")
         self._folder = folder
         self._starts = folder.publish("start_offsets", start_offsets, version=0)
         self._ends = folder.keyed_table("transaction_ends", self._ENDS, TRANSACTION)
@@ -51,10 +55,11 @@ class CommittedReader:
     def _read_batch(self, batch: DataFrame, batch_id: int) -> None:
         first = [F.min_by(name, "marker_offset").alias(name) for name in ("marker_offset", "outcome", "closed_ms")]
         self._ends.accumulate(transaction_ends(batch), first, batch_id)
-        ends = self._ends.read()
 
-        arrived = readable(decode_output(from_offsets(batch, self._starts))).drop("latency_ms").distinct()
-        records = arrived.unionByName(self._waiting.read_latest(self._WAITING))
-        seen_ms = F.unix_millis(F.current_timestamp()).alias("seen_ms")
+        arrived = readable(decode_output(from_offsets(batch, self._starts))).drop("latency_ms")
+        records = arrived.unionByName(self._waiting.read_latest(self._WAITING, before=batch_id))
+        # A waiting record can only be released by a marker of this batch.
+        ends = self._ends.read(matching=batch.select(*TRANSACTION).dropna().distinct())
+        seen_ms = self._seen_ms.alias("seen_ms")
         self._seen.write(visible_rows(records, ends).select(*POSITION, "input_ts", "visible_ms", seen_ms), batch_id)
         self._waiting.write(lookup(records.where(F.isnotnull("txn_id")), ends, TRANSACTION, "left_anti"), batch_id)

@@ -1,49 +1,38 @@
-"""A join of two streams that waits for a partner however long it takes."""
+"""Spark's join of two streams, with the rows of hot keys spread over many tasks."""
 
+import json
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-
-from streamlens.operators.joins import lookup
-from streamlens.sinks.streams import BatchHandler
-from streamlens.sinks.tables import VersionedFolder
-
-
-def join_sink(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    arrivals: VersionedFolder,
-    handle: BatchHandler,
-    *,
-    distinct_right: bool = False,
-) -> DataStreamWriter:
-    """Inner-join two streams, and hand each pair to ``handle`` in the micro-batch that completes it.
-
-    With no limit on lateness, every row must be kept. They are kept in ``arrivals`` as Parquet, not in
-    the state store, where all rows of a hot key would be pinned to one task for good. Each batch is then
-    an ordinary join, which Spark can broadcast or split as the sizes demand.
-
-    With ``distinct_right``, copies of a right row are merged before each join. That suits a handler to which
-    repeated pairs make no difference.
-    """
 
-    def tagged(stream: DataFrame, side: str) -> DataFrame:
-        return stream.dropna(subset=list(on)).select(F.struct("*").alias(side))
+from streamlens.functions.numbers import div
+from streamlens.session import task_count
+from streamlens.sinks.folder import JobFolder
+
+_SALTS_WITHOUT_BACKLOG = 8
+
+
+def salts_by_key(folder: JobFolder, backlog: DataFrame, key: str) -> Column:
+    """Among how many tasks ``salted_join`` should divide each value of the integer ``key``.
+
+    A key gets two tasks for each task's share of the stored ``backlog`` that it holds, so only hot keys have their
+    partners copied, and there are at most two of those per task. Without a backlog, every key gets a few.
+    Rows in a join's state cannot move, so the decision is made at the first start and kept in the job folder.
+    """
+    tasks = task_count(folder.spark)
 
-    both = tagged(left, "left").unionByName(tagged(right, "right"), allowMissingColumns=True)
+    def decide() -> str:
+        if not (total := backlog.count()):
+            return json.dumps([min(tasks, _SALTS_WITHOUT_BACKLOG), []])
+        shares = backlog.dropna(subset=key).groupBy(key).agg(div(F.count("*") * 2 * tasks, total).alias("salts"))
+        return json.dumps([1, shares.where("salts > 0").select(key, F.col("salts") + 1).collect()])
 
-    def side_of(side: str, batches: Sequence[int]) -> DataFrame:
-        rows = arrivals.read(both.schema, batches).select(f"{side}.*").where(F.isnotnull(on[0]))
-        return rows.distinct() if distinct_right and side == "right" else rows
+    usual, hot = json.loads(folder.remembered("salts", decide))
+    return F.coalesce(_look_up(hot, key), F.lit(usual)) if hot else F.lit(usual)
 
-    def join_batch(batch: DataFrame, batch_id: int) -> None:
-        arrivals.write(batch, batch_id)
-        earlier = [version for version in arrivals.versions() if version < batch_id]
-        by_new_left = lookup(side_of("left", [batch_id]), side_of("right", [*earlier, batch_id]), on)
-        by_new_right = lookup(side_of("left", earlier), side_of("right", [batch_id]), on)
-        handle(by_new_left.unionByName(by_new_right), batch_id)
 
-    return both.writeStream.foreachBatch(join_batch)
+def _look_up(pairs: Sequence[Sequence[int]], key: str) -> Column:
+    table = F.create_map(*(F.lit(number).cast("long") for number in chain.from_iterable(pairs)))
+    return F.try_element_at(table, F.col(key)).cast("int")

@@ -1,9 +1,9 @@
 """Per-key state for operators that answer every row in order.
 
 Spark's stateful processors hand all of a key's rows in a micro-batch to one task, unordered. These
-operators instead keep their state in a keyed table and order each batch with the block-wise window
-functions, so a hot key is worked on by many tasks. A batch commits its output before its state: a replay
-therefore finds either the state it started from, or nothing left to do.
+operators instead keep their state in a keyed table and order each range of time with the block-wise window
+functions, so a hot key is worked on by many tasks. A range reads only the state of its own keys. It commits its
+output before its state: a replay therefore finds either the state it started from, or nothing left to do.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +16,8 @@ from streamlens.operators.events import STEP_ORDER, forbidden_steps, steps
 from streamlens.operators.joins import lookup
 from streamlens.operators.keyed import KEY_STATE, stateful_map
 from streamlens.sinks.folder import JobFolder
-from streamlens.sinks.streams import batch_sink
+from streamlens.storage import cached
+from streamlens.streaming.ranges import time_ordered_sink
 
 
 class StatefulMap:
@@ -25,6 +26,7 @@ class StatefulMap:
     OUTPUT = "msg_key long, n_seen long, seq long, input_ts long, draw long, n_writes long, out_key long"
 
     def __init__(self, folder: JobFolder, keyspace: int, rewrite_probability: float) -> None:
+        self._folder = folder
         self._keyspace = keyspace
         self._rewrite_probability = rewrite_probability
         self._output = folder.versioned("output")
@@ -32,54 +34,77 @@ class StatefulMap:
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """The query that feeds ``messages`` through the map."""
-        return messages.writeStream.foreachBatch(self._map_batch)
+        return time_ordered_sink(messages, self._folder, "arrival_ms", self._map_range)
 
     def output(self) -> DataFrame:
         """Every message mapped so far."""
         return self._output.read(self.OUTPUT)
 
-    def _map_batch(self, messages: DataFrame, batch_id: int) -> None:
-        mapped = stateful_map(messages, self._keyspace, self._rewrite_probability, self._state.read())
-        self._output.write(mapped, batch_id)
-        written = self._output.read(self.OUTPUT, [batch_id])
+    def _map_range(self, messages: DataFrame, step: int) -> None:
+        known = self._state.read(matching=messages.select("msg_key").distinct())
+        self._output.write(stateful_map(messages, self._keyspace, self._rewrite_probability, known), step)
+        written = self._output.read(self.OUTPUT, [step])
         reached = written.groupBy("msg_key").agg(*(F.max(name).alias(name) for name in ("n_seen", "n_writes")))
-        self._state.upsert(reached, batch_id)
+        self._state.upsert(reached, step)
 
 
 class StateMachine:
     """``forbidden_steps`` over a stream in time order, remembering each user's last step.
 
-    An event from before that step cannot be judged without withdrawing alerts, so it is kept in ``late``.
+    More events of the newest time may still come and sort before those that did, so these wait until a later
+    time arrives or the input ends. An event from before its user's last judged step is out of time order and
+    is kept in ``late``.
     """
 
-    ALERTS = "user_id long, previous_id long, event_id long, from_type string, to_type string"
     STEPS = "user_id long, ts_us long, event_id long, event_type string"
+    _ALERTS = "user_id long, previous_id long, event_id long, from_type string, to_type string, ts_us long"
 
     def __init__(self, folder: JobFolder, allowed: Mapping[str, Sequence[str]]) -> None:
+        self._folder = folder
         self._allowed = allowed
-        self._alerts = folder.versioned("alerts")
+        self._alerts = folder.keyed_table("alerts", self._ALERTS, ["user_id", "ts_us", "event_id", "to_type"])
         self._late = folder.versioned("late")
+        self._waiting = folder.versioned("waiting")
         self._last_steps = folder.keyed_table("last_steps", self.STEPS, ["user_id"])
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         """The query that checks ``events``."""
-        return batch_sink(steps(events), self._check_batch)
+        return time_ordered_sink(steps(events), self._folder, "ts_us", self._check_range)
 
-    def alerts(self) -> DataFrame:
-        """Every alert raised so far."""
-        return self._alerts.read(self.ALERTS)
+    def alerts(self, *, end_of_input: bool = True) -> DataFrame:
+        """Every alert raised so far. The end of the input raises those of the events that were waiting.
+
+        They go on waiting all the same, so that their alerts are corrected if the input continues at that very time.
+        """
+        if end_of_input:
+            waiting = self._waiting.read_latest(self.STEPS)
+            self._judge(waiting, self._last_steps.read(matching=waiting), waiting)
+        return self._alerts.read().drop("ts_us")
 
     def late(self) -> DataFrame:
         """The events that arrived behind their user's last step."""
         return self._late.read(self.STEPS)
 
-    def _check_batch(self, arrived: DataFrame, batch_id: int) -> None:
-        last_steps, step = self._last_steps.read(), F.struct(*STEP_ORDER)
-        placed = lookup(arrived, last_steps.select("user_id", step.alias("last")), ["user_id"], "left")
+    def _check_range(self, arrived: DataFrame, step_no: int) -> None:
+        if step_no < self._last_steps.next_version():
+            return
+        waited = self._waiting.read_latest(self.STEPS, before=step_no)
+        with cached(arrived.unionByName(waited)) as events:
+            with cached(self._last_steps.read(matching=events.select("user_id").distinct())) as last_steps:
+                self._advance(events, waited, last_steps, step_no)
+
+    def _advance(self, events: DataFrame, waited: DataFrame, last_steps: DataFrame, step_no: int) -> None:
+        step, must_wait = F.struct(*STEP_ORDER), F.col("ts_us") == F.lit(events.agg(F.max("ts_us")).first()[0])
+        placed = lookup(events, last_steps.select("user_id", step.alias("last")), ["user_id"], "left")
         is_late = (step < F.col("last")).eqNullSafe(True)
-        if batch_id > 0:
-            self._late.write(placed.where(is_late).drop("last"), batch_id)
+        if step_no > 0:
+            self._late.write(placed.where(is_late).drop("last"), step_no)
         in_time = placed.where(~is_late).drop("last")
-        self._alerts.write(forbidden_steps(in_time.unionByName(last_steps), self._allowed), batch_id)
-        newest = in_time.groupBy("user_id").agg(F.max(step).alias("last"))
-        self._last_steps.upsert(newest.select("user_id", "last.*"), batch_id)
+        self._judge(in_time.where(~must_wait), last_steps, waited.where(~must_wait))
+        self._waiting.write(in_time.where(must_wait).distinct(), step_no)
+        newest = in_time.where(~must_wait).groupBy("user_id").agg(F.max(step).alias("last"))
+        self._last_steps.upsert(newest.select("user_id", "last.*"), step_no)
+
+    def _judge(self, events: DataFrame, last_steps: DataFrame, judged_before: DataFrame) -> None:
+        found = forbidden_steps(events.unionByName(last_steps), self._allowed)
+        self._alerts.replace(found, among=judged_before.withColumnRenamed("event_type", "to_type"))

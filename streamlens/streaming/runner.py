@@ -1,23 +1,27 @@
 """Start streaming queries so that they can be stopped at any moment and resumed from the same job folder."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from streamlens.session import default_settings, task_count
+from streamlens.session import default_settings, task_count, trigger_interval
 from streamlens.sinks.folder import JobFolder
 from streamlens.sinks.streams import exactly_once_sink, upsert_sink
 from streamlens.sinks.tables import KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
-# State lives on disk instead of the heap, and a checkpoint uploads only what changed.
+# State lives on disk instead of the heap, a checkpoint uploads only what changed, and a join has one store, not four.
 _STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -34,14 +38,17 @@ def start(folder: JobFolder, name: str, writer: DataStreamWriter, interval_ms: i
 
 
 def drain(folder: JobFolder, **writers: DataStreamWriter) -> None:
-    """Run the named queries side by side until they have handled all input that exists now."""
+    """Run the named queries side by side until they have handled all input that exists now.
+
+    Inside ``continuously`` they follow their input until they are stopped. If one fails, all are stopped.
+    """
     with ExitStack() as running:
         queries = []
         for name, writer in writers.items():
-            queries.append(start(folder, name, writer))
+            queries.append(start(folder, name, writer, trigger_interval(folder.spark)))
             running.callback(queries[-1].stop)
-        for query in queries:
-            query.awaitTermination()
+        while queries:
+            queries = [query for query in queries if not _has_ended(query)]
 
 
 def drain_to_files(folder: JobFolder, name: str, stream: DataFrame) -> DataFrame:
@@ -57,10 +64,31 @@ def drain_to_table(folder: JobFolder, name: str, aggregates: DataFrame, keys: Se
     return table
 
 
-def close_windows(folder: JobFolder, windows: DataFrame, state: KeyedTable, end_of_input: bool) -> DataFrame:
-    """At the end of the input, write the final ``windows`` derived from ``state`` to the output ``windows``.
+def close_windows(folder: JobFolder, windows: DataFrame, keys: Sequence[str], end_of_input: bool) -> DataFrame:
+    """At the end of the input, make the keyed output ``windows`` hold the final ``windows``, and return it.
 
-    No row is too late for its window, so none is final any earlier; until then the provisional results
-    are returned unwritten. Closing the same state again writes nothing.
+    No row is too late for its window, so none is final any earlier; until then the provisional results are
+    returned unwritten. Should more input follow after all, only the windows that it changes are written.
     """
-    return folder.publish("windows", windows, version=state.next_version()) if end_of_input else windows
+    if not end_of_input:
+        return windows
+    table = folder.keyed_table("windows", windows.schema, keys)
+    table.replace(windows)
+    return table.read()
+
+
+def concurrently(spark: SparkSession, steps: Sequence[Callable[[], None]]) -> None:
+    """Carry out independent writes at the same time, so that small ones do not leave the cluster idle in turn."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            running.result()
+
+
+def _has_ended(query: StreamingQuery) -> bool:
+    try:
+        return query.awaitTermination(timeout=1)
+    except StreamingQueryException as failure:
+        # Stopping a query cancels the jobs of its batch handler, which Spark may then report as the handler's failure.
+        if f"{query.runId}] was stopped" not in str(failure):
+            raise
+        return True

@@ -14,30 +14,36 @@ from streamlens.sinks.streams import BatchHandler
 from streamlens.storage import cached
 
 
-def unseen_rows_sink(
-    topic: DataFrame, folder: JobFolder, handle: BatchHandler, partition: Sequence[str] = PARTITION
-) -> DataStreamWriter:
-    """Hand each micro-batch of a topic to ``handle`` without the rows that an earlier one held.
-
-    Copies within a batch stay, since the handler drops them more cheaply once it has parsed the payloads.
+def once_per_offset(folder: JobFolder, handle: BatchHandler, partition: Sequence[str] = PARTITION) -> BatchHandler:
+    """A handler that passes each row of a topic on to ``handle`` once, cached. Parse first, so that rows are narrow.
 
     Where ``dropDuplicates`` would keep a state entry for every row ever read, this keeps a bit, and only the
     few masks that a batch has in common with earlier ones are joined to its rows. The masks are committed
-    after ``handle`` returns, so a replay sees the same rows again, or none if all was done.
+    after ``handle`` returns, so a replay sees the same rows again, or is skipped if all was done.
     """
     word = [*partition, "word"]
+    is_new = F.isnull("seen") | (F.col("seen").bitwiseAND(offset_bit("log_offset")) == 0)
+
+    def write(batch: DataFrame, version: int) -> None:
+        with cached(batch.distinct()) as rows:
+            addressed = rows.withColumn("word", offset_word("log_offset"))
+            arrived = addressed.groupBy(*word).agg(F.bit_or(offset_bit("log_offset")).alias("seen"))
+            seen = folder.keyed_table("seen_offsets", arrived.schema, word)
+            if seen.next_version() == 0:
+                handle(rows, version)
+                seen.upsert(arrived, version)
+            elif version >= seen.next_version():
+                with cached(seen.read(matching=arrived)) as in_common:
+                    in_common.count()  # once its size is known, it is broadcast and the rows stay in place
+                    handle(lookup(addressed, in_common, word, "left").where(is_new).select(*rows.columns), version)
+                    masks = in_common.unionByName(arrived)
+                    seen.upsert(masks.groupBy(*word).agg(F.bit_or("seen").alias("seen")), version)
+
+    return write
 
-    def masks_of(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*word).agg(F.bit_or(offset_bit("log_offset")).alias("seen"))
-
-    addressed = topic.withColumn("word", offset_word("log_offset"))
-    seen = folder.keyed_table("seen_offsets", masks_of(addressed).schema, word)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        is_new = F.isnull("seen") | (F.col("seen").bitwiseAND(offset_bit("log_offset")) == 0)
-        with cached(masks_of(batch)) as arrived:
-            in_common = seen.read(matching=arrived)
-            handle(lookup(batch, in_common, word, "left").where(is_new).select(*topic.columns), batch_id)
-            seen.upsert(in_common.unionByName(arrived).groupBy(*word).agg(F.bit_or("seen").alias("seen")), batch_id)
-
-    return addressed.writeStream.foreachBatch(write)
+def unseen_rows_sink(
+    topic: DataFrame, folder: JobFolder, handle: BatchHandler, partition: Sequence[str] = PARTITION
+) -> DataStreamWriter:
+    """Hand each micro-batch of a topic to ``handle``, ``once_per_offset``."""
+    return topic.writeStream.foreachBatch(once_per_offset(folder, handle, partition))

@@ -8,7 +8,7 @@ from streamlens.operators.delivery import ACTIVITY, activity, stalls
 from streamlens.operators.joins import lookup
 from streamlens.operators.topics import PARTITION
 from streamlens.sinks.folder import JobFolder
-from streamlens.sinks.streams import batch_sink
+from streamlens.storage import cached
 
 
 class StallWatcher:
@@ -24,16 +24,17 @@ class StallWatcher:
 
     def writer(self, output_log: DataFrame) -> DataStreamWriter:
         """The query that watches ``output_log``."""
-        return batch_sink(activity(output_log, self._stall_ms), self._revise, mode="update")
+        return output_log.drop("payload").writeStream.foreachBatch(self._revise)
 
     def stalls(self) -> DataFrame:
         """The stalls among the rows seen so far."""
         return self._stalls.read()
 
-    def _revise(self, changed: DataFrame, batch_id: int) -> None:
-        self._activity.upsert(changed, batch_id)
-        touched = changed.select(*PARTITION).distinct()
-        found = stalls(lookup(self._activity.read(), touched, PARTITION, "left_semi"), self._stall_ms)
-        reported = lookup(self._stalls.read(), touched, PARTITION, "left_semi").select(*self._stalls.keys)
-        revised = found.join(reported, self._stalls.keys, "full")
-        self._stalls.upsert(revised, batch_id, delete_if=F.isnull("stall_ms"))
+    def _revise(self, batch: DataFrame, batch_id: int) -> None:
+        widest = [F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")]
+        with cached(activity(batch, self._stall_ms)) as arrived:
+            touched = arrived.select(*PARTITION).distinct()
+            known = self._activity.read(matching=touched).unionByName(arrived)
+            with cached(known.groupBy(*ACTIVITY).agg(*widest)) as buckets:
+                self._stalls.replace(stalls(buckets, self._stall_ms), among=touched)
+                self._activity.upsert(lookup(buckets, arrived.select(*ACTIVITY), ACTIVITY, "left_semi"), batch_id)

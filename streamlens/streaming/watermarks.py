@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import Operand, operand
-from streamlens.operators.windows import Sliding, count_and_latest
+from streamlens.operators.windows import Sliding, count_and_latest, sliding_latest
 
 
 def watermarked_latest(
@@ -22,3 +22,15 @@ def watermarked_latest(
     window = F.window("_time", f"{sliding.size_ms} milliseconds", f"{sliding.slide_ms} milliseconds")
     windows = watched.groupBy(window, *keys).agg(*count_and_latest(*extra_fields))
     return windows.select(*keys, F.unix_millis("window.start").alias("window_start_ms"), "n", "latest.*")
+
+
+def with_losses(
+    kept: DataFrame, messages: DataFrame, keys: Sequence[str], sliding: Sliding, delay_ms: int
+) -> DataFrame:
+    """Every event-time window of ``messages``: what it ``kept``, how many it ``dropped``, and if it is ``closed``."""
+    window = [*keys, "window_start_ms"]
+    offered = sliding_latest(messages, keys, sliding).select(*window, F.col("n").alias("offered"))
+    watermark = messages.agg(F.greatest(F.max("input_ts") - delay_ms, F.lit(0))).scalar()
+    is_closed = F.col("window_start_ms") + operand(sliding.size_ms) <= watermark
+    counted = offered.join(kept, window, "left").fillna(0, ["n"])
+    return counted.withColumns({"dropped": F.col("offered") - F.col("n"), "closed": is_closed}).drop("offered")

@@ -12,6 +12,8 @@ from tests.support import Dataset
 
 # The tests run thousands of tiny stages, so the JVM should start code quickly rather than optimise it.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Without its native library, Hadoop starts a process for every local file that it writes.
+_CHEAP_PROCESSES = "-Djdk.lang.Process.launchMechanism=VFORK"
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +22,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": _QUICK_START,
+        "spark.driver.extraJavaOptions": f"{_QUICK_START} {_CHEAP_PROCESSES}",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -32,6 +35,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -98,6 +98,11 @@ def published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(output.path_of(output.versions()[-1]))
 
 
+def every_write(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """All rows that were ever written to a job's keyed output, superseded ones too."""
+    return spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(f"{out_dir}/{name}")
+
+
 def report_lines(out_dir: str, *folders: str) -> list[list[str]]:
     """The fields of the one report file in the given folder of a job's first report."""
     (file,) = Path(out_dir, "report", "version=0", *folders).glob("part-*")

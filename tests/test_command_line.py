@@ -6,6 +6,7 @@ import pytest
 
 import streamlens.__main__ as command_line
 from streamlens.jobs.catalog import all_jobs, summary
+from streamlens.session import trigger_interval
 from tests.support import published, rows
 
 
@@ -28,7 +29,18 @@ def test_run_passes_parameters_and_stores_the_result(spark, monkeypatch, data, o
     data.add("input_log", [(1, 0, 0, 0, "5 0")])
     command_line.main(["run", "decode_messages", data.path, "--out", out, "--set", "keyspace=10"])
     assert rows(published(spark, out, "result"), "msg_key") == [(3,)]
-    assert rows(published(spark, out, "messages"), "msg_key") == [(3,)]
+    assert rows(published(spark, out, "decoded"), "msg_key") == [(3,)]
+
+
+def test_follow_sets_the_interval(spark, monkeypatch, data, out):
+    def show_interval(spark, data_dir):
+        return spark.range(trigger_interval(spark), trigger_interval(spark) + 1)
+
+    monkeypatch.setattr(command_line, "build_session", lambda _: spark)
+    monkeypatch.setattr(command_line, "all_jobs", lambda: {"show_interval": show_interval})
+    command_line.main(["run", "show_interval", data.path, "--out", out, "--follow"])
+    assert rows(published(spark, out, "result")) == [(5000,)]
+    assert trigger_interval(spark) is None
 
 
 @pytest.mark.parametrize(

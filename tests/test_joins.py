@@ -6,6 +6,7 @@ from streamlens.operators.joins import lookup, range_join, salted_join
 from streamlens.sinks.folder import JobFolder
 from streamlens.sinks.streams import batch_sink
 from streamlens.sources.tables import stream_table
+from streamlens.streaming.joins import salts_by_key
 from streamlens.streaming.runner import drain
 from tests.support import frame, rows
 
@@ -59,3 +60,10 @@ def test_salted_join_pairs_every_row_once(spark):
     skewed = spark.range(100).withColumn("key", F.least("id", F.lit(2)))
     other = frame(spark, "key long, name string", [(1, "one"), (2, "hot"), (3, "unused")])
     assert rows(salted_join(skewed, other, ["key"], F.col("id"), 4)) == rows(skewed.join(other, "key"))
+
+
+def test_only_hot_keys_are_salted_and_a_restart_keeps_their_salts(spark, out):
+    keys, folder = frame(spark, "key long", [(1,), (1000,)]), JobFolder(spark, out, "test")
+    backlog = spark.range(300).select(F.when(F.col("id") < 200, F.col("id")).otherwise(1000).alias("key"))
+    for stored in (backlog, backlog.limit(0)):
+        assert rows(keys.withColumn("salts", salts_by_key(folder, stored, "key"))) == [(1, 1), (1000, 6)]

@@ -40,14 +40,18 @@ def test_a_report_ends_with_its_shortest_partition(spark, data, out):
         ["0", "5", "0", "5", "0", "8", "0", "8"],
         ["1000", "1006", "0", "6", "1000", "991", "0", "-9"],
     ]
+    assert [len(line) for line in report_lines(out, "run_id=2")] == [8]
     assert rows(published(spark, out, "quarantine")) == [(2, 1, 0, '{"inputTS":1')]
 
 
 def test_a_committed_report_takes_its_stride_from_the_rate(spark, data, out):
-    data.add("experiment_runs", [(1, 1, 1, 0, config(transactional="true", rate=5))])
+    data.add("experiment_runs", [(run_id, 1, 1, 0, config(transactional="true", rate=5)) for run_id in (1, 2)])
     records = [(*row, 1 if row[2] < 6 else 2) for row in one_per_second([1] * 9)]
     data.add("output_log", [*records, (1, 0, 9, 9000, None, 1, "commit"), (1, 0, 10, 9000, None, 2, "abort")])
+    data.add("output_log", [(2, 0, 0, 0, "unreadable, and in no transaction")])
     committed_latency_report_job(spark, data.path, out)
+    assert rows(published(spark, out, "quarantine"), "run_id") == [(2,)]
+    assert report_lines(out, "run_id=2") == [["INPUT-0", "OUTPUT-0", "VISIBLE-0", "LATENCY-0"]]
     assert report_lines(out, "run_id=1")[1:] == [["2000", "2001", "9000", "7000"], ["5000", "5001", "9000", "4000"]]
 
 
@@ -78,6 +82,16 @@ def test_estimated_percentiles_keep_their_rank_error(spark, data):
         assert first - (0.0005 * n + 1) <= per_mille * n / 1000 <= last + (0.0005 * n + 1)
 
 
+def test_an_estimated_percentile_occurs_however_large_it_is(spark, data):
+    data.add("output_log", [(1, 0, 0, 0, record(123456789012345679))])
+    assert set(rows(latency_percentiles_approx(spark, data.path), "latency_ms")) == {(-123456789012345679,)}
+
+
+def test_a_replayed_dump_is_seen_whole_and_as_it_commits(spark, data):
+    data.add("output_log", [(1, 0, 0, 10, record(0)), (1, 0, 1, 20, record(5), 1), (1, 0, 2, 900, None, 1, "commit")])
+    assert rows(live_visibility_latency(spark, data.path), "seen_ms", "latency_ms") == [(10, 10), (900, 895)]
+
+
 def test_a_live_reader_starts_at_the_end_and_sees_records_when_they_commit(spark, data, out):
     def follow():
         latencies = live_visibility_latency(spark, data.path, out, attach_after_ms=None)

@@ -6,12 +6,15 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from streamlens.jobs.messages.keys import active_keys_approx, hot_keys_approx, route_by_key, stage_load_balance
-from streamlens.jobs.messages.state import replay_stable_enrich, slot_stateful_map, state_footprint
+from streamlens.jobs.messages.state import keyed_stateful_map, replay_stable_enrich, slot_stateful_map, state_footprint
+from streamlens.jobs.messages.windows import watermark_late_data
 from streamlens.operators.keyed import stateful_map
-from streamlens.session import BLOCK_WIDTH
+from streamlens.session import BLOCK_WIDTH, ROWS_PER_COMMIT
 from streamlens.sources.tables import SCHEMAS
+from streamlens.streaming.keyed_state import StatefulMap
 from tests.awkward import REWRITING_SEQ
 from tests.support import config, frame, rows
 
@@ -26,13 +29,47 @@ def test_the_first_message_of_a_key_can_both_write_and_rewrite(spark, probabilit
     assert rows(mapped, "n_seen", "n_writes") == list(enumerate(writes, start=1))
 
 
-def test_a_flood_of_equal_messages_is_counted_like_any_others(spark, configure):
+def test_a_flood_of_equal_messages_is_counted_like_any_others(spark):
     flood = [(REWRITING_SEQ, 5, 7, 0, 5)] * 40
     messages = frame(spark, SCHEMAS["messages"], with_keys([7, 8] * 6) + flood + [(0, 5, 7, 0, 5)] * 2)
-    unmerged = rows(stateful_map(messages, 1000, 0.0001))
-    configure({BLOCK_WIDTH: 8})
-    assert rows(stateful_map(messages, 1000, 0.0001)) == unmerged
-    assert max(n_writes for *_, n_writes, _ in unmerged) == 41
+    counted = rows(stateful_map(messages, 1000, 0.0001).where("msg_key = 7"), "n_seen", "n_writes")
+    assert counted == list(enumerate([1] * 5 + list(range(2, 42)) + [41] * 3, start=1))
+
+
+def test_a_job_stopped_inside_its_backlog_continues_from_there(spark, configure, monkeypatch, data, out):
+    configure({ROWS_PER_COMMIT: 4})
+    data.add("messages", with_keys([7, 8] * 6)[::-1])
+    map_range, steps = StatefulMap._map_range, []
+
+    def fail_once_in_the_second_range(self, messages, step):
+        steps.append(step)
+        if steps == [0, 1]:
+            raise OSError("planned death")
+        map_range(self, messages, step)
+
+    monkeypatch.setattr(StatefulMap, "_map_range", fail_once_in_the_second_range)
+    with pytest.raises(StreamingQueryException, match="planned death"):
+        keyed_stateful_map(spark, data.path, out)
+    mapped = keyed_stateful_map(spark, data.path, out)
+    assert rows(mapped, "seq", "n_seen") == [(seq, seq // 2 + 1) for seq in range(12)]
+    assert steps == [0, 1, 1, 2]
+
+
+def test_a_watermark_accounts_for_every_message(spark, configure, data):
+    configure({"spark.sql.shuffle.partitions": 2})
+    created_and_arrived = [(1500, 0), (3500, 10), (1600, 30_000), (2100, 30_000), (3600, 30_001)]
+    data.add("messages", [(seq, created, 0, 0, arrived) for seq, (created, arrived) in enumerate(created_and_arrived)])
+    assert rows(watermark_late_data(spark, data.path)) == [
+        (0, 1000, 1, 1500, 0, 1, True),
+        (0, 2000, 0, None, None, 1, True),
+        (0, 3000, 2, 3600, 4, 0, False),
+    ]
+
+
+def test_a_key_space_beyond_64_bits_still_has_a_footprint(spark, data):
+    data.add("experiment_runs", [(1, 1, 1, 0, config(state_bytes=2**62, parallelism=4, keys_per_part=2**62))])
+    data.add("input_log", [(1, 0, 0, 0, "0 5"), (1, 0, 1, 0, "0 -5")])
+    assert rows(state_footprint(spark, data.path)) == [(1, 0, 1, 1, None), (1, 3, 1, 1, None)]
 
 
 def test_slots_are_private_to_a_subtask_and_messages_pass_unchanged(spark, data, out):
@@ -71,6 +108,8 @@ def test_the_caller_supplies_the_derived_value(spark, data, out):
     data.add("messages", with_keys([0]))
     enriched = replay_stable_enrich(spark, data.path, out, derive=lambda now: (-now).alias("negated"))
     assert [sum(pair) for pair in rows(enriched, "now_ms", "negated")] == [0]
+    with pytest.raises(ValueError, match="negated.*cannot be resumed"):
+        replay_stable_enrich(spark, data.path, out)
 
 
 def test_routing_keeps_every_row_and_spreads_keys_evenly(spark, data, out):

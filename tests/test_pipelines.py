@@ -1,12 +1,15 @@
 """The configurable job, its sources and its sinks."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from streamlens.jobs.latency.reports import tick_sample
+from streamlens.jobs.pipelines.experiment import run_and_measure_job
 from streamlens.jobs.pipelines.load import generated_load_job, producer_feed_job, sequence_source
 from streamlens.jobs.pipelines.topic_jobs import (
     configured_job,
@@ -14,18 +17,20 @@ from streamlens.jobs.pipelines.topic_jobs import (
     keyed_window_job,
     processing_time_window_job,
 )
+from streamlens.operators.delivery import partition_ledger, partition_totals
 from streamlens.operators.latency import append_latencies
 from streamlens.operators.windows import Sliding
 from streamlens.plans.feed import FEED, stream_feed
 from streamlens.plans.pipeline import Pipeline, PipelineJob
+from streamlens.session import continuously
 from streamlens.sinks.folder import JobFolder
 from streamlens.sinks.streams import DISCARDED, discard_sink
 from streamlens.sinks.tables import VersionedFolder
 from streamlens.sources import kafka
 from streamlens.sources.generators import rate_source
-from streamlens.sources.tables import stream_table
+from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming.runner import drain_to_files, start
-from tests.support import config, published, rows, scramble
+from tests.support import config, every_write, published, record, report_lines, rows, scramble
 
 
 def topic(*payloads, first_offset=0):
@@ -49,15 +54,14 @@ def test_stages_keep_state_and_malformed_rows_are_set_aside_once(spark, data, ou
 
 
 def test_windows_stay_open_until_the_input_ends_and_are_then_written_once(spark, data, out):
-    final = VersionedFolder(spark, f"{out}/windows")
     data.add("input_log", topic("900 0"))
     keyed_window_job(spark, data.path, out, slide_ms=1000, end_of_input=False)
-    assert final.versions() == []
+    assert not Path(out, "windows").exists()
 
     data.add("input_log", topic("100 1000", first_offset=1))
     for _ in range(2):
         keyed_window_job(spark, data.path, out, slide_ms=1000)
-    assert rows(spark.read.parquet(final.path), "n", "payload") == [(2, '{"inputTS":900,"data":0,"key":419}')]
+    assert rows(every_write(spark, out, "windows"), "n", "payload") == [(2, '{"inputTS":900,"data":0,"key":419}')]
 
 
 def test_processing_time_windows_survive_a_restart_unchanged(spark, data, out):
@@ -72,6 +76,64 @@ def test_processing_time_windows_survive_a_restart_unchanged(spark, data, out):
     assert all(started_ms - 1001 < start_ms <= time.time() * 1000 for (start_ms,) in rows(after, "window_start_ms"))
 
 
+def test_a_running_job_writes_processing_time_windows_as_they_end(spark, data, out):
+    def written():
+        return every_write(spark, out, "windows").count() if list(Path(out).glob("windows/*/version=*")) else 0
+
+    data.add("input_log", topic("1 0", "2 1000"))
+    with ThreadPoolExecutor() as pool, continuously(spark, 200):
+        job, deadline = pool.submit(processing_time_window_job, spark, data.path, out), time.monotonic() + 120
+        while written() < 10 and not job.done() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        (query,) = spark.streams.active
+        written_while_running = written()
+        query.stop()
+        assert rows(job.result(), "msg_key", "n") == [(803, 2)] * 10
+    assert written_while_running == written() == 10
+
+
+def test_an_interrupted_experiment_loses_and_repeats_nothing(spark, data, out):
+    started = time.time()
+    payloads = ["60 0", "80 0", "oops", "70 1", "90 2"]
+    data.add("input_log", [(1, 0, offset, 100, payload) for offset, payload in enumerate(payloads, start=70)] * 2)
+    ((*counts, delay, latency),) = rows(run_and_measure_job(spark, data.path, out))
+    assert counts == [1, 0, 4, 4, 4, 0, 0, 752 + 752 + 241 + 730]
+    assert 0 <= delay <= 1000 * (time.time() - started) and latency == pytest.approx(delay + 25)
+
+    written = spark.read.parquet(f"{out}/output_log.parquet")
+    assert rows(written, "log_offset", "version") == [(0, 0), (1, 0), (2, 1), (3, 1)]
+    assert rows(spark.read.parquet(f"{out}/quarantine"), "raw_payload") == [("oops",)]
+    assert report_lines(f"{out}/latency", "run_id=1")[1][0] == "60"
+    assert report_lines(f"{out}/throughput", "run_id=1")[0] == ["TIME", "THROUGHPUT", "PART-0"]
+    assert rows(tick_sample(spark, out), "input_ts")[0] == (60,)
+
+
+def test_the_audit_of_a_topic_finds_what_is_missing_or_surplus(spark, data):
+    data.add("input_log", topic("1 1", "2 2"))
+    data.add("output_log", [(1, 0, offset, 9, record(1, 1)) for offset in range(3)])
+    ledger = partition_ledger(*(read_table(spark, data.path, name) for name in ("input_log", "output_log")))
+    assert rows(partition_totals(ledger)) == [(1, 0, 2, 3, 3, 1, 2, 0, None, 8.0)]
+
+
+def test_forward_stages_keep_slots_and_work_out_their_values(spark, data, out):
+    pipeline = Pipeline(depth=2, keyed=False, slots=10, random=True, timed=True, function=lambda now: -now)
+    job = PipelineJob(pipeline, JobFolder(spark, out, "test"))
+    data.add("input_log", topic("5 0", "6 1000"))
+    job.run(stream_table(spark, data.path, "input_log"))
+    assert rows(job.slot_state()) == [(1, 0, 1, 3, 2, 0), (1, 0, 2, 3, 2, 0)]
+    values = rows(spark.read.parquet(f"{out}/stage_values"), "random_no", "now_ms", "derived")
+    assert len({number for number, _, _ in values}) == 4 and all(now == -derived for _, now, derived in values)
+
+
+def test_a_key_space_beyond_64_bits_is_generated_as_far_as_its_keys_fit(spark, data, out):
+    vast = {"graph_only": "true", "rate": 3, "parallelism": 3, "keys_per_part": 2**62}
+    data.add("experiment_runs", [(1, 1, 1, 0, config(**vast)), (2, 1, 1, 0, config(**vast, shuffle="false"))])
+    keys = [key for _, _, key in rows(sequence_source(spark, data.path, seconds=1), "run_id", "seq", "msg_key")]
+    assert keys == [116803, 219986, 323169, 0, 2**62 + 1, None]
+    sums = [key_sum for *_, key_sum in rows(generated_load_job(spark, data.path, seconds=1))]
+    assert sums == [*(scramble(seq, 3 * 2**62, times=2) for seq in range(3)), *keys[3:]]
+
+
 def test_an_absurd_creation_time_does_not_stop_a_window_job(spark, data, out):
     data.add("input_log", topic(f"{-(2**63)} 0", f"{2**63 - 1} 0"))
     starts = rows(keyed_window_job(spark, data.path, out, slide_ms=1000), "window_start_ms")

@@ -4,6 +4,7 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from streamlens.jobs.catalog import all_jobs
 
@@ -20,19 +21,59 @@ def plan(spark, sample_data, capsys):
     return explain
 
 
+@pytest.fixture
+def explain_writes(monkeypatch):
+    """Print the plan of everything that is written."""
+
+    def explained(write):
+        def explain_and_write(writer, path):
+            writer._df.explain()
+            write(writer, path)
+
+        return explain_and_write
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, explained(getattr(DataFrameWriter, method)))
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_forced_broadcast_cross_join_or_row_wise_python(plan, configure, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert not re.search("Broadcast|CartesianProduct|EvalPython", plan(name))
 
 
+@pytest.mark.parametrize(
+    ("name", "writes", "shuffles"),
+    [
+        ("decode_messages", 1, 1),
+        ("ingest_output_log", 2, 2),
+        ("route_by_key", 1, 0),
+        ("generated_load_job", 2, 4),
+        ("throughput_report_job", 2, 8),
+        ("latency_report_job", 4, 12),
+    ],
+)
+def test_the_plans_of_jobs_that_write(spark, sample_data, configure, explain_writes, capsys, name, writes, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    JOBS[name](spark, str(sample_data / "sf0.001"))
+    plans = capsys.readouterr().out
+    assert not re.search("Broadcast|CartesianProduct|EvalPython", plans)
+    assert plans.count("Physical Plan") == writes and plans.count("Exchange") <= shuffles
+
+
+def test_rates_sort_the_polls_once(plan):
+    assert len(re.findall(r"\) Sort\n", plan("partition_throughput"))) == 1
+    assert len(re.findall(r"\) Window\n", plan("active_mean_throughput"))) == 2
+
+
 def test_filters_reach_the_scan(plan):
     assert "EqualTo(topic,benchmark-output)" in plan("recovery_impact")
     assert re.search(r"PushedFilters: .*EqualTo\(file_name,master\).*StringEndsWith", plan("failed_tasks"))
 
 
-def test_offsets_are_rebuilt_without_reading_payloads(plan):
-    assert "payload" not in plan("offsets_as_of")
+def test_offsets_are_rebuilt_from_one_scan_without_payloads(plan, explain_writes):
+    text = plan("offsets_as_of")
+    assert "payload" not in text and len(re.findall(r"FileScan parquet \[run_id#\w+,part_no#\w+,log_offset", text)) == 1
 
 
 def test_payloads_are_parsed_in_one_step_before_the_only_shuffle(plan):

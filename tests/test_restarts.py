@@ -1,6 +1,7 @@
 """Stream jobs give the same result however often they are stopped, or die, on the way."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,10 +9,12 @@ from pyspark.errors import StreamingQueryException
 from streamlens import storage
 from streamlens.jobs.catalog import all_jobs
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, every_write, rows
 
 pytestmark = pytest.mark.sweep
 
+DAY_US = 86_400_000_000
+
 STREAM_INPUTS = {
     "keyed_map_job": ["input_log"],
     "keyed_window_job": ["input_log"],
@@ -24,14 +27,13 @@ STREAM_INPUTS = {
     "latency_breakdown_stream": ["input_log", "output_log"],
     "auction_category_price": ["auctions", "bids"],
     "auction_new_sellers": ["persons", "auctions"],
-    "window_join": ["auctions", "bids"],
     "invalid_transitions": ["events"],
 }
 
 # These two jobs answer rows in the order of their stream; the others get theirs shuffled.
 STREAM_ORDER = {
     "keyed_stateful_map": lambda row: (row[4], row[1], row[0]),
-    "invalid_transitions": lambda row: (row[1] or 0, row[0], row[3] or ""),
+    "invalid_transitions": lambda row: row[1] or 0,
 }
 
 
@@ -64,3 +66,34 @@ def test_dying_after_every_commit_changes_no_row(spark, configure, monkeypatch,
             deaths += 1
     assert 0 < deaths < 10
     assert assert_matches_sql(result, job, data.path) > 0
+
+
+def test_a_join_that_dies_between_its_output_and_its_checkpoint_writes_no_pair_twice(spark, configure, data, out):
+    configure({"spark.sql.shuffle.partitions": 2})
+    job, everything = all_jobs()["window_join"], awkward_tables()
+    for batch_id in range(2):
+        for table in ("auctions", "bids"):
+            data.add(table, everything[table][batch_id::2])
+        job(spark, data.path, out)
+        for record in (f"{batch_id}", f".{batch_id}.crc"):
+            Path(out, "checkpoints", "pairs", "commits", record).unlink()
+        result = job(spark, data.path, out)
+    assert assert_matches_sql(result, job, data.path) > 0
+
+
+@pytest.mark.parametrize(
+    "name", ["keyed_window_job", "forward_window_job", "auction_hot_items", "auction_new_sellers", "top_value_window"]
+)
+def test_more_input_after_the_end_writes_no_window_twice(spark, configure, data, out, name):
+    configure({"spark.sql.shuffle.partitions": 2})
+    counts = []
+    for day in (1, 2):
+        data.add("input_log", [(1, 0, day, 0, f"{day * DAY_US} 0")])
+        data.add("bids", [(day, day, 5, day * DAY_US)])
+        data.add("persons", [(day, None, None, None, None, day * DAY_US)])
+        data.add("auctions", [(day, day, 10, None, None, 1, 1, day * DAY_US)])
+        data.add("events", [(day, day * DAY_US, 1, "view", 1.0)])
+        result = all_jobs()[name](spark, data.path, out)
+        counts.append(result.count())
+    assert counts[1] == 2 * counts[0] > 0
+    assert rows(every_write(spark, out, "windows"), *result.columns) == rows(result)

@@ -13,7 +13,7 @@ from streamlens.sinks.folder import JobFolder
 from streamlens.sinks.results_store import load_runs, store_runs
 from streamlens.sinks.tables import KeyedTable, VersionedFolder
 from streamlens.sources.tables import SCHEMAS
-from tests.support import Dataset, frame, polls, rows
+from tests.support import Dataset, every_write, frame, polls, rows
 
 PAIRS = "key long, value long"
 
@@ -28,13 +28,31 @@ def test_a_version_is_written_once_and_a_failed_write_leaves_nothing_to_read(spa
     assert rows(log.read("id long")) == rows(spark.read.parquet(out), "id") == [(0,), (1,)]
 
 
-def test_keyed_table_follows_a_dictionary_across_snapshots(spark, out):
+def test_keyed_table_follows_a_dictionary_across_merges(spark, out):
     table, expected = KeyedTable(spark, out, PAIRS, ["key"], max_changes=2), {}
     for changes in ({1: 1, 2: 2, 3: None}, {None: 5, 1: 10}, {2: None}, {2: 20, None: 6}, {1: None, 9: None}):
         table.upsert(frame(spark, PAIRS, changes.items()), delete_if=F.isnull("value"))
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert dict(rows(table.read())) == expected
-    assert VersionedFolder(spark, f"{out}/snapshots").versions() == [0, 3]
+    assert VersionedFolder(spark, f"{out}/snapshots").versions() == [0]
+    assert VersionedFolder(spark, f"{out}/changes-1").versions() == [3]
+
+
+def test_a_growing_table_is_never_rewritten_as_a_whole(spark, out):
+    table = KeyedTable(spark, f"{out}/table", PAIRS, ["key"], max_changes=1)
+    for key in range(6):
+        table.upsert(frame(spark, PAIRS, [(key, key)]))
+    assert rows(table.read()) == [(key, key) for key in range(6)]
+    assert rows(every_write(spark, out, "table").groupBy("key").count()) == list(enumerate([1, 3, 3, 3, 3, 1]))
+
+
+def test_replacing_writes_only_the_differences(spark, out):
+    table = KeyedTable(spark, f"{out}/table", PAIRS, ["key"])
+    table.replace(frame(spark, PAIRS, [(1, None), (2, 2), (3, 3), (4, 4)]))
+    for _ in range(2):
+        table.replace(frame(spark, PAIRS, [(1, None), (2, 20), (5, 5)]), among=frame(spark, "key long", [(3,)]))
+    assert rows(table.read()) == [(1, None), (2, 20), (4, 4), (5, 5)]
+    assert rows(every_write(spark, out, "table/changes"), "key", "_deleted") == [(2, False), (3, True), (5, False)]
 
 
 def test_a_replayed_batch_is_not_accumulated_twice(spark, out):
@@ -69,9 +87,9 @@ def test_any_text_survives_the_results_store_and_a_large_run_gets_several_files(
     stored = load_runs(spark, out)
     assert [rows(stored[name]) for name in ("config", "kills", "offsets")] == list(tables.values())
 
-    offset_files = Path(out).glob("run_id=0/*/table=offsets/part-*")
+    offset_files = Path(out).glob("run_id=0/table=offsets/part-*")
     assert [file.read_text().splitlines()[0] for file in offset_files] == ["topic\tpart_no\ttime_ms\thigh_offset"] * 3
-    assert [file.read_text() for file in Path(out).glob("run_id=10/*/table=kills/part-*")] == ["#x 0 1 -5\n"]
+    assert [file.read_text() for file in Path(out).glob("run_id=10/table=kills/part-*")] == ["#x 0 1 -5\n"]
 
 
 def test_storing_a_run_again_replaces_it_and_no_other(spark, data, out, tmp_path):
@@ -86,3 +104,5 @@ def test_storing_a_run_again_replaces_it_and_no_other(spark, data, out, tmp_path
     contents = rows(results_store_job(spark, again.path, out))
     assert contents == [(1, 1, 1, "new", 0, 2, None, 4), (2, 1, 2, "other", 1, 0, 6, None)]
     assert sorted(Path(out, "store", "run_id=2").rglob("*")) == untouched
+    files = Path(out, "store", "run_id=1").rglob("part-*")
+    assert sorted(file.parent.name for file in files) == ["table=config", "table=offsets"]

@@ -27,11 +27,13 @@ def test_decoding_splits_messages_from_malformed_rows(spark, data, out):
     data.add("input_log", [(1, 0, 0, 0, "17 3 extra"), (1, 0, 1, 0, "17  3")] * 2)
     with pytest.raises(PySparkException, match="run 1, partition 0, offset 1"):
         decode_messages(spark, data.path, out, strict=True)
-    assert not Path(out).exists()
+    assert not list(Path(out).glob("*/version=*"))
 
     decode_messages(spark, data.path, out)
-    assert rows(published(spark, out, "messages")) == [(1, 0, 0, 17, 3, 352)]
-    assert rows(published(spark, out, "quarantine")) == [(1, 0, 1, "17  3")]
+    assert rows(published(spark, out, "decoded")) == [
+        (1, 0, 0, True, 17, 3, 352, None, "messages"),
+        (1, 0, 1, False, None, None, None, "17  3", "quarantine"),
+    ]
 
 
 def test_overlapping_dumps_load_into_one_table(spark, data, out, tmp_path):

@@ -5,11 +5,12 @@ import math
 import pytest
 
 from streamlens.jobs.workloads.auctions import auction_category_price, auction_hot_items, auction_local_items
-from streamlens.jobs.workloads.events import incremental_learning_job, invalid_transitions
+from streamlens.jobs.workloads.events import invalid_transitions
+from streamlens.jobs.workloads.learning import incremental_learning_job, work_time_forecast
 from streamlens.operators.events import ALLOWED_STEPS
 from streamlens.sinks.folder import JobFolder
 from streamlens.streaming.keyed_state import StateMachine
-from tests.support import rows
+from tests.support import every_write, published, rows
 
 SECOND = 1_000_000
 HOUR = 3600 * SECOND
@@ -50,6 +51,26 @@ def test_the_state_machine_remembers_and_sets_late_events_aside(spark, data, out
     assert rows(StateMachine(JobFolder(spark, out, "test"), ALLOWED_STEPS).late(), "event_id") == [(0,)]
 
 
+@pytest.mark.parametrize("cut", [1, 2, 3])
+def test_a_cut_between_equal_times_changes_no_alert(spark, data, out, cut):
+    events = [(1, 10, 7, "signup"), (3, 20, 7, "view"), (2, 20, 7, "purchase")]
+    for part in filter(None, (events[:cut], events[cut:])):
+        data.add("events", part)
+        alerts = rows(invalid_transitions(spark, data.path, out))
+    assert alerts == [(7, 1, 2, "signup", "purchase")]
+    assert every_write(spark, out, "alerts").count() == 1
+    with pytest.raises(ValueError, match="cannot be resumed"):
+        invalid_transitions(spark, data.path, out, allowed={"view": ["view"]})
+
+
+def test_the_forecast_beats_a_constant_and_answers_each_request_once(spark, sample_data, out):
+    data_dir = sample_data / "sf0.01"
+    requests = spark.read.parquet(str(data_dir / "work_requests.parquet")).distinct()
+    assert rows(work_time_forecast(spark, str(data_dir), out), "request_id") == rows(requests, "request_id")
+    ((n, rmse, constant_rmse),) = rows(published(spark, out, "quality"))
+    assert n > 0.7 * requests.count() and rmse < 0.6 * constant_rmse
+
+
 def test_the_model_improves_across_a_restart_and_never_rescores(spark, data, out):
     def day(number):
         hours = [24 * number + quarter / 4 for quarter in range(96)]
