@@ -9,17 +9,20 @@ of them meet:
 4. Two sets can only link if they share one of the rarest tokens of each: their prefixes. Sets are dealt into
    shards by a prefix token, every shard is a tree, and two trees meet if their prefixes do.
 
+In a huge group of near copies every tree would meet every other. So its trees first meet just one of them, the hub.
+What that connects is a core, whose trees need not meet each other any more: a further link would change no component.
+
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.arrays import offsets_of, run_heads, scramble, split_words
@@ -27,19 +30,22 @@ from streamlens.llm.batches import Batches, Columns, map_batches, map_partitions
 from streamlens.llm.components import Forest, connected_components
 from streamlens.llm.signature_tree import TokenSets, similar_pairs
 from streamlens.llm.tables import broadcast_if_few, save, texts_of
+from streamlens.operators.joins import lookup
 
 # The screen reads this many percent of a set beyond what a partner may lack. More lets less boilerplate through.
 _SCREEN_MARGIN = 8
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def jaccard_components(docs: DataFrame, *, n_words: int = 5, percent: int = 80, shard_sets: int = 512) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, *, n_words: int = 5, percent: int = 80, shard_sets: int = 512, count_links: bool = False
+) -> DataFrame:
     """Link the rows of (``doc_id``, ``text``) whose sets of shingles have a similarity of ``percent`` or more.
 
     A shingle is ``n_words`` consecutive words with A to Z in lower case; a shorter text is one shingle. Returns,
-    for each row, ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``n_links``.
-    Pairs are counted but never listed. Exact copies cost linear time; a group of m near copies is
-    ``(m / shard_sets)² / 2`` tasks' worth of bounded work.
+    for each row, ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to. ``count_links``
+    adds ``n_links``, which takes time quadratic in the size of a group of near copies. Pairs are never listed, and a
+    task holds two trees of about ``shard_sets`` sets at most.
 
     A text without words, null included, has an empty set and links with nothing, as does a row without an id.
     Rows that share an id are one document, which has the largest of their sets. Long texts are taken whole.
@@ -58,21 +64,23 @@ def jaccard_components(docs: DataFrame, *, n_words: int = 5, percent: int = 80,
 
     suspects = _screen(texts, classes, n_words, percent)
     sets = _token_sets(texts, suspects, n_words, percent)
-    found = save(_join_trees(sets, percent, shard_sets))
-    components = connected_components(found.select("node", "other"))
-    degrees = found.groupBy("node").agg(F.sum("degree").alias("degree"))
-
-    linked = classes.join(components, "node", "left").join(degrees, "node", "left")
-    per_class = linked.select(
-        "digest",
-        F.coalesce("component_id", "node").alias("component_id"),
-        (F.col("copies") - 1 + F.coalesce("degree", F.lit(0))).alias("n_links"),
-    )
+    trees, known = _plant(sets.withColumn("core", F.lit(None).cast("long")), shard_sets), []
+    if not count_links and trees.where("is_hub").count():
+        near_hubs = connected_components(_join_trees(trees, F.col("is_hub"), percent))
+        trees = _plant(sets.join(_cores(near_hubs, shard_sets), "node", "left"), shard_sets)
+        known.append(near_hubs)
+    found = save(_join_trees(trees, F.lit(True), percent))
+    components = connected_components(reduce(DataFrame.union, known, found.select("node", "other")))
+
+    per_class, counted = classes.drop("size").join(components, "node", "left"), []
+    if count_links:
+        per_class = per_class.join(found.groupBy("node").agg(F.sum("degree").alias("degree")), "node", "left")
+        counted.append((F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("degree", F.lit(0))).alias("n_links"))
     return texts_of(docs).join(documents.join(per_class, "digest"), "doc_id", "left").select(
         "doc_id",
         F.coalesce("size", F.lit(0)).alias("n_shingles"),
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("component_id", "node", "doc_id").alias("component_id"),
+        *counted,
     )
 
 
@@ -119,7 +127,10 @@ def _screen(texts: DataFrame, classes: DataFrame, n_words: int, percent: int) ->
 
 
 def _token_sets(texts: DataFrame, suspects: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """Each suspect's shared ``tokens`` and their ``weights``, rarest first; its ``prefix``; and its ``home`` token."""
+    """Each suspect's shared ``tokens`` and their ``weights``, rarest first; its ``prefix``; and its ``home`` token.
+
+    Its ``reach`` is the size of the largest set with which it has enough shared shingles to link.
+    """
 
     def list_shingles(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"], n_words)
@@ -151,24 +162,54 @@ def _token_sets(texts: DataFrame, suspects: DataFrame, n_words: int, percent: in
         .withColumn("prefix", F.slice("shared", 1, prefix_length))
         .withColumns({"tokens": F.col("shared.token"), "weights": F.col("shared.weight")})
         .select(
+            "node",
             F.struct("size", "node", "copies", "tokens", "weights").alias("set"),
+            F.expr(f"n_shared * {100 + percent} div {percent} - size").alias("reach"),
             F.col("prefix.token").alias("prefix"),
             F.array_max(ranked)["token"].alias("home"),
         )
     )
 
 
-def _join_trees(sets: DataFrame, percent: int, shard_sets: int) -> DataFrame:
-    """For each meeting of two trees, the linked sets: ``node``, its ``degree`` there, and the least ``other``."""
-    homes = save(sets.groupBy("home").agg(F.ceil(F.count("*") / shard_sets).alias("shards")))
-    sharded = sets.join(homes, "home").withColumn("shard", F.xxhash64("home", F.pmod(F.xxhash64("set.node"), "shards")))
-    prefixes = F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("prefixes")
-    trees = save(sharded.groupBy("shard").agg(F.sort_array(F.collect_list("set")).alias("sets"), prefixes))
+def _plant(sets: DataFrame, shard_sets: int) -> DataFrame:
+    """One row per tree. The sets of one home and core are dealt into as many as it takes; the first is their hub."""
+    grouped = sets.withColumn("group", F.xxhash64("home", "core"))
+    sizes = save(grouped.groupBy("group").agg(F.ceil(F.count("*") / shard_sets).alias("shards")))
+    number = F.pmod(F.xxhash64("node"), "shards")
+    shard, is_hub = F.xxhash64("group", number), (F.col("shards") > 1) & (number == 0)
+    return save(
+        grouped.join(sizes, "group")
+        .groupBy(shard.alias("shard"), is_hub.alias("is_hub"), "core")
+        .agg(
+            F.sort_array(F.collect_list("set")).alias("sets"),
+            F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("prefixes"),
+            F.min("set.size").alias("smallest"),
+            F.max("reach").alias("reach"),
+        )
+    )
+
+
+def _cores(components: DataFrame, shard_sets: int) -> DataFrame:
+    """The ``core`` of each ``node`` whose component fills a tree."""
+    large = save(components.groupBy("component_id").count().where(F.col("count") >= shard_sets))
+    return components.join(large, "component_id", "left_semi").withColumnRenamed("component_id", "core")
+
+
+def _join_trees(trees: DataFrame, is_host: Column, percent: int) -> DataFrame:
+    """Let each host meet the trees that may link with it, but none of its own core.
+
+    Returns, for each meeting, the linked sets: ``node``, its ``degree`` there, and the least ``other`` that it reaches.
+    """
+    index = trees.select("shard", "core", "smallest", "reach", "is_hub", F.explode("prefixes").alias("token"))
+    guests = index.select("token", *(F.col(name).alias(f"guest_{name}") for name in index.columns[:4]))
+    # Cores are paired before their trees are, so the pairs within a core are never even enumerated.
+    invited = index.where(is_host).join(guests.select("token", "guest_core").distinct(), "token")
+    meetings = lookup(invited.where("(core = guest_core) IS NOT TRUE"), guests, ["token", "guest_core"])
+    ends = F.least("shard", "guest_shard").alias("shard"), F.greatest("shard", "guest_shard").alias("facing")
+    hopeful = meetings.where("reach >= guest_smallest AND guest_reach >= smallest").select(*ends).distinct()
 
-    index = trees.select("shard", F.explode("prefixes").alias("token"))
-    meetings = index.join(index.withColumnRenamed("shard", "facing"), "token").where("shard <= facing")
     facing = trees.select(F.col("shard").alias("facing"), F.col("sets").alias("facing_sets"))
-    pairs = meetings.select("shard", "facing").distinct().join(trees.drop("prefixes"), "shard").join(facing, "facing")
+    pairs = hopeful.join(trees.select("shard", "sets"), "shard").join(facing, "facing")
     rows = pairs.select("sets", F.when(F.col("shard") != F.col("facing"), F.col("facing_sets")).alias("facing_sets"))
     return map_partitions(rows, partial(_traverse, percent=percent), "node long, other long, degree long")
 

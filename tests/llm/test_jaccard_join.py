@@ -6,14 +6,15 @@ from random import Random
 import numpy as np
 import pytest
 
-from streamlens.llm import signature_tree
+from streamlens.llm import jaccard_join, signature_tree
 from streamlens.llm.arrays import offsets_of
+from streamlens.llm.batches import map_partitions
 from streamlens.llm.components import connected_components
 from streamlens.llm.jaccard_join import jaccard_components
 from streamlens.llm.queries import near_duplicate_groups
 from streamlens.llm.signature_tree import TokenSets, similar_pairs
 from tests.llm import brute_force
-from tests.llm.corpora import documents, sample_texts, tangled_texts
+from tests.llm.corpora import documents, prose, sample_texts, tangled_texts
 from tests.support import frame, rows
 
 
@@ -30,13 +31,27 @@ def token_sets(sets):
     return TokenSets(np.array(list(map(weight, sets))), offsets_of(list(map(len, sets))), tokens, 1 + tokens % 3)
 
 
-def test_a_group_split_into_many_trees_loses_no_link(spark, without_broadcasts):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_group_split_into_many_trees_loses_no_link(spark, without_broadcasts, count_links):
     texts = tangled_texts()
-    assert by_id(jaccard_components(documents(spark, texts.items()), shard_sets=8)) == brute_force.jaccard_groups(texts)
+    found = jaccard_components(documents(spark, texts.items()), shard_sets=4, count_links=count_links)
+    assert by_id(found) == {n: group[: 2 + count_links] for n, group in brute_force.jaccard_groups(texts).items()}
+
+
+def test_the_trees_of_a_core_do_not_all_meet(spark, monkeypatch):
+    def counting(meetings, *arguments):
+        counts.append(meetings.count())
+        return map_partitions(meetings, *arguments)
+
+    counts, text = [], prose(Random(1), 100)
+    monkeypatch.setattr(jaccard_join, "map_partitions", counting)
+    found = jaccard_components(documents(spark, [(n, f"{text} {n}") for n in range(2000)]), shard_sets=20)
+    assert set(rows(found, "component_id")) == {(0,)}
+    assert sum(counts) <= 2 * 100 + 1
 
 
 def test_the_query_on_the_sample(spark, sample_data):
-    expected = brute_force.jaccard_groups(sample_texts(sample_data))
+    expected = {n: group[:2] for n, group in brute_force.jaccard_groups(sample_texts(sample_data)).items()}
     assert by_id(near_duplicate_groups(spark, str(sample_data / "sf0.001"))) == expected
 
 
@@ -46,7 +61,7 @@ def test_the_threshold_is_inclusive_and_odd_ids_have_a_defined_result(spark):
 
     at_threshold = [(1, counting(100)), (2, counting(80)), (3, counting(100, "x")), (4, counting(79, "x"))]
     odd = [(2, counting(80)), (1, "a second text"), (None, counting(100))]
-    assert rows(jaccard_components(documents(spark, at_threshold + odd))) == [
+    assert rows(jaccard_components(documents(spark, at_threshold + odd), count_links=True)) == [
         *[(1, 100, 1, 1)] * 2,
         *[(2, 80, 1, 1)] * 2,
         (3, 100, 3, 0),
