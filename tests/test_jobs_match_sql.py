@@ -29,8 +29,8 @@ def run(job, spark, data_dir, out):
 
 @pytest.mark.parametrize("job", JOBS)
 def test_on_sample_tables(spark, sample_data, out, job):
-    data_dir = str(sample_data / "sf0.001")
-    assert_matches_sql(run(job, spark, data_dir, out), job, data_dir)
+    data_dir = str(sample_data / "sf0.01")
+    assert assert_matches_sql(run(job, spark, data_dir, out), job, data_dir) > 0
 
 
 @pytest.mark.parametrize("job", JOBS)
