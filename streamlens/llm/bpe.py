@@ -8,6 +8,7 @@ encoded again, and widened until its ends agree with what the two sides had.
 
 import json
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -31,22 +32,38 @@ _ID = np.dtype("<u4")
 _MOST_REMEMBERED_WORDS, _LONGEST_REMEMBERED_WORD = 400_000, 64
 _WORD_END = re.compile(rb"(?<=\S)\s")
 _LAST_WORD_END = re.compile(rb".*\S(?=\s)", re.DOTALL)
-_SPACING_PROBE = " It's  a\ttest,\n12 34 . , <|x|>\r\x0b\x0cÉté ́a "
+_LEADING_LETTERS = re.compile(rb"[A-Za-z]++(?![\x80-\xff])")
+# A tokenizer gets a shortcut only if that leaves the ids of this text as they are.
+_PROBE = " It's  a\tTEST,\n12 34 . , <|x|>\r\x0b\x0cÉté \u0301a McQuirkle3d snake_case! ".encode()
 
 
 class Encoder(dict[bytes, bytes]):
-    """Encodes UTF-8 to packed ids. As a dictionary, it remembers the ids of a bounded number of words."""
+    """Encodes UTF-8 to packed ids.
+
+    Where the tokenizer drops white space, this is a dictionary of the ids of a bounded number of words. Where it also
+    treats a run of letters apart and in lower case, ASCII letters go straight to its BPE model.
+    """
 
     def __init__(self, definition: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        probe = _SPACING_PROBE.encode()
-        self._drops_spacing = self._tokenize(probe) == b"".join(map(self._tokenize, probe.split()))
+        self._merge = self.tokenizer.model.tokenize
+        expected, added = self._tokenize(_PROBE), self.tokenizer.get_added_tokens_decoder().values()
+        self._drops_spacing = b"".join(map(self._tokenize, _PROBE.split())) == expected
+        self._splits_letters = self._drops_spacing and not any(token.content[0].isalpha() for token in added)
+        if self.encode(_PROBE) != expected:
+            self._splits_letters = False
+            self.clear()
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._tokenize(word)
+        if not (letters := self._splits_letters and _LEADING_LETTERS.match(word)):
+            ids = self._tokenize(word)
+        elif (stem := letters[0].lower()) == word:
+            ids = _packed([token.id for token in self._merge(word.decode())])
+        else:
+            ids = self[stem] + self[word[len(stem) :]]
         if len(self) >= _MOST_REMEMBERED_WORDS:
             self.clear()
         if len(word) <= _LONGEST_REMEMBERED_WORD:
@@ -71,7 +88,7 @@ class Encoder(dict[bytes, bytes]):
                 return
 
     def _tokenize(self, text: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, _ID).tobytes()
+        return _packed(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -127,6 +144,10 @@ def decode_batch(ids: pa.Array, definition: str) -> pa.Array:
     return pa.array(map(decoder.decode, tokens.to_pylist()), pa.string()) if decoder else pc.binary_join(tokens, " ")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     return Encoder(definition)

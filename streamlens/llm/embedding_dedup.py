@@ -36,17 +36,20 @@ def find_similar_vectors(
     pair right at the threshold with probability ``recall``; closer pairs and larger groups are found more surely.
 
     A row links with nothing if its id, label or vector is null, or its vector is zero or has a null or non-finite
-    component. Vectors of different lengths never link. Rows that share an id are one vector, the least of theirs.
+    component. Vectors of different lengths never link. Rows that share an id are the one of them with the least hash.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = rows.dropna().where(is_finite & F.exists("embedding", lambda value: value != 0))
-    vectors = usable.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("value"))
+    digest = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low")))
+    vectors = usable.withColumn("digest", digest)
 
     # Equal vectors, however many, take part as one node.
-    classes = save(vectors.groupBy("value").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    space = F.struct("value.label", F.size("value.embedding").alias("length"))
-    nodes = classes.select("node", "copies", space.alias("space"), "value.embedding")
+    members = save(vectors.groupBy("vec_id").agg(F.min("digest").alias("digest")))
+    classes = save(members.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    firsts = vectors.withColumnRenamed("vec_id", "node").dropDuplicates(["node", "digest"])
+    space = F.struct("label", F.size("embedding").alias("length")).alias("space")
+    nodes = save(firsts.join(classes, ["node", "digest"]).select("node", "copies", space, "embedding"))
     largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     passes = passes_needed(largest, threshold, window, recall)
     components = connected_components(_window_links(nodes, threshold, window, passes, seed))
@@ -54,13 +57,12 @@ def find_similar_vectors(
 
     found = classes.join(components, "node", "left").join(degrees, "node", "left")
     per_class = found.select(
-        "value",
+        "digest",
         (F.col("copies") - 1 + F.coalesce("degree", F.lit(0))).alias("n_links"),
         F.coalesce("component_id", "node").alias("component_id"),
     )
     component_id = F.coalesce("component_id", "vec_id")
-    per_vector = vectors.join(per_class, "value").drop("value")
-    return rows.join(per_vector, "vec_id", "left").select(
+    return rows.join(members.join(per_class, "digest"), "vec_id", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),

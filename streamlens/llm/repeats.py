@@ -28,6 +28,7 @@ from streamlens.llm.tables import attach, save, texts_of
 
 # A long document is a separate home, and a separate passage, every so many bytes.
 _PAGE = 1 << 14
+_PASSAGES_PER_PART = 512
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -148,9 +149,8 @@ def _cut_passages(batch: pa.RecordBatch, length: int) -> Columns:
 
 def _compare_at_home(passages: DataFrame, length: int, home_bytes: int) -> DataFrame:
     """Runs of windows as (``doc_id``, ``start``, ``n_windows``, ``text``): repeats, or with a text if still open."""
-    sizes = passages.groupBy("home").agg(
-        F.ceil(F.sum(F.length("text")) / home_bytes).alias("parts"), (F.min("doc_id") < F.max("doc_id")).alias("shared")
-    )
+    parts = F.ceil(F.greatest(F.sum(F.length("text")) / home_bytes, F.count("*") / _PASSAGES_PER_PART))
+    sizes = passages.groupBy("home").agg(parts.alias("parts"), (F.min("doc_id") < F.max("doc_id")).alias("shared"))
     part = F.xxhash64("home", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
     dealt = passages.join(save(sizes.where("shared")), "home").select(
         part.alias("part"), (F.col("parts") > 1).alias("is_split"), "doc_id", "start", "text"

@@ -1,33 +1,37 @@
 """Spark's join of two streams, with the rows of hot keys spread over many tasks."""
 
 import json
+import math
 from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.numbers import div
 from streamlens.session import task_count
 from streamlens.sinks.folder import JobFolder
 
+_MOST_HOT_KEYS = 64
+_SALTS_PER_SHARE = 8
 _SALTS_WITHOUT_BACKLOG = 8
 
 
 def salts_by_key(folder: JobFolder, backlog: DataFrame, key: str) -> Column:
     """Among how many tasks ``salted_join`` should divide each value of the integer ``key``.
 
-    A key gets two tasks for each task's share of the stored ``backlog`` that it holds, so only hot keys have their
-    partners copied, and there are at most two of those per task. Without a backlog, every key gets a few.
-    Rows in a join's state cannot move, so the decision is made at the first start and kept in the job folder.
+    The hottest keys of the stored ``backlog`` get several tasks for each task's share of it that they hold, so only
+    their partners are copied. Without a backlog, every key gets a few. Rows in a join's state cannot move, so the
+    decision is made at the first start and kept in the job folder.
     """
     tasks = task_count(folder.spark)
 
     def decide() -> str:
         if not (total := backlog.count()):
             return json.dumps([min(tasks, _SALTS_WITHOUT_BACKLOG), []])
-        shares = backlog.dropna(subset=key).groupBy(key).agg(div(F.count("*") * 2 * tasks, total).alias("salts"))
-        return json.dumps([1, shares.where("salts > 0").select(key, F.col("salts") + 1).collect()])
+        counts = backlog.dropna(subset=key).groupBy(key).count()
+        hottest = counts.orderBy(F.desc("count"), key).limit(_MOST_HOT_KEYS).collect()
+        salts = {value: min(tasks, math.ceil(_SALTS_PER_SHARE * tasks * count / total)) for value, count in hottest}
+        return json.dumps([1, [pair for pair in salts.items() if pair[1] > 1]])
 
     usual, hot = json.loads(folder.remembered("salts", decide))
     return F.coalesce(_look_up(hot, key), F.lit(usual)) if hot else F.lit(usual)

@@ -2,9 +2,11 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import SparkSession
 
 from streamlens.session import build_session
@@ -68,3 +70,23 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], Non
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="module")
+def together(spark: SparkSession) -> Iterator[Callable[[pytest.FixtureRequest, Callable], None]]:
+    """Run ``check(session, name)`` for all selected cases of a test side by side, and report on the current one.
+
+    A job on a tiny table leaves most cores idle. Each case gets a session of its own.
+    """
+    outcomes: dict[str, Future] = {}
+
+    def report(request: pytest.FixtureRequest, check: Callable[[SparkSession, str], None]) -> None:
+        for case in request.session.items:
+            if getattr(case, "function", None) is request.function and case.nodeid not in outcomes:
+                outcomes[case.nodeid] = pool.submit(check, spark.newSession(), case.callspec.params["name"])
+        outcomes[request.node.nodeid].result()
+
+    ensure_callback_server_started(spark.sparkContext._gateway)  # as the first batch handler would, but only once
+    pool = ThreadPoolExecutor(4)
+    yield report
+    pool.shutdown(cancel_futures=True)

@@ -17,7 +17,7 @@ from streamlens.llm.queries import TOKENIZER_FILE, token_digests
 from tests.llm.corpora import documents, sample_texts, tangled_texts
 from tests.support import rows
 
-PIECES = [*" \n\t\x0b\x1c\u00a0\u3000'sAΣİß1.測😀", "  ", "e\u0301", "\u0301", "the", "ing", "'ll", "<|endoftext|>"]
+PIECES = [*" \n\t\x0b\x1c\u00a0\u3000'sAΣİß1._z測😀", "  ", "e\u0301", "\u0301", "the", "ing", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER_FILE, "byte_bpe_50k.json"])

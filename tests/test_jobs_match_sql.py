@@ -1,17 +1,16 @@
-"""Every job whose result SQL can state is held to that SQL, on the sample tables and on awkward ones."""
-
-import inspect
+"""Every job runs on the sample tables. Where SQL can state its result, it is held to that, on awkward tables too."""
 
 import pytest
 
 from streamlens.jobs.catalog import all_jobs, equivalent_sql
-from streamlens.session import BLOCK_WIDTH, BYTES_PER_BATCH
+from streamlens.session import BLOCK_WIDTH, BYTES_PER_BATCH, ROWS_PER_COMMIT
 from tests.awkward import awkward_tables
-from tests.support import Dataset, assert_matches_sql
+from tests.support import Dataset, assert_matches_sql, rows
 
 pytestmark = pytest.mark.sweep
 
-JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if equivalent_sql(job)]
+JOBS = all_jobs()
+WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
 
 
 @pytest.fixture(scope="module")
@@ -23,17 +22,22 @@ def awkward(tmp_path_factory) -> Dataset:
     return data
 
 
-def run(job, spark, data_dir, out):
-    return job(spark, data_dir, out) if "out_dir" in inspect.signature(job).parameters else job(spark, data_dir)
+@pytest.mark.parametrize("name", JOBS)
+def test_on_sample_tables(request, together, sample_data, name):
+    def check(session, name):
+        data_dir = str(sample_data / "sf0.01")
+        result = JOBS[name](session, data_dir)
+        assert (assert_matches_sql(result, JOBS[name], data_dir) if name in WITH_SQL else len(rows(result))) > 0
 
+    together(request, check)
 
-@pytest.mark.parametrize("job", JOBS)
-def test_on_sample_tables(spark, sample_data, out, job):
-    data_dir = str(sample_data / "sf0.01")
-    assert assert_matches_sql(run(job, spark, data_dir, out), job, data_dir) > 0
 
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_awkward_rows_in_tiny_blocks_and_several_micro_batches(request, together, awkward, name):
+    def check(session, name):
+        settings = {BLOCK_WIDTH: 40, BYTES_PER_BATCH: 1, ROWS_PER_COMMIT: 250, "spark.sql.shuffle.partitions": 3}
+        for key, value in settings.items():
+            session.conf.set(key, str(value))
+        assert assert_matches_sql(JOBS[name](session, awkward.path), JOBS[name], awkward.path) > 0
 
-@pytest.mark.parametrize("job", JOBS)
-def test_on_awkward_rows_in_tiny_blocks_and_several_micro_batches(spark, configure, awkward, out, job):
-    configure({BLOCK_WIDTH: 40, BYTES_PER_BATCH: 1, "spark.sql.shuffle.partitions": 3})
-    assert assert_matches_sql(run(job, spark, awkward.path, out), job, awkward.path) > 0
+    together(request, check)

@@ -66,4 +66,4 @@ def test_only_hot_keys_are_salted_and_a_restart_keeps_their_salts(spark, out):
     keys, folder = frame(spark, "key long", [(1,), (1000,)]), JobFolder(spark, out, "test")
     backlog = spark.range(300).select(F.when(F.col("id") < 200, F.col("id")).otherwise(1000).alias("key"))
     for stored in (backlog, backlog.limit(0)):
-        assert rows(keys.withColumn("salts", salts_by_key(folder, stored, "key"))) == [(1, 1), (1000, 6)]
+        assert rows(keys.withColumn("salts", salts_by_key(folder, stored, "key"))) == [(1, 1), (1000, 8)]
