@@ -11,32 +11,50 @@ from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.llm.batches import Batches, Columns, map_partitions, transpose
+from streamlens.llm.batches import Batches, Columns, map_partitions, numbers, transpose
+from streamlens.llm.tables import broadcast_if_few, save
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
+TURNS_PER_PART = 256
 
+_EVENT = ("conv_id", "part", "turn", "message_id", "seq", "kind", "role", "text")
 _PARTS = "conv_id long, part long, text string, loss_spans array<struct<start: long, end: long>>"
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _ESCAPED = re.compile(r"\\(.)")
 _ROWS_PER_BATCH = 256
 
 
-def turns_as_events(turns: DataFrame) -> DataFrame:
+def turns_as_events(turns: DataFrame, *, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Finished rows of (``conv_id``, ``turn``, ``role``, ``text``) as a log in which each is one message.
 
     Rows that share a turn, repeated ones too, stay separate messages in the order of role and text.
+    The log comes partitioned as ``format_chats`` needs it, so the two together shuffle the texts once.
     """
-    tied = Window.partitionBy("conv_id", "turn").orderBy(*(F.coalesce(name, F.lit("")) for name in ("role", "text")))
-    return turns.select("conv_id", "turn", "role", "text").withColumns(
+    part, content = _part(turns_per_part), [F.coalesce(name, F.lit("")) for name in ("role", "text")]
+    tied = Window.partitionBy("conv_id", part, "turn").orderBy(*content)
+    typed = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
+    return typed.repartition("conv_id", part).withColumns(
         {"message_id": F.row_number().over(tied), "seq": F.lit(0), "kind": F.lit(MESSAGE)}
     )
 
 
-def format_chats(events: DataFrame, *, trained_role: str = "assistant", turns_per_part: int = 256) -> DataFrame:
+def separate_long(rows: DataFrame, *, turns_per_part: int = TURNS_PER_PART) -> tuple[DataFrame, DataFrame]:
+    """The turns or events of the conversations that fit one part, and those of the others. Only ids are aggregated."""
+    parts = rows.select("conv_id", _part(turns_per_part)).distinct()
+    several = parts.groupBy(F.col("conv_id").alias("long_id")).count().where("count > 1")
+    long_ids = broadcast_if_few(save(several.select("long_id")))
+    is_long = rows["conv_id"].eqNullSafe(long_ids["long_id"])
+    return rows.join(long_ids, is_long, "left_anti"), rows.join(long_ids, is_long, "left_semi")
+
+
+def format_chats(
+    events: DataFrame, *, trained_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """Render a log of (``conv_id``, ``turn``, ``message_id``, ``seq``, ``kind``, ``role``, ``text``).
 
     ``turn`` and then ``message_id`` place a message; its events apply in the order of ``seq``. A ``message``,
@@ -57,22 +75,24 @@ def format_chats(events: DataFrame, *, trained_role: str = "assistant", turns_pe
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
     ordered = (
-        log.withColumn("part", F.call_function("div", F.col("turn"), F.lit(turns_per_part)))
-        .repartition("conv_id", "part")
+        log.repartition("conv_id", _part(turns_per_part))
+        .withColumn("part", _part(turns_per_part))
         .sortWithinPartitions(*map(F.asc_nulls_last, position), F.col("kind") == DELTA, "kind", "role", "text")
     )
     return map_partitions(ordered, partial(_render_parts, trained_role=trained_role), _PARTS)
 
 
-def read_back(parts: DataFrame) -> DataFrame:
+def read_back(parts: DataFrame, *, one_part_each: bool = False) -> DataFrame:
     """Parse the output of ``format_chats`` and digest each conversation, to prove what a trainer will see.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (over role, newline, text, newline per turn), ``loss_chars`` and
     ``loss_sha256`` (over the unescaped text under the loss spans), and ``formatted_chars``. A digest is sequential,
-    so one task reads a conversation, but holds only one part of it at a time.
+    so one task reads a conversation, but holds only one part of it at a time. Conversations known to have
+    ``one_part_each``, as the first result of ``separate_long`` does, are read where they are, without a shuffle.
     """
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return map_partitions(ordered, _digest_conversations, _DIGESTS)
+    if not one_part_each:
+        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return map_partitions(parts, _digest_conversations, _DIGESTS)
 
 
 def escape(text: str) -> str:
@@ -92,20 +112,28 @@ def parse_turns(formatted: str) -> Iterator[tuple[str, str]]:
         yield unescape(role), unescape(text)
 
 
+def _part(turns_per_part: int) -> Column:
+    return F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part))
+
+
+def _event_fields(*names: str) -> itemgetter:
+    return itemgetter(*map(_EVENT.index, names))
+
+
 def _render_parts(batches: Batches, trained_role: str) -> Iterator[Columns]:
-    parts = groupby(_rows(batches), itemgetter("conv_id", "part"))
+    parts = groupby(_rows(batches, *_EVENT), _event_fields("conv_id", "part"))
     return _in_batches((*key, *_render(_final_messages(events), trained_role)) for key, events in parts)
 
 
-def _final_messages(events: Iterable[dict]) -> Iterator[tuple[str, str]]:
-    for _, history in groupby(events, itemgetter("turn", "message_id")):
+def _final_messages(events: Iterable[tuple]) -> Iterator[tuple[str, str]]:
+    for _, history in groupby(events, _event_fields("turn", "message_id")):
         role, pieces, deleted = "", [], False
-        for event, _ in groupby(history):
-            role = event["role"] or role
-            if event["kind"] == DELTA:
-                pieces.append(event["text"])
+        for (*_, kind, given_role, text), _ in groupby(history):
+            role = given_role or role
+            if kind == DELTA:
+                pieces.append(text)
             else:
-                pieces, deleted = [event["text"]], event["kind"] == DELETE
+                pieces, deleted = [text], kind == DELETE
         if not deleted:
             yield role, "".join(pieces)
 
@@ -122,26 +150,34 @@ def _render(messages: Iterable[tuple[str, str]], trained_role: str) -> tuple[str
 
 
 def _digest_conversations(batches: Batches) -> Iterator[Columns]:
-    return _in_batches((conv_id, *_digest(parts)) for conv_id, parts in groupby(_rows(batches), itemgetter("conv_id")))
+    conversations = groupby(_rows(batches, "conv_id", "text", "loss_spans"), itemgetter(0))
+    return _in_batches((conv_id, *_digest(parts)) for conv_id, parts in conversations)
 
 
-def _digest(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
+def _digest(parts: Iterable[tuple]) -> tuple[int, str, int, str, int]:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for part in parts:
-        formatted_chars += len(part["text"])
-        for role, text in parse_turns(part["text"]):
+    for _, formatted, loss_spans in parts:
+        formatted_chars += len(formatted)
+        for role, text in parse_turns(formatted):
             turns.update(f"{role}\n{text}\n".encode())
             n_turns += 1
-        for span in part["loss_spans"]:
-            said = unescape(part["text"][span["start"] : span["end"]])
+        for span in loss_spans:
+            said = unescape(formatted[span["start"] : span["end"]])
             loss.update(said.encode())
             loss_chars += len(said)
     return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
 
-def _rows(batches: Batches) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+def _rows(batches: Batches, *names: str) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(_values(batch[name]) for name in names))
+
+
+def _values(column: pa.Array) -> list:
+    """NumPy converts many times faster than Arrow, but would turn integers with nulls among them into floats."""
+    is_plain = pa.types.is_string(column.type) or (pa.types.is_integer(column.type) and not column.null_count)
+    return numbers(column).tolist() if is_plain else column.to_pylist()
 
 
 def _in_batches(rows: Iterable[tuple]) -> Iterator[Columns]:

@@ -12,6 +12,7 @@ from streamlens.llm.chat import (
     format_chats,
     parse_turns,
     read_back,
+    separate_long,
     turns_as_events,
     unescape,
 )
@@ -66,5 +67,16 @@ def test_an_endless_conversation_is_split_into_parts_that_read_back_whole(spark)
     assert rows(read_back(parts)) == [(1, 1000, digests[0], len(said), digests[1], sum(lengths))]
 
 
+def test_short_conversations_are_read_back_after_one_shuffle(spark):
+    places = [(1, 0), (1, 255), (2, 255), (2, 256), (3, None), (None, 0), (None, None)]
+    turns = frame(spark, TURNS, [(*place, "assistant", f"said at {place}") for place in places * 2])
+    short, long = separate_long(turns)
+    assert {row.conv_id for row in short.collect()} == {1, 3} and {row.conv_id for row in long.collect()} == {2, None}
+    parts = format_chats(turns_as_events(short))
+    in_place = read_back(parts, one_part_each=True)
+    assert in_place._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert rows(in_place) == rows(read_back(parts))
+
+
 def test_an_empty_table(spark):
     assert rows(read_back(format_chats(frame(spark, EVENTS, [])))) == []
