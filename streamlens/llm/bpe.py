@@ -16,7 +16,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -140,8 +139,8 @@ def decode_batch(ids: pa.Array, definition: str) -> pa.Array:
     flat = numbers(ids.flatten().fill_null(-1))
     is_known = (flat >= 0) & (flat < len(spellings))
     offsets = offsets_of(is_known)[offsets_of(numbers(ids.value_lengths().fill_null(0)))]
-    tokens = pa.LargeListArray.from_arrays(offsets, spellings.take(flat[is_known]))
-    return pa.array(map(decoder.decode, tokens.to_pylist()), pa.string()) if decoder else pc.binary_join(tokens, " ")
+    tokens, decode = spellings[flat[is_known]].tolist(), decoder.decode if decoder else " ".join
+    return pa.array([decode(tokens[start:end]) for start, end in pairwise(offsets.tolist())], pa.string())
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -154,10 +153,10 @@ def _encoder(definition: str) -> Encoder:
 
 
 @lru_cache(maxsize=1)
-def _vocabulary(definition: str) -> tuple[pa.Array, object]:
+def _vocabulary(definition: str) -> tuple[np.ndarray, object]:
     tokenizer = Tokenizer.from_str(definition)
     numbers_used = range(max(tokenizer.get_vocab().values()) + 1)
-    return pa.array([tokenizer.id_to_token(number) or "" for number in numbers_used]), tokenizer.decoder
+    return np.array([tokenizer.id_to_token(number) or "" for number in numbers_used], object), tokenizer.decoder
 
 
 def _list_chunks(batch: pa.RecordBatch, chunk_bytes: int) -> Columns:
