@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm.bpe import decode_ids, encode_texts
+from streamlens.llm.bpe import encode_texts
 from streamlens.llm.jaccard_join import jaccard_components
 from streamlens.llm.mixing import mix_sources
 from streamlens.llm.quality_classifier import keep_good
@@ -47,8 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: ``doc_id``, the token ``ids``, the ``decoded`` text that they stand for, and ``n_tokens``."""
-    tokenizer = corpus_tokenizer(spark)
-    return decode_ids(encode_texts(docs, tokenizer), tokenizer).withColumn("n_tokens", F.size("ids").cast("long"))
+    return encode_texts(docs, corpus_tokenizer(spark), decode=True).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

@@ -26,6 +26,8 @@ from streamlens.llm.arrays import flat_bytes, offsets_of, triggers
 from streamlens.llm.batches import Columns, map_batches, numbers, transpose
 from streamlens.llm.tables import attach, broadcast_if_few, save, texts_of
 
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, decoded string"
 _TRIGGER_BYTES = 16
 _ID = np.dtype("<u4")
 _MOST_REMEMBERED_WORDS, _LONGEST_REMEMBERED_WORD = 400_000, 64
@@ -101,9 +103,11 @@ def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(definition)
 
 
-def encode_texts(docs: DataFrame, tokenizer: Broadcast, *, chunk_bytes: int = 512) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: Broadcast, *, chunk_bytes: int = 512, decode: bool = False) -> DataFrame:
     """For each row of (``doc_id``, ``text``): the ``ids`` that the tokenizer gives its whole text, none added.
 
+    ``decode`` adds the column of ``decode_ids`` in the same pass, which spares each task a second Python process.
+
     Chunks average ``chunk_bytes`` and are recognised by 128-bit hashes. A null or empty text has no ids. Repeated
     rows, rows that share an id and rows without one are each encoded from their own text.
     """
@@ -118,7 +122,8 @@ def encode_texts(docs: DataFrame, tokenizer: Broadcast, *, chunk_bytes: int = 51
     encoded = map_batches(holders, partial(_encode_chunks, tokenizer=tokenizer), "digest binary, ids binary")
     in_order = F.sort_array(F.collect_list(F.struct("start", "end", "digest", "ids"))).alias("chunks")
     reused = save(chunks.join(encoded, "digest").groupBy("doc_id").agg(in_order))
-    return map_batches(attach(texts, reused), partial(_assemble, tokenizer=tokenizer), "doc_id long, ids array<int>")
+    assemble = partial(_assemble, tokenizer=tokenizer, decode=decode)
+    return map_batches(attach(texts, reused), assemble, _DECODED if decode else _ENCODED)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: Broadcast) -> DataFrame:
@@ -130,7 +135,7 @@ def decode_ids(encoded: DataFrame, tokenizer: Broadcast) -> DataFrame:
     def decode(batch: pa.RecordBatch) -> Columns:
         return batch["doc_id"], batch["ids"], decode_batch(batch["ids"], tokenizer.value)
 
-    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, ids array<int>, decoded string")
+    return map_batches(encoded.select("doc_id", "ids"), decode, _DECODED)
 
 
 def decode_batch(ids: pa.Array, definition: str) -> pa.Array:
@@ -154,7 +159,7 @@ def _encoder(definition: str) -> Encoder:
 
 @lru_cache(maxsize=1)
 def _vocabulary(definition: str) -> tuple[np.ndarray, object]:
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer = _encoder(definition).tokenizer
     numbers_used = range(max(tokenizer.get_vocab().values()) + 1)
     return np.array([tokenizer.id_to_token(number) or "" for number in numbers_used], object), tokenizer.decoder
 
@@ -189,12 +194,12 @@ def _encode_chunks(batch: pa.RecordBatch, tokenizer: Broadcast) -> Columns:
     )
 
 
-def _assemble(batch: pa.RecordBatch, tokenizer: Broadcast) -> Columns:
+def _assemble(batch: pa.RecordBatch, tokenizer: Broadcast, decode: bool) -> Columns:
     encoder = _encoder(tokenizer.value)
     packed = [_assemble_one(encoder, *row) for row in zip(batch["text"].to_pylist(), batch["chunks"].to_pylist())]
     offsets = offsets_of(np.array([len(ids) // _ID.itemsize for ids in packed]))
-    ids = np.frombuffer(b"".join(packed), _ID).astype(np.int32)
-    return batch["doc_id"], pa.LargeListArray.from_arrays(offsets, ids)
+    ids = pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), _ID).astype(np.int32))
+    return (batch["doc_id"], ids, decode_batch(ids, tokenizer.value)) if decode else (batch["doc_id"], ids)
 
 
 def _assemble_one(encoder: Encoder, text: bytes, chunks: list[dict] | None) -> bytearray:

@@ -48,9 +48,10 @@ def test_shared_chunks_give_the_ids_of_the_whole_text(spark, path, encoder):
     garbled = "".join(Random(5).choices(PIECES, k=3000))
     docs = [*tangled_texts().items(), (1000, garbled), (1000, garbled), (1000, garbled[7:]), (None, garbled[:999])]
     tokenizer = load_tokenizer(spark, str(path))
-    found = decode_ids(encode_texts(documents(spark, docs), tokenizer, chunk_bytes=48), tokenizer)
+    in_one_pass = encode_texts(documents(spark, docs), tokenizer, chunk_bytes=48, decode=True)
     expected = [(doc_id, *round_trip(encoder.tokenizer, text)) for doc_id, text in docs]
-    assert sorted(rows(found), key=repr) == sorted(expected, key=repr)
+    for found in (in_one_pass, decode_ids(in_one_pass, tokenizer)):
+        assert sorted(rows(found), key=repr) == sorted(expected, key=repr)
 
 
 def test_null_and_unknown_ids_are_skipped(path, encoder):
