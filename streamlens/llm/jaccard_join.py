@@ -53,7 +53,8 @@ def jaccard_components(
     if n_words < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs a word, and the similarity lies above 0 and up to 100 percent")
     texts = texts_of(docs).dropna()
-    summaries = map_batches(texts, partial(_summarise, n_words=n_words), "doc_id long, size long, digest binary")
+    summarise = partial(_summarise, n_words=n_words, percent=percent)
+    summaries = save(map_batches(texts, summarise, "doc_id long, size long, digest binary, head array<long>"))
     documents = save(
         summaries.groupBy("doc_id")
         .agg(F.max(F.struct("size", "digest")).alias("set"), F.count("*").alias("n_rows"))
@@ -62,7 +63,7 @@ def jaccard_components(
     first = [F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.max("n_rows").alias("n_rows")]
     classes = save(documents.where("size > 0").groupBy("digest", "size").agg(*first))
 
-    suspects = _screen(texts, classes, n_words, percent)
+    suspects = _screen(summaries, classes, percent)
     sets = _token_sets(texts, suspects, n_words, percent)
     trees, known = _plant(sets.withColumn("core", F.lit(None).cast("long")), shard_sets), []
     if not count_links and trees.where("is_hub").count():
@@ -87,7 +88,7 @@ def jaccard_components(
 def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     """The distinct shingle hashes of each text, in ascending order."""
     vocabulary, codes, per_text = split_words(pc.ascii_lower(texts))
-    spellings = vocabulary.cast(pa.large_binary()).to_pylist()
+    spellings = numbers(vocabulary.cast(pa.large_binary()))
     words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[codes]
     # Zeros between the texts complete the one shingle of a short text.
     padded = np.insert(words, np.repeat(np.cumsum(per_text), n_words), 0)
@@ -100,24 +101,22 @@ def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     return [shingles[run_heads(shingles)] for shingles in ordered]
 
 
-def _summarise(batch: pa.RecordBatch, n_words: int) -> Columns:
+def _summarise(batch: pa.RecordBatch, n_words: int, percent: int) -> Columns:
     sets = shingle_sets(batch["text"], n_words)
-    return batch["doc_id"], list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets))
+    heads = [each[: len(each) * (100 - percent) // 100 + len(each) * _SCREEN_MARGIN // 100 + 1] for each in sets]
+    listed = pa.LargeListArray.from_arrays(offsets_of(np.array(list(map(len, heads)))), np.concatenate(heads))
+    return batch["doc_id"], list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), listed
 
 
-def _screen(texts: DataFrame, classes: DataFrame, n_words: int, percent: int) -> DataFrame:
+def _screen(summaries: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The classes that may have a link, judged by the head of each set in hash order.
 
     A partner lacks at most ``100 - percent`` percent of a set, so the first k shingles that the two share lie within
     that many plus k of either. Heads are long enough for k to be the margin's share of the smaller set.
+    One document speaks for each class, so that having exact copies makes no class a suspect.
     """
-
-    def heads(batch: pa.RecordBatch) -> Columns:
-        sets = shingle_sets(batch["text"], n_words)
-        cut = [each[: len(each) * (100 - percent) // 100 + len(each) * _SCREEN_MARGIN // 100 + 1] for each in sets]
-        return np.concatenate(cut), np.repeat(numbers(batch["doc_id"]), list(map(len, cut)))
-
-    holders = map_batches(texts, heads, "shingle long, doc_id long").groupBy("shingle")
+    firsts = summaries.join(broadcast_if_few(classes.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
+    holders = firsts.select(F.explode("head").alias("shingle"), "doc_id").groupBy("shingle")
     alone = holders.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")).where("n = 1")
     private = alone.groupBy("node").agg(F.count("*").alias("n_private"))
     head = F.expr(f"least(size, size * {100 - percent} div 100 + size * {_SCREEN_MARGIN} div 100 + 1)")
