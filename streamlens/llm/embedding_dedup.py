@@ -1,13 +1,16 @@
 """Near-duplicate vectors, found by sorted projection passes.
 
 Each pass sorts the vectors of a label by the signs of random projections, read as one number, and compares every
-vector with a window of its successors. The verified pairs of all passes are united into components. A window
-cannot hold all partners in a dense cluster, so the links inside each component are then counted exactly, in tiles.
+vector with a window of its successors. Vectors with a common direction agree on many signs, so a window reaches less
+far among them. The passes therefore measure each vector's risk of having missed a partner, and go on until it is
+small; vectors too crowded for that to pay are compared with their whole label. All verified pairs are united into
+components. A window cannot hold all partners in a dense cluster, so the links inside each component are then counted
+exactly, in tiles.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -21,6 +24,7 @@ from streamlens.llm.components import Forest, connected_components
 from streamlens.llm.tables import save
 
 _KEY_BITS = 62
+_BIT_VALUES = 1 << np.arange(_KEY_BITS)
 _WINDOWS_PER_BLOCK = 8
 _PASSES_AT_ONCE = 2
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition above these
@@ -32,8 +36,9 @@ def find_similar_vectors(
     """Link the rows of (``vec_id``, ``embedding``, ``label``) that share a label and reach a cosine of ``threshold``.
 
     Returns, for each row, ``vec_id``, ``n_links``, ``component_id`` (the least id that links lead to) and ``kept``
-    (whether that is its own). Every link is verified in double precision. There are enough passes to find a lone
-    pair right at the threshold with probability ``recall``; closer pairs and larger groups are found more surely.
+    (whether that is its own). Every link is verified in double precision. Each vector is searched until,
+    by the reach measured for its windows, a lone partner right at the threshold is found with probability ``recall``;
+    closer pairs and larger groups are found more surely.
 
     A row links with nothing if its id, label or vector is null, or its vector is zero or has a null or non-finite
     component. Vectors of different lengths never link. Rows that share an id are the one of them with the least hash.
@@ -50,9 +55,7 @@ def find_similar_vectors(
     firsts = vectors.withColumnRenamed("vec_id", "node").dropDuplicates(["node", "digest"])
     space = F.struct("label", F.size("embedding").alias("length")).alias("space")
     nodes = save(firsts.join(classes, ["node", "digest"]).select("node", "copies", space, "embedding"))
-    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    passes = passes_needed(largest, threshold, window, recall)
-    components = connected_components(_window_links(nodes, threshold, window, passes, seed))
+    components = connected_components(_find_links(nodes, threshold, window, recall, seed))
     degrees = _count_links(nodes, components, threshold, 2 * window)
 
     found = classes.join(components, "node", "left").join(degrees, "node", "left")
@@ -71,17 +74,60 @@ def find_similar_vectors(
 
 
 def passes_needed(n_vectors: int, threshold: float, window: int, recall: float) -> int:
-    """A pair meets if it agrees on as many leading bits as leave one window of the vectors."""
+    """The passes to start with. They suffice if every leading bit halves the vectors, until one window is left."""
     if not (0 < threshold < 1 and 0 < recall < 1 and window > 0):
         raise ValueError("the threshold and the recall lie between 0 and 1, and the window is positive")
     if n_vectors <= window + 1:
         return 1
-    meets = (1 - math.acos(threshold) / math.pi) ** math.ceil(math.log2(n_vectors / window))
+    meets = _bit_agreement(threshold) ** math.ceil(math.log2(n_vectors / window))
     return math.ceil(math.log1p(-recall) / math.log1p(-meets))
 
 
-def _window_links(nodes: DataFrame, threshold: float, window: int, passes: int, seed: int) -> DataFrame:
-    """Links that span what the windows verify. Only a few passes hold a copy of the vectors at any time."""
+def _bit_agreement(cosine: float) -> float:
+    return 1 - math.acos(cosine) / math.pi
+
+
+def _find_links(nodes: DataFrame, threshold: float, window: int, recall: float, seed: int) -> DataFrame:
+    """Links from passes and, at last, from exact comparison, until no node's risk of a miss is over ``1 - recall``."""
+    spaces = save(nodes.groupBy("space").agg(F.count("*").alias("size")))
+    passes = range(passes_needed(spaces.agg(F.max("size")).first()[0] or 0, threshold, window, recall))
+    searched, at_risk = nodes, nodes.select("node", "space", F.lit(1.0).alias("risk"))
+    links = []
+    while passes:
+        compared = _window_passes(searched, threshold, window, passes, seed)
+        links.append(compared.where("node != other").select("node", "other"))
+        per_pass = compared.groupBy("node", "pass_no").agg(F.max("miss").alias("miss"))
+        misses = per_pass.groupBy("node").agg(F.product("miss").alias("miss"))
+        risks = at_risk.join(misses, "node").select("node", "space", (F.col("risk") * F.col("miss")).alias("risk"))
+        at_risk = save(risks.where(F.col("risk") > 1 - recall))
+        if at_risk.isEmpty():
+            return reduce(DataFrame.union, links)
+        counts = at_risk.groupBy("space").agg(F.count("*").alias("n_at_risk"))
+        spaces = save(spaces.select("space", "size").join(counts, "space"))
+        searched = nodes.join(spaces, "space")
+        more = _further_passes(at_risk, spaces, passes.stop, window, recall)
+        passes = range(passes.stop, passes.stop + more)
+    return reduce(DataFrame.union, [*links, *_exact_links(searched, at_risk, threshold, window)])
+
+
+def _further_passes(at_risk: DataFrame, spaces: DataFrame, done: int, window: int, recall: float) -> int:
+    """The number of passes that takes the fewest cosines, with the exact comparison of the nodes left at risk."""
+    needed = F.try_divide(F.lit(done * math.log1p(-recall)), F.log("risk")) - done
+    rows, largest = spaces.agg(F.sum("size"), F.max("size")).first()
+    # So many passes cost more than comparing all pairs, so greater needs are not told apart.
+    needed = F.greatest(F.ceil(F.least(needed, F.lit(largest / window))), F.lit(1))
+    needs = at_risk.join(spaces, "space").groupBy(needed.alias("passes")).agg(F.sum("size")).collect()
+    needs = [(0, 0), *sorted(map(tuple, needs))]
+    spared = accumulate(cosines for _, cosines in needs)
+    return min((passes * 2 * window * rows - cosines, passes) for (passes, _), cosines in zip(needs, spared))[1]
+
+
+def _window_passes(nodes: DataFrame, threshold: float, window: int, passes: range, seed: int) -> DataFrame:
+    """For each ``pass_no`` and ``node``, an ``other`` that verified links lead to, and the chance of a ``miss``.
+
+    A node in two blocks has two rows, of which the greater chance holds. Only a few passes hold a copy of the
+    vectors at any time.
+    """
     keys = map_partitions(
         nodes.select("node", F.xxhash64("space").alias("space_key"), "embedding"),
         partial(_sort_keys, passes=passes, seed=seed),
@@ -94,46 +140,86 @@ def _window_links(nodes: DataFrame, threshold: float, window: int, passes: int,
     blocks = F.array(*(F.call_function("div", at, block_rows) for at in (rank, rank - window)))
     block = F.explode(F.array_distinct(blocks)).alias("block")
     compare = partial(_compare_windows, threshold=threshold, window=window)
-    links = nodes.select("node", F.col("node").alias("other")).limit(0)
-    for first in range(0, passes, _PASSES_AT_ONCE):
+    compared = []
+    for first in passes[::_PASSES_AT_ONCE]:
         placed = ranked.where(F.col("pass_no").between(first, first + _PASSES_AT_ONCE - 1)).join(nodes, "node")
-        rows = placed.select(block, "rank", "node", F.to_json("space").alias("space"), "embedding")
-        links = links.union(save(map_groups(rows, "block", compare, "node long, other long").where("node != other")))
-    return links
+        rows = placed.select(block, "rank", "pass_no", "key", "node", F.to_json("space").alias("space"), "embedding")
+        compared.append(save(map_groups(rows, "block", compare, "pass_no int, node long, other long, miss double")))
+    return reduce(DataFrame.union, compared)
 
 
-def _sort_keys(batches: Batches, passes: int, seed: int) -> Iterator[Columns]:
-    bit_values = 1 << np.arange(_KEY_BITS)
+def _sort_keys(batches: Batches, passes: range, seed: int) -> Iterator[Columns]:
     for batch in batches:
         lengths = numbers(batch["embedding"].value_lengths())
         for length in np.unique(lengths):
             rows = batch.filter(lengths == length)
             vectors = _unit_vectors(rows["embedding"])
-            for pass_no in range(passes):
+            for pass_no in passes:
                 planes = np.random.default_rng([seed, pass_no]).standard_normal((length, _KEY_BITS))
-                yield np.full(len(rows), pass_no), rows["space_key"], (vectors @ planes > 0) @ bit_values, rows["node"]
+                yield np.full(len(rows), pass_no), rows["space_key"], (vectors @ planes > 0) @ _BIT_VALUES, rows["node"]
 
 
 def _with_rank(keys: DataFrame) -> DataFrame:
     """Number the rows in the order of all their columns. Range partitions cut even a run of equal keys."""
-    ordered = save(keys.orderBy(*keys.columns).select("pass_no", "node", F.monotonically_increasing_id().alias("at")))
+    ordered = save(keys.orderBy(*keys.columns).drop("space_key").withColumn("at", F.monotonically_increasing_id()))
     placed = ordered.withColumn("part", F.shiftright("at", _ROW_BITS))
     sizes = sorted(placed.groupBy("part").count().collect())
     starts = zip((part for part, _ in sizes), accumulate((size for _, size in sizes), initial=0))
     first_ranks = keys.sparkSession.createDataFrame(list(starts), "part long, first_rank long")
     rank = F.col("first_rank") + F.col("at") % (1 << _ROW_BITS)
-    return placed.join(F.broadcast(first_ranks), "part").select("pass_no", "node", rank.alias("rank"))
+    return placed.join(F.broadcast(first_ranks), "part").select("pass_no", "key", "node", rank.alias("rank"))
 
 
 def _compare_windows(batch: pa.RecordBatch, threshold: float, window: int) -> Columns:
     batch = batch.sort_by([("block", "ascending"), ("rank", "ascending")])
-    forest = Forest(len(batch))
-    for first, size in zip(*runs(numbers(batch["block"]), numbers(batch["space"]))):
+    forest, keys, misses = Forest(len(batch)), numbers(batch["key"]), np.zeros(len(batch))
+    for first, size in zip(*runs(*(numbers(batch[name]) for name in ("block", "pass_no", "space")))):
         vectors = _unit_vectors(batch["embedding"].slice(first, size))
+        misses[first : first + size] = _miss_chances(keys[first : first + size], threshold, window)
         for start in range(0, size, window):
             cosines = vectors[start : start + window] @ vectors[start : start + 2 * window].T
             left, right = np.nonzero(np.tril(np.triu(cosines >= threshold, 1), window))
             forest.link(first + start + left, first + start + right)
+    return batch["pass_no"], batch["node"], forest.least(numbers(batch["node"])), misses
+
+
+def _miss_chances(keys: np.ndarray, threshold: float, window: int) -> np.ndarray:
+    """A row is sure to meet a partner that shares more leading bits with it than the rows one window away do."""
+    shared = _KEY_BITS - np.searchsorted(_BIT_VALUES, keys[:-window] ^ keys[window:], side="right")
+    apart = np.where(shared < _KEY_BITS, 1 - _bit_agreement(threshold) ** (shared + 1), 1)
+    misses = np.zeros(len(keys))
+    misses[:-window] = apart
+    misses[window:] = np.maximum(misses[window:], apart)
+    return misses
+
+
+def _exact_links(nodes: DataFrame, at_risk: DataFrame, threshold: float, window: int) -> Iterator[DataFrame]:
+    """Links that span all pairs of a node at risk. A block of them at a time meets every block of its space."""
+    block_rows = window * _WINDOWS_PER_BLOCK
+    nodes = nodes.withColumns(
+        {"blocks": F.ceil(F.col("size") / block_rows), "turns": F.ceil(F.col("n_at_risk") / block_rows)}
+    )
+    seekers = nodes.join(at_risk, "node", "left_semi").withColumn("seeks", F.lit(True))
+    sought = nodes.withColumns({"seeks": F.lit(False), "block": F.pmod(F.xxhash64("node"), "blocks")})
+    tile, space = F.xxhash64("space", "block").alias("tile"), F.to_json("space").alias("space")
+    compare = partial(_compare_tiles, threshold=threshold, window=window)
+    for turn in range(nodes.agg(F.max("turns")).first()[0]):
+        due = seekers.where(F.pmod(F.xxhash64("node"), "turns") == turn)
+        spread = due.withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+        tiles = spread.unionByName(sought.where(F.col("turns") > turn))
+        rows = tiles.select(tile, space, "seeks", "node", "embedding")
+        yield save(map_groups(rows, "tile", compare, "node long, other long").where("node != other"))
+
+
+def _compare_tiles(batch: pa.RecordBatch, threshold: float, window: int) -> Columns:
+    batch = batch.sort_by([("tile", "ascending"), ("space", "ascending"), ("seeks", "ascending")])
+    forest, seeks = Forest(len(batch)), numbers(batch["seeks"])
+    for first, size in zip(*runs(numbers(batch["tile"]), numbers(batch["space"]))):
+        vectors = _unit_vectors(batch["embedding"].slice(first, size))
+        n_sought = size - seeks[first : first + size].sum()
+        for start in range(n_sought, size, window):
+            left, right = np.nonzero(vectors[start : start + window] @ vectors[:n_sought].T >= threshold)
+            forest.link(first + start + left, first + right)
     return batch["node"], forest.least(numbers(batch["node"]))
 
 

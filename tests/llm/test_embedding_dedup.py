@@ -37,6 +37,32 @@ def test_pairs_at_the_threshold_and_clusters_wider_than_a_window(spark):
     assert len(found) == len(ids) and len(missed) <= 6 and all(expected[vec_id][1] == 1 for vec_id in missed)
 
 
+def wrongly_linked(spark, vectors, window):
+    vectors = vectors.astype(np.float32).astype(float)
+    expected = brute_force.cosine_groups(np.arange(len(vectors)), vectors, np.zeros(len(vectors), int))
+    values = table(spark, [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())])
+    found = rows(find_similar_vectors(values, window=window))
+    assert len(found) == len(vectors)
+    return [vec_id for vec_id, n_links, root, _ in found if (root, n_links) != expected[vec_id]]
+
+
+def test_pairs_among_vectors_with_a_common_direction(spark):
+    random = np.random.default_rng(5)
+    leaning = at_cosine(random, np.ones((1200, 64)), 0.9)
+    vectors = np.vstack([leaning, at_cosine(random, leaning[:600], 0.931)])
+    assert len(wrongly_linked(spark, vectors, window=48)) <= 2 * 600 * 0.005
+
+
+def test_vectors_that_link_to_one_member_of_a_crowd_with_equal_keys(spark):
+    random = np.random.default_rng(6)
+    centre = np.full(64, 1 / 8)
+    crowd = at_cosine(random, np.tile(centre, (400, 1)), math.cos(0.002))
+    outward = (crowd[:40] - math.cos(0.002) * centre) / math.sin(0.002)
+    angle = math.acos(0.93) + 0.0018
+    vectors = np.vstack([crowd, math.cos(angle) * centre + math.sin(angle) * outward])
+    assert len(wrongly_linked(spark, vectors, window=24)) == 0
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     values = [(n, vector, 1) for n, vector in enumerate(unusable)] + [(n, [1.0, 0.0], None) for n in (12, 13)]
