@@ -59,34 +59,34 @@ def _shared_passages(texts: DataFrame, length: int) -> DataFrame:
 
     A task sends only its first use of each anchor to the anchor's bucket, which keeps buckets small however common
     an anchor is. Its further uses look their home up in a join that adaptive execution can split.
+    Which use is first depends on how the input is split, so both kinds are read from one saved scan.
     """
-    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_buckets = bucket_count(texts, 4 * n_bytes // length)
+    use = "anchor long, doc_id long, start int, n_windows int"
+    mark = partial(_anchor_uses, length=length)
+    marked = save(map_partitions(texts, mark, f"{use}, is_first boolean, has_more boolean"))
+    first_uses = marked.where("is_first").drop("is_first")
+    further_uses = marked.where("NOT is_first").drop("is_first", "has_more")
+    n_buckets = bucket_count(marked, marked.count())
 
-    def first_uses(batches: Batches) -> Iterator[tuple[np.ndarray, Records]]:
-        for uses, is_first, has_more in _anchor_uses(batches, length):
-            records = take((*uses, has_more), is_first)
+    def send(batches: Batches) -> Iterator[tuple[np.ndarray, Records]]:
+        for records in pooled(tuple(map(numbers, batch.columns)) for batch in batches):
             yield (records[0] % n_buckets).astype(np.min_scalar_type(n_buckets)), records
 
-    def further_uses(batches: Batches) -> Iterator[Columns]:
-        return (take(uses, ~is_first) for uses, is_first, _ in _anchor_uses(batches, length))
-
-    use = "anchor long, doc_id long, start int, n_windows int"
     layout = ("int64", "int64", "int32", "int32", "bool")
-    homed = save(exchange(texts, first_uses, layout, _find_homes, f"{use}, home long"))
-    further = map_partitions(texts, further_uses, use).join(homed.select("anchor", "home"), "anchor")
+    homed = save(exchange(first_uses, send, layout, _find_homes, f"{use}, home long"))
+    further = further_uses.join(homed.select("anchor", "home"), "anchor")
     uses = homed.unionByName(further).drop("anchor").repartition("doc_id")
     listed = uses.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_windows", "home")).alias("runs"))
     cut = partial(_cut_passages, length=length)
     return save(map_batches(texts.join(listed, "doc_id"), cut, "doc_id long, start int, home long, text binary"))
 
 
-def _anchor_uses(batches: Batches, length: int) -> Iterator[tuple[Records, np.ndarray, np.ndarray]]:
+def _anchor_uses(batches: Batches, length: int) -> Iterator[Columns]:
     """Pools of uses; which of them are the pool's first of their anchor; and which of those are not its only one."""
     for uses in pooled(_anchor_runs(batch, length) for batch in batches):
         firsts = _first_holders(*uses[:3])
         is_first = firsts == np.arange(len(firsts))
-        yield uses, is_first, np.bincount(firsts, minlength=len(firsts)) > 1
+        yield *uses, is_first, np.bincount(firsts, minlength=len(firsts)) > 1
 
 
 def _anchor_runs(batch: pa.RecordBatch, length: int) -> Records:

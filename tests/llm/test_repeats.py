@@ -7,9 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from streamlens.llm import repeats
 from streamlens.llm.prefix_free import parse_text, suffix_array
 from streamlens.llm.queries import repeat_removal
 from streamlens.llm.repeats import remove_repeats
+from streamlens.llm.tables import save
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose, sample_texts, tangled_texts
 from tests.support import rows
@@ -54,6 +56,21 @@ def test_only_a_lesser_document_causes_a_removal(spark):
     ]
 
 
+def test_input_that_is_split_anew_between_steps_loses_no_repeat(spark, configure, monkeypatch, out):
+    texts = dict.fromkeys(range(3), prose(Random(5), 60))
+    for doc in texts.items():
+        documents(spark, [doc]).select("doc_id", "text").repartition(1).write.mode("append").parquet(out)
+
+    def save_and_split_anew(table):
+        saved = save(table)
+        configure({"spark.sql.files.minPartitionNum": len(texts)})
+        return saved
+
+    configure({"spark.sql.files.minPartitionNum": 1})
+    monkeypatch.setattr(repeats, "save", save_and_split_anew)
+    assert by_id(remove_repeats(spark.read.parquet(out))) == brute_force.without_repeats(texts)
+
+
 def test_the_query_on_the_sample(spark, sample_data):
     texts = sample_texts(sample_data)
     expected = [
