@@ -76,7 +76,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: the matches of each pattern counted and digested, and all spans listed."""
+    """Each document's secrets: the whole matches of each pattern counted and digested, and all spans listed."""
     docs = read_corpus_table(spark, data_dir)
 
     def of_kind(*kinds: str) -> Column:
@@ -85,7 +85,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return find_secrets(docs, fit_secret_tagger(docs)).select(
+    return find_secrets(docs, fit_secret_tagger(docs), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),

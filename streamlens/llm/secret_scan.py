@@ -63,16 +63,18 @@ def fit_secret_tagger(docs: DataFrame, *, max_documents: int = 1500, seed: int =
     return Crf.fit(windows[..., :-1], windows[..., -1], N_FEATURES, seed)
 
 
-def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
+def find_secrets(docs: DataFrame, tagger: Crf, *, whole_matches: bool = False) -> DataFrame:
     """For each row of (``doc_id``, ``text``): its ``spans`` of (``kind``, ``start``, ``end``), by start and then kind.
 
     Offsets count code points, and the end is exclusive. Each of ``PATTERNS`` gives its leftmost matches that do not
     overlap, less those that are too short. The tagger adds spans of the kind ``tagged``, unless a match covers them.
     Texts are scanned whole, and a null or empty one has no spans. Repeated rows and null ids are passed through.
+
+    The span of an assignment is its value. With ``whole_matches`` it begins at the keyword, such as ``password``.
     """
 
     def scan(batch: pa.RecordBatch) -> Columns:
-        return batch["doc_id"], secret_spans(batch["text"], tagger)
+        return batch["doc_id"], secret_spans(batch["text"], tagger, whole_matches=whole_matches)
 
     return map_batches(texts_of(docs), scan, f"doc_id long, spans {_SPANS}")
 
@@ -85,12 +87,12 @@ def redact_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
     return map_batches(docs, partial(_redact, tagger=tagger), docs.schema.toNullable().toDDL())
 
 
-def secret_spans(texts: pa.Array, tagger: Crf) -> list[list[Span]]:
+def secret_spans(texts: pa.Array, tagger: Crf, *, whole_matches: bool = False) -> list[list[Span]]:
     """The spans of each text."""
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, (pattern, _) in PATTERNS.items():
         for row in np.flatnonzero(numbers(pc.match_substring_regex(texts, pattern))):
-            spans[row] += _matches(texts[row].as_py(), kind)
+            spans[row] += _matches(texts[row].as_py(), kind, whole=whole_matches)
     for row, tagged in _tagged_spans(texts, tagger):
         matched = np.zeros(tagged[-1][1], bool)
         for _, start, end in spans[row]:
@@ -99,9 +101,10 @@ def secret_spans(texts: pa.Array, tagger: Crf) -> list[list[Span]]:
     return [sorted(found, key=lambda span: span[1]) for found in spans]
 
 
-def _matches(text: str, kind: str) -> list[Span]:
+def _matches(text: str, kind: str, *, whole: bool = False) -> list[Span]:
     pattern, least = PATTERNS[kind]
-    return [(kind, *match.span(1)) for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= least]
+    matches = re.finditer(pattern, text, re.ASCII)
+    return [(kind, *match.span(0 if whole else 1)) for match in matches if len(match[1]) >= least]
 
 
 def _tagged_spans(texts: pa.Array, tagger: Crf) -> Iterator[tuple[int, list[list[int]]]]:
