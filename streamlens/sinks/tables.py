@@ -7,7 +7,7 @@ this relies on a file system that renames atomically.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from itertools import count
 
@@ -48,9 +48,13 @@ class VersionedFolder:
 
     def commit(self, writer: DataFrameWriter, version: int) -> None:
         """Write a version, unless it exists already."""
+        self.commit_files(writer.save, version)
+
+    def commit_files(self, write: Callable[[str], None], version: int) -> None:
+        """Like ``commit``, for a function that creates and fills the folder that it is given."""
         if not storage.exists(self.spark, self.path_of(version)):
             staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-            writer.save(staging)
+            write(staging)
             storage.rename(self.spark, staging, self.path_of(version))
 
     def write(self, rows: DataFrame, version: int) -> None:

@@ -109,6 +109,11 @@ def report_lines(out_dir: str, *folders: str) -> list[list[str]]:
     return [line.split("\t") for line in file.read_text().splitlines()]
 
 
+def threads_started(spark: SparkSession) -> int:
+    """How many threads the session's JVM has started so far. Hadoop starts one for every process that it runs."""
+    return spark._jvm.java.lang.Thread().getId()
+
+
 def assert_matches_sql(result: DataFrame, job: Job, data_dir: str | Path) -> int:
     """Hold a result to the job's SQL in column names, types and rows. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, equivalent_sql(job))
