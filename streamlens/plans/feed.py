@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.functions.payloads import format_input
 from streamlens.operators.configs import pipeline_settings
 from streamlens.sinks.tables import VersionedFolder
 from streamlens.sources.generators import producer_records
@@ -11,6 +12,11 @@ from streamlens.storage import materialise
 
 FEED = f"{SCHEMAS['input_log']}, second_no int"
 
+# Neighbours in a log differ little in offset, time and payload. With these options Parquet stores only the differences.
+_AS_DIFFERENCES = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false", "compression": "zstd"}
+# These take time for every record and help no reader of a log.
+_FEWER_STATISTICS = {"parquet.column.statistics.enabled#payload": "false", "parquet.size.statistics.enabled": "false"}
+
 
 def feed_topics(runs: DataFrame, log: VersionedFolder, *, producers: int, seconds: int, step_seconds: int) -> None:
     """Extend ``log`` until it holds the first ``seconds`` of every run that reads from a topic.
@@ -26,7 +32,7 @@ def feed_topics(runs: DataFrame, log: VersionedFolder, *, producers: int, second
     for start in range(resume_at, seconds, step_seconds):
         end = min(start + step_seconds, seconds)
         records = producer_records(unfinished, producers, F.greatest("next_second", F.lit(start)), end)
-        log.write(records, log.next_version())
+        log.commit(records.write.format("parquet").options(**_AS_DIFFERENCES, **_FEWER_STATISTICS), log.next_version())
 
 
 def stream_feed(log: VersionedFolder) -> DataFrame:
@@ -35,9 +41,19 @@ def stream_feed(log: VersionedFolder) -> DataFrame:
 
 
 def feed_by_second(feed: DataFrame) -> DataFrame:
-    """Per run, producer and second: the number of records written, and the first and the last payload."""
-    return feed.groupBy("run_id", F.col("part_no").alias("producer"), "second_no").agg(
+    """Per run, producer and second: the number of records written, and the first and the last payload.
+
+    Spark sorts all rows to aggregate a text, but not to aggregate numbers. A stored payload therefore passes the
+    aggregation as the two numbers that it consists of.
+    """
+    payload = F.col("payload")
+    numbers = {
+        "input_ts": F.when(payload.contains(" "), F.substring_index(payload, " ", 1)).cast("long"),
+        "seq": F.substring_index(payload, " ", -1).cast("long"),
+    }
+    seconds = feed.withColumns(numbers).groupBy("run_id", F.col("part_no").alias("producer"), "second_no")
+    return seconds.agg(
         F.count("*").alias("n"),
-        F.min_by("payload", "log_offset").alias("first_payload"),
-        F.max_by("payload", "log_offset").alias("last_payload"),
+        format_input(*(F.min_by(name, "log_offset") for name in numbers)).alias("first_payload"),
+        format_input(*(F.max_by(name, "log_offset") for name in numbers)).alias("last_payload"),
     )

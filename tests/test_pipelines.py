@@ -20,7 +20,7 @@ from streamlens.jobs.pipelines.topic_jobs import (
 from streamlens.operators.delivery import partition_ledger, partition_totals
 from streamlens.operators.latency import append_latencies
 from streamlens.operators.windows import Sliding
-from streamlens.plans.feed import FEED, stream_feed
+from streamlens.plans.feed import FEED, feed_by_second, stream_feed
 from streamlens.plans.pipeline import Pipeline, PipelineJob
 from streamlens.session import continuously
 from streamlens.sinks.folder import JobFolder
@@ -30,7 +30,7 @@ from streamlens.sources import kafka
 from streamlens.sources.generators import rate_source
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming.runner import drain_to_files, start
-from tests.support import config, every_write, published, record, report_lines, rows, scramble
+from tests.support import config, every_write, frame, published, record, report_lines, rows, scramble
 
 
 def topic(*payloads, first_offset=0):
@@ -196,6 +196,22 @@ def test_a_feed_continues_after_a_stop_and_can_drive_a_pipeline(spark, data, out
     assert PipelineJob(Pipeline(), JobFolder(spark, f"{out}-job", "test")).run(stream_feed(feed)).count() == 60
 
 
+def test_a_feed_takes_few_bytes_a_record(spark, data, out):
+    data.add("experiment_runs", [(1, 1, 1, 1_600_000_000_123, config(rate=1000))])
+    assert sum(n for (n,) in rows(producer_feed_job(spark, data.path, out), "n")) == 150_000
+    assert sum(file.stat().st_size for file in Path(out, "feed").rglob("*.parquet")) < 3 * 150_000
+
+
+def test_a_feed_in_any_order_is_summarised_without_sorting(spark, capsys):
+    offsets = [place * 37 % 100 for place in range(100)]
+    records = [(run, 2, n, 0, f"{-n} {n % 7}" if n else "8", n // 50) for n in offsets for run in (1, None)]
+    summary = feed_by_second(frame(spark, FEED, records))
+    summary.explain()
+    assert "Sort" not in capsys.readouterr().out
+    seconds = [(0, 50, "8", "-49 0"), (1, 50, "-50 1", "-99 1")]
+    assert rows(summary) == [(run, 2, *second) for run in (1, None) for second in seconds]
+
+
 def test_an_unlimited_source_continues_its_numbering(spark, out):
     source = rate_source(spark, None, parallelism=2, keys_per_part=10, rows_per_batch=50)
     messages = Pipeline(depth=2, keyspace=20).endless(source)
