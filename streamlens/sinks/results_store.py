@@ -20,12 +20,11 @@ from streamlens.functions.numbers import ceil_div
 from streamlens.operators.joins import lookup
 from streamlens.operators.rows import no_rows
 from streamlens.session import listing_many_folders, task_count
-from streamlens.sinks.reports import PLAIN_FILES
+from streamlens.sinks.text_files import write_lines
 
 _NULL = r"\N"
 _EMPTY = r"\E"
 _FOLDERS = ("run_id", "table")
-_LINES = "line string, run_id long, table string"
 
 
 @dataclass(frozen=True)
@@ -70,28 +69,33 @@ def store_runs(root: str, runs: DataFrame, kills: DataFrame, polls: DataFrame, l
     tables = {"config": runs, "offsets": polls, "kills": kills}
     staging = f"{root}.staging-{uuid.uuid4().hex}"
     lines = (_as_lines(name, rows, runs, tasks, lines_per_file) for name, rows in tables.items())
-    (
-        reduce(DataFrame.unionByName, lines)
-        .repartitionById(tasks, "writer_no")
-        .sortWithinPartitions(*_FOLDERS, "time", "line")
-        .select(*_FOLDERS, "line")
-        .write.partitionBy(*_FOLDERS)
-        .options(**PLAIN_FILES)
-        .text(staging)
-    )
+    dealt = reduce(DataFrame.unionByName, lines).repartitionById(tasks, "writer_no")
+    write_lines(dealt.sortWithinPartitions(*_FOLDERS, "time", "line"), _FOLDERS, staging)
     _move_in(runs.sparkSession, staging, root)
 
 
 def load_runs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The typed tables ``config``, ``offsets`` and ``kills`` of all run folders under ``root``."""
-    has_runs = any(name.startswith("run_id=") for name in storage.list_names(spark, root))
-    with listing_many_folders(spark):
-        stored = spark.read.schema(_LINES).text(root) if has_runs else no_rows(spark, _LINES)
+    """The typed tables ``config``, ``offsets`` and ``kills`` of all run folders under ``root``.
+
+    Run and table are taken from each file's path. Partition discovery would do that on the driver, in a time
+    that grows much faster than the number of folders.
+    """
+    stored = no_rows(spark, "path string, line string")
+    if storage.exists(spark, root):
+        with listing_many_folders(spark):
+            files = spark.read.schema("line string").text(root, recursiveFileLookup=True)
+        stored = files.select(F.col("_metadata.file_path").alias("path"), "line")
     line = F.col("line")
-    return {
-        name: stored.where((F.col("table") == name) & (line != layout.header())).select("run_id", *layout.decode(line))
-        for name, layout in _LAYOUTS.items()
-    }
+
+    def folder(key: str) -> Column:
+        return F.substring_index(F.substring_index("path", f"/{key}=", -1), "/", 1)
+
+    def table(name: str, layout: _Layout) -> DataFrame:
+        # Left alone, Spark starts a task for every 32 files, however small they are.
+        lines = stored.where((folder("table") == name) & (line != layout.header())).coalesce(task_count(spark))
+        return lines.select(folder("run_id").try_cast("long").alias("run_id"), *layout.decode(line))
+
+    return {name: table(name, layout) for name, layout in _LAYOUTS.items()}
 
 
 def inventory(stored: dict[str, DataFrame]) -> DataFrame:
@@ -125,7 +129,7 @@ def _as_lines(name: str, rows: DataFrame, runs: DataFrame, tasks: int, lines_per
     """The lines of a table, each with its writer. A large run gets several writers, and each gets the header."""
     layout = _LAYOUTS[name]
     files = F.least(ceil_div(F.count("*"), lines_per_file), F.lit(tasks)).cast("int").alias("files")
-    sizes = lookup(rows.groupBy("run_id").agg(files), runs.select("run_id"), ["run_id"])
+    sizes = storage.materialise(lookup(rows.groupBy("run_id").agg(files), runs.select("run_id"), ["run_id"]))
 
     def destination(file_no: Column) -> list[Column]:
         writer_no = (F.pmod(F.hash("run_id"), F.lit(tasks)) + file_no) % tasks

@@ -13,7 +13,7 @@ from streamlens.sinks.folder import JobFolder
 from streamlens.sinks.results_store import load_runs, store_runs
 from streamlens.sinks.tables import KeyedTable, VersionedFolder
 from streamlens.sources.tables import SCHEMAS
-from tests.support import Dataset, every_write, frame, polls, rows
+from tests.support import Dataset, every_write, frame, polls, rows, threads_started
 
 PAIRS = "key long, value long"
 
@@ -106,3 +106,12 @@ def test_storing_a_run_again_replaces_it_and_no_other(spark, data, out, tmp_path
     assert sorted(Path(out, "store", "run_id=2").rglob("*")) == untouched
     files = Path(out, "store", "run_id=1").rglob("part-*")
     assert sorted(file.parent.name for file in files) == ["table=config", "table=offsets"]
+
+
+def test_the_results_store_starts_no_process_for_each_run(spark, data, out):
+    data.add("experiment_runs", [(run, 1, 1, 0, "text") for run in range(500)])
+    data.add("kill_records", [(run, "a", 0, 0, run) for run in range(500)])
+    before = threads_started(spark)
+    contents = rows(results_store_job(spark, data.path, out))
+    assert threads_started(spark) - before < 500
+    assert contents == [(run, 1, 1, "text", 1, 0, run, None) for run in range(500)]
