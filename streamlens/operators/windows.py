@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import Operand, floor_div, floor_to, operand
+from streamlens.session import task_count
 
 Clock = Literal["processing", "ingestion", "event"]
 
@@ -105,13 +106,17 @@ def sliding_latest(messages: DataFrame, keys: Sequence[str], sliding: Sliding, *
 
 
 def _in_blocks(panes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Send panes to blocks of neighbouring windows, cut to fit. What follows inside a block needs no shuffle."""
+    """Send panes to blocks of neighbouring windows, cut to fit. What follows inside a block needs no shuffle.
+
+    Panes are multiplied and sorted after this shuffle. Adaptive execution sees only their compressed size before that
+    and would merge them into a few huge tasks, so the number of tasks is given.
+    """
     first, last = (F.col(name) for name in PANE)
     blocks = F.sequence(floor_div(first, _WINDOWS_PER_BLOCK), floor_div(last, _WINDOWS_PER_BLOCK))
     start = F.col("_block") * _WINDOWS_PER_BLOCK
     inside = dict(zip(PANE, (F.greatest(first, start), F.least(last, start + (_WINDOWS_PER_BLOCK - 1)))))
-    sent = panes.where(first <= last).withColumn("_block", F.explode(blocks)).repartition(*keys, "_block")
-    return sent.withColumns(inside)
+    sent = panes.where(first <= last).withColumn("_block", F.explode(blocks))
+    return sent.repartition(task_count(panes.sparkSession), *keys, "_block").withColumns(inside)
 
 
 def _sweep_latest(panes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,9 +1,10 @@
 """Sliding windows and watermarks."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamlens.jobs.messages.windows import (
     ingestion_time_windows,
@@ -13,8 +14,9 @@ from streamlens.jobs.messages.windows import (
     watermark_late_windows,
 )
 from streamlens.operators.windows import Sliding, clock_time, latest_per_key, latest_per_pane, latest_per_window
-from streamlens.sources.tables import SCHEMAS
-from tests.support import frame, rows
+from streamlens.plans.configured import plan_replays, replay
+from streamlens.sources.tables import SCHEMAS, read_table
+from tests.support import config, frame, rows
 
 
 @pytest.mark.parametrize("clock", ["event", "ingestion"])
@@ -86,3 +88,13 @@ def test_messages_that_arrive_together_do_not_make_each_other_late(spark, data):
     data.add("messages", [(0, 500, 0, 0, 1), (1, 0, 0, 1, 1), (2, 400, 0, 1, 2)])
     profile = input_disorder_profile(spark, data.path, delays_ms=[99, 100])
     assert rows(profile) == [(0, 99, 1, 0, 0), (0, 100, 1, 0, 0), (1, 99, 2, 1, 100), (1, 100, 2, 0, 100)]
+
+
+@pytest.mark.parametrize("clock", ["event", "ingestion"])
+def test_the_windows_of_a_replayed_run_are_shared_among_the_tasks(spark, data, clock):
+    data.add("experiment_runs", [(1, 1, 1, 0, config(operator_name="window", clock=clock))])
+    data.add("input_log", [(1, 0, seq, 5000, f"5000 {seq}") for seq in range(1000)])
+    runs, input_log = (read_table(spark, data.path, name) for name in ("experiment_runs", "input_log"))
+    windows = replay(input_log, plan_replays(runs)).withColumn("task", F.spark_partition_id())
+    per_task = Counter(rows(windows, "task"))
+    assert per_task.total() == 10_000 and max(per_task.values()) < 2500
