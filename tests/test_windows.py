@@ -72,7 +72,8 @@ def test_a_watermark_drops_late_messages_across_restarts(spark, data, out):
     for batch in ([100, 900, 2500], [500, 2100], [9000]):
         data.add("messages", [(0, created, 0, 0, 0) for created in batch])
         windows = watermark_late_data(spark, data.path, out)
-    assert rows(windows, "window_start_ms", "n", "input_ts") == [(0, 2, 900), (2000, 2, 2500)]
+    assert rows(windows, "window_start_ms", "n", "input_ts") == [(0, 2, 900), (2000, 2, 2500), (9000, 1, 9000)]
+    assert rows(windows, "window_start_ms", "dropped", "closed") == [(0, 1, True), (2000, 0, True), (9000, 0, False)]
 
 
 def test_a_late_message_is_lost_only_from_windows_already_closed(spark, data, out):
