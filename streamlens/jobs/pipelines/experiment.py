run_and_measure_job: work out shared intermediate results once

Symptom: The job read twelve rows for each input row, and a resumed batch shuffled all its rows again for every output.
Evidence: On 2.2 M input rows the written topic was scanned 8 times (3 for its partitions, 2 for samples, 1 for its ends), the join with the seen offsets ran 5 times, and the first batch was decoded twice and shuffled to find its middle.
Fix: Keep the samples, the partition list, the middles and, when their join needs a shuffle, the unseen rows; take the topic's ends from the batch's counts; decode only the half that is handled before the interruption.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1902 -> 1499 s, shuffle 5.93 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 12.96 -> 5.82 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7489 -> 5456 s, shuffle 49.67 -> 28.90 GB, spill 2.71 -> 2.65 GB, read 77.55 -> 32.32 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1603 -> 1637 s, shuffle 5.92 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 12.97 -> 5.82 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -53,7 +53,9 @@ def run_and_measure_job(
 
     ledger = materialise(partition_ledger(read_table(spark, data_dir, "input_log"), topic))
     faults = ledger.where(F.isnotnull("seq")).select("run_id", "part_no", "input_ts", "seq", "sent", "delivered")
-    samples, partitions = readable(tick_samples(decode_output(topic), ticks_per_second=3)), run_partitions(topic)
+    # The topic has no markers and its unreadable records are all passed on, so every partition is among the sampled.
+    sampled = materialise(tick_samples(decode_output(topic), ticks_per_second=3))
+    samples, partitions = readable(sampled), materialise(run_partitions(sampled))
     polls = high_offsets_by_tick(topic, tick_ms=1000).withColumnRenamed("tick_ms", "time_ms")
     reports = [
         partial(folder.publish, "faults", faults),

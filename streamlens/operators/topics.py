@@ -24,10 +24,11 @@ TRANSACTION = (*PARTITION, "txn_id")
 MESSAGE = ("run_id", "input_ts", "seq")
 
 
-def decode_input(input_log: DataFrame, keyspace: int, *, strict: bool = False) -> DataFrame:
+def decode_input(input_log: DataFrame, keyspace: int, *extra: str, strict: bool = False) -> DataFrame:
     """Each row of the input topic as a keyed message, or as not ``valid`` with its ``raw_payload``.
 
-    With ``strict``, a malformed payload fails the query instead. Works on tables and streams; copies stay.
+    With ``strict``, a malformed payload fails the query instead. Works on tables and streams; copies stay, and so do
+    any ``extra`` columns.
     """
     message = F.col("message")
     valid = _is_whole(message)
@@ -42,6 +43,7 @@ def decode_input(input_log: DataFrame, keyspace: int, *, strict: bool = False) -
         F.when(valid, message["seq"]).alias("seq"),
         F.when(valid, scramble_key(message["seq"], keyspace)).alias("msg_key"),
         F.when(~valid, F.col("payload")).alias("raw_payload"),
+        *extra,
     )
 
 

@@ -158,13 +158,13 @@ class PipelineJob:
 
         def fail_halfway(batch: DataFrame, _: int) -> None:
             middle = F.min("log_offset") / 2 + F.max("log_offset") / 2
-            middles = batch.groupBy(*PARTITION).agg(middle.alias("middle"))
-            handle(lookup(batch, middles, PARTITION).where("log_offset <= middle").drop("middle"), 0)
+            middles = storage.materialise(batch.groupBy(*PARTITION).agg(middle.alias("middle")))
+            handle(self._decode(lookup(batch, middles, PARTITION).where("log_offset <= middle")), 0)
             raise InterruptedError(_INTERRUPTION)
 
         if storage.exists(self._folder.spark, self._folder.path("_interrupted")):
             return
-        writer = self._decode(input_log).writeStream.foreachBatch(fail_halfway)
+        writer = _with_read_time(input_log).writeStream.foreachBatch(fail_halfway)
         try:
             start(self._folder, "pipeline", writer).awaitTermination()
         except StreamingQueryException as failure:
@@ -177,7 +177,7 @@ class PipelineJob:
 
         In a ``continuous`` one, windows of processing time are written as they end, whether or not input arrives.
         """
-        decoded = self._decode(input_log)
+        decoded = self._decode(_with_read_time(input_log))
         if not self._pipeline.exactly_once:
             return decoded.writeStream.foreachBatch(self._handle_with_copies)
         handle = once_per_offset(self._folder, self._handle_batch)
@@ -216,10 +216,8 @@ class PipelineJob:
         """The same for every slot of every forward stage in each partition."""
         return self._slot_state.read()
 
-    def _decode(self, input_log: DataFrame) -> DataFrame:
-        # Only the stream itself can read the clock repeatably: it saves the time with each micro-batch's offsets.
-        read_ms = clock_time("processing", "append_ms")
-        return decode_input(input_log, self._pipeline.keyspace).withColumn("read_ms", read_ms)
+    def _decode(self, rows: DataFrame) -> DataFrame:
+        return decode_input(rows, self._pipeline.keyspace, "read_ms")
 
     def _handle_with_copies(self, batch: DataFrame, version: int) -> None:
         with storage.cached(batch):
@@ -301,6 +299,11 @@ def _summed_uses() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("n_seen", "n_rewrites")]
 
 
+def _with_read_time(stream: DataFrame) -> DataFrame:
+    """Only the stream itself can read the clock repeatably: it saves the time with each micro-batch's offsets."""
+    return stream.withColumn("read_ms", clock_time("processing", "append_ms"))
+
+
 def _with_heartbeat(stream: DataFrame) -> DataFrame:
     """The same rows, from a stream that has a micro-batch at every trigger, even if it is empty."""
     beats = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

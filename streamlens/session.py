@@ -79,6 +79,11 @@ def rows_per_commit(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_COMMIT, None) or _DEFAULT_ROWS_PER_TASK * task_count(spark))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of a table that Spark will broadcast in a join; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks for a step that adaptive execution cannot size: generated rows, files, stream state."""
     if configured := spark.conf.get(_SHUFFLE_PARTITIONS, None):

@@ -8,6 +8,7 @@ from streamlens.operators.ordered import with_row_number
 from streamlens.operators.topics import PARTITION
 from streamlens.sinks.folder import JobFolder
 from streamlens.sources.tables import SCHEMAS
+from streamlens.storage import cached
 
 
 class StoredTopic:
@@ -23,15 +24,19 @@ class StoredTopic:
         Appending a version again changes nothing. A long partition is numbered by many tasks.
         """
         numbered = with_row_number(records, PARTITION, ["log_offset"], "place")
-        ends = self._ends.read(matching=records.select(*PARTITION).distinct())
-        offset = F.coalesce("high_offset", F.lit(0)) + F.col("place") - 1
+        start = F.coalesce("high_offset", F.lit(0))
+        offset = start + F.col("place") - 1
         outside_transactions = F.lit(None).cast("long").alias("txn_id"), F.lit(None).cast("string").alias("marker")
-        rows = lookup(numbered, ends, PARTITION, "left").select(
-            *PARTITION, offset.alias("log_offset"), "append_ms", "payload", *outside_transactions
-        )
-        self._log.write(rows, version)
-        written = self._log.read(SCHEMAS["output_log"], [version]).groupBy(*PARTITION)
-        self._ends.upsert(written.agg((F.max("log_offset") + 1).alias("high_offset")), version)
+        # Records without an offset take the first places but are not written, so on their own they move no end.
+        sizes = records.groupBy(*PARTITION).agg(F.count("*").alias("places"), F.count("log_offset").alias("written"))
+        with cached(sizes.where("written > 0")) as added:
+            ends = self._ends.read(matching=added)
+            rows = lookup(numbered, ends, PARTITION, "left").select(
+                *PARTITION, offset.alias("log_offset"), "append_ms", "payload", *outside_transactions
+            )
+            self._log.write(rows, version)
+            moved = lookup(added, ends, PARTITION, "left").withColumn("high_offset", start + F.col("places"))
+            self._ends.upsert(moved, version)
 
     def read(self) -> DataFrame:
         """Every record so far."""

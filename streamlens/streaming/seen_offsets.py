@@ -1,6 +1,7 @@
 """Recognise rows of a topic that were fetched before, however long ago."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from streamlens.functions.offsets import offset_bit, offset_word
 from streamlens.operators.joins import lookup
 from streamlens.operators.topics import PARTITION
+from streamlens.session import broadcast_limit
 from streamlens.sinks.folder import JobFolder
 from streamlens.sinks.streams import BatchHandler
 from streamlens.storage import cached
 
+_BYTES_PER_VALUE = 8
+
 
 def once_per_offset(folder: JobFolder, handle: BatchHandler, partition: Sequence[str] = PARTITION) -> BatchHandler:
     """A handler that passes each row of a topic on to ``handle`` once, cached. Parse first, so that rows are narrow.
@@ -33,9 +37,13 @@ def once_per_offset(folder: JobFolder, handle: BatchHandler, partition: Sequence
                 handle(rows, version)
                 seen.upsert(arrived, version)
             elif version >= seen.next_version():
-                with cached(seen.read(matching=arrived)) as in_common:
-                    in_common.count()  # once its size is known, it is broadcast and the rows stay in place
-                    handle(lookup(addressed, in_common, word, "left").where(is_new).select(*rows.columns), version)
+                with cached(arrived), cached(seen.read(matching=arrived)) as in_common:
+                    # Once their size is known, a few masks are broadcast and the rows stay in place. With many,
+                    # the join shuffles the rows, and would do so again for every output unless its result is kept.
+                    size = in_common.count() * len(in_common.columns) * _BYTES_PER_VALUE
+                    unseen = lookup(addressed, in_common, word, "left").where(is_new).select(*rows.columns)
+                    with cached(unseen) if size > broadcast_limit(batch.sparkSession) else nullcontext():
+                        handle(unseen, version)
                     masks = in_common.unionByName(arrived)
                     seen.upsert(masks.groupBy(*word).agg(F.bit_or("seen").alias("seen")), version)
 

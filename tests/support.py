@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 from pathlib import Path
 
@@ -114,6 +116,20 @@ def threads_started(spark: SparkSession) -> int:
     return spark._jvm.java.lang.Thread().getId()
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards holds how many rows the tasks that ran meanwhile have ``read`` from files and ``shuffled``."""
+    context, tracker, moved = spark._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    # A long session soon forgets the stages that it skipped.
+    known = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    for stage in map(context.statusStore().lastStageAttempt, known):
+        moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def assert_matches_sql(result: DataFrame, job: Job, data_dir: str | Path) -> int:
     """Hold a result to the job's SQL in column names, types and rows. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, equivalent_sql(job))

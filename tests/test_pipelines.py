@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from streamlens import storage
 from streamlens.jobs.latency.reports import tick_sample
 from streamlens.jobs.pipelines.experiment import run_and_measure_job
 from streamlens.jobs.pipelines.load import generated_load_job, producer_feed_job, sequence_source
@@ -26,11 +27,12 @@ from streamlens.session import continuously
 from streamlens.sinks.folder import JobFolder
 from streamlens.sinks.streams import DISCARDED, discard_sink
 from streamlens.sinks.tables import VersionedFolder
+from streamlens.sinks.topic import StoredTopic
 from streamlens.sources import kafka
 from streamlens.sources.generators import rate_source
-from streamlens.sources.tables import read_table, stream_table
+from streamlens.sources.tables import SCHEMAS, read_table, stream_table
 from streamlens.streaming.runner import drain_to_files, start
-from tests.support import config, every_write, frame, published, record, report_lines, rows, scramble
+from tests.support import config, every_write, frame, published, record, report_lines, rows, rows_moved, scramble
 
 
 def topic(*payloads, first_offset=0):
@@ -108,6 +110,40 @@ def test_an_interrupted_experiment_loses_and_repeats_nothing(spark, data, out):
     assert rows(tick_sample(spark, out), "input_ts")[0] == (60,)
 
 
+def test_an_experiment_does_not_read_or_join_its_messages_again_for_every_output(spark, configure, data, out):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 2000})
+    data.add("input_log", topic(*(f"5 {seq}" for seq in range(20_000))))
+    with rows_moved(spark) as moved:
+        assert rows(run_and_measure_job(spark, data.path, out, keyspace=10), "sent", "lost") == [(20_000, 0)]
+    # Both attempts, the audit and the reports together read a message 7 times and shuffle it 6.5 times.
+    assert 20_000 < moved["read"] < 7.5 * 20_000 and moved["shuffled"] < 7 * 20_000
+
+
+def test_an_experiment_reports_partitions_without_a_number_or_a_readable_record(spark, data, out):
+    odd = [(1, 1, 0, 100, "-5 1"), (2, None, 0, 100, "60 0"), (2, None, 1, 100, "70 1"), (3, 0, 0, 100, None)]
+    data.add("input_log", [(1, 0, 0, 100, "60 0"), (1, 0, None, 100, "61 2"), *odd, *odd])
+    totals = rows(run_and_measure_job(spark, data.path, out), "run_id", "part_no", "sent", "high_offset", "lost")
+    assert totals == [(1, 0, 2, 1, 1), (1, 1, 1, 1, 0), (2, None, 2, 2, 0)]
+    assert report_lines(f"{out}/throughput", "run_id=1")[0] == ["TIME", "THROUGHPUT", "PART-0", "PART-1"]
+    assert [line[-1] for line in report_lines(f"{out}/latency", "run_id=1")] == ["LATENCY-1"]
+
+
+def test_a_topic_repeats_no_offset_after_odd_records_or_a_failed_append(spark, monkeypatch, out):
+    def commit_and_die(*arguments, commit=storage.rename):
+        commit(*arguments)
+        raise OSError("planned death")
+
+    stored = StoredTopic(JobFolder(spark, out, "test"), "topic")
+    records = frame(spark, SCHEMAS["input_log"], [(1, 0, 7), (1, 0, 7), (1, 0, None), (1, None, 3), (2, 0, None)])
+    stored.append(records.limit(0), 0)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planned death"):
+        patch.setattr(storage, "rename", commit_and_die)
+        stored.append(records, 1)
+    for version in (1, 1, 2):
+        stored.append(records, version)
+    assert rows(stored.read(), "part_no", "log_offset") == [(0, 1), (0, 2), (0, 4), (0, 5), (None, 0), (None, 1)]
+
+
 def test_the_audit_of_a_topic_finds_what_is_missing_or_surplus(spark, data):
     data.add("input_log", topic("1 1", "2 2"))
     data.add("output_log", [(1, 0, offset, 9, record(1, 1)) for offset in range(3)])
