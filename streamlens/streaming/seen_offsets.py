keyed_window_job: prepare each batch once for all its outputs

Symptom: The stage that drops rows fetched twice was started three times, and the batch was shuffled again to note its offsets.
Evidence: On 2.2 M input rows, three concurrent writes each began to fill the same cache, and 416,000 partial offset masks were shuffled to make 35,000 because neighbouring offsets had been scattered.
Fix: Drop copies with the 64 offsets of a mask in one task, so the masks need no shuffle, and fill the cache before the outputs start.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1076 -> 979 s, shuffle 2.48 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 3.27 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 3656 -> 3863 s, shuffle 14.97 -> 12.03 GB, spill 0.00 -> 0.00 GB, read 34.45 -> 19.23 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 805 -> 235 MB; with hot keys, at 1 GB of input CPU 1042 -> 984 s, shuffle 2.48 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 3.27 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -1,9 +1,8 @@
 """Recognise rows of a topic that were fetched before, however long ago."""
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,21 +28,25 @@ def once_per_offset(folder: JobFolder, handle: BatchHandler, partition: Sequence
     is_new = F.isnull("seen") | (F.col("seen").bitwiseAND(offset_bit("log_offset")) == 0)
 
     def write(batch: DataFrame, version: int) -> None:
-        with cached(batch.distinct()) as rows:
-            addressed = rows.withColumn("word", offset_word("log_offset"))
+        with cached(_distinct_by_word(batch, word)) as addressed:
             arrived = addressed.groupBy(*word).agg(F.bit_or(offset_bit("log_offset")).alias("seen"))
             seen = folder.keyed_table("seen_offsets", arrived.schema, word)
             if seen.next_version() == 0:
-                handle(rows, version)
+                addressed.count()  # fills the cache, or outputs that are written side by side would each do so
+                handle(addressed.select(*batch.columns), version)
                 seen.upsert(arrived, version)
             elif version >= seen.next_version():
                 with cached(arrived), cached(seen.read(matching=arrived)) as in_common:
                     # Once their size is known, a few masks are broadcast and the rows stay in place. With many,
                     # the join shuffles the rows, and would do so again for every output unless its result is kept.
                     size = in_common.count() * len(in_common.columns) * _BYTES_PER_VALUE
-                    unseen = lookup(addressed, in_common, word, "left").where(is_new).select(*rows.columns)
-                    with cached(unseen) if size > broadcast_limit(batch.sparkSession) else nullcontext():
+                    unseen = lookup(addressed, in_common, word, "left").where(is_new).select(*batch.columns)
+                    if size <= broadcast_limit(batch.sparkSession):
                         handle(unseen, version)
+                    else:
+                        with cached(unseen):
+                            unseen.count()
+                            handle(unseen, version)
                     masks = in_common.unionByName(arrived)
                     seen.upsert(masks.groupBy(*word).agg(F.bit_or("seen").alias("seen")), version)
 
@@ -55,3 +58,13 @@ def unseen_rows_sink(
 ) -> DataStreamWriter:
     """Hand each micro-batch of a topic to ``handle``, ``once_per_offset``."""
     return topic.writeStream.foreachBatch(once_per_offset(folder, handle, partition))
+
+
+def _distinct_by_word(rows: DataFrame, word: Sequence[str]) -> DataFrame:
+    """Each row once, with its ``word``. The 64 offsets of a word share a task, so its mask needs no second shuffle.
+
+    ``distinct`` alone scatters them, and after the repartition it would hold every row in two hash tables at once.
+    """
+    addressed = rows.withColumn("word", offset_word("log_offset")).repartition(*word)
+    copies = Window.partitionBy(*addressed.columns).orderBy("log_offset")
+    return addressed.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")

@@ -32,6 +32,7 @@ from streamlens.sources import kafka
 from streamlens.sources.generators import rate_source
 from streamlens.sources.tables import SCHEMAS, read_table, stream_table
 from streamlens.streaming.runner import drain_to_files, start
+from streamlens.streaming.seen_offsets import once_per_offset
 from tests.support import config, every_write, frame, published, record, report_lines, rows, rows_moved, scramble
 
 
@@ -66,6 +67,39 @@ def test_windows_stay_open_until_the_input_ends_and_are_then_written_once(spark,
     assert rows(every_write(spark, out, "windows"), "n", "payload") == [(2, '{"inputTS":900,"data":0,"key":419}')]
 
 
+def test_a_window_job_reads_and_shuffles_the_messages_of_a_hot_key_once(spark, data, out):
+    data.add("input_log", topic(*["5 0"] * 20_000))
+    with rows_moved(spark) as moved:
+        assert rows(keyed_window_job(spark, data.path, out, slide_ms=1000), "n") == [(20_000,)]
+    assert 20_000 <= moved["read"] < 20_200 and moved["shuffled"] < 20_200
+
+
+def test_a_batch_is_ready_before_its_outputs_read_it(spark, configure, out):
+    def handle(batch, _):
+        with rows_moved(spark) as moved:
+            size = len(rows(batch))
+        handled.append((size, moved["shuffled"]))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    handled, write = [], once_per_offset(JobFolder(spark, out, "test"), handle)
+    for version, size in enumerate((100, 250, 0)):
+        write(frame(spark, SCHEMAS["input_log"], topic(*["5 0"] * size) * 2), version)
+    assert handled == [(100, 0), (150, 0), (0, 0)]
+
+
+def test_a_window_job_merges_only_rows_that_are_equal_throughout(spark, data, out):
+    same_offset = [(1, 0, 0, 0, "5 0"), (1, 0, 0, 0, "6 0"), (1, 0, 0, 1, "6 0")]
+    with_nulls = [(1, None, 0, 0, "5 0"), (1, 0, None, 0, "5 0"), (1, 0, -1, None, "5 0"), (None, 0, 0, 0, "5 0")]
+    rejected = topic(None, "", first_offset=63)
+    data.add("input_log", [*same_offset, *with_nulls, *rejected] * 2)
+    assert rows(keyed_window_job(spark, data.path, out, slide_ms=1000), "run_id", "n") == [(1, 6), (None, 1)]
+
+    # A later batch recognises a row by its offset, so the one without an offset counts again.
+    data.add("input_log", [*with_nulls, *rejected, (1, 0, 1, 0, "7 0")] * 2)
+    assert rows(keyed_window_job(spark, data.path, out, slide_ms=1000), "run_id", "n") == [(1, 8), (None, 1)]
+    assert rows(spark.read.parquet(f"{out}/quarantine"), "log_offset", "raw_payload") == [(63, None), (64, "")]
+
+
 def test_processing_time_windows_survive_a_restart_unchanged(spark, data, out):
     started_ms = time.time() * 1000
     data.add("input_log", topic("1 0", "2 1000", "3 1"))
